@@ -1,0 +1,3 @@
+-- The ingestion columns of a run at the default run time.
+SELECT TIMESTAMP '2024-03-11 22:00:00' AS ingestion_timestamp, DATE '2024-03-11' AS ingestion_date,
+    'quote_api' AS source
