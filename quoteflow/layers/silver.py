@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions import labels
 from quoteflow.operators.picks import first_per_key, nulls_last
 from quoteflow.operators.pruning import days_around
+from quoteflow.operators.rolling import Deviation, Mean, with_rolling
 from quoteflow.operators.timeline import Timeline
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, THRESHOLDS, Frames, Thresholds
 from quoteflow.schemas import BRONZE, SILVER
@@ -22,10 +23,10 @@ def valid_rows(bronze: DataFrame, finite_only: bool = False) -> DataFrame:
     return bronze.where(labels.is_valid(finite_only))
 
 
-def survivor_order(rows: DataFrame, prefer: Sequence[str] = EARLIEST_INGESTED) -> list[Column]:
+def survivor_order(rows: DataFrame, prefer: Sequence[str] = EARLIEST_INGESTED) -> list[Column | str]:
     """The ascending terms that choose among copies of a quote, as far as ``rows`` has their columns."""
     names = [name for name in prefer if name in rows.columns]
-    return [term for name in names for term in (nulls_last(name) if name == "change_percent" else [F.col(name)])]
+    return [term for name in names for term in (nulls_last(name) if name == "change_percent" else [name])]
 
 
 def without_copies(rows: DataFrame, prefer: Sequence[str] = EARLIEST_INGESTED) -> DataFrame:
@@ -44,19 +45,16 @@ def with_indicators(line: Timeline, frames: Frames = FRAMES, thresholds: Thresho
 
     Frames count quotes, include the current one, cross days and are shorter at the start of a series.
     """
-    longest = line.last(frames.long)
-    figures = {
-        "ma_5min": F.avg("price").over(line.last(frames.short)),
-        "ma_15min": F.avg("price").over(line.last(frames.medium)),
-        "ma_1hr": F.avg("price").over(longest),
-        "volume_avg_1hr": F.avg("volume").over(longest),
-        "price_stddev_1hr": F.stddev_samp("price").over(longest),
-    }
-    return (
-        line.with_columns(figures)
-        .with_columns({"volatility": labels.volatility("price_stddev_1hr", "ma_1hr")})
-        .with_columns({"data_quality_score": labels.quality_score(thresholds)})
+    line = with_rolling(
+        line,
+        ma_5min=Mean("price", frames.short),
+        ma_15min=Mean("price", frames.medium),
+        ma_1hr=Mean("price", frames.long),
+        volume_avg_1hr=Mean("volume", frames.long),
+        price_stddev_1hr=Deviation("price", frames.long),
     )
+    line = line.with_columns({"volatility": labels.volatility("price_stddev_1hr", "ma_1hr")})
+    return line.with_columns({"data_quality_score": labels.quality_score(thresholds)})
 
 
 def refined(
@@ -90,7 +88,9 @@ def changes(
     both = stored.unionByName(valid_rows(arrivals).select(*BRONZE, F.lit(True).alias("is_new")))
     nearby = checkpointed(days_around(both, F.col("is_new"), before=frames.lookback, after=frames.lookback))
 
-    line = with_indicators(series_of(nearby, frames.lookback, [*prefer, "is_new"]), frames)
-    disturbed = F.max("is_new").over(line.last(frames.long))
+    line = series_of(nearby, frames.lookback, [*prefer, "is_new"])
+    line = with_indicators(line.with_columns({"nth": F.row_number().over(line.window)}), frames)
+    last_new = F.max(F.when(F.col("is_new"), F.col("nth"))).over(line.window)
+    disturbed = F.col("nth") - last_new <= frames.lookback
     line = line.with_columns({"action": F.when(F.col("is_new"), "insert").when(disturbed, "update")})
     return line.rows().where(F.isnotnull("action")).select(*SILVER, "action")

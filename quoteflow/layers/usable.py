@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import labels
 from quoteflow.functions.times import utc_date
-from quoteflow.layers.silver import series_of, survivor_order, valid_rows, without_copies
+from quoteflow.layers.silver import series_of, survivor_order, valid_rows, with_indicators, without_copies
 from quoteflow.operators.picks import first_per_key, newest_first
 from quoteflow.operators.timeline import Timeline
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, Frames
@@ -41,14 +41,11 @@ def daily_series(bronze: DataFrame, *values: str, lookback: int = 0) -> Timeline
 
 
 def volatility_series(bronze: DataFrame, frames: Frames = FRAMES) -> Timeline:
-    """Each symbol's usable quotes with change and volatility. One more step back is within the lookback."""
-    line = quote_series(bronze, "change_percent", lookback=frames.lookback + 1)
-    frame = line.last(frames.long)
-    volatility = labels.volatility(F.stddev_samp("price").over(frame), F.avg("price").over(frame))
-    return line.with_columns({"volatility": volatility})
+    """Each symbol's usable quotes with change and indicators. One more step back is within the lookback."""
+    return with_indicators(quote_series(bronze, "change_percent", lookback=frames.lookback + 1), frames)
 
 
 def closing_quotes(bronze: DataFrame, *values: str, **period: Column) -> DataFrame:
     """Each symbol's last usable quote of every period. One aggregation picks it and settles its copies."""
     rows = usable_rows(bronze, *values).withColumns(period)
-    return first_per_key(rows, [*period, "symbol"], [newest_first("timestamp"), *survivor_order(rows)])
+    return first_per_key(rows, ["symbol", *period], [newest_first("timestamp"), *survivor_order(rows)])

@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        merges = Measured.of(checkpointed(_merges(edges, seed)))
+        merges = Measured.stored(_merges(edges, seed))
         labels = _renamed(labels, "label", merges)
         edges = checkpointed(_simple(_renamed(_renamed(edges, "a", merges), "b", merges)))
     components = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from quoteflow.session import checkpointed
+from quoteflow.session import checkpointed, checkpointed_with
 
 BROADCAST_BYTES_SETTING = "spark.quoteflow.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -22,24 +22,35 @@ class Measured:
 
     table: DataFrame
     rows: int
-    rows_that_fit: int
+    size: int
 
     @classmethod
     def of(cls, table: DataFrame) -> Measured:
-        """Count rows and bytes: a word for each field, and the text of those of variable length."""
-        width = F.lit(8 * (len(table.columns) + 1))
-        for field in table.schema:
-            if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-                width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-        rows, size = table.agg(F.count("*"), F.sum(width)).first()
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-        return cls(table, rows, rows * limit // size if rows else 0)
+        """Measure a table that is cheap to read again."""
+        return cls(table, *table.agg(F.count("*"), _total_bytes(table)).first())
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> Measured:
+        """Compute a table once, into a checkpoint, and measure it on the way."""
+        table, figures = checkpointed_with(table, rows=F.count("*"), size=_total_bytes(table))
+        return cls(table, **figures)
+
+    @property
+    def rows_that_fit(self) -> int:
+        """How many of the table's rows the session's broadcast limit has room for."""
+        limit = int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+        return self.rows * limit // max(1, self.size)
 
     @property
     def fits(self) -> bool:
         """Whether the whole table may be broadcast."""
         return self.rows <= self.rows_that_fit
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for a broadcast join if it fits and for a sort-merge join if not."""
+        return self.table.hint("broadcast" if self.fits else "merge")
+
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table, which is unique in ``on``. ``how`` is inner or one of the left joins.
 
@@ -47,32 +58,27 @@ class Measured:
         other rows, among which no key is hot, are shuffled.
         """
         on = list(on)
-        if self.fits:
-            return rows.join(F.broadcast(self.table), on, how)
-        if rows.isStreaming:
-            return rows.join(self.table.hint("merge"), on, how)
+        if self.fits or rows.isStreaming:
+            return rows.join(self.hinted, on, how)
 
         frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(min(HOT_KEYS, self.rows_that_fit))
         hot = F.broadcast(checkpointed(frequent.select(*on)))
         hot_entries = F.broadcast(self.table.join(hot, on, "left_semi"))
         hot_rows = rows.join(hot, on, "left_semi").join(hot_entries, on, how)
-        other_rows = rows.join(hot, on, "left_anti").join(self.table.hint("merge"), on, how)
+        other_rows = rows.join(hot, on, "left_anti").join(self.hinted, on, how)
         return hot_rows.unionByName(other_rows)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the ``rows`` that match no row of the table, provided that this takes no shuffle.
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Compute ``table`` once, measure it, and join ``rows`` to it as :meth:`Measured.join_to` does."""
-    return Measured.of(checkpointed(table)).join_to(rows, on, how)
-
+        It only saves later work: when the table does not fit, all rows are returned.
+        """
+        return self.join_to(rows, self.table.columns, "left_semi").select(*rows.columns) if self.fits else rows
 
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows that match no row of ``wanted``, which is read twice, provided that this takes no shuffle.
 
-    It only saves later work: when ``wanted`` is too large to broadcast, all rows are returned.
-    """
-    if not Measured.of(wanted).fits:
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Compute ``table`` once, measure it, and join ``rows`` to it as :meth:`Measured.join_to` does."""
+    return Measured.stored(table).join_to(rows, on, how)
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,7 +87,15 @@ def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     ``key`` names non-null columns by whose hash ``stored`` is cut down before any shuffle.
     """
     digest = F.xxhash64(*key).alias("_digest")
-    held = narrow_to(stored.select(*rows.columns, digest), rows.select(digest)).drop("_digest")
+    held = Measured.of(rows.select(digest)).narrow(stored.select(*rows.columns, digest)).drop("_digest")
     both = rows.withColumn("_is_held", F.lit(False)).unionByName(held.withColumn("_is_held", F.lit(True)))
     merged = both.groupBy(*rows.columns).agg(F.bool_or("_is_held").alias("_is_held"))
     return merged.where(~F.col("_is_held")).drop("_is_held")
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """Aggregate: a word for each row and field, and the text of the fields of variable length."""
+    variable = (StringType, ArrayType, MapType, StructType)
+    texts = [f"CAST(`{field.name}` AS string)" for field in table.schema if isinstance(field.dataType, variable)]
+    width = " + ".join([str(8 * (len(table.columns) + 1)), *(f"nvl(octet_length({text}), 0)" for text in texts)])
+    return F.expr(f"coalesce(sum({width}), 0)")

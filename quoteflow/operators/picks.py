@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nulls_last(name: str) -> list[Column]:
+def nulls_last(name: str) -> list[Column | str]:
     """Ascending sort terms for a column that put its nulls at the end."""
-    return [F.isnull(name), F.col(name)]
+    return [F.isnull(name), name]
 
 
 def newest_first(time: str) -> Column:
@@ -19,9 +19,11 @@ def newest_first(time: str) -> Column:
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's lowest row by the ascending terms ``order``. Works on streams too."""
-    others = [name for name in rows.columns if name not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"))
+    """Keep each key's lowest row by the ascending terms ``order``, then by its other columns. Works on streams."""
+    named = {*keys, *(term for term in order if isinstance(term, str))}
+    others = [name for name in rows.columns if name not in named]
+    terms = [term if isinstance(term, str) else term.alias(f"_term_{n}") for n, term in enumerate(order)]
+    first = rows.groupBy(*keys).agg(F.min(F.struct(*terms, *others)).alias("_first"))
     return first.select(*(name if name in keys else f"_first.{name}" for name in rows.columns))
 
 

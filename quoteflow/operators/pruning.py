@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.times import utc_date
-from quoteflow.operators.lookup import narrow_to
-from quoteflow.session import checkpointed
+from quoteflow.operators.lookup import Measured
 
 
 def newest_days(quotes: DataFrame, count: int) -> DataFrame:
@@ -42,5 +41,5 @@ def _sized_days(quotes: DataFrame, *figures: Column) -> DataFrame:
 
 
 def _on_days(quotes: DataFrame, days: DataFrame) -> DataFrame:
-    wanted = checkpointed(days.select("symbol", "_day"))
-    return narrow_to(quotes.withColumn("_day", utc_date("timestamp")), wanted).drop("_day")
+    wanted = Measured.stored(days.select("symbol", "_day"))
+    return wanted.narrow(quotes.withColumn("_day", utc_date("timestamp"))).drop("_day")

@@ -28,7 +28,7 @@ MIN_SLICE_ROWS = 32_768
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 131_072
 MARKS_PER_SLICE = 512
-SEARCH_FANOUT = 32
+PAGE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -80,56 +80,56 @@ class Slicing:
         """
         zoned = self._count_boundaries_passed(rows, self._boundaries(sample))
         zone = F.col("_zone")
-        if not self.lookback:
-            return zoned.withColumns({SLICE: zone, BORROWED: F.lit(False)}).drop("_zone")
-        roles = F.when(zone % 2 == 1, F.lit([False, True])).otherwise(F.lit([False]))
-        number = F.shiftright(zone, 1) + F.col(BORROWED).cast("int")
+        home, is_lent = (F.shiftright(zone, 1), zone % 2 == 1) if self.lookback else (zone, F.lit(False))
+        roles = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
+        number = home + F.col(BORROWED).cast("int")
         return zoned.withColumn(BORROWED, F.explode(roles)).withColumn(SLICE, number).drop("_zone")
 
+    @property
+    def _offsets(self) -> list[int]:
+        """How many marks before a cut its boundaries lie: the cut itself, and the start of what is lent across it."""
+        return [0, self.lookback] if self.lookback else [0]
+
     @property
     def _position(self) -> Column:
         return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
     def _boundaries(self, sample: DataFrame) -> DataFrame:
-        """List each series' boundaries, numbered from 1.
-
-        With a lookback, even ones are cuts and odd ones open the stretch that the next slice borrows.
-        """
+        """List each series' boundaries, numbered from 1. With a lookback, the even ones are the cuts."""
         columns = [*self.keys, *self.order]
         marks = sample.select(*columns).where(_is_mark(columns, self.stride)).distinct()
         marks = marks.withColumn("_mark", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
         on_boundary, number = F.lit(False), F.lit(0)
-        for ahead in sorted({0, self.lookback}):
+        for ahead in self._offsets:
             on_boundary |= (F.col("_mark") + ahead) % self.marks_per_slice == 0
-            number += quotient(F.col("_mark") + ahead, self.marks_per_slice)
+            number += quotient(F.col("_mark") + ahead, self.marks_per_slice).cast("int")
         return marks.where(on_boundary).select(*self.keys, number.alias("_number"), self._position.alias("_from"))
 
     def _count_boundaries_passed(self, rows: DataFrame, boundaries: DataFrame) -> DataFrame:
         """Add ``_zone``, the number of boundaries at or before each row, without moving any row.
 
-        Each broadcast join settles one more digit of that number, so a row is compared with a few dozen
-        boundaries even when its series has many thousands.
+        It is a binary search, one projection per bit so that it stays in generated code. Each broadcast join
+        fetches the page of boundaries that settles the next ``PAGE_BITS`` bits, so no row meets a long array.
         """
-        steps = [1]
-        while steps[0] * SEARCH_FANOUT <= self.most_cuts * (2 if self.lookback else 1):
-            steps.insert(0, steps[0] * SEARCH_FANOUT)
-        number, zone, position = F.col("_number"), F.col("_zone"), self._position
-        passed = F.array_size(F.filter("_page", lambda boundary: boundary <= position))
-
-        rows = rows.withColumns({"_zone": F.lit(0).cast("bigint"), "_is_cut": F.lit(False)})
-        for step in steps:
-            span = step * SEARCH_FANOUT
+        bits = (self.most_cuts * len(self._offsets)).bit_length()
+        number, zone = F.col("_number"), F.col("_zone")
+        rows = rows.withColumns({"_at": self._position, "_zone": F.lit(0), "_is_cut": F.lit(False)})
+        for low_bit in reversed(range(0, bits, PAGE_BITS)):
+            width = min(PAGE_BITS, bits - low_bit)
+            step, span = 2**low_bit, 2 ** (low_bit + width)
             pages = (
                 boundaries.where((number % step == 0) & (number % span != 0))
-                .groupBy(*self.keys, quotient(number, span).alias("_zone"))
-                .agg(F.collect_list("_from").alias("_page"))
+                .groupBy(*self.keys, F.shiftright(number, low_bit + width).alias("_zone"))
+                .agg(F.sort_array(F.collect_list("_from")).alias("_page"))
+            )
+            rows = rows.join(F.broadcast(pages), [*self.keys, "_zone"], "left").withColumns(
+                {"_zone": F.shiftleft(zone, width), "_is_cut": F.col("_is_cut") | F.isnotnull("_page")}
             )
-            digit = {
-                "_zone": zone * SEARCH_FANOUT + F.coalesce(passed, F.lit(0)),
-                "_is_cut": F.col("_is_cut") | F.col("_page").isNotNull(),
-            }
-            rows = rows.join(F.broadcast(pages), [*self.keys, "_zone"], "left").withColumns(digit).drop("_page")
-        return rows.withColumn("_zone", F.when(F.col("_is_cut"), zone).otherwise(UNCUT)).drop("_is_cut")
+            for leap in (2**bit for bit in reversed(range(width))):
+                is_passed = f"get(_page, _zone % {2**width} + {leap - 1}) <= _at"
+                rows = rows.withColumn("_zone", F.expr(f"_zone + IF({is_passed}, {leap}, 0)"))
+            rows = rows.drop("_page")
+        return rows.withColumn("_zone", F.when(F.col("_is_cut"), zone).otherwise(UNCUT)).drop("_at", "_is_cut")
 
 
 def least_slice_rows(spark: SparkSession) -> int:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ class Timeline:
         """The columns that name a slice. Grouping by them takes no further shuffle."""
         return [*self.keys, SLICE] if self.is_cut else list(self.keys)
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """Rows in time order. Functions over it may look back no further than the lookback."""
         return Window.partitionBy(*self.group).orderBy(*self.order)
@@ -109,6 +110,11 @@ class Timeline:
         """Add or replace columns."""
         return replace(self, frame=self.frame.withColumns(dict(columns)))
 
+    def select(self, *columns: str) -> Timeline:
+        """Keep only some columns, beside those that arrange the rows."""
+        kept = dict.fromkeys([*columns, *self.keys, *self.order, SLICE, BORROWED])
+        return replace(self, frame=self.frame.select(*kept))
+
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Totals and runs can follow, but no step that relies on the lookback."""
         return replace(self, frame=self.own_rows().where(condition))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quoteflow.layers import silver
-from quoteflow.operators.lookup import lookup
+from quoteflow.operators.lookup import Measured
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, Frames
 from quoteflow.schemas import QUOTE_KEY
-from quoteflow.session import checkpointed
+from quoteflow.session import checkpointed, checkpointed_with
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.table import Table
 
@@ -34,16 +34,20 @@ def merge_into_silver(
     table = lake.silver
     table.finish_staged_change()
     stored = table.read_or_empty()
-    changed = checkpointed(silver.changes(stored, arrivals, frames, prefer))
-    earliest, days = changed.agg(F.unix_micros(F.min("timestamp")), F.collect_set("ingestion_date")).first()
+    changed, figures = checkpointed_with(
+        silver.changes(stored, arrivals, frames, prefer),
+        days=F.collect_set("ingestion_date"),
+        earliest=F.min(F.unix_micros("timestamp")),
+    )
+    days = figures["days"]
     if not table.exists():
         table.append(changed)
     elif days:
+        replaced = Measured.of(changed.select(*QUOTE_KEY)).hinted
         # A displaced copy can lie under another ingestion date than the copy that replaces it.
-        recent = stored.where(F.col("timestamp") >= F.timestamp_micros(F.lit(earliest)))
-        inserted = changed.where(F.col("action") == "insert").select(*QUOTE_KEY)
-        days = sorted({*days, *table.days_of(lookup(recent, inserted, QUOTE_KEY, "left_semi"))})
-        kept = table.read(days).join(changed, list(QUOTE_KEY), "left_anti")
+        recent = stored.where(F.col("timestamp") >= F.timestamp_micros(F.lit(figures["earliest"])))
+        days = sorted({*days, *table.days_of(recent.join(replaced, list(QUOTE_KEY), "left_semi"))})
+        kept = table.read(days).join(replaced, list(QUOTE_KEY), "left_anti")
         table.rewrite(kept.unionByName(changed.drop("action")), days)
     log.info("Merged into %d ingestion dates of %s", len(days), table.path)
     return changed

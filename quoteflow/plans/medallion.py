@@ -22,6 +22,8 @@ from quoteflow.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+DAYS_WRITTEN_BY_ONE_TASK = 16
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -112,8 +114,11 @@ def store_silver(
     lake: Lake, bronze_rows: DataFrame, frames: Frames = FRAMES, thresholds: Thresholds = THRESHOLDS
 ) -> RefineReport:
     """Replace Silver with a rebuild from Bronze rows that may be kept anywhere."""
-    written = lake.silver.overwrite(silver.refined(bronze_rows, frames, thresholds))
-    report = RefineReport(bronze_rows.count(), written)
+    sizes = [rows for _, rows in bronze_rows.groupBy("ingestion_date").count().collect()]
+    # Rows leave the windows grouped by symbol. Only a long history must be regrouped to avoid tiny files.
+    spread = len(sizes) > DAYS_WRITTEN_BY_ONE_TASK and not lake.symbol_folders
+    written = lake.silver.overwrite(silver.refined(bronze_rows, frames, thresholds), spread=spread)
+    report = RefineReport(sum(sizes), written)
     log.info("Rebuilt %s: %s", lake.silver.path, report)
     return report
 

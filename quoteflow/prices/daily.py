@@ -18,7 +18,7 @@ SYMBOL_DAY = ("symbol", "quote_date")
 def returns(bronze: DataFrame) -> DataFrame:
     """Open, close, overnight gap, daily return and five-day return. Days without quotes are skipped."""
     rows = usable_rows(bronze).withColumn("quote_date", utc_date("timestamp"))
-    days = rows.groupBy("quote_date", "symbol").agg(
+    days = rows.groupBy(*SYMBOL_DAY).agg(
         F.min_by("price", F.struct("timestamp", *survivor_order(rows))).alias("open_price"),
         F.min_by("price", F.struct(newest_first("timestamp"), *survivor_order(rows))).alias("close_price"),
     )

@@ -21,14 +21,8 @@ TOLERANCE = 1e-9
 def band_breakouts(bronze: DataFrame, deviations: float = 2, frames: Frames = FRAMES) -> DataFrame:
     """Quotes more than ``deviations`` standard deviations from the mean of a full longest frame."""
     line = quote_series(bronze, lookback=frames.lookback)
-    frame = line.last(frames.long)
-    line = line.with_columns(
-        {
-            "ma_1hr": F.avg("price").over(frame),
-            "price_stddev_1hr": F.stddev_samp("price").over(frame),
-            "is_full": F.row_number().over(line.window) >= frames.long,
-        }
-    )
+    line = line.with_columns({"is_full": F.row_number().over(line.window) >= frames.long})
+    line = with_rolling(line, ma_1hr=Mean("price", frames.long), price_stddev_1hr=Deviation("price", frames.long))
     z_score = F.col("z_score")
     return (
         line.rows()
@@ -42,12 +36,7 @@ def band_breakouts(bronze: DataFrame, deviations: float = 2, frames: Frames = FR
 def crossovers(bronze: DataFrame, frames: Frames = FRAMES) -> DataFrame:
     """The quotes at which the short moving average passes to the other side of the medium one."""
     line = quote_series(bronze, lookback=frames.medium - 1)
-    line = line.with_columns(
-        {
-            "ma_5min": F.avg("price").over(line.last(frames.short)),
-            "ma_15min": F.avg("price").over(line.last(frames.medium)),
-        }
-    )
+    line = with_rolling(line, ma_5min=Mean("price", frames.short), ma_15min=Mean("price", frames.medium))
     lead = F.col("ma_5min") - F.col("ma_15min")
     apart = line.where(F.abs(lead) > TOLERANCE * F.col("ma_15min"))
     sides = apart.with_columns({"direction": F.when(lead > 0, "up").otherwise("down")})
@@ -67,7 +56,7 @@ def crossover_backtest(bronze: DataFrame, frames: Frames = FRAMES) -> DataFrame:
     sizes = sorted({frames.short, frames.medium, frames.long})
     strategies = {f"{fast}_{slow}": (fast, slow) for fast, slow in combinations(sizes, 2)}
     line = quote_series(bronze, lookback=frames.lookback + 2)
-    line = line.with_columns({f"mean_{size}": F.avg("price").over(line.last(size)) for size in sizes})
+    line = with_rolling(line, **{f"mean_{size}": Mean("price", size) for size in sizes})
 
     def decided(name: str, quotes_ago: int) -> Column:
         fast, slow = strategies[name]

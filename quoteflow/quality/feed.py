@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions import labels
 from quoteflow.functions.times import HOUR, MINUTE, SECOND, micros_between, shifted
 from quoteflow.layers.usable import daily_series, usable_quotes, usable_rows
-from quoteflow.operators.lookup import lookup, narrow_to
+from quoteflow.operators.lookup import Measured, lookup
 from quoteflow.operators.ranking import percentile_rank, values_at_ranks
 from quoteflow.operators.timeline import Timeline, Total
 from quoteflow.rules import REFRESH_SECONDS
@@ -55,7 +55,7 @@ def gaps(bronze: DataFrame, least_us: int = 5 * MINUTE, factor: float = 3) -> Da
     spacings = checkpointed(line.rows().select("symbol", "timestamp", "gap_us").dropna(subset="gap_us"))
 
     pauses = spacings.where(F.col("gap_us") > least_us)
-    of_pausing_symbols = narrow_to(spacings, pauses.select("symbol").distinct())
+    of_pausing_symbols = Measured.stored(pauses.select("symbol").distinct()).narrow(spacings)
     usual = values_at_ranks(of_pausing_symbols, ["symbol"], "gap_us", {"usual_us": percentile_rank(50)})
     return (
         lookup(pauses, usual, ["symbol"])

@@ -15,8 +15,8 @@ from quoteflow.operators.runs import runs
 def outliers(bronze: DataFrame, history: int = 15, factor: float = 2) -> DataFrame:
     """Prices more than ``factor`` times above or below the median of the ``history`` prices before them."""
     line = quote_series(bronze, lookback=history)
-    earlier = F.array(*(F.lag("price", back).over(line.window) for back in range(history, 0, -1)))
-    judged = line.with_columns({"earlier": earlier}).rows().where(F.col("earlier")[0].isNotNull())
+    earlier = F.collect_list("price").over(line.window.rowsBetween(-history, -1))
+    judged = line.with_columns({"earlier": earlier}).rows().where(F.array_size("earlier") == history)
 
     price, median = F.col("price"), F.col("median_price")
     # Nearly every price is close to all earlier ones, and then their median need not be found.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.schemas import Schema, ddl
-from quoteflow.session import checkpointed, session_settings
+from quoteflow.session import checkpointed, checkpointed_with, session_settings
 from quoteflow.sources import folders
 
 READY = "_READY"
@@ -44,6 +44,10 @@ class Table:
         """Whether anything was ever written."""
         return folders.exists(self.spark, self.path) or self._unfinished() is not None
 
+    def has_any(self, days: Sequence[date]) -> bool:
+        """Whether anything was ever written for one of ``days``."""
+        return not set(days).isdisjoint(self._days()) or self._unfinished() is not None
+
     def is_complete(self) -> bool:
         """Whether the last :meth:`overwrite` ran to its end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
@@ -80,16 +84,23 @@ class Table:
             return None
         return sorted(day for (day,) in rows.select(self.day_column).distinct().collect())
 
+    def checkpoint_with_days(self, rows: DataFrame) -> tuple[DataFrame, list[date] | None]:
+        """Compute ``rows`` once, and find :meth:`days_of` them in the same pass."""
+        if self.day_column is None:
+            return checkpointed(rows), None
+        rows, figures = checkpointed_with(rows, days=F.collect_set(self.day_column))
+        return rows, sorted(figures["days"])
+
     def append(self, rows: DataFrame, *, spread: bool = True) -> None:
         """Add rows in new files. Turn ``spread`` off to save a shuffle if they are grouped by day already."""
         self.finish_staged_change()
-        self._write(self._spread(rows) if spread else rows, "append")
+        self._write(self._spread(rows, spread), "append")
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, spread: bool = True) -> int:
         """Replace the table with rows that do not come from it, and count them. After a stop, run it again."""
         self.finish_staged_change()
         written = Observation()
-        self._write(self._spread(rows).observe(written, F.count("*").alias("rows")), "overwrite")
+        self._write(self._spread(rows, spread).observe(written, F.count("*").alias("rows")), "overwrite")
         return written.get["rows"]
 
     def rewrite(
@@ -112,7 +123,7 @@ class Table:
             return
         with folders.working_folder(self.spark, self._staging_area) as folder:
             staged = replace(self, path=folder)
-            staged._write(self._spread(rows) if spread else rows, "append")
+            staged._write(self._spread(rows, spread), "append")
             for day in days or ():
                 folders.make(self.spark, staged._day_folder(day))
             if days and set(staged._days()) != set(days):
@@ -124,8 +135,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows that are unique in ``keys`` in place of their namesakes. A key must not change its day."""
-        rows = checkpointed(rows.select(*self.schema))
-        days = self.days_of(rows)
+        rows, days = self.checkpoint_with_days(rows.select(*self.schema))
         kept = self.read_or_empty(days).join(rows, list(keys), "left_anti")
         self.rewrite(kept.unionByName(rows), days)
 
@@ -196,9 +206,9 @@ class Table:
             rows = rows.withColumn(self.subfolder_column, _from_folder_name(F.col(self.subfolder_column)))
         return rows.select(*self.schema)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, wanted: bool) -> DataFrame:
         """Gather each folder's rows into few files, while a large folder is still written by many tasks."""
-        return rows.select(*self.schema).hint("rebalance", *self._folder_columns)
+        return rows.select(*self.schema).hint("rebalance", *self._folder_columns) if wanted else rows
 
     def _write(self, rows: DataFrame, mode: str, only_given_days: bool = False) -> None:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions.times import utc_date
 from quoteflow.layers import gold, silver
-from quoteflow.operators.lookup import narrow_to
+from quoteflow.operators.lookup import Measured
 from quoteflow.operators.picks import first_per_key, newest_first
 from quoteflow.plans.maintenance import merge_into_silver
 from quoteflow.schemas import INDICATORS, QUOTE_KEY, QUOTES, TOP_MOVERS
@@ -33,7 +33,7 @@ class CleanQuotes(StreamingJob):
     def take_delivery(self, rows: DataFrame, number: int) -> None:
         """Append the quotes of a micro-batch that the table does not hold yet."""
         stored = self._quotes.read_or_empty(self._quotes.days_of(rows)).select(*QUOTE_KEY)
-        held = narrow_to(stored, rows.select(*QUOTE_KEY))
+        held = Measured.of(rows.select(*QUOTE_KEY)).narrow(stored)
         self._quotes.append(silver.without_copies(rows).join(held, ["timestamp", "symbol"], "left_anti"))
 
     @property

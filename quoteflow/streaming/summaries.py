@@ -53,12 +53,12 @@ class QuoteSummary(StreamingJob):
         """Enter a micro-batch's unseen quotes in the ledger and in the summary."""
         delivery = F.lit(number).cast("bigint")
         days = self._ledger.days_of(quotes)
-        unseen = missing_from(quotes, self._ledger.read_or_empty(days), QUOTE_KEY)
+        has_ledger = self._ledger.has_any(days)
+        unseen = missing_from(quotes, self._ledger.read(days), QUOTE_KEY) if has_ledger else quotes.distinct()
         self._ledger.append(unseen.withColumn("delivery", delivery))
 
         new = self._ledger.read(days).where(F.col("delivery") == delivery)
-        parts = checkpointed(self.summarise(new).withColumn("delivery", delivery))
-        days = self._summary.days_of(parts)
+        parts, days = self._summary.checkpoint_with_days(self.summarise(new).withColumn("delivery", delivery))
         stored = self._summary.read_or_empty(days)
         if stored.where(F.col("delivery") == delivery).isEmpty():
             self._summary.rewrite(self.merge(stored.unionByName(parts)), days)

@@ -135,7 +135,6 @@ def _overlapping(table: Table, span: tuple[str, str], other: DataFrame, other_sp
 
 def _keep_earliest(table: Table, offers: DataFrame, time: str) -> None:
     """Keep each key's earliest ``time`` and its lowest price. The key is all other columns of the table."""
-    offers = checkpointed(offers.select(*table.schema))
-    days = table.days_of(offers)
+    offers, days = table.checkpoint_with_days(offers.select(*table.schema))
     keys = [name for name in table.schema if name not in (time, "price")]
     table.rewrite(first_per_key(table.read_or_empty(days).unionByName(offers), keys, [time, "price"]), days)
