@@ -1,5 +1,5 @@
--- uses: judged_quotes
-WITH RECURSIVE alerting AS (FROM judged_quotes WHERE alert_type IS NOT NULL),
+-- uses: labelled_quotes
+WITH RECURSIVE alerting AS (FROM labelled_quotes WHERE alert_type IS NOT NULL),
 sent AS (
     SELECT symbol, min(timestamp) AS sent_at FROM alerting GROUP BY symbol
     UNION ALL

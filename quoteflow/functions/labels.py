@@ -1,4 +1,4 @@
-"""The rules that judge a single quote: validity, volatility, quality, movement and alert.
+"""The rules that classify a single quote: validity, volatility, quality, movement and alert.
 
 Spark orders NaN above every number, so a NaN passes every "greater than" test here.
 """

@@ -42,18 +42,17 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     )
     bad_json, no_quote, bad_field = REJECTION_REASONS
     without_quote = F.when(payload.is_json_object(F.col("body")), no_quote).otherwise(bad_json)
-    unreadable = F.isnull("price") | F.isnull("volume") | F.isnull("change_percent")
     return (
         with_quote_fields(payloads)
         .select("*", F.inline(F.array(values)))
-        .withColumn("reason", F.when(fields.isNull(), without_quote).when(unreadable, bad_field))
+        .withColumn("reason", F.when(fields.isNull(), without_quote).when(_has_unreadable_value(), bad_field))
         .drop("fields")
     )
 
 
 def accepted_quotes(decoded: DataFrame) -> DataFrame:
     """The quotes among decoded responses, under the symbol that was requested and the time of the fetch."""
-    quotes = decoded.dropna(subset=["price", "volume", "change_percent"])
+    quotes = decoded.where(~_has_unreadable_value())
     return typed_quotes(quotes.withColumnRenamed("fetched_at", "timestamp"))
 
 
@@ -112,5 +111,9 @@ def known_at(bronze: DataFrame, cutoff: datetime, prune_dates: bool = False) ->
     return known.where(F.col("ingestion_date") <= utc_date(instant(cutoff))) if prune_dates else known
 
 
+def _has_unreadable_value() -> Column:
+    return F.isnull("price") | F.isnull("volume") | F.isnull("change_percent")
+
+
 def _lacks_required_field() -> Column:
     return F.greatest(*map(F.isnull, REQUIRED_QUOTE_FIELDS))

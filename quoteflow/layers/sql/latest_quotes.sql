@@ -1,2 +1,2 @@
--- uses: judged_symbols
-SELECT symbol, price, change_percent, volume, ma_1hr, volatility, timestamp FROM judged_symbols
+-- uses: labelled_symbols
+SELECT symbol, price, change_percent, volume, ma_1hr, volatility, timestamp FROM labelled_symbols

@@ -1,4 +1,4 @@
--- uses: judged_symbols
+-- uses: labelled_symbols
 SELECT row_number() OVER (ORDER BY volatility DESC, symbol) AS position, symbol, price, volatility_pct, volume
-FROM judged_symbols
+FROM labelled_symbols
 WHERE volatility IS NOT NULL

@@ -7,9 +7,7 @@ many tie-break columns as it takes to settle those.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from quoteflow.functions import labels
 from quoteflow.functions.times import utc_date
 from quoteflow.layers.silver import series_of, survivor_order, valid_rows, with_indicators, without_copies
 from quoteflow.operators.picks import first_per_key, newest_first

@@ -37,7 +37,8 @@ def main_factor(bronze: DataFrame) -> DataFrame:
     The decomposition is distributed over symbols; only the factor, one number an hour, is collected.
     """
     vectors = checkpointed(return_vectors(checkpointed(hourly_returns(bronze))))
-    loadings = vectors.withColumn("loading", dot("vector", F.lit(_first_singular_vector(vectors)).cast("array<double>")))
+    factor = F.lit(_first_singular_vector(vectors)).cast("array<double>")
+    loadings = vectors.withColumn("loading", dot("vector", factor))
     sign = loadings.agg(F.when(F.sum("loading") < 0, -1).otherwise(1)).scalar()
     explained = clamp(F.col("loading") ** 2 / dot("vector", "vector"), 0.0, 1.0)
     return loadings.select("symbol", (sign * F.col("loading")).alias("loading"), explained.alias("explained"))

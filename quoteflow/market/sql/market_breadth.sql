@@ -1,7 +1,7 @@
--- uses: judged_quotes
+-- uses: labelled_quotes
 WITH closes AS (
     SELECT symbol, date_trunc('hour', timestamp) AS hour_start, arg_max(movement_type, timestamp) AS movement
-    FROM judged_quotes GROUP BY ALL)
+    FROM labelled_quotes GROUP BY ALL)
 SELECT hour_start, count(*) AS symbols,
     count(*) FILTER (movement = 'Strong Gainer') AS strong_gainers, count(*) FILTER (movement = 'Gainer') AS gainers,
     count(*) FILTER (movement = 'Neutral') AS neutral,

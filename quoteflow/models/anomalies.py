@@ -23,7 +23,7 @@ def score_quotes(bronze: DataFrame, limit: float = 6) -> DataFrame:
 
     ``anomaly_score`` is the largest of the three in size, ``aspect`` names it, and ``is_anomaly`` says whether
     it is above ``limit``. Norms are medians and decile ranges, which the anomalies themselves hardly move.
-    A day's first quote has no step to judge and scores 0.
+    A day's first quote has no step behind it and scores 0.
     """
     steps = checkpointed(_steps(bronze))
     scored = lookup(steps, _norms(steps), ["symbol"]).select(

@@ -33,23 +33,24 @@ def merge_into_silver(
     """
     table = lake.silver
     table.finish_staged_change()
-    stored = table.read_or_empty()
+    if not table.exists():
+        table.append(silver.refined(arrivals, frames, prefer=prefer))
+        return table.read().withColumn("action", F.lit("insert"))
+
+    stored = table.read()
     changed, figures = checkpointed_with(
         silver.changes(stored, arrivals, frames, prefer),
         days=F.collect_set("ingestion_date"),
         earliest=F.min(F.unix_micros("timestamp")),
     )
-    days = figures["days"]
-    if not table.exists():
-        table.append(changed)
-    elif days:
+    if figures["days"]:
         replaced = Measured.of(changed.select(*QUOTE_KEY)).hinted
         # A displaced copy can lie under another ingestion date than the copy that replaces it.
         recent = stored.where(F.col("timestamp") >= F.timestamp_micros(F.lit(figures["earliest"])))
-        days = sorted({*days, *table.days_of(recent.join(replaced, list(QUOTE_KEY), "left_semi"))})
+        days = sorted({*figures["days"], *table.days_of(recent.join(replaced, list(QUOTE_KEY), "left_semi"))})
         kept = table.read(days).join(replaced, list(QUOTE_KEY), "left_anti")
         table.rewrite(kept.unionByName(changed.drop("action")), days)
-    log.info("Merged into %d ingestion dates of %s", len(days), table.path)
+        log.info("Merged into %d ingestion dates of %s", len(days), table.path)
     return changed
 
 

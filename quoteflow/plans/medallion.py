@@ -7,6 +7,7 @@ is repaired by running it again. Each stage logs and returns a report on what it
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.times import as_utc, from_micros
 from quoteflow.layers import bronze, gold, reports, silver
-from quoteflow.rules import FRAMES, SOURCE, THRESHOLDS, Frames, Thresholds
+from quoteflow.rules import EARLIEST_INGESTED, FRAMES, SOURCE, THRESHOLDS, Frames, Thresholds
 from quoteflow.session import cached, checkpointed
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.table import Table
@@ -111,13 +112,17 @@ def refine(lake: Lake, frames: Frames = FRAMES, thresholds: Thresholds = THRESHO
 
 
 def store_silver(
-    lake: Lake, bronze_rows: DataFrame, frames: Frames = FRAMES, thresholds: Thresholds = THRESHOLDS
+    lake: Lake,
+    bronze_rows: DataFrame,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> RefineReport:
     """Replace Silver with a rebuild from Bronze rows that may be kept anywhere."""
     sizes = [rows for _, rows in bronze_rows.groupBy("ingestion_date").count().collect()]
     # Rows leave the windows grouped by symbol. Only a long history must be regrouped to avoid tiny files.
     spread = len(sizes) > DAYS_WRITTEN_BY_ONE_TASK and not lake.symbol_folders
-    written = lake.silver.overwrite(silver.refined(bronze_rows, frames, thresholds), spread=spread)
+    written = lake.silver.overwrite(silver.refined(bronze_rows, frames, thresholds, prefer), spread=spread)
     report = RefineReport(sum(sizes), written)
     log.info("Rebuilt %s: %s", lake.silver.path, report)
     return report
@@ -125,6 +130,8 @@ def store_silver(
 
 def publish(lake: Lake, run_time: datetime | None = None, thresholds: Thresholds = THRESHOLDS) -> PublishReport:
     """Replace the three Gold tables from the stored Silver."""
+    if not lake.silver.is_complete():
+        raise RuntimeError(f"{lake.silver.path} is missing or half written; refine before publishing.")
     store_gold(lake, gold.latest_in_silver(lake.silver.read()), run_time, thresholds)
     report = PublishReport(**published_figures(lake, thresholds).first().asDict())
     log.info("Published Gold under %s: %s", lake.root, report)

@@ -107,8 +107,8 @@ def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Gold, then give the row count of each stored table."""
-    tables = [F.col("top_movers"), F.col("volatility_leaders").alias("volatility"), F.col("active_alerts").alias("alerts")]
-    return gold_summary(spark, data_dir).unpivot([], tables, "table_name", "row_count")
+    counts = gold_summary(spark, data_dir).drop("high_volatility").toDF("top_movers", "volatility", "alerts")
+    return counts.unpivot([], counts.columns, "table_name", "row_count")
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

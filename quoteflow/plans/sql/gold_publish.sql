@@ -1,2 +1,2 @@
--- uses: judged_symbols
-SELECT * EXCLUDE (silver_rows) FROM judged_symbols
+-- uses: labelled_symbols
+SELECT * EXCLUDE (silver_rows) FROM labelled_symbols

@@ -1,4 +1,4 @@
 -- What Gold says about each symbol, and how many Silver rows stand behind it.
--- uses: judged_symbols
+-- uses: labelled_symbols
 SELECT symbol, silver_rows, price, change_percent, timestamp, volatility, movement_type, alert_type
-FROM judged_symbols
+FROM labelled_symbols

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.numbers import log_return
 from quoteflow.layers.usable import quote_series
 from quoteflow.operators.picks import first_per_key, newest_first
+from quoteflow.operators.rolling import Deviation, Mean, with_rolling
 from quoteflow.operators.runs import runs
 from quoteflow.operators.timeline import Span, Total
 from quoteflow.rules import FRAMES, Frames
@@ -91,7 +92,8 @@ def crossover_backtest(bronze: DataFrame, frames: Frames = FRAMES) -> DataFrame:
 
 def max_drawdown(bronze: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, the earliest on ties, and when it was made good."""
-    line = quote_series(bronze).with_totals(peak=Total(F.max, F.struct("price", newest_first("timestamp").alias("age"))))
+    earliest_highest = Total(F.max, F.struct("price", newest_first("timestamp").alias("age")))
+    line = quote_series(bronze).with_totals(peak=earliest_highest)
     # A fall is made good by the next quote that stands at its own running peak.
     at_peak = F.when(F.col("price") == F.col("peak.price"), F.col("timestamp"))
     quotes = line.with_totals(recovered_ts=Total(F.min, at_peak, Span.AHEAD)).rows()

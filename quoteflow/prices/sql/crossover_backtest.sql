@@ -1,8 +1,8 @@
--- uses: judged_quotes
+-- uses: labelled_quotes
 WITH strategies AS (
     SELECT symbol, timestamp, price, unnest([5, 5, 15]) AS fast_rows, unnest([15, 60, 60]) AS slow_rows,
         unnest([ma_5min, ma_5min, ma_15min]) > 1.000000001::DOUBLE * unnest([ma_15min, ma_1hr, ma_1hr]) AS holds
-    FROM judged_quotes),
+    FROM labelled_quotes),
 steps AS (
     SELECT *, ln(lead(price) OVER series / price) AS step, lag(holds, 1, false) OVER series AS held_before
     FROM strategies WINDOW series AS (PARTITION BY symbol, fast_rows, slow_rows ORDER BY timestamp))

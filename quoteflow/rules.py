@@ -45,6 +45,8 @@ THRESHOLDS = Thresholds()
 EARLIEST_INGESTED = ("ingestion_timestamp", "price", "volume", "change_percent", "source", "ingestion_date")
 LOWEST_VALUES = ("price", "volume", "change_percent", "ingestion_timestamp", "source", "ingestion_date")
 
+# The tickers that are ingested when the caller names none.
+DEFAULT_SYMBOLS = ("AAPL", "GOOGL", "MSFT", "AMZN", "TSLA", "META", "NVDA", "AMD")
 SOURCE = "quote_api"
 REFRESH_SECONDS = 60
 POLL_SECONDS = 5

@@ -49,7 +49,7 @@ class Table:
         return not set(days).isdisjoint(self._days()) or self._unfinished() is not None
 
     def is_complete(self) -> bool:
-        """Whether the last :meth:`overwrite` ran to its end."""
+        """Whether the table's first write, and its last :meth:`overwrite`, ran to the end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -221,6 +221,7 @@ class Table:
             .mode(mode)
             .partitionBy(*self._folder_columns)
             .option("partitionOverwriteMode", "dynamic" if only_given_days else "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             # Under the default attempt number, a commit also publishes the files of a job that was killed.
             .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         )

@@ -64,11 +64,15 @@ class LakeRefresh(StreamingJob):
     def take_delivery(self, rows: DataFrame, number: int) -> None:
         """Carry one micro-batch of Bronze rows through all three layers."""
         with cached(rows):
-            oldest, now = rows.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("ingestion_timestamp"))).first()
+            times = rows.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("ingestion_timestamp")))
+            oldest, now = times.first()
             if oldest is None and self.lake.alerts.is_complete():
                 return
             self.lake.bronze.append(rows)
-            maintenance.merge_into_silver(self.lake, rows, prefer=LOWEST_VALUES)
+            if self.lake.silver.is_complete():
+                maintenance.merge_into_silver(self.lake, rows, prefer=LOWEST_VALUES)
+            else:
+                medallion.store_silver(self.lake, self.lake.bronze.read(), prefer=LOWEST_VALUES)
         medallion.store_gold(self.lake, self._latest(oldest), None if now is None else from_micros(now))
 
     def _latest(self, changed_from: int | None) -> DataFrame:
@@ -95,7 +99,8 @@ class FetchHealth(StreamingJob):
             F.coalesce("reason", F.lit("accepted")).alias("outcome"),
         )
         windows = outcomes.groupBy("window_start").agg(
-            F.count("*").alias("responses"), *(F.count_if(F.col("outcome") == name).alias(name) for name in self.OUTCOMES)
+            F.count("*").alias("responses"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in self.OUTCOMES),
         )
         return self._launch(windows.writeStream.outputMode("update").foreachBatch(self.take_delivery))
 

@@ -1,2 +1,2 @@
--- uses: judged_symbols
-SELECT symbol, price, change_percent, volume, timestamp, movement_type FROM judged_symbols
+-- uses: labelled_symbols
+SELECT symbol, price, change_percent, volume, timestamp, movement_type FROM labelled_symbols

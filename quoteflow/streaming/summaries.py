@@ -22,7 +22,6 @@ from quoteflow.operators.lookup import missing_from
 from quoteflow.operators.picks import newest_first
 from quoteflow.rules import THRESHOLDS
 from quoteflow.schemas import QUOTE_KEY, QUOTES, Schema
-from quoteflow.session import checkpointed
 from quoteflow.sources.table import Table
 from quoteflow.streaming.job import StreamingJob
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -45,11 +44,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Column names, types and rows all agree."""
-    table = actual.toArrow()
-    assert _columns(table) == _columns(expected), f"{_columns(table)} differs from {_columns(expected)}"
-    assert_same_rows(table, expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} differs from {_columns(expected)}"
+    assert_same_rows(actual, expected)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
@@ -68,5 +66,5 @@ def _same(got, wanted) -> bool:
 
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
     """Exact values decide first, so that noise in a double cannot pair the wrong rows."""
-    exact = [value.isoformat() if isinstance(value, datetime) else repr(value) for value in row if type(value) is not float]
-    return exact, [f"{value + 0.0:.6e}" for value in row if type(value) is float]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -33,6 +33,7 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 ODD_SYMBOLS = ["0700", "700", "a/b", "A/B", " padded ", "ＷＩＤＥ", "😀", "x=1%41", "tilde~", ""]
+CHANGES = [None, math.nan, math.inf, -11.0, -3.01, -3.0, -2.0, -0.5, 0.0, 1.0, 2.0, 3.0, 3.5, 6.0]
 BROKEN_BODIES = [
     None,
     "",
@@ -105,16 +106,17 @@ def walk(symbol: str, minutes: Iterable[float], rng: random.Random, step: float
     for minute in minutes:
         price = max(0.01, round(price * math.exp(rng.gauss(0, step)), 2))
         if rng.random() < 0.25:
-            change = rng.choice([None, math.nan, math.inf, -11.0, -3.01, -3.0, -2.0, -0.5, 0.0, 1.0, 2.0, 3.0, 3.5, 6.0])
+            change = rng.choice(CHANGES)
         rows.append(quote(symbol, minute, price, rng.choice([0, 5, 700, 2**33 + len(rows)]), change))
     return rows
 
 
 def awkward_bronze() -> list[Quote]:
-    """Eight days of round-the-clock quotes with a hot symbol, a crowd of copies and every kind of bad value."""
+    """Eight days and nights of quotes with a hot symbol, a crowd of copies and every kind of bad value."""
     rng = random.Random(7)
     week = 8 * 24 * 60
-    rows = walk("HOT", sorted({*range(0, 700), *rng.sample(range(week), 300), *(600 + n / 600 for n in range(150))}), rng)
+    burst = [600 + n / 600 for n in range(150)]
+    rows = walk("HOT", sorted({*range(700), *rng.sample(range(week), 300), *burst}), rng)
     for symbol in ODD_SYMBOLS:
         rows += walk(symbol, sorted(rng.sample(range(0, week, 5), 70)), rng, step=rng.choice([0.002, 0.03]))
     for leader in ("NORTH", "SOUTH"):
@@ -146,7 +148,7 @@ def awkward_market(folder: Path) -> str:
     def key() -> tuple[str, datetime]:
         old = rng.choice(bronze)
         fresh = rng.choice([old.symbol, rng.choice(symbols)]), at(rng.choice([10_000, 12_000]) + rng.randrange(40))
-        return rng.choice([fresh, fresh, (old.symbol, old.timestamp), (old.symbol, old.timestamp + timedelta(seconds=1))])
+        return rng.choice([fresh, (old.symbol, old.timestamp + timedelta(seconds=rng.randrange(2)))])
 
     def price() -> float:
         return rng.choice([math.nan, 0.0, -1.0, 2.675, 0.125]) if rng.random() < 0.1 else rng.randrange(9000) / 8
