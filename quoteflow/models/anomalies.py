@@ -46,10 +46,11 @@ def _steps(bronze: DataFrame) -> DataFrame:
     """Each quote's step from the one before it that day, scaled so that a longer wait allows a larger step."""
     line = daily_series(bronze, "volume", lookback=1)
     minutes = micros_between(line.previous("timestamp"), "timestamp") / MINUTE
+    traded = (F.col("volume") - line.previous("volume")) / (1 + minutes)
     steps = {
         "price_step": (F.log("price") - F.log(line.previous("price"))) / F.sqrt(1 + minutes),
         # Like a logarithm, but defined for a running total that stands still or falls.
-        "volume_step": F.asinh((F.col("volume") - line.previous("volume")) / (1 + minutes)),
+        "volume_step": F.signum(traded) * F.log1p(F.abs(traded)),
         "timing_step": F.log(minutes),
     }
     return line.with_columns(steps).rows().select("symbol", "timestamp", "price", "volume", *steps)

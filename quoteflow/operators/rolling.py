@@ -43,13 +43,13 @@ def with_rolling(line: Timeline, **figures: Mean | Deviation) -> Timeline:
     single = {f"_sum_{name}_1": F.col(name).cast("double") for name in averaged}
     single |= {f"_{kind}_{name}_1": F.col(name) * 0.0 for name in spread for kind in ("offsets", "squares")}
     line = line.with_columns(single)
-    for size, parts in _ladder(figure.rows for figure in figures.values()).items():
+    for size, parts in frame_ladder(figure.rows for figure in figures.values()).items():
         line = _with_frame(line, size, parts, averaged, spread)
     line = line.with_columns({name: _finished(figure) for name, figure in figures.items()})
     return line.select(*dict.fromkeys([*columns, *figures]))
 
 
-def _ladder(sizes: Iterable[int]) -> dict[int, list[int]]:
+def frame_ladder(sizes: Iterable[int]) -> dict[int, list[int]]:
     """For each frame that has to be built, in order, the sizes of the shorter frames that tile it."""
     ladder: dict[int, list[int]] = {}
     longest = 1
