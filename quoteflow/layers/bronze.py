@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import payload
 from quoteflow.functions.times import instant, utc_date
-from quoteflow.operators.lookup import lookup
+from quoteflow.operators.lookup import Measured, lookup
 from quoteflow.rules import SOURCE
 from quoteflow.schemas import PAYLOADS, QUOTES, REQUIRED_QUOTE_FIELDS
 
@@ -89,10 +89,16 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
     return verdicts.withColumn("accepted", F.col("bad_rows") == 0)
 
 
-def accepted_batch_quotes(batches: DataFrame) -> DataFrame:
-    """The quotes of all sound batches. One row without a required field fails its whole batch."""
-    failed = batches.where(_lacks_required_field()).select("batch_id").distinct()
-    return typed_quotes(lookup(batches.where(~_lacks_required_field()), failed, ["batch_id"], "left_anti"))
+def failed_batches(batches: DataFrame) -> DataFrame:
+    """The verdicts on the batches that cannot be loaded. One row without a required field fails its whole batch."""
+    return batch_verdicts(batches).where(~F.col("accepted"))
+
+
+def accepted_batch_quotes(batches: DataFrame, failed: Measured | None = None) -> DataFrame:
+    """The quotes of all other batches. Pass the ``failed`` ones if they have been found already."""
+    failed = failed or Measured.stored(failed_batches(batches).select("batch_id"))
+    # Bad rows go first, since Spark may move a later step, and the schema check with it, before the join.
+    return typed_quotes(failed.join_to(batches.where(~_lacks_required_field()), ["batch_id"], "left_anti"))
 
 
 def stamped(quotes: DataFrame, run_time: datetime | None = None, source: str = SOURCE) -> DataFrame:

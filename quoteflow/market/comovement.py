@@ -40,7 +40,7 @@ def watched_pair_correlations(bronze: DataFrame, watchlists: DataFrame, min_hour
 def groups(bronze: DataFrame, watchlists: DataFrame, min_correlation: float = 0.6) -> DataFrame:
     """Each symbol's group: all symbols that a chain of watched, closely correlated pairs joins it to."""
     links = watched_pair_correlations(bronze, watchlists).where(F.col("correlation") > min_correlation)
-    symbols = checkpointed(usable_rows(bronze).select(F.col("symbol").alias("node")).distinct())
+    symbols = usable_rows(bronze).select(F.col("symbol").alias("node")).distinct()
     components = connected_components(symbols, links.select("symbol_a", "symbol_b").toDF("a", "b"))
     return components.select("node", "lowest", "size").toDF("symbol", "group_symbol", "group_size")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions import labels
 from quoteflow.functions.numbers import clamp, is_finite
 from quoteflow.functions.times import HOUR, floor_to, instant, micros_between, shifted
-from quoteflow.layers.usable import quote_series
+from quoteflow.layers.usable import usable_quotes
 from quoteflow.models.training import Forecast, feature_vector, linear
 from quoteflow.rules import THRESHOLDS, TRAINING_END, Thresholds
 from quoteflow.session import checkpointed
@@ -43,8 +43,7 @@ def _cases(bronze: DataFrame, thresholds: Thresholds) -> DataFrame:
     limit = thresholds.alert_change
     change = F.when(is_finite("change_percent"), clamp("change_percent", -10 * limit, 10 * limit))
     hours = (
-        quote_series(bronze, "change_percent")
-        .rows()
+        usable_quotes(bronze, "change_percent")
         .groupBy("symbol", floor_to("timestamp", HOUR).alias("hour_start"))
         .agg(
             F.max_by("change_percent", "timestamp").alias("last_change"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.numbers import is_finite
-from quoteflow.layers.usable import quote_series
+from quoteflow.layers.usable import usable_quotes
 from quoteflow.session import checkpointed
 
 FEATURES = ["log_price", "log_volume", "mean_move"]
@@ -39,8 +39,7 @@ def segment_symbols(bronze: DataFrame, segments: int = 5) -> DataFrame:
 def _profiles(bronze: DataFrame) -> DataFrame:
     move = F.when(is_finite("change_percent"), F.abs("change_percent"))
     return (
-        quote_series(bronze, "change_percent")
-        .rows()
+        usable_quotes(bronze, "change_percent")
         .groupBy("symbol")
         .agg(
             F.log(F.avg("price")).alias("log_price"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.lookup import Measured, lookup
-from quoteflow.session import checkpointed
+from quoteflow.session import checkpointed, checkpointed_with
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,13 +18,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the graph by a constant share whatever its shape, so long chains take logarithmically many passes.
     """
     labels = nodes.select("node", F.col("node").alias("label"))
-    edges = checkpointed(_simple(edges))
     for seed in count():
-        if edges.isEmpty():
+        edges, figures = checkpointed_with(_simple(edges), edges=F.count("*"))
+        if not figures["edges"]:
             break
         merges = Measured.stored(_merges(edges, seed))
-        labels = _renamed(labels, "label", merges)
-        edges = checkpointed(_simple(_renamed(_renamed(edges, "a", merges), "b", merges)))
+        # A join that cannot broadcast reads its input several times, so that input is stored first.
+        labels = _renamed(labels if merges.fits else checkpointed(labels), "label", merges)
+        edges = _renamed(_renamed(edges, "a", merges), "b", merges)
+    labels = checkpointed(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return lookup(labels, components, ["label"]).drop("label")
 

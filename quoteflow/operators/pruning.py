@@ -7,10 +7,10 @@ included or not, so counting by it keeps too much at worst.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.times import utc_date
+from quoteflow.functions.times import DAY, utc_date
 from quoteflow.operators.lookup import Measured
 
 
@@ -37,9 +37,17 @@ def days_around(quotes: DataFrame, wanted: Column, before: int, after: int) -> D
 
 def _sized_days(quotes: DataFrame, *figures: Column) -> DataFrame:
     size = F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(`timestamp`), 64))))")
-    return quotes.groupBy("symbol", utc_date("timestamp").alias("_day")).agg(size.alias("_size"), *figures)
+    return quotes.groupBy("symbol", _day().alias("_day")).agg(size.alias("_size"), *figures)
 
 
 def _on_days(quotes: DataFrame, days: DataFrame) -> DataFrame:
-    wanted = Measured.stored(days.select("symbol", "_day"))
-    return wanted.narrow(quotes.withColumn("_day", utc_date("timestamp"))).drop("_day")
+    """Narrow to each symbol's days. The time that they span is also pushed down, so other files are skipped."""
+    span = Observation()
+    wanted = days.select("symbol", "_day").observe(span, F.min("_day").alias("first"), F.max("_day").alias("last"))
+    narrowed = Measured.stored(wanted).narrow(quotes.withColumn("_day", _day())).drop("_day")
+    start, end = (span.get["first"] or 0) * DAY, (span.get["last"] or 0) * DAY + DAY - 1
+    return narrowed.where(F.col("timestamp").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))))
+
+
+def _day() -> Column:
+    return F.unix_date(utc_date("timestamp"))

@@ -18,6 +18,23 @@ from quoteflow.operators.timeline import Timeline
 MAX_GROWTH = 5
 
 
+@dataclass(frozen=True)
+class Part:
+    """A frame of ``rows`` rows that ends ``back`` rows before the current one."""
+
+    rows: int
+    back: int
+
+    @property
+    def count(self) -> str:
+        """SQL for how many of its rows exist."""
+        return f"greatest(0, least(_row - {self.back}, {self.rows}))"
+
+    def __getitem__(self, column: str) -> str:
+        """The name under which the current row sees a column of the part's last row."""
+        return f"{column}_of_{self.rows}" + (f"_back_{self.back}" if self.back else "")
+
+
 @dataclass(frozen=True)
 class Mean:
     """The mean of a column over the last ``rows`` rows, fewer at the start of a series."""
@@ -25,28 +42,79 @@ class Mean:
     column: str
     rows: int
 
+    def of_one_row(self) -> dict[str, str]:
+        """SQL for what must be known of a frame, for the frame of a single row."""
+        return {f"_sum_{self.column}": f"double({self.column})"}
+
+    def of_parts(self, parts: Sequence[Part]) -> dict[str, str]:
+        """The same for a frame that is tiled by ``parts``, the newest first."""
+        (total,) = self.of_one_row()
+        return {total: " + ".join(part[total] for part in parts)}
+
+    def result(self) -> str:
+        """SQL for the figure itself."""
+        (total,), frame = self.of_one_row(), Part(self.rows, 0)
+        return f"{frame[total]} / {frame.count}"
+
 
 @dataclass(frozen=True)
 class Deviation:
-    """The sample standard deviation over the last ``rows`` rows: null for one row, 0 for equal values."""
+    """The sample standard deviation over the last ``rows`` rows: null for one row, 0 for equal values.
+
+    A frame sums its values' offsets from its own last value, and their squares. That origin is in the frame,
+    so the sums stay small however large the values are.
+    """
 
     column: str
     rows: int
 
+    def of_one_row(self) -> dict[str, str]:
+        """SQL for what must be known of a frame, for the frame of a single row."""
+        name = self.column
+        return {f"_origin_{name}": f"double({name})", f"_offsets_{name}": "0D", f"_squares_{name}": "0D"}
+
+    def of_parts(self, parts: Sequence[Part]) -> dict[str, str]:
+        """The same for a frame that is tiled by ``parts``, each of which is moved to the newest one's origin."""
+        origin, offsets, squares = self.of_one_row()
+        shifts = [(part, f"({part[origin]} - {parts[0][origin]})") for part in parts]
+        return {
+            origin: parts[0][origin],
+            offsets: " + ".join(f"{part[offsets]} + {part.count} * {shift}" for part, shift in shifts),
+            squares: " + ".join(
+                f"{part[squares]} + {shift} * (2 * {part[offsets]} + {part.count} * {shift})" for part, shift in shifts
+            ),
+        }
+
+    def result(self) -> str:
+        """SQL for the figure itself."""
+        (_, offsets, squares), frame = self.of_one_row(), Part(self.rows, 0)
+        around_mean = f"greatest(0D, {frame[squares]} - {frame[offsets]} * {frame[offsets]} / {frame.count})"
+        return f"sqrt(try_divide({around_mean}, {frame.count} - 1))"
+
 
 def with_rolling(line: Timeline, **figures: Mean | Deviation) -> Timeline:
     """Add rolling figures of columns without nulls. The lookback must cover the longest frame."""
-    averaged = sorted({figure.column for figure in figures.values() if isinstance(figure, Mean)})
-    spread = sorted({figure.column for figure in figures.values() if isinstance(figure, Deviation)})
-    columns = line.frame.columns
 
-    single = {f"_sum_{name}_1": F.col(name).cast("double") for name in averaged}
-    single |= {f"_{kind}_{name}_1": F.col(name) * 0.0 for name in spread for kind in ("offsets", "squares")}
-    line = line.with_columns(single)
-    for size, parts in frame_ladder(figure.rows for figure in figures.values()).items():
-        line = _with_frame(line, size, parts, averaged, spread)
-    line = line.with_columns({name: _finished(figure) for name, figure in figures.items()})
-    return line.select(*dict.fromkeys([*columns, *figures]))
+    def columns_of(rows: int, states: Iterable[dict[str, str]]) -> dict[str, Column]:
+        merged = {name: sql for state in states for name, sql in state.items()}
+        return {Part(rows, 0)[name]: F.expr(sql) for name, sql in merged.items()}
+
+    given = line.frame.columns
+    singles = [figure.of_one_row() for figure in figures.values()]
+    state = sorted({name for single in singles for name in single})
+    line = line.with_columns(columns_of(1, singles))
+    numbering = {"_row": F.row_number().over(line.window)}
+    for rows, sizes in frame_ladder(figure.rows for figure in figures.values()).items():
+        parts = [Part(size, sum(sizes[:index])) for index, size in enumerate(sizes)]
+        earlier = {
+            part[name]: F.lag(Part(part.rows, 0)[name], part.back, 0.0).over(line.window)
+            for part in parts[1:]
+            for name in state
+        }
+        line, numbering = line.with_columns(numbering | earlier), {}
+        line = line.with_columns(columns_of(rows, (figure.of_parts(parts) for figure in figures.values())))
+    results = {name: F.expr(figure.result()) for name, figure in figures.items()}
+    return line.with_columns(results).select(*given, *figures)
 
 
 def frame_ladder(sizes: Iterable[int]) -> dict[int, list[int]]:
@@ -60,40 +128,3 @@ def frame_ladder(sizes: Iterable[int]) -> dict[int, list[int]]:
                 parts += [part] * ((longest - sum(parts)) // part)
             ladder[longest] = parts
     return ladder or {1: [1]}
-
-
-def _with_frame(line: Timeline, size: int, parts: Sequence[int], averaged: list[str], spread: list[str]) -> Timeline:
-    """Add the sums of one frame size.
-
-    Offsets and their squares are measured from the row's own value. It is in the frame, so they stay small
-    however large the values are. Each earlier part is moved to that origin as it is added.
-    """
-    earlier = {} if "_row" in line.frame.columns else {"_row": F.row_number().over(line.window)}
-    sums: dict[str, list[str]] = {}
-
-    def back(name: str, rows: int) -> str:
-        if rows:
-            earlier[f"{name}_back_{rows}"] = F.lag(name, rows, 0.0).over(line.window)
-        return f"`{name}_back_{rows}`" if rows else f"`{name}`"
-
-    for index, part in enumerate(parts):
-        rows = sum(parts[:index])
-        for name in averaged:
-            sums.setdefault(f"_sum_{name}_{size}", []).append(back(f"_sum_{name}_{part}", rows))
-        for name in spread:
-            count, shift = f"greatest(0, least(_row - {rows}, {part}))", f"({back(name, rows)} - `{name}`)"
-            offsets, squares = back(f"_offsets_{name}_{part}", rows), back(f"_squares_{name}_{part}", rows)
-            sums.setdefault(f"_offsets_{name}_{size}", []).append(f"{offsets} + {count} * {shift}")
-            sums.setdefault(f"_squares_{name}_{size}", []).append(
-                f"{squares} + {shift} * (2 * {offsets} + {count} * {shift})"
-            )
-    added = {name: F.expr(" + ".join(terms)) for name, terms in sums.items()}
-    return line.with_columns(earlier).with_columns(added)
-
-
-def _finished(figure: Mean | Deviation) -> Column:
-    count, suffix = f"least(_row, {figure.rows})", f"{figure.column}_{figure.rows}"
-    if isinstance(figure, Mean):
-        return F.expr(f"`_sum_{suffix}` / {count}")
-    squared_deviations = f"greatest(0D, `_squares_{suffix}` - `_offsets_{suffix}` * `_offsets_{suffix}` / {count})"
-    return F.expr(f"sqrt(try_divide({squared_deviations}, {count} - 1))")

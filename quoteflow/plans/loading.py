@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.times import as_utc
 from quoteflow.layers import bronze, silver
-from quoteflow.operators.lookup import missing_from
+from quoteflow.operators.lookup import Measured, missing_from
 from quoteflow.operators.picks import first_per_key, newest_first
 from quoteflow.rules import SOURCE
 from quoteflow.schemas import QUOTE_KEY, QUOTES
@@ -19,22 +19,23 @@ from quoteflow.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def checked_quotes(batches: DataFrame) -> DataFrame:
-    """The quotes of the batches that meet the quote schema. The others are logged by what they lack."""
-    failures = bronze.batch_verdicts(batches).where(~F.col("accepted")).groupBy("missing_fields")
-    for fields, count, rows, example in failures.agg(F.count("*"), F.sum("row_count"), F.min("batch_id")).collect():
-        log.info("Skipping %d batches of %d rows that lack %s, such as batch %d", count, rows, fields, example)
-    return bronze.accepted_batch_quotes(batches)
+def checked_quotes(lake: Lake, batches: DataFrame) -> DataFrame:
+    """The quotes of the batches that meet the quote schema. The other batches are listed in the quarantine."""
+    failed = Measured.stored(bronze.failed_batches(batches))
+    if failed.rows:
+        lake.failed_batches.append(failed.table)
+        log.warning("Skipping %d batches that lack required fields; see %s", failed.rows, lake.failed_batches.path)
+    return bronze.accepted_batch_quotes(batches, failed)
 
 
 def append_batches(lake: Lake, batches: DataFrame, run_time: datetime | None = None, source: str = SOURCE) -> None:
     """Append every row of the sound batches to Bronze, whether or not it is there already."""
-    lake.bronze.append(bronze.stamped(checked_quotes(batches), as_utc(run_time), source))
+    lake.bronze.append(bronze.stamped(checked_quotes(lake, batches), as_utc(run_time), source))
 
 
 def merge_batches(lake: Lake, batches: DataFrame, run_time: datetime | None = None, source: str = SOURCE) -> None:
     """Append each quote of the sound batches once, unless Bronze holds one equal in all five columns."""
-    unseen = missing_from(checked_quotes(batches), lake.bronze.read_or_empty(), QUOTE_KEY)
+    unseen = missing_from(checked_quotes(lake, batches), lake.bronze.read_or_empty(), QUOTE_KEY)
     lake.bronze.append(bronze.stamped(unseen, as_utc(run_time), source))
 
 
@@ -46,7 +47,7 @@ def rebuild_last_quotes(lake: Lake, bronze_rows: DataFrame) -> None:
 def upsert_last_quotes(lake: Lake, batches: DataFrame) -> None:
     """Store each symbol's newest batch quote unless the table has one as new. ``action`` notes which it was."""
     stored = lake.last_quotes.read_or_empty().select("symbol", F.struct(*QUOTES).alias("stored"))
-    offered = _newest_valid(checked_quotes(batches)).select("symbol", F.struct(*QUOTES).alias("offered"))
+    offered = _newest_valid(checked_quotes(lake, batches)).select("symbol", F.struct(*QUOTES).alias("offered"))
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.col("offered.timestamp") > F.col("stored.timestamp"), "updated")

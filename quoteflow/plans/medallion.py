@@ -143,9 +143,9 @@ def store_gold(
 ) -> None:
     """Replace the three Gold tables from one snapshot of the latest quotes, which is computed once."""
     latest = checkpointed(latest)
-    lake.top_movers.overwrite(gold.movers(latest, thresholds))
-    lake.volatility.overwrite(gold.leaders(latest))
-    lake.alerts.overwrite(gold.alerts(latest, as_utc(run_time), thresholds))
+    lake.top_movers.overwrite(gold.movers(latest, thresholds), spread=False)
+    lake.volatility.overwrite(gold.leaders(latest), spread=False)
+    lake.alerts.overwrite(gold.alerts(latest, as_utc(run_time), thresholds), spread=False)
 
 
 def published_figures(lake: Lake, thresholds: Thresholds = THRESHOLDS) -> DataFrame:

@@ -78,7 +78,7 @@ def silver_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge the sound batches into a stored Silver, and return the rows that were inserted or corrected."""
     lake = _lake_with_silver(spark, data_dir)
-    quotes = loading.checked_quotes(read_batches(spark, data_dir))
+    quotes = loading.checked_quotes(lake, read_batches(spark, data_dir))
     arrivals = bronze.stamped(quotes, medallion.next_ingestion_time(lake.silver, run_time))
     return maintenance.merge_into_silver(lake, arrivals).select(*QUOTE_KEY, "action", "price", "volume", *INDICATORS)
 

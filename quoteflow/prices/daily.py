@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.numbers import clamp, log_return, percent_change
 from quoteflow.functions.times import micros_between, utc_date
 from quoteflow.layers.silver import survivor_order
-from quoteflow.layers.usable import daily_series, usable_rows
+from quoteflow.layers.usable import daily_series, usable_quotes, usable_rows
 from quoteflow.operators.picks import newest_first
 from quoteflow.operators.timeline import Total
 
@@ -73,7 +73,8 @@ def realized_volatility(bronze: DataFrame) -> DataFrame:
 
 def unusual_volume(bronze: DataFrame, history: int = 5, factor: float = 2) -> DataFrame:
     """Days whose volume is more than ``factor`` times the mean of the symbol's ``history`` quoted days before."""
-    days = daily_series(bronze, "volume").rows().groupBy(*SYMBOL_DAY).agg(F.max("volume").alias("day_volume"))
+    quotes = usable_quotes(bronze, "volume").withColumn("quote_date", utc_date("timestamp"))
+    days = quotes.groupBy(*SYMBOL_DAY).agg(F.max("volume").alias("day_volume"))
     before = _by_day().rowsBetween(-history, -1)
     usual = F.when(F.count("*").over(before) == history, F.avg("day_volume").over(before))
     return (

@@ -52,6 +52,7 @@ VOLATILITY = {"symbol": "string", "price": "double", "volatility_pct": "double",
 ALERTS = {**LATEST, "alert_type": "string", "alert_timestamp": "timestamp"}
 
 REJECTED_PAYLOADS = {**PAYLOADS, "reason": "string", "fetch_date": "date"}
+FAILED_BATCHES = {"batch_id": "bigint", "row_count": "bigint", "bad_rows": "bigint", "missing_fields": "string"}
 DROPPED_QUOTES = {**BRONZE, "reason": "string"}
 LAST_QUOTES = {**QUOTES, "action": "string"}
 MOVEMENT_HISTORY = {

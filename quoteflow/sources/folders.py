@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+READY = "_READY"
+APPLIED = "_APPLIED"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -15,12 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it is not there."""
+def children(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly inside a folder, without those that Spark's readers skip; none if it is not there."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
 
 def make(spark: SparkSession, path: str) -> None:
@@ -29,25 +36,43 @@ def make(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless it is there."""
-    system, location = _locate(spark, path)
-    system.createNewFile(location)
-
-
-@contextmanager
-def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new folder for one block, and remove it if the block succeeds.
-
-    After a failure it stays, because it may hold the only whole copy of some rows.
-    """
-    path = f"{parent}/{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    yield path
-    system.delete(location, True)
-
-
-def _locate(spark: SparkSession, path: str):
+@dataclass(frozen=True)
+class StagingArea:
+    """A folder of staged changes. A change is pending from when it is whole until it has been applied."""
+
+    spark: SparkSession
+    path: str
+
+    def run(self, stage: Callable[[str], None], apply: Callable[[str], None]) -> None:
+        """Stage a change in a new folder, apply it, and remove that folder. After a failure the folder stays."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        system, location = _locate(self.spark, folder)
+        _, ready = _locate(self.spark, f"{folder}/{READY}")
+        system.mkdirs(location)
+        stage(folder)
+        system.createNewFile(ready)
+        apply(folder)
+        # The marker goes first, so that a half-removed folder is never taken for a whole change.
+        system.delete(ready, False)
+        system.delete(location, True)
+
+    def pending(self) -> str | None:
+        """The folder of a change that was staged whole and not applied to the end."""
+        for name in children(self.spark, self.path):
+            folder = f"{self.path}/{name}"
+            if exists(self.spark, f"{folder}/{READY}") and not exists(self.spark, f"{folder}/{APPLIED}"):
+                return folder
+        return None
+
+    def finish(self, apply: Callable[[str], None]) -> None:
+        """Apply the pending change, if any. Its folder belongs to an earlier run, so it is marked and left."""
+        folder = self.pending()
+        if folder is not None:
+            apply(folder)
+            system, applied = _locate(self.spark, f"{folder}/{APPLIED}")
+            system.createNewFile(applied)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

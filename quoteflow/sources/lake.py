@@ -75,6 +75,11 @@ class Lake:
         """Quarantine: responses that could not become quotes."""
         return self._table("quarantine/payloads", schemas.REJECTED_PAYLOADS, day_column="fetch_date")
 
+    @property
+    def failed_batches(self) -> Table:
+        """Quarantine: the batches that were skipped, and what they lacked."""
+        return self._table("quarantine/batches", schemas.FAILED_BATCHES)
+
     @property
     def dropped_quotes(self) -> Table:
         """Quarantine: Bronze rows that cleaning drops."""

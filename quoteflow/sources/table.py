@@ -8,7 +8,7 @@ the table, reads use the copy and the next write finishes the change: nothing is
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -19,8 +19,6 @@ from quoteflow.schemas import Schema, ddl
 from quoteflow.session import checkpointed, checkpointed_with, session_settings
 from quoteflow.sources import folders
 
-READY = "_READY"
-APPLIED = "_APPLIED"
 _GUARD = "~"
 
 
@@ -44,24 +42,22 @@ class Table:
         """Whether anything was ever written."""
         return folders.exists(self.spark, self.path) or self._unfinished() is not None
 
-    def has_any(self, days: Sequence[date]) -> bool:
-        """Whether anything was ever written for one of ``days``."""
-        return not set(days).isdisjoint(self._days()) or self._unfinished() is not None
+    def days(self) -> set[date]:
+        """The days for which anything was ever written, from the folder names alone."""
+        staged = self._unfinished()
+        return self._days() | staged._days() if staged else self._days()
 
     def is_complete(self) -> bool:
         """Whether the table's first write, and its last :meth:`overwrite`, ran to the end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Read the table, or some of its days, with the declared types and column order."""
+        """Read the table with its declared types and column order. Given ``days``, no others are even listed."""
         staged = self._unfinished()
         if staged is None:
-            rows = self._stored()
-        elif self.day_column is None or not folders.exists(self.spark, self.path):
-            rows = staged._stored()
-        else:
-            rows = self._stored().where(~self._is_on(staged._days())).unionByName(staged._stored())
-        return rows if days is None else rows.where(self._is_on(days))
+            return self._stored(days)
+        unchanged = (self._days() if days is None else set(days)) - staged._days()
+        return staged._stored(days).unionByName(self._stored(unchanged))
 
     def read_or_empty(self, days: Sequence[date] | None = None) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows."""
@@ -93,7 +89,7 @@ class Table:
 
     def append(self, rows: DataFrame, *, spread: bool = True) -> None:
         """Add rows in new files. Turn ``spread`` off to save a shuffle if they are grouped by day already."""
-        self.finish_staged_change()
+        self._before_partial_write()
         self._write(self._spread(rows, spread), "append")
 
     def overwrite(self, rows: DataFrame, *, spread: bool = True) -> int:
@@ -118,20 +114,21 @@ class Table:
         """
         if (days is None) != (self.day_column is None):
             raise ValueError("Name the days to rewrite if, and only if, the table has a day column.")
-        self.finish_staged_change()
+        self._before_partial_write()
         if days is not None and not days:
             return
-        with folders.working_folder(self.spark, self._staging_area) as folder:
+
+        def stage(folder: str) -> None:
             staged = replace(self, path=folder)
             staged._write(self._spread(rows, spread), "append")
             for day in days or ():
                 folders.make(self.spark, staged._day_folder(day))
-            if days and set(staged._days()) != set(days):
+            if days and staged._days() != set(days):
                 raise ValueError(f"Some rows for {self.path} lie outside the days to rewrite.")
             if verify:
                 verify(staged._stored())
-            folders.touch(self.spark, f"{folder}/{READY}")
-            self._apply(staged)
+
+        self._staging.run(stage, self._apply)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows that are unique in ``keys`` in place of their namesakes. A key must not change its day."""
@@ -141,65 +138,66 @@ class Table:
 
     def finish_staged_change(self) -> None:
         """Complete a rewrite that an earlier run staged but did not finish."""
-        staged = self._unfinished()
-        if staged is not None:
-            self._apply(staged)
+        self._staging.finish(self._apply)
 
     @property
     def _folder_columns(self) -> list[str]:
         return [name for name in (self.day_column, self.subfolder_column) if name]
 
     @property
-    def _staging_area(self) -> str:
-        return f"{self.path.rstrip('/')}.staged"
+    def _staging(self) -> folders.StagingArea:
+        return folders.StagingArea(self.spark, f"{self.path.rstrip('/')}.staged")
 
     def _day_folder(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day.isoformat()}"
 
-    def _days(self) -> list[date]:
+    def _days(self) -> set[date]:
         prefix = f"{self.day_column}="
-        names = folders.children(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-
-    def _is_on(self, days: Sequence[date]) -> Column:
-        return F.col(self.day_column).isin(list(days))
+        names = folders.children(self.spark, self.path) if self.day_column else ()
+        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
     def _no_rows(self) -> DataFrame:
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         return self.spark.range(1).selectExpr(*columns).limit(0)
 
     def _unfinished(self) -> Table | None:
-        for name in folders.children(self.spark, self._staging_area):
-            folder = f"{self._staging_area}/{name}"
-            if folders.exists(self.spark, f"{folder}/{READY}") and not folders.exists(
-                self.spark, f"{folder}/{APPLIED}"
-            ):
-                return replace(self, path=folder)
-        return None
-
-    def _apply(self, staged: Table) -> None:
+        folder = self._staging.pending()
+        return None if folder is None else replace(self, path=folder)
+
+    def _apply(self, folder: str) -> None:
         """Copy a staged change over the table. Doing so twice gives the same table."""
-        if self.day_column:
-            for day in set(staged._days()) & set(self._days()):
-                # A dynamic overwrite replaces only the innermost folders for which it has rows.
-                if self.subfolder_column or not folders.children(self.spark, staged._day_folder(day)):
-                    self._empty_day(day)
+        staged = replace(self, path=folder)
+        for day in staged._days() & self._days():
+            # A dynamic overwrite replaces only the innermost folders for which it has rows.
+            if self.subfolder_column or not any(folders.children(self.spark, staged._day_folder(day))):
+                self._empty_day(day)
         self._write(staged._stored(), "overwrite", only_given_days=True)
-        folders.touch(self.spark, f"{staged.path}/{APPLIED}")
+
+    def _before_partial_write(self) -> None:
+        """Finish a staged change, and refuse to mix two layouts, which would leave the table unreadable."""
+        self.finish_staged_change()
+        entries = (name for day in self._days() for name in folders.children(self.spark, self._day_folder(day)))
+        entry = next(entries, None)
+        if entry and ("=" in entry) != bool(self.subfolder_column):
+            raise ValueError(f"{self.path} is stored in another layout; open it in that one, or overwrite it.")
 
     def _empty_day(self, day: date) -> None:
         schema = {name: kind for name, kind in self.schema.items() if name != self.day_column}
         one_day = replace(self, path=self._day_folder(day), schema=schema, day_column=None)
         one_day._write(one_day._no_rows(), "overwrite")
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, *day_folders: str) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.schema))
         # Spark would otherwise start one task for every folder that it lists.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return self.spark.read.format(self.file_format).schema(ddl(self.schema)).load(self.path)
+            return reader.load(list(day_folders), basePath=self.path) if day_folders else reader.load(self.path)
 
-    def _stored(self) -> DataFrame:
-        return self._restored(self._scan())
+    def _stored(self, days: Iterable[date] | None = None) -> DataFrame:
+        if days is None:
+            return self._restored(self._scan())
+        present = sorted(self._days().intersection(days))
+        return self._restored(self._scan(*map(self._day_folder, present))) if present else self._no_rows()
 
     def _restored(self, rows: DataFrame) -> DataFrame:
         if self.subfolder_column:

@@ -8,6 +8,7 @@ and merge a summary of the unseen quotes into the stored one.
 from __future__ import annotations
 
 from abc import abstractmethod
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
@@ -44,6 +45,10 @@ class QuoteSummary(StreamingJob):
     def merge(self, parts: DataFrame) -> DataFrame:
         """Merge stored and new summary rows, keeping the highest ``delivery`` of each."""
 
+    def days_to_merge(self, new_days: list[date]) -> list[date]:
+        """The days of the summary that new rows for ``new_days`` can change."""
+        return new_days
+
     def start(self, bronze: DataFrame) -> StreamingQuery:
         quotes = usable_rows(bronze).select(*self.IDENTITY, utc_date("timestamp").alias("day"))
         return self._launch(quotes.writeStream.foreachBatch(self.take_delivery))
@@ -52,12 +57,13 @@ class QuoteSummary(StreamingJob):
         """Enter a micro-batch's unseen quotes in the ledger and in the summary."""
         delivery = F.lit(number).cast("bigint")
         days = self._ledger.days_of(quotes)
-        has_ledger = self._ledger.has_any(days)
+        has_ledger = not self._ledger.days().isdisjoint(days)
         unseen = missing_from(quotes, self._ledger.read(days), QUOTE_KEY) if has_ledger else quotes.distinct()
         self._ledger.append(unseen.withColumn("delivery", delivery))
 
         new = self._ledger.read(days).where(F.col("delivery") == delivery)
         parts, days = self._summary.checkpoint_with_days(self.summarise(new).withColumn("delivery", delivery))
+        days = self.days_to_merge(days)
         stored = self._summary.read_or_empty(days)
         if stored.where(F.col("delivery") == delivery).isEmpty():
             self._summary.rewrite(self.merge(stored.unionByName(parts)), days)
@@ -69,7 +75,7 @@ class QuoteSummary(StreamingJob):
 
     @property
     def _summary(self) -> Table:
-        return self._table("summary", {**self.SCHEMA, "delivery": "bigint"}, "day" if "day" in self.SCHEMA else None)
+        return self._table("summary", {**self.SCHEMA, "delivery": "bigint"}, "day")
 
 
 class PriceBars(QuoteSummary):
@@ -155,15 +161,20 @@ class FeedSessions(QuoteSummary):
 
     MAX_PAUSE = 30 * MINUTE
     IDENTITY = QUOTE_KEY
-    SCHEMA = {"symbol": "string", "first_ts": "timestamp", "last_ts": "timestamp", "quotes": "bigint"}
+    SCHEMA = {"symbol": "string", "first_ts": "timestamp", "last_ts": "timestamp", "quotes": "bigint", "day": "date"}
 
     def summarise(self, quotes: DataFrame) -> DataFrame:
         # No pause inside a half hour can end a session, so a symbol comes down to 48 pieces a day at most.
-        pieces = quotes.groupBy("symbol", floor_to("timestamp", self.MAX_PAUSE)).agg(
+        pieces = quotes.groupBy("symbol", "day", floor_to("timestamp", self.MAX_PAUSE)).agg(
             F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), F.count("*").alias("quotes")
         )
         return pieces.select(*self.SCHEMA)
 
+    def days_to_merge(self, new_days: list[date]) -> list[date]:
+        # A session lies under its last day, so a quote can reach those of the day before and of any later day.
+        reachable = {day for day in self._summary.days() if new_days and (min(new_days) - day).days <= 1}
+        return sorted({*new_days, *reachable})
+
     def merge(self, parts: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("symbol").orderBy("first_ts")
         alive_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -174,7 +185,7 @@ class FeedSessions(QuoteSummary):
             .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.sum("quotes").alias("quotes"),
-                *(F.max(name).alias(name) for name in ("last_ts", "delivery")),
+                *(F.max(name).alias(name) for name in ("last_ts", "day", "delivery")),
             )
         )
 

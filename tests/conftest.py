@@ -14,13 +14,18 @@ from quoteflow.sources.lake import Lake
 from tests.markets import awkward_market
 from tests.sessions import STRAINED, session_with
 
+# The tests run thousands of tiny jobs, so quick compilation counts for more than peak speed.
+QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import random
 from datetime import date, datetime
 
 from hypothesis import example, given, settings
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 
 from quoteflow import schemas
 from quoteflow.functions import labels, text
+from quoteflow.functions.payload import USED_FIELDS
 from quoteflow.functions.times import HOUR, floor_to, utc_date, utc_text
 from quoteflow.layers.bronze import accepted_quotes, decode_payloads, rejections
 from quoteflow.quality.responses import field_census
@@ -61,6 +64,35 @@ def test_every_response_is_either_a_quote_or_rejected_with_its_reason(spark):
         assert_same_rows(rejections(decoded).select("body", "reason"), REJECTED.items())
 
 
+def decoded_by_python(response: str) -> tuple:
+    try:
+        fields = json.loads(response).get("Global Quote")
+    except (ValueError, AttributeError, RecursionError):
+        return ("bad_json",)
+    if not isinstance(fields, dict):
+        return ("no_quote",)
+    price, volume, change = (str(fields.get(name, 0)) for name in USED_FIELDS)
+    try:
+        return float(price), int(volume), float(change.rstrip("%"))
+    except ValueError:
+        return ("bad_field",)
+
+
+def test_randomly_damaged_responses_are_read_as_python_reads_them(spark):
+    rng = random.Random(0)
+    sound = [body("12.50", 800, "-1.5"), wrapped('"05. price": 1.5, "x": [1, {"y": null}], "06. volume": 20')]
+    responses = {"[" * 100_000, wrapped('"x": ' + "[" * 5000), "<html>" * 50_000}
+    while len(responses) < 20_000:
+        letters = list(rng.choice(sound))
+        for _ in range(rng.randint(1, 3)):
+            spot = rng.randrange(len(letters))
+            letters[spot : spot + rng.randrange(3)] = rng.choices('{}[]",:\\ \n.e-+%01', k=rng.randrange(3))
+        responses.add("".join(letters))
+    decoded = decode_payloads(frame(spark, [("A", OPEN, response) for response in responses], schemas.PAYLOADS))
+    for response, reason, *values in decoded.select("body", "reason", "price", "volume", "change_percent").collect():
+        assert ((reason,) if reason else tuple(values)) == decoded_by_python(response), response
+
+
 def test_a_repeated_field_is_counted_once_with_its_last_value(spark):
     bodies = [wrapped('"a": 1, "a": null, "b": null, "b": {"c": 1}'), wrapped(""), "broken"]
     census = field_census(frame(spark, [("A", OPEN, response) for response in bodies], schemas.PAYLOADS))

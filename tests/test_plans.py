@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -71,9 +70,9 @@ def test_gold_is_not_published_from_a_half_written_silver(lake):
 
 
 def test_a_failed_batch_is_reported_and_none_of_it_is_written(spark, lake, caplog):
-    with caplog.at_level(logging.INFO, "quoteflow"):
-        loading.append_batches(lake, frame(spark, BATCHES + FAILED_BATCH, schemas.BATCHES))
-    assert "lack price, such as batch 3" in caplog.text
+    loading.append_batches(lake, frame(spark, BATCHES + FAILED_BATCH, schemas.BATCHES))
+    assert "Skipping 1 batches" in caplog.text
+    assert_same_rows(lake.failed_batches.read(), [(3, 2, 1, "price")])
     assert_same_rows(lake.bronze.read().select(*schemas.QUOTES), [row[1:] for row in BATCHES])
 
 

@@ -51,5 +51,6 @@ def test_the_last_frame_and_the_newest_rows_are_cut_before_they_are_moved(spark,
 
 
 def test_reading_some_days_opens_only_their_folders(spark, lake):
-    lake.bronze.append(frame(spark, [quote("A", 0, 1)]))
-    assert re.search(r"PartitionFilters: \[.*ingestion_date", plan_of(lake.bronze.read([OPEN.date()]), "formatted"))
+    lake.bronze.append(frame(spark, [quote("A", 0, 1), quote("A", 5000, 1)]))
+    (opened,) = lake.bronze.read([OPEN.date()]).inputFiles()
+    assert f"ingestion_date={OPEN.date()}" in opened

@@ -74,3 +74,12 @@ def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
     shutil.copytree(f"{table.path}/{day}", f"{table.path}/_temporary/0/task_1_0001_m_000000/ingestion_date={DAYS[2]}")
     table.append(frame(spark, ROWS[1:2]))
     assert_same_rows(table.read(), ROWS[:2])
+
+
+def test_two_layouts_are_never_mixed(spark, table):
+    table.append(frame(spark, ROWS))
+    other = replace(table, subfolder_column=None if table.subfolder_column else "symbol")
+    with pytest.raises(ValueError, match="another layout"):
+        other.append(frame(spark, ROWS))
+    other.overwrite(frame(spark, ROWS))
+    assert_same_rows(other.read(), ROWS)
