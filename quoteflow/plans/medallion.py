@@ -132,7 +132,14 @@ def publish(lake: Lake, run_time: datetime | None = None, thresholds: Thresholds
     """Replace the three Gold tables from the stored Silver."""
     if not lake.silver.is_complete():
         raise RuntimeError(f"{lake.silver.path} is missing or half written; refine before publishing.")
-    store_gold(lake, gold.latest_in_silver(lake.silver.read()), run_time, thresholds)
+    return publish_from(lake, lake.silver.read(), run_time, thresholds)
+
+
+def publish_from(
+    lake: Lake, silver_rows: DataFrame, run_time: datetime | None = None, thresholds: Thresholds = THRESHOLDS
+) -> PublishReport:
+    """Replace the three Gold tables from Silver rows that may be kept anywhere."""
+    store_gold(lake, gold.latest_in_silver(silver_rows), run_time, thresholds)
     report = PublishReport(**published_figures(lake, thresholds).first().asDict())
     log.info("Published Gold under %s: %s", lake.root, report)
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.times import DAY, instant
-from quoteflow.layers import bronze, gold, reports
+from quoteflow.layers import bronze, gold, reports, silver
 from quoteflow.plans import loading, maintenance, medallion
 from quoteflow.rules import RUN_TIME
 from quoteflow.schemas import INDICATORS, QUOTE_KEY
@@ -92,9 +92,9 @@ def latest_quotes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Publish movers, volatility leaders and alerts from a stored Silver, and read them back side by side."""
-    lake = _lake_with_silver(spark, data_dir)
-    medallion.publish(lake, run_time)
+    """Publish movers, volatility leaders and alerts from Silver, and read them back side by side."""
+    lake = Lake.scratch(spark)
+    medallion.publish_from(lake, silver.refined(read_bronze(spark, data_dir)), run_time)
     return medallion.published_symbols(lake)
 
 

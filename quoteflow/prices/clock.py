@@ -1,81 +1,101 @@
 """Moving averages and volatility over true minutes instead of counts of quotes.
 
-Spark recomputes a sliding frame for every row. That is cheap for a symbol with a few quotes an hour
-and quadratic for a busy one. A busy symbol's frames are therefore put together from three parts that
-each take linear time: the end of the frame's first minute, the whole minutes, and the start of the
-quote's own minute. Parts are only ever added, so no precision is lost to cancellation.
+Spark aggregates a sliding frame anew for every row, which is quadratic in a symbol's quotes an hour.
+Here frames are put together from parts instead. Parts are only ever added, so a wild price costs no
+precision in the frames after it.
+
+* A series that fits one slice is handled in one piece, from blocks of 1, 2, 4, ... quotes.
+* A longer one is spread by minute. Its frames consist of the end of their first minute, whole minutes,
+  and the start of the quote's own minute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteflow.functions import labels
-from quoteflow.functions.times import HOUR, MINUTE, floor_to, shifted, utc_date
-from quoteflow.layers.silver import without_copies
-from quoteflow.layers.usable import usable_rows
-from quoteflow.operators.lookup import lookup
-from quoteflow.schemas import QUOTE_KEY
+from quoteflow.functions.times import MINUTE
+from quoteflow.layers.usable import quote_series
+from quoteflow.operators.slicing import SLICE, UNCUT
+from quoteflow.schemas import QUOTE_KEY, ddl
 
 FRAME_MINUTES = {"ma_5min": 5, "ma_15min": 15, "ma_1hr": 60}
-LONGEST = max(FRAME_MINUTES.values())
-BUSY_ROWS_AN_HOUR = 512
+SPANS = tuple(FRAME_MINUTES.values())
+LONGEST = max(SPANS)
+# What is summed over a quote's frames. Offsets are distances from a price that is itself in the longest
+# frame, which keeps them small and makes them exactly zero for equal prices.
+SUMS = (*(f"{kind}_{span}" for span in SPANS for kind in ("count", "prices")), "volumes", "offsets", "squares")
 
 
-def clock_averages(bronze: DataFrame, busy_rows: int = BUSY_ROWS_AN_HOUR) -> DataFrame:
+def clock_averages(bronze: DataFrame) -> DataFrame:
     """Each quote's mean prices over the last 5, 15 and 60 minutes, and the hour's count, volume and volatility.
 
-    A quote exactly as old as the frame is outside it. ``busy_rows`` affects speed only.
+    A quote exactly as old as the frame is outside it.
     """
-    rows = usable_rows(bronze, "volume")
-    hours = rows.groupBy("symbol", floor_to("timestamp", HOUR)).count()
-    busy = hours.where(F.col("count") > busy_rows).select("symbol", F.lit(True).alias("is_busy")).distinct()
-    rows = lookup(rows, busy, ["symbol"], "left")
+    line = quote_series(bronze, "volume")
+    quotes = line.own_rows().select(*QUOTE_KEY, "price", "volume", SLICE)
+    sums = _sums_by_block(quotes.where(F.col(SLICE) == UNCUT).drop(SLICE))
+    if line.is_cut:
+        sums = sums.unionByName(_sums_by_minute(quotes.where(F.col(SLICE) != UNCUT).drop(SLICE)))
+
+    count, offsets = F.col(f"count_{LONGEST}"), F.col("offsets")
+    means = {span: F.col(f"prices_{span}") / F.col(f"count_{span}") for span in SPANS}
+    variance = F.try_divide(F.greatest(F.col("squares") - offsets * offsets / count, F.lit(0.0)), count - 1)
+    return sums.select(
+        *QUOTE_KEY,
+        *(means[span].alias(name) for name, span in FRAME_MINUTES.items()),
+        count.cast("bigint").alias("quotes_1hr"),
+        (F.col("volumes") / count).alias("volume_avg_1hr"),
+        labels.volatility(F.sqrt(variance), means[LONGEST]).alias("volatility"),
+    )
 
-    def quotes(condition: Column) -> DataFrame:
-        return without_copies(rows.where(condition).drop("is_busy")).select(*QUOTE_KEY, "price", "volume")
 
-    return _from_sliding_frames(quotes(F.isnull("is_busy"))).unionByName(_from_parts(quotes(F.col("is_busy"))))
+def _sums_by_block(quotes: DataFrame) -> DataFrame:
+    """Tile each frame with one block for every bit of its number of quotes."""
 
+    def frame_sums(prices: np.ndarray, volumes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Rows of prices, volumes, offsets and squares, summed over each quote's last ``counts`` quotes."""
 
-def _from_sliding_frames(quotes: DataFrame) -> DataFrame:
-    """Window each symbol's day by itself; the last hour before midnight is lent to the next day."""
-    own_day = utc_date("timestamp")
-    days = F.array_distinct(F.array(own_day, utc_date(shifted("timestamp", LONGEST * MINUTE))))
-    by_time = Window.partitionBy("symbol", "day").orderBy("micros")
-    frames = {minutes: by_time.rangeBetween(1 - minutes * MINUTE, 0) for minutes in FRAME_MINUTES.values()}
-    longest = frames[LONGEST]
-    figures = quotes.select("*", F.unix_micros("timestamp").alias("micros"), F.explode(days).alias("day")).select(
-        *QUOTE_KEY,
-        "day",
-        *(F.avg("price").over(frames[minutes]).alias(name) for name, minutes in FRAME_MINUTES.items()),
-        F.count("*").over(longest).alias("quotes_1hr"),
-        F.avg("volume").over(longest).alias("volume_avg_1hr"),
-        F.stddev_samp("price").over(longest).alias("deviation"),
-    )
-    return _with_volatility(figures.where(F.col("day") == own_day).drop("day"))
+        def seen_from(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            part, shift = blocks[:, ends], prices[ends] - prices[rows]
+            part[3] += shift * (2 * part[2] + size * shift)
+            part[2] += size * shift
+            return part
 
+        blocks = np.stack([prices, volumes, 0 * prices, 0 * prices])
+        totals, size = np.zeros_like(blocks), 1
+        while size <= counts.max():
+            takers, later = np.flatnonzero(counts & size), np.arange(size, len(prices))
+            totals[:, takers] += seen_from(takers, takers - counts[takers] % size)
+            blocks[:, size:] += seen_from(later, later - size)
+            size *= 2
+        return totals
 
-def _from_parts(quotes: DataFrame) -> DataFrame:
-    quotes = quotes.withColumn("minute", F.floor(F.unix_seconds("timestamp") / 60))
-    parts = _partial_minutes(quotes).join(_whole_minutes(quotes).hint("merge"), ["minute", "symbol"], "left")
+    def sum_series(series: pa.Table) -> pa.Table:
+        series = series.sort_by("micros")
+        micros, prices, volumes = (series[name].to_numpy() for name in ("micros", "price", "volume"))
+        sums = {}
+        for span in sorted(SPANS):
+            counts = np.arange(1, len(micros) + 1) - micros.searchsorted(micros - span * MINUTE, side="right")
+            sums[f"count_{span}"] = counts.astype(float)
+            sums |= zip((f"prices_{span}", "volumes", "offsets", "squares"), frame_sums(prices, volumes, counts))
+        return pa.table({"symbol": series["symbol"], "micros": micros, **sums})
 
-    def total(name: str) -> Column:
-        return sum(F.coalesce(F.col(f"{part}.{name}"), F.lit(0)) for part in ("first", "whole", "own"))
+    schema = ddl({"symbol": "string", "micros": "bigint", **dict.fromkeys(SUMS, "double")})
+    series = quotes.select("symbol", F.unix_micros("timestamp").alias("micros"), "price", "volume").groupBy("symbol")
+    return series.applyInArrow(sum_series, schema).withColumn("timestamp", F.timestamp_micros("micros")).drop("micros")
 
-    count = total(f"count_{LONGEST}")
-    squared_deviations = F.greatest(total("squares") - total("offsets") * total("offsets") / count, F.lit(0.0))
-    figures = parts.select(
-        *QUOTE_KEY,
-        *((total(f"prices_{span}") / total(f"count_{span}")).alias(name) for name, span in FRAME_MINUTES.items()),
-        count.alias("quotes_1hr"),
-        (total("volumes") / count).alias("volume_avg_1hr"),
-        F.sqrt(F.try_divide(squared_deviations, count - 1)).alias("deviation"),
-    )
-    return _with_volatility(figures)
+
+def _sums_by_minute(quotes: DataFrame) -> DataFrame:
+    quotes = quotes.withColumn("minute", F.floor(F.unix_seconds("timestamp") / 60))
+    parts = _partial_minutes(quotes).join(_whole_minutes(quotes).hint("merge"), ["minute", "symbol"], "left")
+    totals = (sum(F.zeroifnull(f"{part}.{name}") for part in ("first", "whole", "own")).alias(name) for name in SUMS)
+    return parts.select(*QUOTE_KEY, *totals)
 
 
 def _partial_minutes(quotes: DataFrame) -> DataFrame:
@@ -85,7 +105,7 @@ def _partial_minutes(quotes: DataFrame) -> DataFrame:
     counts for the quotes that lie earlier within their minute than it does within its own.
     """
     age = F.col("age")
-    sent = quotes.withColumn("age", F.explode(F.lit([0, *FRAME_MINUTES.values()]))).withColumns(
+    sent = quotes.withColumn("age", F.explode(F.lit([0, *SPANS]))).withColumns(
         {"minute": F.col("minute") + age, "micros": F.pmod(F.unix_micros("timestamp"), F.lit(MINUTE))}
     )
     minute = Window.partitionBy("minute", "symbol")
@@ -135,17 +155,12 @@ def _terms(
 ) -> dict[str, Column]:
     """What a group of quotes adds to the sums of each frame that it counts for.
 
-    Spread is measured around ``anchor``, the first price of the frame's last minute. That price is in the
-    frame, which keeps the sums small and makes them exactly zero for equal prices.
+    Offsets are measured from ``anchor``, the first price of the frame's last minute.
     """
     offset = mean - F.col("anchor")
     longest = {"volumes": count * volume, "offsets": count * offset, "squares": count * (variance + offset * offset)}
     terms = {name: F.when(counts_for(LONGEST), term) for name, term in longest.items()}
-    for span in FRAME_MINUTES.values():
+    for span in SPANS:
         terms[f"count_{span}"] = F.when(counts_for(span), count)
         terms[f"prices_{span}"] = F.when(counts_for(span), count * mean)
     return terms
-
-
-def _with_volatility(figures: DataFrame) -> DataFrame:
-    return figures.withColumn("volatility", labels.volatility("deviation", "ma_1hr")).drop("deviation")

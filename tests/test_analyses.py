@@ -73,11 +73,10 @@ def test_relative_strength(session, awkward_dir):
     assert_same_rows(relative_strength(session, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("busy_rows", [0, 30])
-def test_clock_frames_put_together_from_parts_equal_sliding_ones(spark, awkward_dir, busy_rows):
-    averages = clock_averages(read_bronze(spark, awkward_dir), busy_rows)
+def test_clock_frames_put_together_from_parts_equal_sliding_ones(session, awkward_dir):
+    averages = rows_of(clock_averages(read_bronze(session, awkward_dir)))
     assert_same_rows(averages, stated("clock_moving_averages", awkward_dir))
-    assert {row.volatility for row in averages.where("symbol = 'FLAT'").collect()} == {None, 0.0}
+    assert {row[-1] for row in averages if row[0] == "FLAT"} == {None, 0.0}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
