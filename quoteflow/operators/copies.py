@@ -7,29 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.operators.lookup import Measured
 from quoteflow.operators.slicing import least_slice_rows
 
 SAMPLED_COPIES = 32
+HEATS = 16_384
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than a slice should hold, judged from a small random sample."""
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
+    """The keys with more rows than a slice should hold, as far as a small random sample shows them."""
     share = min(1.0, SAMPLED_COPIES / least_slice_rows(rows.sparkSession))
     sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    return not sampled.where(F.col("count") > SAMPLED_COPIES).isEmpty()
+    return Measured.stored(sampled.where(F.col("count") > SAMPLED_COPIES).drop("count"))
 
 
 def flag_copies(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column | str]) -> DataFrame:
-    """Add ``is_copy``, which is false on exactly one row of each key: its lowest by ``prefer``.
-
-    If a key is crowded, every input partition first settles its own rows, and only its winners meet.
-    """
-
-    def loses_within(*group: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*prefer)) > 1
-
-    if not has_crowded_key(rows, keys):
-        return rows.withColumn("is_copy", loses_within())
-    heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn("is_copy", loses_within("_heat"))
-    final = heats.withColumn("_heat", F.when(F.col("is_copy"), F.col("_heat")))
-    return final.withColumn("is_copy", F.col("is_copy") | loses_within("_heat")).drop("_heat")
+    """Add ``is_copy``, which is false on exactly one row of each key: its lowest by ``prefer``."""
+    crowded = crowded_keys(rows, keys)
+    if not crowded.rows:
+        return rows.withColumn("is_copy", _loses(keys, prefer))
+    ordinary = crowded.join_to(rows, keys, "left_anti").withColumn("is_copy", _loses(keys, prefer))
+    crowds = _flag_crowds(crowded.join_to(rows, keys, "left_semi"), keys, prefer)
+    return ordinary.unionByName(crowds).select(*rows.columns, "is_copy")
+
+
+def _flag_crowds(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column | str]) -> DataFrame:
+    """Equal rows travel as one with a count. Different ones compete in small heats, and only the winners meet."""
+    loses = _loses([*keys, "_heat"], prefer)
+    versions = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_heat", F.pmod(F.xxhash64(*rows.columns), F.lit(HEATS)))
+        .withColumn("is_copy", loses)
+        .withColumn("_heat", F.when(F.col("is_copy"), F.col("_heat")))
+        .withColumn("is_copy", F.col("is_copy") | loses)
+    )
+    # The counts are turned back into rows a slice at a time, so that many tasks share that work too.
+    step = least_slice_rows(rows.sparkSession)
+    lots = versions.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(step))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + step - 1, "_copies"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = lots.repartition(tasks, *rows.columns, "_first").withColumn("_number", F.explode(numbers))
+    return numbered.select(*rows.columns, (F.col("is_copy") | (F.col("_number") > 1)).alias("is_copy"))
+
+
+def _loses(group: Sequence[str], prefer: Sequence[Column | str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*prefer)) > 1

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quoteflow.operators.slicing import BORROWED, SLICE, UNCUT
+from quoteflow.operators.slicing import SLICE, UNCUT
 from quoteflow.operators.timeline import Timeline
 
 
@@ -24,7 +24,7 @@ def decaying_sums(line: Timeline, decays: Mapping[str, float], keep: Sequence[st
     The result has the keys, the time, the ``keep`` columns and the sums.
     """
     (time,) = line.order
-    rows = line.own_rows().drop(BORROWED).select(*line.group, time, *keep, *decays)
+    rows = line.own_rows().select(*line.group, time, *keep, *decays)
     rows = rows.withColumn("_row", F.row_number().over(line.window))
     summed = _scan(rows, line.group, "_row", decays)
     if line.is_cut:

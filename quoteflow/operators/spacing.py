@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.times import shifted
+from quoteflow.functions.times import micros_between, shifted
 from quoteflow.operators.asof import as_of
-from quoteflow.operators.lookup import lookup
-from quoteflow.operators.slicing import BORROWED, SLICE, UNCUT
+from quoteflow.operators.lookup import Measured, lookup
 from quoteflow.operators.timeline import Span, Timeline, Total
 from quoteflow.session import checkpointed
 
+PASSES_PER_DOUBLING = 8
+
 
 def spaced_out(line: Timeline, gap: int) -> DataFrame:
     """Keep each series' first row, then always the first row at least ``gap`` microseconds after the last kept.
 
     ``skipped`` counts the rows dropped after a kept one. Each choice depends on the one before, so a
-    series that fits one slice is simply walked, and a longer one is solved by pointer doubling.
+    series that fits one slice is simply walked, and a longer one is solved by following pointers.
     """
     (time,) = line.order
     keys = list(line.keys)
-    counted = line.with_totals(_row=Total(F.sum, F.lit(1)), _rows=Total(F.sum, F.lit(1), Span.WHOLE))
-    rows = counted.own_rows().drop(BORROWED)
-    if line.is_cut:
-        rows = checkpointed(rows)
-    kept = _walk(rows.where(F.col(SLICE) == UNCUT).drop(SLICE), keys, time, gap)
+    numbers = {"_row": Total(F.sum, F.lit(1)), "_rows": Total(F.sum, F.lit(1), Span.WHOLE)}
+
+    kept = _walk(line.short_series().with_totals(**numbers).rows(), keys, time, gap)
     if line.is_cut:
-        kept = kept.unionByName(_double_pointers(rows.where(F.col(SLICE) != UNCUT).drop(SLICE), keys, time, gap))
+        long = line.long_series().with_columns({"_pause": micros_between(line.previous(time), time)})
+        rows = checkpointed(long.with_totals(**numbers).rows())
+        kept = kept.unionByName(_follow_pointers(rows, keys, time, gap).drop("_pause"))
 
     next_kept = F.lead("_row").over(Window.partitionBy(*keys).orderBy("_row"))
     skipped = F.coalesce(next_kept - 1, "_rows") - F.col("_row")
-    return kept.withColumn("skipped", skipped).drop("_row", "_rows")
+    return kept.withColumn("skipped", skipped).select(*line.rows().columns, "skipped")
 
 
 def _walk(rows: DataFrame, keys: list[str], time: str, gap: int) -> DataFrame:
@@ -45,31 +48,35 @@ def _walk(rows: DataFrame, keys: list[str], time: str, gap: int) -> DataFrame:
     return series.select(*keys, F.inline(F.aggregate("_series", F.slice("_series", 1, 1), keep_if_due)))
 
 
-def _double_pointers(rows: DataFrame, keys: list[str], time: str, gap: int) -> DataFrame:
-    """Point each row at the row that would be kept after it, and follow the pointers from the first row.
+def _follow_pointers(rows: DataFrame, keys: list[str], time: str, gap: int) -> DataFrame:
+    """Point each row at the row that would be kept after it, and follow the pointers from the sure rows.
 
-    Every pass marks what the kept rows point at and then doubles the pointers' reach, so n kept rows take
-    log2(n) passes. A pointer that runs off the end of its series leaves the table.
+    A row after a long pause is sure to be kept, so every night starts a chain of its own, and all chains
+    advance together. While chains go on, the pointers' reach is doubled every few passes, which keeps the
+    number of passes logarithmic even for a series that never pauses.
     """
-    nodes = rows.select(*keys, time, "_row")
+    node = [*keys, "_row"]
+    is_sure = (F.col("_row") == 1) | (F.zeroifnull("_pause") >= gap)
+    nodes = rows.select(*node, time, is_sure.alias("_is_sure"))
     pointed = as_of(
-        nodes,
+        nodes.drop("_is_sure"),
         nodes,
         keys,
         probe_time=shifted(time, gap),
-        probe_id="_row",
+        probe_id=F.lit(0),
         fact_time=time,
-        fact_order=["_row"],
+        fact_order=["_row", "_is_sure"],
         forward=True,
     )
-    links = checkpointed(pointed.select(*keys, "_row", F.col("match._row").alias("_next")).dropna(subset="_next"))
-    kept = nodes.where(F.col("_row") == 1).select(*keys, "_row")
-    node = [*keys, "_row"]
-    while True:
-        reached = checkpointed(lookup(links, kept, node, "left_semi").select(*keys, F.col("_next").alias("_row")))
-        if reached.isEmpty():
-            return lookup(rows, kept, node, "left_semi")
-        kept = kept.unionByName(reached)
-        onward = links.select(*keys, F.col("_row").alias("_next"), F.col("_next").alias("_after_next"))
-        doubled = lookup(links, onward, [*keys, "_next"]).select(*node, F.col("_after_next").alias("_next"))
-        links = checkpointed(doubled)
+    links = checkpointed(pointed.where(~F.col("match._is_sure")).select(*node, F.col("match._row").alias("_next")))
+
+    found = Measured.stored(nodes.where("_is_sure").select(*node))
+    for passes in count(1):
+        reached = found.join_to(links, node, "left_semi").select(*keys, F.col("_next").alias("_row"))
+        before, found = found.rows, Measured.stored(found.table.unionByName(reached).distinct())
+        if found.rows == before:
+            break
+        if passes % PASSES_PER_DOUBLING == 0:
+            doubled = lookup(links, links.toDF(*keys, "_next", "_after_next"), [*keys, "_next"])
+            links = checkpointed(doubled.select(*node, F.col("_after_next").alias("_next")))
+    return found.join_to(rows, node, "left_semi")

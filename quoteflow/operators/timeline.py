@@ -119,6 +119,14 @@ class Timeline:
         """Keep some rows. Totals and runs can follow, but no step that relies on the lookback."""
         return replace(self, frame=self.own_rows().where(condition))
 
+    def short_series(self) -> Timeline:
+        """Only the series that fit one slice, and so may be handled in one piece."""
+        return replace(self, frame=self.frame.where(F.col(SLICE) == UNCUT), is_cut=False)
+
+    def long_series(self) -> Timeline:
+        """Only the series that were cut."""
+        return replace(self, frame=self.frame.where(F.col(SLICE) != UNCUT))
+
     def with_totals(self, **totals: Total) -> Timeline:
         """Add totals over unbounded spans. No step that relies on the lookback can follow."""
         rows = self.own_rows()
@@ -156,8 +164,8 @@ class Timeline:
     def _carried(self, totals: Mapping[str, Total]) -> DataFrame:
         """What the other slices add to each total: one row per slice of a cut series, so a bounded table."""
         slices = (
-            self.own_rows()
-            .where(F.col(SLICE) != UNCUT)
+            self.long_series()
+            .own_rows()
             .groupBy(*self.group)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from quoteflow.functions import labels
 from quoteflow.functions.times import MINUTE
 from quoteflow.layers.usable import quote_series
-from quoteflow.operators.slicing import SLICE, UNCUT
 from quoteflow.schemas import QUOTE_KEY, ddl
 
 FRAME_MINUTES = {"ma_5min": 5, "ma_15min": 15, "ma_1hr": 60}
@@ -38,10 +37,9 @@ def clock_averages(bronze: DataFrame) -> DataFrame:
     A quote exactly as old as the frame is outside it.
     """
     line = quote_series(bronze, "volume")
-    quotes = line.own_rows().select(*QUOTE_KEY, "price", "volume", SLICE)
-    sums = _sums_by_block(quotes.where(F.col(SLICE) == UNCUT).drop(SLICE))
+    sums = _sums_by_block(line.short_series().rows())
     if line.is_cut:
-        sums = sums.unionByName(_sums_by_minute(quotes.where(F.col(SLICE) != UNCUT).drop(SLICE)))
+        sums = sums.unionByName(_sums_by_minute(line.long_series().rows()))
 
     count, offsets = F.col(f"count_{LONGEST}"), F.col("offsets")
     means = {span: F.col(f"prices_{span}") / F.col(f"count_{span}") for span in SPANS}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import labels
 from quoteflow.layers.silver import refined, survivor_order, valid_rows
-from quoteflow.operators.copies import flag_copies, has_crowded_key
+from quoteflow.operators.copies import crowded_keys, flag_copies
 from quoteflow.schemas import QUOTE_KEY
 
 SCORES = (100, 80, 50)
@@ -25,7 +25,7 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
     """The quotes whose valid copies disagree in a value, so that the choice of survivor changes Silver."""
     rows = valid_rows(bronze)
-    if not has_crowded_key(rows, QUOTE_KEY):
+    if not crowded_keys(rows, QUOTE_KEY).rows:
         # Both aggregations can then share one shuffle.
         rows = rows.repartition(*QUOTE_KEY)
     versions = rows.groupBy(*QUOTE_KEY, "price", "volume", "change_percent").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.times import MINUTE, instant
 from quoteflow.operators.asof import as_of
 from quoteflow.operators.components import connected_components
-from quoteflow.operators.copies import flag_copies, has_crowded_key
+from quoteflow.operators.copies import crowded_keys, flag_copies
 from quoteflow.operators.lookup import Measured, lookup, missing_from
 from quoteflow.operators.pairs import shared_groups
 from quoteflow.operators.pruning import days_around, newest_days
@@ -81,7 +81,7 @@ def test_more_boundaries_than_one_page_holds(spark):
 def test_a_crowd_of_copies_is_noticed(spark, copies, is_crowded):
     rows = spark.range(300_000).select((F.col("id") % 1).alias("key"), F.greatest("id", F.lit(copies)).alias("time"))
     assert Slicing.measure(rows, ["key"], ["time"], 0, has_copies=True).has_crowded_copies == is_crowded
-    assert has_crowded_key(rows, ["key", "time"]) == is_crowded
+    assert rows_of(crowded_keys(rows, ["key", "time"]).table) == [(0, copies)] * is_crowded
 
 
 @pytest.mark.parametrize("repeats", [1, 300])
@@ -156,17 +156,18 @@ def test_decaying_sums(session):
     assert_same_rows(decaying_sums(line, {"value": 0.999, "fast": 0.1}), expected)
 
 
-def test_spacing(session):
+@pytest.mark.parametrize("minutes", [15, 45])
+def test_spacing(session, minutes):
     expected = []
     for rows in SERIES.values():
         kept = []
         for row in rows:
-            if kept and row[1] < kept[-1][1] + timedelta(minutes=45):
+            if kept and row[1] < kept[-1][1] + timedelta(minutes=minutes):
                 kept[-1][-1] += 1
             else:
                 kept.append([*row, 0])
         expected += kept
-    assert_same_rows(spaced_out(timeline(session), 45 * MINUTE), expected)
+    assert_same_rows(spaced_out(timeline(session), minutes * MINUTE), expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
