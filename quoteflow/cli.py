@@ -56,7 +56,11 @@ def _list(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Answer a named query from a data folder; by default, which symbols need attention."""
-    result = named_queries()[options.name](_session(options), options.data)
+    query = named_queries()[options.name]
+    times = [name for name, given in inspect.signature(query).parameters.items() if isinstance(given.default, datetime)]
+    if options.time and not times:
+        raise SystemExit(f"The query {options.name} does not depend on a time.")
+    result = query(_session(options), options.data, **dict.fromkeys(times if options.time else [], options.time))
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -160,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     query = command(_query)
     query.add_argument("name", nargs="?", default=DEFAULT_QUERY, choices=sorted(named_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--data", required=True, help="folder of the input tables, or the root of a lake")
+    query.add_argument("--time", type=datetime.fromisoformat, help="the query's run time, cut-off or end of training")
     query.add_argument("--out", help="new Parquet folder for the whole result")
     query.add_argument("--rows", type=int, default=20, help="rows to print without --out")
 

@@ -10,7 +10,7 @@ from quoteflow.functions.numbers import pearson
 from quoteflow.layers.usable import usable_rows
 from quoteflow.market.returns import MIN_HOURS, aligned, hourly_returns, return_vectors
 from quoteflow.operators.components import connected_components
-from quoteflow.operators.lookup import lookup
+from quoteflow.operators.lookup import Measured
 from quoteflow.operators.neighbours import nearest_neighbours
 from quoteflow.operators.pairs import shared_groups
 from quoteflow.session import checkpointed
@@ -21,13 +21,13 @@ def watched_pair_correlations(bronze: DataFrame, watchlists: DataFrame, min_hour
 
     A pair is correlated once, however many lists hold it.
     """
-    series = checkpointed(aligned(checkpointed(hourly_returns(bronze))).where(F.col("hours") >= min_hours))
-    watched = lookup(entries(watchlists), series.select("symbol"), ["symbol"], "left_semi")
+    series = Measured.stored(aligned(hourly_returns(bronze)).where(F.col("hours") >= min_hours).drop("hours"))
+    watched = checkpointed(series.join_to(entries(watchlists), ["symbol"], "left_semi"))
     pair = ["symbol_a", "symbol_b", "shared_lists"]
-    pairs = shared_groups(watched, "watchlist_id", "symbol").toDF(*pair)
+    pairs = checkpointed(shared_groups(watched, "watchlist_id", "symbol").toDF(*pair))
     for side in ("a", "b"):
-        named = series.select(F.col("symbol").alias(f"symbol_{side}"), F.col("returns").alias(side))
-        pairs = lookup(pairs, named, [f"symbol_{side}"])
+        pairs = series.join_to(pairs.withColumn("symbol", F.col(f"symbol_{side}")), ["symbol"])
+        pairs = pairs.withColumnRenamed("returns", side)
     return (
         pairs.select(*pair, F.inline(F.arrays_zip("a", "b")))
         .where(F.isnotnull("a") & F.isnotnull("b"))
@@ -47,5 +47,5 @@ def groups(bronze: DataFrame, watchlists: DataFrame, min_correlation: float = 0.
 
 def most_similar(bronze: DataFrame, count: int = 5) -> DataFrame:
     """For each symbol, about the ``count`` others whose hourly returns have the highest cosine with its own."""
-    vectors = return_vectors(checkpointed(hourly_returns(bronze))).withColumnRenamed("symbol", "id")
+    vectors = return_vectors(hourly_returns(bronze)).withColumnRenamed("symbol", "id")
     return nearest_neighbours(vectors, count).withColumnRenamed("id", "symbol")

@@ -36,7 +36,7 @@ def main_factor(bronze: DataFrame) -> DataFrame:
 
     The decomposition is distributed over symbols; only the factor, one number an hour, is collected.
     """
-    vectors = checkpointed(return_vectors(checkpointed(hourly_returns(bronze))))
+    vectors = checkpointed(return_vectors(hourly_returns(bronze)))
     factor = F.lit(_first_singular_vector(vectors)).cast("array<double>")
     loadings = vectors.withColumn("loading", dot("vector", factor))
     sign = loadings.agg(F.when(F.sum("loading") < 0, -1).otherwise(1)).scalar()

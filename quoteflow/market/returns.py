@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.numbers import clamp, log_return
 from quoteflow.functions.times import HOUR, floor_to, micros_between
 from quoteflow.layers.usable import closing_quotes
+from quoteflow.session import checkpointed
 
 MIN_HOURS = 20
 RETURN_LIMIT = 0.05
@@ -27,6 +28,7 @@ def hourly_returns(bronze: DataFrame) -> DataFrame:
 
 def aligned(returns: DataFrame) -> DataFrame:
     """Each symbol's ``returns`` as an array with a place for every hour of the market, null where it has none."""
+    returns = checkpointed(returns)
     all_hours = returns.agg(F.map_from_entries(F.collect_set(F.struct("hour", F.lit(True))))).scalar()
     own = F.map_from_entries(F.collect_list(F.struct("hour", "log_return")))
     symbols = returns.groupBy("symbol").agg(F.count("*").alias("hours"), own.alias("own"))

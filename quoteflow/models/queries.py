@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.models.anomalies import score_quotes
@@ -10,22 +12,23 @@ from quoteflow.models.early_warning import forecast_alerts
 from quoteflow.models.next_price import forecast_next_prices
 from quoteflow.models.regimes import label_hours
 from quoteflow.models.segments import segment_symbols
+from quoteflow.rules import TRAINING_END
 from quoteflow.sources.inputs import read_bronze
 
 
-def next_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_price_forecast(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """For every quote after the training period, a forecast of its symbol's next price."""
-    return forecast_next_prices(read_bronze(spark, data_dir)).predictions
+    return forecast_next_prices(read_bronze(spark, data_dir), training_end).predictions
 
 
-def alert_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_early_warning(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """For every calm hour after the training period, the probability of a spike or drop in the next."""
-    return forecast_alerts(read_bronze(spark, data_dir)).predictions
+    return forecast_alerts(read_bronze(spark, data_dir), training_end).predictions
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """For every symbol and day after the training period, a forecast of how much the price moves."""
-    return forecast_daily_moves(read_bronze(spark, data_dir)).predictions
+    return forecast_daily_moves(read_bronze(spark, data_dir), training_end).predictions
 
 
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow import schemas
+from quoteflow.sources.lake import Lake
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw quotes appended so far."""
-    return _read(spark, data_dir, "bronze_quotes", schemas.BRONZE)
+    """The raw quotes appended so far. If the folder is the root of a lake, they are that lake's Bronze."""
+    stored = Lake(spark, data_dir).bronze
+    return stored.read() if stored.exists() else _read(spark, data_dir, "bronze_quotes", schemas.BRONZE)
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ DELIVERIES = 3
 
 
 def deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> list[DataFrame]:
-    """Split all of ``rows`` into ``count`` parts of similar size, in the order of the number ``arrival``."""
+    """Split all of ``rows`` into ``count`` parts of similar size, ordered by the non-null number ``arrival``."""
     if count == 1:
         return [rows]
     shares = [part / count for part in range(1, count)]

@@ -20,6 +20,12 @@ from quoteflow.session import checkpointed, checkpointed_with, session_settings
 from quoteflow.sources import folders
 
 _GUARD = "~"
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # On a mounted disk Hadoop would put a checksum file beside every file. Parquet has checksums of its own.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -219,12 +225,16 @@ class Table:
             .mode(mode)
             .partitionBy(*self._folder_columns)
             .option("partitionOverwriteMode", "dynamic" if only_given_days else "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .options(**_WRITE_OPTIONS)
             # Under the default attempt number, a commit also publishes the files of a job that was killed.
             .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         )
         # The default timestamp encoding has no statistics, so time filters could not skip anything.
-        with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        if self.subfolder_column:
+            # The work is in the number of files here, so few bytes are no reason to use few tasks.
+            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1"
+        with session_settings(rows.sparkSession, settings):
             writer.save(self.path)
 
 

@@ -62,18 +62,20 @@ class LakeRefresh(StreamingJob):
         return medallion.symbol_status(self.lake)
 
     def take_delivery(self, rows: DataFrame, number: int) -> None:
-        """Carry one micro-batch of Bronze rows through all three layers."""
+        """Carry one micro-batch through all three layers. The first rebuilds them, to take in earlier history."""
         with cached(rows):
             times = rows.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("ingestion_timestamp")))
             oldest, now = times.first()
             if oldest is None and self.lake.alerts.is_complete():
                 return
             self.lake.bronze.append(rows)
-            if self.lake.silver.is_complete():
+            is_incremental = number > 0 and self.lake.silver.is_complete()
+            if is_incremental:
                 maintenance.merge_into_silver(self.lake, rows, prefer=LOWEST_VALUES)
             else:
                 medallion.store_silver(self.lake, self.lake.bronze.read(), prefer=LOWEST_VALUES)
-        medallion.store_gold(self.lake, self._latest(oldest), None if now is None else from_micros(now))
+        latest = self._latest(oldest if is_incremental else None)
+        medallion.store_gold(self.lake, latest, None if now is None else from_micros(now))
 
     def _latest(self, changed_from: int | None) -> DataFrame:
         """Every symbol's latest row. One older than the whole delivery is taken from Gold, not looked up again."""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.dashboard.watchlists import delivered, entries, requested_symbols
 from quoteflow.functions import labels
-from quoteflow.functions.times import shifted, utc_date
+from quoteflow.functions.times import from_micros, instant, shifted, utc_date
 from quoteflow.layers.usable import usable_rows
 from quoteflow.operators.asof import as_of
 from quoteflow.operators.picks import first_per_key
@@ -128,9 +128,11 @@ class RequestUpdates(StreamingJob):
 def _overlapping(table: Table, span: tuple[str, str], other: DataFrame, other_span: tuple[str, str]) -> DataFrame:
     """The stored rows whose span touches the time that ``other`` covers. A row lies under its span's last day."""
     first, last = other.agg(F.unix_micros(F.min(other_span[0])), F.unix_micros(F.max(other_span[1]))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
-    start, end = map(F.col, span)
-    return table.read_or_empty().where((F.col("day") >= utc_date(first)) & (end >= first) & (start <= last))
+    if first is None:
+        return table.read(days=[])
+    first, last, (start, end) = from_micros(first), from_micros(last), map(F.col, span)
+    days = [day for day in table.days() if day >= first.date()]
+    return table.read(days).where((end >= instant(first)) & (start <= instant(last)))
 
 
 def _keep_earliest(table: Table, offers: DataFrame, time: str) -> None:

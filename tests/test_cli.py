@@ -24,7 +24,7 @@ def test_the_default_query_gives_the_alerts(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stated("price_alerts", small_dir))
 
 
-def test_stages_run_one_by_one_on_json_responses_for_the_default_symbols(lake, tmp_path):
+def test_stages_run_one_by_one_on_json_responses_for_the_default_symbols(lake, tmp_path, capsys):
     # The prices are made up for the test.
     lines = [{"symbol": symbol, "fetched_at": "2024-03-04T15:00:00Z", "body": body(9)} for symbol in ("AMD", "OTHER")]
     landed = tmp_path / "landed.json"
@@ -36,6 +36,10 @@ def test_stages_run_one_by_one_on_json_responses_for_the_default_symbols(lake, t
     assert (lake.bronze.read().count(), lake.bronze.files().count()) == (2, 1)
     assert_same_rows(lake.top_movers.read().select("symbol", "price"), [("AMD", 9.0)])
 
+    for time, is_known in (("2024-03-04T23:59", False), ("2024-03-05T00:00", True)):
+        main(["query", "bronze_as_of", "--data", lake.root, "--time", time])
+        assert ("AMD" in capsys.readouterr().out) == is_known
+
 
 def test_a_stream_is_drained(spark, small_dir, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
