@@ -1,3 +1,6 @@
--- uses: bronze, typed_quote_batch, default_stamp
-SELECT *
-FROM (FROM typed_quote_batch EXCEPT SELECT symbol, price, volume, timestamp, change_percent FROM bronze), default_stamp
+-- uses: bronze, ingestion_metadata
+SELECT DISTINCT * FROM ingestion_metadata AS offered
+WHERE NOT EXISTS (
+    FROM bronze
+    WHERE symbol = offered.symbol AND timestamp = offered.timestamp AND price = offered.price
+        AND volume = offered.volume AND change_percent IS NOT DISTINCT FROM offered.change_percent)

@@ -190,4 +190,4 @@ class FeedSessions(QuoteSummary):
         )
 
     def result(self) -> DataFrame:
-        return self._summary.read_or_empty().drop("delivery")
+        return self._summary.read_or_empty().drop("day", "delivery")
