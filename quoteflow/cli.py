@@ -15,6 +15,7 @@ from quoteflow import schemas
 from quoteflow.catalog import named_queries
 from quoteflow.layers.bronze import Symbols
 from quoteflow.plans import loading, maintenance, medallion
+from quoteflow.quality import cleaning
 from quoteflow.rules import DEFAULT_SYMBOLS
 from quoteflow.session import build_session
 from quoteflow.sources.lake import Lake
@@ -95,6 +96,13 @@ def _publish(options: Options) -> None:
     medallion.publish(_lake(options), options.run_time)
 
 
+def _audit(options: Options) -> None:
+    """Compare Silver with a rebuild, date by date."""
+    lake = _lake(options)
+    dates = cleaning.silver_drift(lake.silver.read(), lake.bronze.read()).orderBy("ingestion_date")
+    dates.show(len(lake.bronze.days() | lake.silver.days()))
+
+
 def _backfill(options: Options) -> None:
     """Rebuild a range of Silver's ingestion dates."""
     lake = _lake(options)
@@ -176,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--skip-known", action="store_true", help="store no quote twice")
     command(_refine, lake)
     command(_publish, lake, timed)
+    command(_audit, lake)
     backfill = command(_backfill, lake)
     backfill.add_argument("--first", required=True, type=date.fromisoformat)
     backfill.add_argument("--last", required=True, type=date.fromisoformat)

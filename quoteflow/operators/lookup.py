@@ -55,7 +55,7 @@ class Measured:
         """Join ``rows`` to the table, which is unique in ``on``. ``how`` is inner or one of the left joins.
 
         If the table does not fit, only its entries for the most frequent keys are broadcast, and the
-        other rows, among which no key is hot, are shuffled.
+        other rows, among which no key is hot, are shuffled. ``rows`` is then read three times.
         """
         on = list(on)
         if self.fits or rows.isStreaming:

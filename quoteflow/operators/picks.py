@@ -30,7 +30,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep each key's first ``count`` rows, numbered in ``position``.
 
-    Spark plans this as a group limit: every map task passes on only ``count`` rows of a key.
+    Up to 1,000 rows Spark plans a group limit: every map task passes on only ``count`` rows of a key.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)

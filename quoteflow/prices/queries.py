@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.prices import bars, clock, daily, signals, smoothing
+from quoteflow.prices import bars, clock, daily, signals, smoothing, splits
 from quoteflow.sources.inputs import read_bronze
 
 
@@ -71,3 +71,13 @@ def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's worst fall from an earlier peak, and when it recovered."""
     return signals.max_drawdown(read_bronze(spark, data_dir))
+
+
+def stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits hidden in the stored prices, told from crashes by the feed's own change figure."""
+    return splits.find_splits(read_bronze(spark, data_dir))
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote's price restated for later splits, so that a symbol's history is continuous."""
+    return splits.adjusted_prices(read_bronze(spark, data_dir), stock_splits(spark, data_dir))

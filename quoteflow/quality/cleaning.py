@@ -1,16 +1,21 @@
-"""Accounting for every Bronze row that does not reach Silver."""
+"""Accounting for every difference between Bronze and Silver."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import labels
+from quoteflow.functions.numbers import is_finite
 from quoteflow.layers.silver import refined, survivor_order, valid_rows
 from quoteflow.operators.copies import crowded_keys, flag_copies
-from quoteflow.schemas import QUOTE_KEY
+from quoteflow.schemas import INDICATORS, QUOTE_KEY, SILVER
 
 SCORES = (100, 80, 50)
+VERDICTS = ("agreeing", "differing", "missing", "surplus")
 
 
 def dropped_rows(bronze: DataFrame) -> DataFrame:
@@ -65,3 +70,30 @@ def daily_report(bronze: DataFrame) -> DataFrame:
             *scores,
         )
     )
+
+
+def silver_drift(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per ingestion date, how many rows of a stored Silver agree with a rebuild, differ, are missing or surplus.
+
+    The dates with any but agreeing rows are those to backfill. Indicators may differ in their last digits.
+    """
+
+    def agrees_in(name: str) -> Column:
+        stored, rebuilt = F.col(f"stored.{name}"), F.col(f"rebuilt.{name}")
+        if name not in INDICATORS:
+            return stored.eqNullSafe(rebuilt)
+        return stored.eqNullSafe(rebuilt) | (is_finite(rebuilt) & (F.abs(stored - rebuilt) <= 1e-9 * F.abs(rebuilt)))
+
+    place = ["timestamp", "symbol", "ingestion_date"]
+    values = [name for name in SILVER if name not in place]
+    paired = silver.select(*place, F.struct(*values).alias("stored")).join(
+        refined(bronze).select(*place, F.struct(*values).alias("rebuilt")), place, "full"
+    )
+    verdict = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("rebuilt"), "surplus")
+        .when(reduce(operator.and_, map(agrees_in, values)), "agreeing")
+        .otherwise("differing")
+    )
+    counts = (F.count_if(F.col("verdict") == name).alias(f"{name}_rows") for name in VERDICTS)
+    return paired.withColumn("verdict", verdict).groupBy("ingestion_date").agg(*counts)

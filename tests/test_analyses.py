@@ -16,9 +16,11 @@ from quoteflow.market.queries import market_factor, similar_symbols
 from quoteflow.operators.neighbours import nearest_neighbours
 from quoteflow.prices.clock import clock_averages
 from quoteflow.prices.queries import exponential_averages, relative_strength
+from quoteflow.prices.splits import adjusted_prices, find_splits
 from quoteflow.quality.queries import approx_tracked_counts
 from quoteflow.sources.inputs import read_bronze
 from tests.comparing import assert_same_rows, rows_of, stated
+from tests.markets import frame, quote
 
 
 def by_symbol(rows: list[tuple]) -> list[list[tuple]]:
@@ -79,6 +81,25 @@ def test_clock_frames_put_together_from_parts_equal_sliding_ones(session, awkwar
     assert {row[-1] for row in averages if row[0] == "FLAT"} == {None, 0.0}
 
 
+def test_splits_are_undone_while_crashes_and_bad_ticks_are_left(spark):
+    days = {
+        "SPLIT": [(120, 0.0), (33, 10.0), (66, 0.0)],
+        "CRASH": [(120, 0.0), (60, -50.0)],
+        "TICK": [(12, 0.0), (12, 0.0)],
+    }
+    rows = [
+        quote(symbol, 24 * 60 * day + minute, price, change=change)
+        for symbol, levels in days.items()
+        for day, (price, change) in enumerate(levels)
+        for minute in range(4)
+    ]
+    bronze = frame(spark, [*rows, quote("TICK", 9, 120)])
+    splits = find_splits(bronze)
+    assert_same_rows(splits.select("symbol", "ratio"), [("SPLIT", 4.0), ("SPLIT", 0.5)])
+    adjusted = adjusted_prices(bronze, splits).where("symbol = 'SPLIT'").select("adjusted_price")
+    assert_same_rows(adjusted, [(60.0,), (66.0,), (66.0,)] * 4)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_market_factor(request, spark, folder):
     data_dir = request.getfixturevalue(folder)

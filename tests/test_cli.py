@@ -31,7 +31,7 @@ def test_stages_run_one_by_one_on_json_responses_for_the_default_symbols(lake, t
     landed.write_text("\n".join(map(json.dumps, lines)))
     ingest = ["ingest", "--payloads", str(landed), "--input-format", "json", "--run-time", "2024-03-05T00:00"]
     backfill = ["backfill", "--first", "2024-03-05", "--last", "2024-03-05"]
-    for command in (ingest, ingest, ["compact"], ["refine"], backfill, ["publish"]):
+    for command in (ingest, ingest, ["compact"], ["refine"], ["audit"], backfill, ["publish"]):
         main([*command, "--root", lake.root])
     assert (lake.bronze.read().count(), lake.bronze.files().count()) == (2, 1)
     assert_same_rows(lake.top_movers.read().select("symbol", "price"), [("AMD", 9.0)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from quoteflow import schemas
 from quoteflow.layers.silver import refined
 from quoteflow.plans import loading, maintenance, medallion
 from quoteflow.plans.queries import bronze_compaction
+from quoteflow.quality.cleaning import silver_drift
 from quoteflow.sources.table import Table
 from tests.comparing import assert_same_rows, rows_of, stated
 from tests.failures import Stopped, stopping
@@ -123,6 +125,14 @@ def test_a_backfill_repairs_its_dates_and_touches_no_others(spark, lake):
         assert_same_rows(lake.silver.read().where(~in_range), damaged.where(~in_range))
 
 
+def test_an_audit_tells_wrong_missing_and_surplus_rows_from_noise(spark):
+    rows = [quote("A", 0, 1), quote("A", 1, math.nan), quote("B", 0, 2), quote("C", 0, 3)]
+    error = F.when(F.col("symbol") == "B", 1e-3).otherwise(1e-13)
+    stored = refined(frame(spark, [*rows[:3], quote("D", DAY, 4)])).withColumn("ma_1hr", F.col("ma_1hr") + error)
+    dates = silver_drift(stored, frame(spark, rows))
+    assert_same_rows(dates, [(at(0).date(), 2, 1, 1, 0), (at(DAY).date(), 0, 0, 0, 1)])
+
+
 def test_a_compaction_that_stopped_is_finished_with_every_row_intact(spark, lake):
     rows = awkward_bronze()
     for part in range(3):
