@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteflow.dashboard import board, watchlists
 from quoteflow.layers import gold
 from quoteflow.layers.bronze import parse_payloads
-from quoteflow.sources.inputs import read_bronze, read_payloads, read_requests, read_watchlists
+from quoteflow.sources.inputs import read_bronze, read_payloads_to_decode, read_requests, read_watchlists
 
 
 def price_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def volume_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each watchlist's symbols were fetched successfully, and when it was last updated."""
-    return watchlists.coverage(read_watchlists(spark, data_dir), parse_payloads(read_payloads(spark, data_dir)))
+    quotes = parse_payloads(read_payloads_to_decode(spark, data_dir))
+    return watchlists.coverage(read_watchlists(spark, data_dir), quotes)
 
 
 def watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def request_quotes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return board.current_quotes(parse_payloads(read_payloads(spark, data_dir)))
+    return board.current_quotes(parse_payloads(read_payloads_to_decode(spark, data_dir)))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ def checked_quotes(lake: Lake, batches: DataFrame) -> DataFrame:
 
 def append_batches(lake: Lake, batches: DataFrame, run_time: datetime | None = None, source: str = SOURCE) -> None:
     """Append every row of the sound batches to Bronze, whether or not it is there already."""
-    lake.bronze.append(bronze.stamped(checked_quotes(lake, batches), as_utc(run_time), source))
+    lake.bronze.append(bronze.stamped(checked_quotes(lake, batches), as_utc(run_time), source), spread=False)
 
 
 def merge_batches(lake: Lake, batches: DataFrame, run_time: datetime | None = None, source: str = SOURCE) -> None:
     """Append each quote of the sound batches once, unless Bronze holds one equal in all five columns."""
     unseen = missing_from(checked_quotes(lake, batches), lake.bronze.read_or_empty(), QUOTE_KEY)
-    lake.bronze.append(bronze.stamped(unseen, as_utc(run_time), source))
+    lake.bronze.append(bronze.stamped(unseen, as_utc(run_time), source), spread=False)
 
 
 def rebuild_last_quotes(lake: Lake, bronze_rows: DataFrame) -> None:

@@ -94,7 +94,7 @@ def ingest(
     with cached(decoded.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))) as decoded:
         responses, rejected = decoded.agg(F.count("*"), F.count("reason")).first()
         lake.rejected_payloads.append(bronze.rejections(decoded))
-        lake.bronze.append(bronze.stamped(bronze.accepted_quotes(decoded), as_utc(run_time), source))
+        lake.bronze.append(bronze.stamped(bronze.accepted_quotes(decoded), as_utc(run_time), source), spread=False)
 
     figures = reports.bronze_figures(lake.bronze.read())
     rows, tracked, *span = figures.select(

@@ -12,7 +12,7 @@ from quoteflow.layers import bronze, gold, reports, silver
 from quoteflow.plans import loading, maintenance, medallion
 from quoteflow.rules import RUN_TIME
 from quoteflow.schemas import INDICATORS, QUOTE_KEY
-from quoteflow.sources.inputs import read_batches, read_bronze, read_payloads, read_watchlists
+from quoteflow.sources.inputs import read_batches, read_bronze, read_payloads_to_decode, read_watchlists
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.replay import DELIVERIES, deliveries
 
@@ -20,14 +20,14 @@ from quoteflow.sources.replay import DELIVERIES, deliveries
 def bronze_ingest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Ingest the watched symbols' responses into Bronze, setting the failed ones aside."""
     lake = Lake.scratch(spark)
-    medallion.ingest(lake, read_payloads(spark, data_dir), read_watchlists(spark, data_dir), run_time)
+    medallion.ingest(lake, read_payloads_to_decode(spark, data_dir), read_watchlists(spark, data_dir), run_time)
     return lake.bronze.read()
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the responses that cannot become quotes, each with its reason."""
     quarantine = Lake.scratch(spark).rejected_payloads
-    quarantine.append(bronze.rejections(bronze.decode_payloads(read_payloads(spark, data_dir))))
+    quarantine.append(bronze.rejections(bronze.decode_payloads(read_payloads_to_decode(spark, data_dir))))
     return quarantine.read().select("symbol", "fetched_at", "reason")
 
 
@@ -114,7 +114,7 @@ def gold_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Ingest, refine and publish on top of the Bronze history, and give each symbol's status."""
     lake = _lake_with_history(spark, data_dir)
-    medallion.refresh(lake, read_payloads(spark, data_dir), read_watchlists(spark, data_dir), run_time)
+    medallion.refresh(lake, read_payloads_to_decode(spark, data_dir), read_watchlists(spark, data_dir), run_time)
     return medallion.symbol_status(lake)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.quality import cleaning, estimates, feed, responses, ticks
-from quoteflow.sources.inputs import read_bronze, read_payloads
+from quoteflow.sources.inputs import read_bronze, read_payloads_to_decode
 from quoteflow.sources.lake import Lake
 
 
@@ -48,12 +48,12 @@ def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which the polls for a symbol failed again and again, as under a rate limit."""
-    return responses.outages(read_payloads(spark, data_dir))
+    return responses.outages(read_payloads_to_decode(spark, data_dir))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the responses carried each day, to catch a drifting format."""
-    return responses.field_census(read_payloads(spark, data_dir))
+    return responses.field_census(read_payloads_to_decode(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,15 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "quote_payloads", schemas.PAYLOADS)
 
 
+def read_payloads_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same responses, spread over all cores if their files are too small to occupy them.
+
+    Responses compress well and are costly to parse, so a few megabytes are already much work for one task.
+    """
+    payloads, cores = read_payloads(spark, data_dir), spark.sparkContext.defaultParallelism
+    return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores else payloads
+
+
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded quotes that wait for the schema check, in batches."""
     return _read(spark, data_dir, "quote_batches", schemas.BATCHES)
