@@ -43,12 +43,18 @@ def score_quotes(bronze: DataFrame, limit: float = 6) -> DataFrame:
 
 
 def _steps(bronze: DataFrame) -> DataFrame:
-    """Each quote's step from the one before it that day, scaled so that a longer wait allows a larger step."""
-    line = daily_series(bronze, "volume", lookback=1)
+    """Each quote's step from the one before it that day, scaled so that a longer wait allows a larger step.
+
+    The return to normal after one bad quote is no anomaly, so the quote before that may serve as the start.
+    """
+    line = daily_series(bronze, "volume", lookback=2)
+    last, earlier = (F.log("price") - F.lag(F.log("price"), back).over(line.window) for back in (1, 2))
+    move = F.when(F.abs(earlier) < F.abs(last) / 10, earlier).otherwise(last)
+    volume_before = F.greatest(*(F.lag("volume", back).over(line.window) for back in (1, 2)))
     minutes = micros_between(line.previous("timestamp"), "timestamp") / MINUTE
-    traded = (F.col("volume") - line.previous("volume")) / (1 + minutes)
+    traded = (F.col("volume") - volume_before) / (1 + minutes)
     steps = {
-        "price_step": (F.log("price") - F.log(line.previous("price"))) / F.sqrt(1 + minutes),
+        "price_step": move / F.sqrt(1 + minutes),
         # Like a logarithm, but defined for a running total that stands still or falls.
         "volume_step": F.signum(traded) * F.log1p(F.abs(traded)),
         "timing_step": F.log(minutes),

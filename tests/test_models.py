@@ -111,9 +111,10 @@ def test_planted_anomalies_are_flagged_for_what_they_are(session):
     for minute in [*range(200), *range(260, 400)]:
         price *= math.exp(rng.gauss(0, 0.001)) * (1.2 if minute == 100 else 1)
         volume += rng.randrange(900, 1100) * {150: 500, 260: 30}.get(minute, 1)
-        rows.append(quote("A", minute, price, volume))
+        rows.append(quote("A", minute, price * (10 if minute == 300 else 1), volume * (minute != 350)))
     flagged = score_quotes(frame(session, rows)).where("is_anomaly").select("timestamp", "aspect")
-    assert sorted(rows_of(flagged)) == [(at(100), "price"), (at(150), "volume"), (at(260), "timing")]
+    planted = {100: "price", 150: "volume", 260: "timing", 300: "price", 350: "volume"}
+    assert sorted(rows_of(flagged)) == [(at(minute), aspect) for minute, aspect in planted.items()]
 
 
 def test_planted_turbulence_is_found_in_quiet_and_lively_symbols_alike(spark):
@@ -131,6 +132,13 @@ def test_planted_turbulence_is_found_in_quiet_and_lively_symbols_alike(spark):
         assert (regime, factor) == (("turbulent", pytest.approx(4, rel=0.15)) if is_stormy else ("calm", 1))
 
 
+def test_turbulent_hours_are_the_exception_and_the_more_volatile(spark, medium_dir):
+    hours = queries.volatility_regimes(spark, medium_dir).toPandas()
+    typical = (hours.realized_pct / hours.groupby("symbol").realized_pct.transform("median")).groupby(hours.regime)
+    assert 0 < (hours.regime == "turbulent").mean() < 1 / 3
+    assert typical.median()["turbulent"] > 1.5 * typical.median()["calm"]
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_awkward_quotes_give_only_finite_numbers(spark, awkward_dir, model):
     numbers = [value for row in rows_of(model(spark, awkward_dir)) for value in row if isinstance(value, float)]
