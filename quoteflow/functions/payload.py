@@ -17,6 +17,7 @@ USED_FIELDS = (PRICE_FIELD, VOLUME_FIELD, CHANGE_FIELD)
 # A cast alone would also take Java's spellings, such as "1.5d" and "0x1p3".
 _DECIMAL = r"(?i)^\s*+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)\s*+\z"
 _NOT_A_NUMBER = r"(?i)^\s*+[+-]?nan\s*+\z"
+_TRAILING_PERCENT_SIGNS = r"(?<!%)%++\z"
 # The JSON reader hands over bare NaN and Infinity tokens with quotation marks added.
 _BARE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
@@ -46,7 +47,7 @@ def volume(fields: Column) -> Column:
 
 def change_percent(fields: Column) -> Column:
     """The change without its trailing percent signs: 0 if absent, null if unreadable."""
-    return _field(fields, CHANGE_FIELD, lambda text: _to_double(F.rtrim(text, F.lit("%"))))
+    return _field(fields, CHANGE_FIELD, lambda text: _to_double(F.regexp_replace(text, _TRAILING_PERCENT_SIGNS, "")))
 
 
 def last_value(fields: Column, name: Column) -> Column:
@@ -62,7 +63,7 @@ def _to_double(text: Column) -> Column:
     return (
         F.when(text.rlike(_DECIMAL), text)
         .when(text.rlike(_NOT_A_NUMBER), "NaN")
-        .when(text.isin(*_BARE_TOKENS), F.trim(text, F.lit('"')))
+        .when(text.isin(*_BARE_TOKENS), F.btrim(text, F.lit('"')))
         .try_cast("double")
     )
 
