@@ -69,15 +69,21 @@ def refined(
     return with_indicators(line, frames, thresholds).rows()
 
 
-def refined_dates(bronze: DataFrame, first: date, last: date, frames: Frames = FRAMES) -> DataFrame:
+def refined_dates(
+    bronze: DataFrame, first: date, last: date, frames: Frames = FRAMES, thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
     """The Silver rows of a range of ingestion dates, as in a full rebuild but from nearby history only."""
     in_range = F.col("ingestion_date").between(first, last)
     nearby = days_around(valid_rows(bronze), in_range, before=frames.lookback, after=0)
-    return refined(nearby, frames).where(in_range)
+    return refined(nearby, frames, thresholds).where(in_range)
 
 
 def changes(
-    silver: DataFrame, arrivals: DataFrame, frames: Frames = FRAMES, prefer: Sequence[str] = EARLIEST_INGESTED
+    silver: DataFrame,
+    arrivals: DataFrame,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> DataFrame:
     """The Silver rows that newly arrived Bronze rows add or disturb.
 
@@ -89,7 +95,7 @@ def changes(
     nearby = checkpointed(days_around(both, F.col("is_new"), before=frames.lookback, after=frames.lookback))
 
     line = series_of(nearby, frames.lookback, [*prefer, "is_new"])
-    line = with_indicators(line.with_columns({"nth": F.row_number().over(line.window)}), frames)
+    line = with_indicators(line.with_columns({"nth": F.row_number().over(line.window)}), frames, thresholds)
     last_new = F.max(F.when(F.col("is_new"), F.col("nth"))).over(line.window)
     disturbed = F.col("nth") - last_new <= frames.lookback
     line = line.with_columns({"action": F.when(F.col("is_new"), "insert").when(disturbed, "update")})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.layers import silver
 from quoteflow.operators.lookup import Measured
-from quoteflow.rules import EARLIEST_INGESTED, FRAMES, Frames
+from quoteflow.rules import EARLIEST_INGESTED, FRAMES, THRESHOLDS, Frames, Thresholds
 from quoteflow.schemas import QUOTE_KEY
 from quoteflow.session import checkpointed, checkpointed_with
 from quoteflow.sources.lake import Lake
@@ -24,7 +24,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def merge_into_silver(
-    lake: Lake, arrivals: DataFrame, frames: Frames = FRAMES, prefer: Sequence[str] = EARLIEST_INGESTED
+    lake: Lake,
+    arrivals: DataFrame,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> DataFrame:
     """Merge new Bronze rows into the stored Silver, which then equals a full rebuild. Returns the changes.
 
@@ -34,12 +38,12 @@ def merge_into_silver(
     table = lake.silver
     table.finish_staged_change()
     if not table.exists():
-        table.append(silver.refined(arrivals, frames, prefer=prefer))
+        table.append(silver.refined(arrivals, frames, thresholds, prefer))
         return table.read().withColumn("action", F.lit("insert"))
 
     stored = table.read()
     changed, figures = checkpointed_with(
-        silver.changes(stored, arrivals, frames, prefer),
+        silver.changes(stored, arrivals, frames, thresholds, prefer),
         days=F.collect_set("ingestion_date"),
         earliest=F.min(F.unix_micros("timestamp")),
     )
@@ -54,12 +58,19 @@ def merge_into_silver(
     return changed
 
 
-def backfill_silver(lake: Lake, bronze_rows: DataFrame, first: date, last: date, frames: Frames = FRAMES) -> DataFrame:
+def backfill_silver(
+    lake: Lake,
+    bronze_rows: DataFrame,
+    first: date,
+    last: date,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+) -> DataFrame:
     """Rebuild Silver's ingestion dates from ``first`` to ``last``, and no others. Returns them as read back."""
     if first > last:
         raise ValueError(f"The range from {first} to {last} is empty.")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    lake.silver.rewrite(silver.refined_dates(bronze_rows, first, last, frames), days)
+    lake.silver.rewrite(silver.refined_dates(bronze_rows, first, last, frames, thresholds), days)
     log.info("Backfilled %s from %s to %s", lake.silver.path, first, last)
     return lake.silver.read(days)
 

@@ -66,14 +66,19 @@ class RefreshReport:
 
 
 def refresh(
-    lake: Lake, payloads: DataFrame, symbols: bronze.Symbols, run_time: datetime | None = None
+    lake: Lake,
+    payloads: DataFrame,
+    symbols: bronze.Symbols,
+    run_time: datetime | None = None,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> RefreshReport:
     """Take landed responses for ``symbols``, and the Bronze history, through to Gold."""
     run_time = as_utc(run_time)
     return RefreshReport(
         ingest(lake, payloads, symbols, next_ingestion_time(lake.bronze, run_time)),
-        refine(lake),
-        publish(lake, run_time),
+        refine(lake, frames, thresholds),
+        publish(lake, run_time, thresholds),
     )
 
 

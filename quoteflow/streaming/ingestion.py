@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.times import MINUTE, floor_to, from_micros, instant, utc_date
 from quoteflow.layers import bronze, gold
 from quoteflow.plans import maintenance, medallion
-from quoteflow.rules import LOWEST_VALUES, POLL_SECONDS
+from quoteflow.rules import FRAMES, LOWEST_VALUES, POLL_SECONDS, THRESHOLDS, Frames, Thresholds
 from quoteflow.schemas import LATEST, QUOTES
 from quoteflow.session import cached
 from quoteflow.sources.lake import Lake
@@ -47,6 +47,8 @@ class LakeRefresh(StreamingJob):
     """
 
     symbols: bronze.Symbols
+    frames: Frames = FRAMES
+    thresholds: Thresholds = THRESHOLDS
 
     @property
     def lake(self) -> Lake:
@@ -71,11 +73,11 @@ class LakeRefresh(StreamingJob):
             self.lake.bronze.append(rows)
             is_incremental = number > 0 and self.lake.silver.is_complete()
             if is_incremental:
-                maintenance.merge_into_silver(self.lake, rows, prefer=LOWEST_VALUES)
+                maintenance.merge_into_silver(self.lake, rows, self.frames, self.thresholds, LOWEST_VALUES)
             else:
-                medallion.store_silver(self.lake, self.lake.bronze.read(), prefer=LOWEST_VALUES)
+                medallion.store_silver(self.lake, self.lake.bronze.read(), self.frames, self.thresholds, LOWEST_VALUES)
         latest = self._latest(oldest if is_incremental else None)
-        medallion.store_gold(self.lake, latest, None if now is None else from_micros(now))
+        medallion.store_gold(self.lake, latest, None if now is None else from_micros(now), self.thresholds)
 
     def _latest(self, changed_from: int | None) -> DataFrame:
         """Every symbol's latest row. One older than the whole delivery is taken from Gold, not looked up again."""

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
+from quoteflow.rules import Frames, Thresholds
 from quoteflow.sources.inputs import read_bronze, read_payloads, read_requests, read_watchlists
 from quoteflow.sources.replay import deliveries
 from quoteflow.sources.table import Table
@@ -90,6 +91,16 @@ def test_a_refresh_builds_on_the_bronze_history_that_it_finds(spark, tmp_path):
     assert_same_rows(status.select("symbol", "silver_rows", "alert_type"), [("A", 3, "SPIKE"), ("SILENT", 1, "DROP")])
 
 
+def test_a_refresh_keeps_to_its_own_frames_and_thresholds(spark, tmp_path):
+    rules = {"frames": Frames(1, 2, 2), "thresholds": Thresholds(alert_volatility=99, trusted_volatility=1)}
+    job = LakeRefresh(spark, str(tmp_path), until_drained=True, symbols=["A"], **rules)
+    responses = [("A", at(minute), body(10 + 2 * minute)) for minute in range(3)]
+    job.replay([frame(spark, part, schemas.PAYLOADS) for part in (responses[:2], responses[2:])])
+    figures = job.lake.silver.read().select("ma_1hr", "data_quality_score")
+    assert_same_rows(figures, [(10.0, 80), (11.0, 80), (13.0, 80)])
+    assert job.lake.alerts.read().isEmpty()
+
+
 def test_a_running_job_picks_up_files_on_its_interval(spark, tmp_path):
     landing = Table(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
     landing.append(frame(spark, [("A", at(0), body(1))], schemas.PAYLOADS))
