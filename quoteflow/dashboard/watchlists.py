@@ -9,7 +9,7 @@ from quoteflow.functions.numbers import is_finite
 from quoteflow.functions.times import SECOND, shifted, utc_date, utc_text
 from quoteflow.layers.usable import usable_quotes, usable_rows
 from quoteflow.operators.asof import as_of
-from quoteflow.operators.lookup import lookup
+from quoteflow.operators.lookup import Measured, lookup
 from quoteflow.operators.picks import newest_first
 from quoteflow.rules import REFRESH_SECONDS
 from quoteflow.session import checkpointed
@@ -66,13 +66,14 @@ def daily_digest(watchlists: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def requested_symbols(requests: DataFrame, list_entries: DataFrame) -> DataFrame:
+def requested_symbols(requests: DataFrame, list_entries: Measured) -> DataFrame:
     """One row per request and symbol on its list, with the refresh interval in ``interval_us``.
 
-    Both sides reach this join straight from a shuffle, so adaptive execution splits a popular list.
+    Entries too many to broadcast reach the join straight from a shuffle, as the requests do, and so
+    adaptive execution can split a popular list.
     """
     interval = F.coalesce("refresh_seconds", F.lit(REFRESH_SECONDS)).cast("bigint") * SECOND
-    return requests.join(list_entries, "watchlist_id").select(
+    return requests.join(list_entries.hinted, "watchlist_id").select(
         "request_id", "symbol", "requested_at", interval.alias("interval_us")
     )
 
@@ -83,7 +84,7 @@ def quotes_known_to_requests(requests: DataFrame, watchlists: DataFrame, bronze:
     The copy that survives cleaning is the first to be ingested, so copies need no pass of their own.
     """
     matched = as_of(
-        checkpointed(requested_symbols(requests, entries(watchlists))),
+        checkpointed(requested_symbols(requests, Measured.stored(entries(watchlists)))),
         usable_rows(bronze),
         ["symbol"],
         probe_time="requested_at",

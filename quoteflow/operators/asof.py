@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.functions.numbers import as_column
 from quoteflow.operators.timeline import Timeline, Total
 
 
@@ -30,11 +31,10 @@ def as_of(
 
     def position(time: Column | str, is_probe: bool, number: Column | str) -> list[Column]:
         micros = F.unix_micros(time)
-        number = F.col(number) if isinstance(number, str) else number
         return [
             (-micros if forward else micros).alias("_time"),
             F.lit(is_probe).alias("_is_probe"),
-            number.cast("bigint").alias("_id"),
+            as_column(number).cast("bigint").alias("_id"),
         ]
 
     known = facts.select(*keys, *position(fact_time, False, F.lit(0)), F.struct(*fact_order).alias("_fact"))

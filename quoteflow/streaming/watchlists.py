@@ -18,6 +18,7 @@ from quoteflow.functions import labels
 from quoteflow.functions.times import from_micros, instant, shifted, utc_date
 from quoteflow.layers.usable import usable_rows
 from quoteflow.operators.asof import as_of
+from quoteflow.operators.lookup import Measured
 from quoteflow.operators.picks import first_per_key
 from quoteflow.schemas import QUOTE_KEY, REQUESTS
 from quoteflow.session import checkpointed
@@ -116,8 +117,8 @@ class RequestUpdates(StreamingJob):
         quotes.append(new_quotes, spread=False)
 
     @cached_property
-    def _entries(self) -> DataFrame:
-        return checkpointed(entries(self.watchlists))
+    def _entries(self) -> Measured:
+        return Measured.stored(entries(self.watchlists))
 
     def _waits_of(self, requests: DataFrame) -> DataFrame:
         asked = requested_symbols(requests, self._entries)
