@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.lookup import Measured, lookup
@@ -14,8 +15,9 @@ from quoteflow.session import checkpointed, checkpointed_with
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` its component's lowest node, ``lowest``, and its ``size``. Edges join ``a`` and ``b``.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. Fresh hashes shrink
-    the graph by a constant share whatever its shape, so long chains take logarithmically many passes.
+    In each pass every node picks its neighbour with the lowest hash, and takes the name of that pick or of the
+    pick's own pick, whichever hashes lower. Fresh hashes shrink the graph by a constant share whatever its
+    shape, so long chains take logarithmically many passes, and a star takes one.
     """
     labels = nodes.select("node", F.col("node").alias("label"))
     for seed in count():
@@ -38,9 +40,16 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("old"), F.least(*ends).alias("offer"))
-    return offers.groupBy("old").agg(F.min("offer")["node"].alias("new"))
+    """Rename each ``old`` node to the lower, by hash, of its pick and its pick's pick."""
+
+    def rank(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+    ways = (F.struct(F.col(start).alias("old"), F.col(end).alias("neighbour")) for start, end in ("ab", "ba"))
+    picks = edges.select(F.inline(F.array(*ways))).groupBy("old").agg(F.min(rank("neighbour"))["node"].alias("pick"))
+    picks = Measured.stored(picks)
+    onward = replace(picks, table=picks.table.toDF("pick", "next")).join_to(picks.table, ["pick"])
+    return onward.select("old", F.least(rank("pick"), rank("next"))["node"].alias("new"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: Measured) -> DataFrame:

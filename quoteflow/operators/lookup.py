@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from quoteflow.session import checkpointed, checkpointed_with
+from quoteflow.session import checkpointed_with
 
 BROADCAST_BYTES_SETTING = "spark.quoteflow.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000
+LEAST_HOT_ROWS = 16
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,12 @@ class Measured:
         if self.fits or rows.isStreaming:
             return rows.join(self.hinted, on, how)
 
-        frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(min(HOT_KEYS, self.rows_that_fit))
-        hot = F.broadcast(checkpointed(frequent.select(*on)))
+        frequent = rows.groupBy(*on).count().where(F.col("count") >= LEAST_HOT_ROWS).orderBy(F.desc("count"))
+        hot = frequent.limit(min(HOT_KEYS, self.rows_that_fit)).select(*on)
+        hot, figures = checkpointed_with(hot, keys=F.count("*"))
+        if not figures["keys"]:
+            return rows.join(self.hinted, on, how)
+        hot = F.broadcast(hot)
         hot_entries = F.broadcast(self.table.join(hot, on, "left_semi"))
         hot_rows = rows.join(hot, on, "left_semi").join(hot_entries, on, how)
         other_rows = rows.join(hot, on, "left_anti").join(self.hinted, on, how)
