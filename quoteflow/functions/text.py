@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.numbers import as_column
 
+# Long numbers are multiplied nine digits at a time, by at most 2**29, so that no carry has more than nine.
+_DOUBLINGS = 29
+
 
 def money(value: Column | str) -> Column:
     """``$1234.50``: two decimals, no grouping."""
@@ -29,7 +32,6 @@ def _two_decimals(value: Column, plus: str = "") -> Column:
     """The exact binary value to two decimals, ties to even, as C's ``%.2f`` prints it.
 
     The JVM prints at most 17 digits of a double, so whole part and fraction are printed separately.
-    Beyond the range of ``bigint`` the digits after the 17th are zeros.
     """
     size = F.abs(value)
     pattern = F.lit("0.00")
@@ -38,7 +40,26 @@ def _two_decimals(value: Column, plus: str = "") -> Column:
         F.when(size < 2.0**63, (size.cast("bigint") + fraction).cast("string"))
         .when(F.isnan(size), "nan")
         .when(size == math.inf, "inf")
-        .otherwise(F.call_function("format_number", size, pattern))
+        .otherwise(F.concat(_long_digits(size), F.lit(".00")))
     )
     # Only its text tells negative zero from zero.
     return F.concat(F.when(value.cast("string").startswith("-"), "-").otherwise(plus), digits)
+
+
+def _long_digits(size: Column) -> Column:
+    """All digits of a finite double beyond the range of ``bigint``: its mantissa, doubled in decimal."""
+    exponent = F.floor(F.log2(size)).cast("int") - 54
+
+    def doubled(digits: Column, left: Column) -> Column:
+        factor = F.pow(F.lit(2), F.least(left, F.lit(_DOUBLINGS))).cast("bigint")
+
+        def prepend(done: Column, group: Column) -> Column:
+            # What is done begins with the carry.
+            product = group.cast("bigint") * factor + done.substr(1, 9).cast("bigint")
+            return F.format_string("%018d%s", product, F.substr(done, F.lit(10)))
+
+        return F.aggregate(F.reverse(F.regexp_extract_all(digits, F.lit(".{9}"), 0)), F.lit("0" * 9), prepend)
+
+    mantissa = F.format_string("%018d", (size / F.pow(F.lit(2), exponent)).cast("bigint"))
+    digits = F.aggregate(F.sequence(exponent, F.lit(1), F.lit(-_DOUBLINGS)), mantissa, doubled)
+    return F.regexp_replace(digits, "^0+", "")

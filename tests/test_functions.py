@@ -100,8 +100,10 @@ def test_a_repeated_field_is_counted_once_with_its_last_value(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.floats(-9e18, 9e18), min_size=50, max_size=200))
+@given(st.lists(st.floats(), min_size=50, max_size=200))
 @example([1234.5, 2.675, 0.125, 0.0, -0.0, -0.001, 0.995, 0.999, 1e15 + 0.125, math.nan, math.inf, -math.inf])
+@example([1e23, *(math.nextafter(2.0**power, way) for power in range(62, 1024, 3) for way in (0, math.inf))])
+@example([2.0**63, 2.0**83, -(2.0**1023), math.nextafter(math.inf, 0)])
 @example([n / 1000 for n in range(-3005, 3005, 5)])
 def test_numbers_are_formatted_as_python_does(spark, values):
     table = frame(spark, [(value,) for value in values], {"x": "double"})
