@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.times import MINUTE, micros_between
-from quoteflow.layers.usable import daily_series
+from quoteflow.functions.times import MINUTE, micros_between, utc_date
+from quoteflow.layers.usable import quote_series
 from quoteflow.operators.lookup import lookup
 from quoteflow.session import checkpointed
 
@@ -14,6 +14,10 @@ from quoteflow.session import checkpointed
 LEAST_SPREAD = {"price": 1e-4, "volume": 0.25, "timing": 0.25}
 # The distance between the 10th and 90th percentile of a normal distribution, in standard deviations.
 DECILE_RANGE = 2.5631
+# The median size of a normal variable, in standard deviations.
+MEDIAN_SIZE = 0.6745
+# Until nights have been seen, one is taken to move prices as much as a hundred minutes of trading.
+USUAL_NIGHT_SCALE = 10.0
 # With this many steps, a symbol's own spread counts as much as the market's.
 EVEN_WEIGHT_STEPS = 10
 
@@ -23,10 +27,12 @@ def score_quotes(bronze: DataFrame, limit: float = 6) -> DataFrame:
 
     ``anomaly_score`` is the largest of the three in size, ``aspect`` names it, and ``is_anomaly`` says whether
     it is above ``limit``. Norms are medians and decile ranges, which the anomalies themselves hardly move.
-    A day's first quote has no step behind it and scores 0.
+    A day's first quote is scored only by its price, on the scale of overnight moves.
     """
     steps = checkpointed(_steps(bronze))
-    scored = lookup(steps, _norms(steps), ["symbol"]).select(
+    normed = lookup(steps, _norms(steps), ["symbol"])
+    price_step = F.coalesce("price_step", F.col("night_move") / _night_scale(normed))
+    scored = normed.withColumn("price_step", price_step).select(
         "symbol",
         "timestamp",
         "price",
@@ -45,16 +51,23 @@ def score_quotes(bronze: DataFrame, limit: float = 6) -> DataFrame:
 def _steps(bronze: DataFrame) -> DataFrame:
     """Each quote's step from the one before it that day, scaled so that a longer wait allows a larger step.
 
-    The return to normal after one bad quote is no anomaly, so the quote before that may serve as the start.
+    A price step from an earlier day is a ``night_move`` instead. The return to normal after one bad quote is no
+    anomaly, so the quote before that may serve as the start.
     """
-    line = daily_series(bronze, "volume", lookback=2)
-    last, earlier = (F.log("price") - F.lag(F.log("price"), back).over(line.window) for back in (1, 2))
-    move = F.when(F.abs(earlier) < F.abs(last) / 10, earlier).otherwise(last)
-    volume_before = F.greatest(*(F.lag("volume", back).over(line.window) for back in (1, 2)))
-    minutes = micros_between(line.previous("timestamp"), "timestamp") / MINUTE
-    traded = (F.col("volume") - volume_before) / (1 + minutes)
+    line = quote_series(bronze, "volume", lookback=2)
+    quote = F.struct("timestamp", F.log("price").alias("level"), "volume")
+    line = line.with_columns({name: F.lag(quote, back).over(line.window) for name, back in (("last", 1), ("early", 2))})
+    last, early, level = F.col("last"), F.col("early"), F.log("price")
+
+    def if_today(other: Column) -> Column:
+        return F.when(utc_date(other["timestamp"]) == utc_date("timestamp"), other)
+
+    start = F.when(F.abs(level - early["level"]) < F.abs(level - last["level"]) / 10, early).otherwise(last)
+    minutes = micros_between(if_today(last)["timestamp"], "timestamp") / MINUTE
+    traded = (F.col("volume") - F.greatest(last["volume"], if_today(early)["volume"])) / (1 + minutes)
     steps = {
-        "price_step": move / F.sqrt(1 + minutes),
+        "price_step": (level - if_today(start)["level"]) / F.sqrt(1 + minutes),
+        "night_move": F.when(if_today(start).isNull(), level - start["level"]),
         # Like a logarithm, but defined for a running total that stands still or falls.
         "volume_step": F.signum(traded) * F.log1p(F.abs(traded)),
         "timing_step": F.log(minutes),
@@ -62,6 +75,14 @@ def _steps(bronze: DataFrame) -> DataFrame:
     return line.with_columns(steps).rows().select("symbol", "timestamp", "price", "volume", *steps)
 
 
+def _night_scale(normed: DataFrame) -> float:
+    """How many times its spread within a day a symbol moves overnight, by the median of all symbols' nights."""
+    sizes = normed.select(F.abs(F.col("night_move") / F.col("price_spread")).alias("size")).where(F.col("size") > 0)
+    nights, median = sizes.agg(F.count("*"), F.percentile_approx("size", 0.5)).first()
+    trust = nights / (nights + EVEN_WEIGHT_STEPS)
+    return USUAL_NIGHT_SCALE ** (1 - trust) * ((median or 1.0) / MEDIAN_SIZE) ** trust
+
+
 def _norms(steps: DataFrame) -> DataFrame:
     """Each symbol's centre and spread per aspect. A short history borrows the spread of the median symbol."""
     figures = [F.count("timing_step").alias("steps")]

@@ -16,6 +16,8 @@ from quoteflow.session import checkpointed
 
 FEATURES = ["own_level", "last_surprise"]
 HISTORY_DAYS = 10
+# Features and label of two added cases, which regularise a fit on few real ones towards the symbol's own level.
+PRIOR_CASES = [(0.3, 0.0, 0.3), (0.0, 0.3, 0.0)]
 
 
 def forecast_daily_moves(bronze: DataFrame, training_end: datetime = TRAINING_END) -> Forecast:
@@ -58,12 +60,10 @@ def _with_features(days: DataFrame) -> DataFrame:
 
 
 def _fit(cases: DataFrame) -> Column:
-    """The expected log level; simply the symbol's own if there are too few cases to learn from."""
-    own_level = F.col("own_level")
-    informative, spread = cases.agg(F.count_if(own_level != 0), F.var_pop("label")).first()
-    if informative < 10 * len(FEATURES) or not spread:
-        return own_level
-    return clamp(fit_median_line(cases, FEATURES, start=own_level, noise=0.05), -50.0, 50.0)
+    """The expected log level, fitted on however few cases there are."""
+    prior = cases.sparkSession.createDataFrame(PRIOR_CASES, [*FEATURES, "label"])
+    cases = cases.select(*prior.columns).unionByName(prior.coalesce(1))
+    return clamp(fit_median_line(cases, FEATURES, start=F.col("own_level"), noise=0.05), -50.0, 50.0)
 
 
 def _median(value: Column) -> Column:

@@ -13,13 +13,18 @@ from quoteflow.session import checkpointed
 
 FEATURES = ["log_price", "log_volume", "mean_move"]
 ATTEMPTS = 10
+# A feature that varies by less than this share of its size is constant.
+ROUNDING_NOISE = 1e-12
 
 
 def segment_symbols(bronze: DataFrame, segments: int = 5) -> DataFrame:
     """Each symbol's three features and its k-means ``segment``, with every feature scaled to unit variance."""
     profiles = checkpointed(_profiles(bronze))
-    spreads = profiles.agg(*(F.stddev_pop(name) for name in FEATURES)).first()
-    scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(FEATURES, spreads)]
+    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    scaled = [
+        (F.col(name) - mean) / spread if spread and spread > ROUNDING_NOISE * max(1, abs(mean)) else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, moments)
+    ]
     points = profiles.withColumn("point", F.array(*scaled))
 
     some = sorted(point for (point,) in points.select("point").distinct().take(segments + 1))

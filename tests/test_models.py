@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from quoteflow.sources.inputs import read_bronze
 from tests.comparing import rows_of, stated
 from tests.markets import at, frame, quote, write_market
 
+DAY = 24 * 60
 TRAINING_END = datetime(2024, 3, 6)
 MODELS = [
     queries.next_price_forecast,
@@ -77,6 +79,19 @@ def test_daily_moves_beat_the_constant_forecast(spark, medium_dir):
     assert error < 0.8 * constant
 
 
+def test_daily_moves_are_learned_from_ten_cases(spark):
+    """Every symbol is calm and lively on alternate days, so its own level of one day misleads about the next."""
+    rows = [
+        quote(f"S{n}", day * DAY + 60 * hour, math.exp(hour * (0.04 if (n + day) % 2 else 0.01)))
+        for n in range(12)
+        for day in ((0, 1) if n < 10 else (1, 2))
+        for hour in (0, 1)
+    ]
+    rows += [quote(f"MIDDLING{n}", 60 * hour, math.exp(hour * 0.02)) for n in range(3) for hour in (0, 1)]
+    days = forecast_daily_moves(frame(spark, rows)).predictions.collect()
+    assert len(days) == 2 and all(day.predicted_pct == pytest.approx(day.actual_pct, rel=0.1) for day in days)
+
+
 @pytest.mark.parametrize("forecast", [forecast_next_prices, forecast_alerts, forecast_daily_moves])
 def test_later_quotes_change_no_earlier_prediction(spark, small_dir, forecast):
     bronze = read_bronze(spark, small_dir)
@@ -105,6 +120,23 @@ def test_segments_of_few_distinct_points(spark, distinct):
     assert {row.segment for row in segment_symbols(frame(spark, rows)).collect()} == set(range(min(distinct, 5)))
 
 
+def test_rounding_noise_in_a_constant_feature_does_not_shape_segments(spark):
+    rows = [quote(f"S{n}", minute, 10 ** (n % 5), change=0.1) for n in range(60) for minute in range(1 + n % 13)]
+    symbols = segment_symbols(frame(spark, rows)).collect()
+    assert len({row.mean_move for row in symbols}) > 1
+    assert len({(row.log_price, row.segment) for row in symbols}) == len({row.segment for row in symbols}) == 5
+
+
+def test_a_bad_tick_at_the_open_is_flagged_and_neither_the_next_quote_nor_a_usual_night(session):
+    rng = random.Random(8)
+    rows, price = [], 50.0
+    for day, minute in product(range(5), range(60)):
+        price *= math.exp(rng.gauss(0, 0.001 if minute else 0.015))
+        rows.append(quote("A", day * DAY + minute, price * (10 if (day, minute) == (3, 0) else 1), 1000 * minute))
+    flagged = score_quotes(frame(session, rows)).where("is_anomaly").select("timestamp", "aspect")
+    assert rows_of(flagged) == [(at(3 * DAY), "price")]
+
+
 def test_planted_anomalies_are_flagged_for_what_they_are(session):
     rng = random.Random(4)
     rows, price, volume = [], 50.0, 0
@@ -132,6 +164,25 @@ def test_planted_turbulence_is_found_in_quiet_and_lively_symbols_alike(spark):
         assert (regime, factor) == (("turbulent", pytest.approx(4, rel=0.15)) if is_stormy else ("calm", 1))
 
 
+def turbulent_hours(spark, hours: int, scales: dict, falls: tuple = (), ticks: tuple = ()) -> dict[int, float]:
+    rng = random.Random(10)
+    rows, price = [], 100.0
+    for minute in range(hours * 60):
+        price *= math.exp(rng.gauss(0, 0.001 * scales.get(minute // 60, 1))) * (0.7 if minute in falls else 1)
+        rows.append(quote("A", 30 + minute, price * (10 if minute in ticks else 1)))
+    found = label_hours(frame(spark, rows)).where("regime = 'turbulent'").select("hour_start", "threshold_factor")
+    return {(start - at(30)).total_seconds() / 3600: factor for start, factor in rows_of(found)}
+
+
+def test_a_crash_is_turbulent_and_a_bad_tick_is_not(spark):
+    assert set(turbulent_hours(spark, 30, {}, falls=(310, 330), ticks=(100, 539, 1000))) == {5}
+
+
+def test_a_short_series_finds_its_storm_at_its_full_strength(spark):
+    storm = dict.fromkeys([4, 5, 6], 20)
+    assert turbulent_hours(spark, 19, storm) == pytest.approx(storm, rel=0.15)
+
+
 def test_turbulent_hours_are_the_exception_and_the_more_volatile(spark, medium_dir):
     hours = queries.volatility_regimes(spark, medium_dir).toPandas()
     typical = (hours.realized_pct / hours.groupby("symbol").realized_pct.transform("median")).groupby(hours.regime)
