@@ -24,13 +24,16 @@ from quoteflow.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 4096
+# Finer cells mean fewer candidates for the same recall, until comparing with the centres costs as much.
+CELLS_PER_ROOT = 4
+MAX_CELLS = 16_384
+RANKED_AT_ONCE = 256
 TILE_ROWS = 2048
 AUDITED_VECTORS = 256
 MATCH_SCHEMA = "id string, neighbour string, similarity double"
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.92, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Give each text ``id`` the ``count`` others whose non-zero ``vector`` is most like its own.
 
     Every id gets ``count`` rows, unless there are fewer others, each with its true ``similarity``. About
@@ -44,7 +47,7 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95, til
     if total < 2:
         return _best(vectors.sparkSession.createDataFrame([], MATCH_SCHEMA), count)
 
-    centres = _centres(members, min(MAX_CELLS, max(2, math.ceil(math.sqrt(total) / 4))))
+    centres = _centres(members, min(MAX_CELLS, total, math.ceil(CELLS_PER_ROOT * math.sqrt(total))))
     filed = checkpointed(members.withColumn("cell", _cells_to_search(centres, 1)(F.col("vector"))[0]))
     sizes = _cell_sizes(filed, len(centres))
     reach = _reach(units, filed, centres, count, recall)
@@ -57,7 +60,9 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95, til
 
 def _centres(members: DataFrame, cells: int) -> np.ndarray:
     features = members.select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(features).clusterCenters())
+    centres = np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(features).clusterCenters())
+    # Cells are chosen by dot product, so a longer centre would draw more than its share.
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
 def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
@@ -72,11 +77,15 @@ def _cells_to_search(
 
     @F.pandas_udf("array<int>")
     def nearest_cells(vectors: pd.Series) -> pd.Series:
-        order = np.argsort(-np.stack(vectors) @ centres.T, axis=1, kind="stable").astype(np.int32)
-        wanted = np.full(len(order), reach)
-        if sizes is not None:
-            wanted = np.maximum(wanted, 1 + (sizes[order].cumsum(axis=1) < least_members).sum(axis=1))
-        return pd.Series([cells[:length] for cells, length in zip(order, wanted)])
+        chosen = []
+        for first in range(0, len(vectors), RANKED_AT_ONCE):
+            some = np.stack(vectors.iloc[first : first + RANKED_AT_ONCE].to_list())
+            order = np.argsort(-some @ centres.T, axis=1, kind="stable")
+            wanted = np.full(len(order), reach)
+            if sizes is not None:
+                wanted = np.maximum(wanted, 1 + (sizes[order].cumsum(axis=1) < least_members).sum(axis=1))
+            chosen += [cells[:length].astype(np.int32) for cells, length in zip(order, wanted)]
+        return pd.Series(chosen)
 
     return nearest_cells
 

@@ -7,38 +7,54 @@ imply, while a real crash leaves the two equal.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.numbers import array_median, is_finite
+from quoteflow.functions.numbers import array_median, clamp, is_finite
 from quoteflow.functions.times import utc_date
 from quoteflow.layers.usable import usable_quotes
 from quoteflow.operators.lookup import lookup
 from quoteflow.operators.picks import top_per_key
+from quoteflow.operators.ranking import percentile_rank, upper_middle_rank, values_at_ranks
 from quoteflow.prices.daily import SYMBOL_DAY
+from quoteflow.session import checkpointed
 
-# New shares per old share in customary splits. Their inverses are the reverse splits.
-RATIOS = (1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 10.0, 15.0, 20.0)
-TOLERANCE = 0.05
-# Each close is a median of up to five quotes and at least three, so that a bad tick is no split.
-MOST_QUOTES, LEAST_QUOTES = 5, 3
+# A split's ratio is a multiple of one of these steps, the roundest that fits within its tolerance.
+STEPS = {5: 0.03, 1: 0.05, 1 / 2: 0.04, 1 / 3: 0.015, 1 / 4: 0.015}
+# A day's close is the last of so many prices that is not off the others by this factor, as a bad tick is.
+CLOSING_QUOTES, TICK_FACTOR = 5, 1.5
 
 
 def find_splits(bronze: DataFrame) -> DataFrame:
-    """Each split's first day and ``ratio``, with the stored and the implied close that reveal it."""
-    quotes = usable_quotes(bronze, "change_percent").withColumn("quote_date", utc_date("timestamp"))
-    change = F.col("change_percent")
-    closes = _median_of_first(quotes, F.desc("timestamp"), F.col("price")).select(
-        *SYMBOL_DAY, F.lag("median").over(Window.partitionBy("symbol").orderBy("quote_date")).alias("stored_close")
+    """Each split's first day and ``ratio`` of new shares to old, with the stored and implied close that reveal it.
+
+    Any ratio of whole numbers counts if the lesser is at most four. A split seen in a single quote must hold on the
+    next day, since a bad tick would look the same.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("quote_date")
+    days = _days(bronze).withColumns(
+        {"prices": F.lag("last_prices").over(by_day), "close_before": F.lag("low").over(by_day)}
     )
-    with_change = quotes.where(is_finite(change) & (change > -100))
-    implied = _median_of_first(with_change, F.asc("timestamp"), F.col("price") / (1 + change / 100))
+    prices, implied, stored = F.col("prices"), F.col("implied_close"), F.col("stored_close")
+    days = days.dropna(subset=["low", "prices"])
+    days = days.withColumn("implied_close", clamp(prices[0], F.col("low"), F.col("high")))
 
-    seen = F.try_divide("stored_close", "implied_close")
-    candidates = [*RATIOS, *(1 / ratio for ratio in RATIOS)]
-    matching = F.coalesce(*(F.when(F.abs(seen / ratio - 1) <= TOLERANCE, ratio) for ratio in candidates))
-    days = closes.join(implied.withColumnRenamed("median", "implied_close"), list(SYMBOL_DAY))
-    return days.withColumn("ratio", matching).where(F.isnotnull("ratio"))
+    def is_sound(price: Column) -> Column:
+        # The closes on either side stand in for the quotes that a thin day lacks.
+        usual = array_median(F.concat(prices, F.array_compact(F.array("close_before", implied))))
+        return (F.abs(F.log(price / usual)) < math.log(TICK_FACTOR)) | _is_one(price / implied)
+
+    days = days.withColumn("stored_close", F.get(F.filter(prices, is_sound), 0))
+    days = days.withColumn("shares", _simple_fraction(F.greatest(stored / implied, implied / stored)))
+    days = days.withColumn("ratio", F.when(stored > implied, F.col("shares")).otherwise(1 / F.col("shares")))
+
+    ratio, is_alone = F.col("ratio"), F.col("witnesses") == 1
+    holds = F.coalesce(~_is_one(ratio * F.lead(ratio).over(by_day)), F.lit(False))
+    undoes_tick = F.coalesce(F.lag(is_alone).over(by_day) & _is_one(ratio * F.lag(ratio).over(by_day)), F.lit(False))
+    days = days.withColumn("is_split", (ratio != 1) & (holds | ~is_alone) & ~undoes_tick)
+    return days.where("is_split").select(*SYMBOL_DAY, "stored_close", "implied_close", "ratio")
 
 
 def adjusted_prices(bronze: DataFrame, splits: DataFrame) -> DataFrame:
@@ -54,7 +70,25 @@ def adjusted_prices(bronze: DataFrame, splits: DataFrame) -> DataFrame:
     return factored.withColumn("adjusted_price", F.col("price") / F.col("split_factor"))
 
 
-def _median_of_first(quotes: DataFrame, order: Column, value: Column) -> DataFrame:
-    firsts = top_per_key(quotes, SYMBOL_DAY, [order], MOST_QUOTES)
-    median = F.when(F.count("*") >= LEAST_QUOTES, array_median(F.collect_list(value)))
-    return firsts.groupBy(*SYMBOL_DAY).agg(median.alias("median"))
+def _days(bronze: DataFrame) -> DataFrame:
+    """Each day's ``last_prices``, newest first, and the middle two of the closes that its ``witnesses`` imply."""
+    change = F.col("change_percent")
+    base = F.when(is_finite(change) & (change > -100), F.col("price") / (1 + change / 100))
+    quotes = usable_quotes(bronze, "change_percent").withColumns({"quote_date": utc_date("timestamp"), "base": base})
+    quotes = checkpointed(quotes.select(*SYMBOL_DAY, "timestamp", "price", "base"))
+    closing = top_per_key(quotes, SYMBOL_DAY, [F.desc("timestamp")], CLOSING_QUOTES).groupBy(*SYMBOL_DAY)
+    closes = closing.agg(F.sort_array(F.collect_list(F.struct("position", "price")))["price"].alias("last_prices"))
+
+    implying = quotes.where(F.col("base") > 0)
+    middles = values_at_ranks(implying, SYMBOL_DAY, "base", {"low": percentile_rank(50), "high": upper_middle_rank})
+    witnesses = implying.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("witnesses"))
+    return closes.join(middles.join(witnesses, list(SYMBOL_DAY)), list(SYMBOL_DAY), "left")
+
+
+def _simple_fraction(factor: Column) -> Column:
+    nearest = {step: F.round(factor / step) * step for step in STEPS}
+    return F.coalesce(*(F.when(F.abs(nearest[step] / factor - 1) <= STEPS[step], nearest[step]) for step in STEPS))
+
+
+def _is_one(ratio: Column) -> Column:
+    return F.abs(ratio - 1) <= STEPS[1]

@@ -100,6 +100,27 @@ def test_splits_are_undone_while_crashes_and_bad_ticks_are_left(spark):
     assert_same_rows(adjusted, [(60.0,), (66.0,), (66.0,)] * 4)
 
 
+def test_splits_of_any_simple_ratio_are_found_around_thin_days_and_bad_ticks_there_are_not(spark):
+    prices = {
+        "1:25": [[2] * 4, [50] * 4],
+        "50:1": [[1000] * 4, [20] * 4],
+        "5:4": [[100] * 4, [80] * 4],
+        "AFTER_TWO": [[100] * 4, [100] * 2, [50] * 4],
+        "SEEN_ONCE": [[100] * 4, [50], [50] * 4],
+        "BAD_OPEN": [[100] * 4, [10] * 3 + [100] * 9],
+        "BAD_DAY": [[100] * 4, [1000], [100] * 4, [10]],
+        "BAD_HALF": [[100] * 4, [100, 10], [100] * 4],
+    }
+    rows = [
+        quote(symbol, 24 * 60 * day + minute, price)
+        for symbol, days in prices.items()
+        for day, own in enumerate(days)
+        for minute, price in enumerate(own)
+    ]
+    expected = [("1:25", 0.04), ("50:1", 50.0), ("5:4", 1.25), ("AFTER_TWO", 2.0), ("SEEN_ONCE", 2.0)]
+    assert_same_rows(find_splits(frame(spark, rows)).select("symbol", "ratio"), expected)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_market_factor(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
