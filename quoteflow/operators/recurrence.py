@@ -6,7 +6,7 @@ zero by itself, and what the earlier slices leave behind is added afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,21 +52,29 @@ def _carried(rows: DataFrame, line: Timeline, decays: Mapping[str, float]) -> Da
 
 
 def _scan(rows: DataFrame, group: Sequence[str], step: str, decays: Mapping[str, float]) -> DataFrame:
-    """Run the recurrence in each group. Between two rows the sum decays once per unit of the column ``step``."""
+    """Run the recurrence in each group. Between two rows the sum decays once per unit of the column ``step``.
+
+    Rows stream through in batches, and only the last sums are carried on, so a group may be of any length.
+    """
     decays, schema = dict(decays), to_arrow_schema(rows.schema)
 
-    def scan(table: pa.Table) -> pa.Table:
-        table = table.sort_by(step)
-        steps = np.diff(table[step].to_numpy(), prepend=0)
-        for name, decay in decays.items():
-            sums, factors, reach = table[name].to_numpy().copy(), decay**steps, 1
-            # Each pass doubles the number of earlier rows that a sum covers.
-            while reach < len(sums) and factors[reach:].any():
-                sums[reach:] += factors[reach:] * sums[:-reach]
-                factors[reach:] = factors[reach:] * factors[:-reach]
-                reach *= 2
-            table = table.set_column(table.schema.get_field_index(name), table.schema.field(name), pa.array(sums))
-        # Times arrive in the session's zone and must leave in UTC.
-        return table.cast(schema)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = dict.fromkeys(decays, 0.0)
+        for batch in batches:
+            # A group's first row has no step behind it, and nothing lasts through an endless one.
+            steps = batch["_steps"].fill_null(np.inf).to_numpy()
+            for name, decay in decays.items():
+                sums, factors, reach = np.append(last[name], batch[name]), np.append(0.0, decay**steps), 1
+                # Each pass doubles the number of earlier rows that a sum covers.
+                while len(growing := np.flatnonzero(factors)):
+                    sums[growing] += factors[growing] * sums[growing - reach]
+                    factors[growing] *= factors[growing - reach]
+                    reach *= 2
+                last[name] = sums[-1]
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums[1:]))
+            # Times arrive in the session's zone and must leave in UTC.
+            yield batch.drop_columns("_steps").cast(schema)
 
-    return rows.groupBy(*group).applyInArrow(scan, rows.schema)
+    steps = F.col(step) - F.lag(step).over(Window.partitionBy(*group).orderBy(step))
+    ordered = rows.withColumn("_steps", steps.cast("double")).sortWithinPartitions(*group, step)
+    return ordered.mapInArrow(scan, rows.schema)

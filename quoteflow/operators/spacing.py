@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quoteflow.functions.times import micros_between, shifted
 from quoteflow.operators.asof import as_of
@@ -38,14 +41,22 @@ def spaced_out(line: Timeline, gap: int) -> DataFrame:
 
 
 def _walk(rows: DataFrame, keys: list[str], time: str, gap: int) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, time)]
-    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(time, *others))).alias("_series"))
-
-    def keep_if_due(kept: Column, row: Column) -> Column:
-        is_due = row[time] >= shifted(F.element_at(kept, -1)[time], gap)
-        return F.when(is_due, F.array_append(kept, row)).otherwise(kept)
-
-    return series.select(*keys, F.inline(F.aggregate("_series", F.slice("_series", 1, 1), keep_if_due)))
+    """Walk series that a window has brought together. They stream through in batches, with one time carried on."""
+    schema = to_arrow_schema(rows.schema)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = None
+        for batch in batches:
+            kept = []
+            times = batch[time].cast(pa.int64()).to_pylist()
+            for place, (number, micros) in enumerate(zip(batch["_row"].to_pylist(), times)):
+                if number == 1 or micros >= due:
+                    kept.append(place)
+                    due = micros + gap
+            # Times arrive in the session's zone and must leave in UTC.
+            yield batch.take(pa.array(kept, pa.int64())).cast(schema)
+
+    return rows.sortWithinPartitions(*keys, time).mapInArrow(walk, rows.schema)
 
 
 def _follow_pointers(rows: DataFrame, keys: list[str], time: str, gap: int) -> DataFrame:

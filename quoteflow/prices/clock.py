@@ -1,27 +1,23 @@
 """Moving averages and volatility over true minutes instead of counts of quotes.
 
 Spark aggregates a sliding frame anew for every row, which is quadratic in a symbol's quotes an hour.
-Here frames are put together from parts instead. Parts are only ever added, so a wild price costs no
-precision in the frames after it.
-
-* A series that fits one slice is handled in one piece, from blocks of 1, 2, 4, ... quotes.
-* A longer one is spread by minute. Its frames consist of the end of their first minute, whole minutes,
-  and the start of the quote's own minute.
+Here a frame is put together from the end of its first minute, whole minutes, and the start of the quote's
+own minute, so no task needs more than a few minutes of a symbol. Parts are only ever added, so a wild
+price costs no precision in the frames after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteflow.functions import labels
 from quoteflow.functions.times import MINUTE
-from quoteflow.layers.usable import quote_series
-from quoteflow.schemas import QUOTE_KEY, ddl
+from quoteflow.layers.usable import usable_quotes
+from quoteflow.schemas import QUOTE_KEY
+from quoteflow.session import checkpointed
 
 FRAME_MINUTES = {"ma_5min": 5, "ma_15min": 15, "ma_1hr": 60}
 SPANS = tuple(FRAME_MINUTES.values())
@@ -36,11 +32,7 @@ def clock_averages(bronze: DataFrame) -> DataFrame:
 
     A quote exactly as old as the frame is outside it.
     """
-    line = quote_series(bronze, "volume")
-    sums = _sums_by_block(line.short_series().rows())
-    if line.is_cut:
-        sums = sums.unionByName(_sums_by_minute(line.long_series().rows()))
-
+    sums = _sums_by_minute(checkpointed(usable_quotes(bronze, "volume").select(*QUOTE_KEY, "price", "volume")))
     count, offsets = F.col(f"count_{LONGEST}"), F.col("offsets")
     means = {span: F.col(f"prices_{span}") / F.col(f"count_{span}") for span in SPANS}
     variance = F.try_divide(F.greatest(F.col("squares") - offsets * offsets / count, F.lit(0.0)), count - 1)
@@ -53,42 +45,6 @@ def clock_averages(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _sums_by_block(quotes: DataFrame) -> DataFrame:
-    """Tile each frame with one block for every bit of its number of quotes."""
-
-    def frame_sums(prices: np.ndarray, volumes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Rows of prices, volumes, offsets and squares, summed over each quote's last ``counts`` quotes."""
-
-        def seen_from(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            part, shift = blocks[:, ends], prices[ends] - prices[rows]
-            part[3] += shift * (2 * part[2] + size * shift)
-            part[2] += size * shift
-            return part
-
-        blocks = np.stack([prices, volumes, 0 * prices, 0 * prices])
-        totals, size = np.zeros_like(blocks), 1
-        while size <= counts.max():
-            takers, later = np.flatnonzero(counts & size), np.arange(size, len(prices))
-            totals[:, takers] += seen_from(takers, takers - counts[takers] % size)
-            blocks[:, size:] += seen_from(later, later - size)
-            size *= 2
-        return totals
-
-    def sum_series(series: pa.Table) -> pa.Table:
-        series = series.sort_by("micros")
-        micros, prices, volumes = (series[name].to_numpy() for name in ("micros", "price", "volume"))
-        sums = {}
-        for span in sorted(SPANS):
-            counts = np.arange(1, len(micros) + 1) - micros.searchsorted(micros - span * MINUTE, side="right")
-            sums[f"count_{span}"] = counts.astype(float)
-            sums |= zip((f"prices_{span}", "volumes", "offsets", "squares"), frame_sums(prices, volumes, counts))
-        return pa.table({"symbol": series["symbol"], "micros": micros, **sums})
-
-    schema = ddl({"symbol": "string", "micros": "bigint", **dict.fromkeys(SUMS, "double")})
-    series = quotes.select("symbol", F.unix_micros("timestamp").alias("micros"), "price", "volume").groupBy("symbol")
-    return series.applyInArrow(sum_series, schema).withColumn("timestamp", F.timestamp_micros("micros")).drop("micros")
-
-
 def _sums_by_minute(quotes: DataFrame) -> DataFrame:
     quotes = quotes.withColumn("minute", F.floor(F.unix_seconds("timestamp") / 60))
     parts = _partial_minutes(quotes).join(_whole_minutes(quotes).hint("merge"), ["minute", "symbol"], "left")

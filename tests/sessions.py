@@ -12,6 +12,7 @@ from quoteflow.operators.slicing import SLICE_ROWS_SETTING
 STRAINED = {
     SLICE_ROWS_SETTING: "8",
     BROADCAST_BYTES_SETTING: "300",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
