@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.market import breadth, comovement, factors
+from quoteflow.market import breadth, comovement, factors, risk
 from quoteflow.sources.inputs import read_bronze, read_watchlists
 
 
@@ -41,3 +41,8 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol, the five others that move most like it."""
     return comovement.most_similar(read_bronze(spark, data_dir))
+
+
+def watchlist_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist's hourly value at risk and expected shortfall as an equally weighted portfolio."""
+    return risk.tail_losses(read_bronze(spark, data_dir), read_watchlists(spark, data_dir))

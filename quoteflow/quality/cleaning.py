@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from quoteflow.functions import labels
 from quoteflow.functions.numbers import is_finite
 from quoteflow.layers.silver import refined, survivor_order, valid_rows
 from quoteflow.operators.copies import crowded_keys, flag_copies
+from quoteflow.rules import EARLIEST_INGESTED, FRAMES, THRESHOLDS, Frames, Thresholds
 from quoteflow.schemas import INDICATORS, QUOTE_KEY, SILVER
 
 SCORES = (100, 80, 50)
@@ -72,10 +74,17 @@ def daily_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_drift(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+def silver_drift(
+    silver: DataFrame,
+    bronze: DataFrame,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
+) -> DataFrame:
     """Per ingestion date, how many rows of a stored Silver agree with a rebuild, differ, are missing or surplus.
 
-    The dates with any but agreeing rows are those to backfill. Indicators may differ in their last digits.
+    Give the rules by which the table is kept. The dates with any but agreeing rows are those to backfill.
+    Indicators may differ in their last digits.
     """
 
     def agrees_in(name: str) -> Column:
@@ -87,7 +96,7 @@ def silver_drift(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     place = ["timestamp", "symbol", "ingestion_date"]
     values = [name for name in SILVER if name not in place]
     paired = silver.select(*place, F.struct(*values).alias("stored")).join(
-        refined(bronze).select(*place, F.struct(*values).alias("rebuilt")), place, "full"
+        refined(bronze, frames, thresholds, prefer).select(*place, F.struct(*values).alias("rebuilt")), place, "full"
     )
     verdict = (
         F.when(F.isnull("stored"), "missing")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.quality import cleaning, estimates, feed, responses, ticks
-from quoteflow.sources.inputs import read_bronze, read_payloads_to_decode
+from quoteflow.layers.bronze import parse_payloads
+from quoteflow.quality import cleaning, estimates, feed, pollers, responses, ticks
+from quoteflow.sources.inputs import read_batches, read_bronze, read_payloads_to_decode
 from quoteflow.sources.lake import Lake
 
 
@@ -71,6 +72,11 @@ def change_percent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.implausible_changes(read_bronze(spark, data_dir))
 
 
+def poller_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch quote next to the nearest landed response, and whether their prices agree."""
+    return pollers.reconciled(read_batches(spark, data_dir), parse_payloads(read_payloads_to_decode(spark, data_dir)))
+
+
 def approx_tracked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct symbols and quotes in Bronze, per ingestion date and to date."""
     return estimates.tracked_counts(read_bronze(spark, data_dir))
