@@ -7,24 +7,25 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from quoteflow import schemas
 from quoteflow.catalog import named_queries
 from quoteflow.layers.bronze import Symbols
-from quoteflow.plans import loading, maintenance, medallion
+from quoteflow.plans import loading, maintenance, medallion, removal
 from quoteflow.quality import cleaning
-from quoteflow.rules import DEFAULT_SYMBOLS
+from quoteflow.rules import EARLIEST_INGESTED, LOWEST_VALUES, RETENTION
 from quoteflow.session import build_session
 from quoteflow.sources.lake import Lake
-from quoteflow.sources.table import Table
+from quoteflow.sources.table import FILE_FORMATS, Table
 from quoteflow.streaming import ingestion, refinement, summaries, watchlists
 
 Options = argparse.Namespace
 
 DEFAULT_QUERY = "price_alerts"
+SURVIVORS = {"first-ingested": EARLIEST_INGESTED, "lowest-values": LOWEST_VALUES}
 # Each streaming job with the schemas of the streams that it follows.
 STREAMS = {
     "refresh": (ingestion.LakeRefresh, [schemas.PAYLOADS]),
@@ -70,14 +71,14 @@ def _query(options: Options) -> None:
 
 def _refresh(options: Options) -> None:
     """Ingest, refine and publish."""
-    payloads = _input(options, options.payloads, schemas.PAYLOADS).read()
-    medallion.refresh(_lake(options), payloads, _symbols(options), options.run_time)
+    symbols, payloads = _symbols(options), _input(options, options.payloads, schemas.PAYLOADS).read()
+    medallion.refresh(_lake(options), payloads, symbols, options.run_time)
 
 
 def _ingest(options: Options) -> None:
     """Append landed responses to Bronze."""
-    payloads = _input(options, options.payloads, schemas.PAYLOADS).read()
-    medallion.ingest(_lake(options), payloads, _symbols(options), options.run_time)
+    symbols, payloads = _symbols(options), _input(options, options.payloads, schemas.PAYLOADS).read()
+    medallion.ingest(_lake(options), payloads, symbols, options.run_time)
 
 
 def _load(options: Options) -> None:
@@ -99,14 +100,15 @@ def _publish(options: Options) -> None:
 def _audit(options: Options) -> None:
     """Compare Silver with a rebuild, date by date."""
     lake = _lake(options)
-    dates = cleaning.silver_drift(lake.silver.read(), lake.bronze.read()).orderBy("ingestion_date")
-    dates.show(len(lake.bronze.days() | lake.silver.days()))
+    dates = cleaning.silver_drift(lake.silver.read(), lake.bronze.read(), prefer=SURVIVORS[options.survivor])
+    dates.orderBy("ingestion_date").show(len(lake.bronze.parts() | lake.silver.parts()))
 
 
 def _backfill(options: Options) -> None:
     """Rebuild a range of Silver's ingestion dates."""
     lake = _lake(options)
-    maintenance.backfill_silver(lake, lake.bronze.read(), options.first, options.last)
+    prefer = SURVIVORS[options.survivor]
+    maintenance.backfill_silver(lake, lake.bronze.read(), options.first, options.last, prefer=prefer)
 
 
 def _compact(options: Options) -> None:
@@ -114,6 +116,16 @@ def _compact(options: Options) -> None:
     maintenance.compact(_lake(options).bronze)
 
 
+def _retract(options: Options) -> None:
+    """Withdraw one loader's rows of one ingestion date from all layers."""
+    removal.retract_load(_lake(options), options.source, options.date, options.run_time)
+
+
+def _expire(options: Options) -> None:
+    """Archive the Bronze rows that are past the retention."""
+    removal.expire_bronze(_lake(options), options.run_time, timedelta(days=options.retention_days))
+
+
 def _stream(options: Options) -> None:
     """Start or resume a streaming job on the files that land in its input folders."""
     kind, input_schemas = STREAMS[options.job]
@@ -147,17 +159,25 @@ def _input(options: Options, path: str, schema: schemas.Schema) -> Table:
 
 
 def _symbols(options: Options) -> Symbols:
+    if not (options.symbols or options.watchlists):
+        raise SystemExit("Choose the symbols to ingest with --symbols or --watchlists.")
     return _input(options, options.watchlists, schemas.WATCHLISTS).read() if options.watchlists else options.symbols
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, timed, reading, watching = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, timed, reading, watching, kept = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--root", required=True, help="folder of the Bronze, Silver and Gold tables")
     lake.add_argument("--symbol-folders", action="store_true", help="Silver has a folder per date and symbol")
     timed.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless it says otherwise")
-    reading.add_argument("--input-format", default="parquet", choices=["parquet", "orc", "json"])
+    reading.add_argument("--input-format", default="parquet", choices=FILE_FORMATS)
+    kept.add_argument(
+        "--survivor",
+        choices=SURVIVORS,
+        default="first-ingested",
+        help="which copy of a quote this Silver keeps; the streaming refresh keeps the lowest values",
+    )
     chosen = watching.add_mutually_exclusive_group()
-    chosen.add_argument("--symbols", nargs="+", default=DEFAULT_SYMBOLS)
+    chosen.add_argument("--symbols", nargs="+", help="the symbols to watch")
     chosen.add_argument("--watchlists", help="table whose symbols are all watched")
 
     parser = argparse.ArgumentParser(prog="quoteflow", description=__doc__)
@@ -184,11 +204,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--skip-known", action="store_true", help="store no quote twice")
     command(_refine, lake)
     command(_publish, lake, timed)
-    command(_audit, lake)
-    backfill = command(_backfill, lake)
+    command(_audit, lake, kept)
+    backfill = command(_backfill, lake, kept)
     backfill.add_argument("--first", required=True, type=date.fromisoformat)
     backfill.add_argument("--last", required=True, type=date.fromisoformat)
     command(_compact, lake)
+    retract = command(_retract, lake, timed)
+    retract.add_argument("--source", required=True)
+    retract.add_argument("--date", required=True, type=date.fromisoformat)
+    command(_expire, lake, timed).add_argument("--retention-days", type=float, default=RETENTION.days)
 
     stream = command(_stream, reading, watching)
     stream.add_argument("job", choices=STREAMS)

@@ -66,15 +66,16 @@ def daily_digest(watchlists: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def requested_symbols(requests: DataFrame, list_entries: Measured) -> DataFrame:
-    """One row per request and symbol on its list, with the refresh interval in ``interval_us``.
+def symbols_by_list(watchlists: DataFrame) -> Measured:
+    """One row for each list with its distinct ``symbols``, so that a popular list can be broadcast by itself."""
+    return Measured.stored(watchlists.groupBy("watchlist_id").agg(F.collect_set("symbol").alias("symbols")))
 
-    Entries too many to broadcast reach the join straight from a shuffle, as the requests do, and so
-    adaptive execution can split a popular list.
-    """
+
+def requested_symbols(requests: DataFrame, lists: Measured) -> DataFrame:
+    """One row per request and symbol on its list, with the refresh interval in ``interval_us``."""
     interval = F.coalesce("refresh_seconds", F.lit(REFRESH_SECONDS)).cast("bigint") * SECOND
-    return requests.join(list_entries.hinted, "watchlist_id").select(
-        "request_id", "symbol", "requested_at", interval.alias("interval_us")
+    return lists.join_to(requests, ["watchlist_id"]).select(
+        "request_id", F.explode("symbols").alias("symbol"), "requested_at", interval.alias("interval_us")
     )
 
 
@@ -84,7 +85,7 @@ def quotes_known_to_requests(requests: DataFrame, watchlists: DataFrame, bronze:
     The copy that survives cleaning is the first to be ingested, so copies need no pass of their own.
     """
     matched = as_of(
-        checkpointed(requested_symbols(requests, Measured.stored(entries(watchlists)))),
+        checkpointed(requested_symbols(requests, symbols_by_list(watchlists))),
         usable_rows(bronze),
         ["symbol"],
         probe_time="requested_at",

@@ -48,6 +48,11 @@ def floor_to(time: Column | str, width: Column | int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+def hour_number(time: Column | str) -> Column:
+    """The clock hour of ``time``, counted from the epoch."""
+    return F.floor(F.unix_seconds(time) / (HOUR // SECOND))
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC day of ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import payload
-from quoteflow.functions.times import instant, utc_date
+from quoteflow.functions.times import instant, shifted, utc_date
 from quoteflow.operators.lookup import Measured, lookup
 from quoteflow.rules import SOURCE
-from quoteflow.schemas import PAYLOADS, QUOTES, REQUIRED_QUOTE_FIELDS
+from quoteflow.schemas import BRONZE, PAYLOADS, QUOTE_KEY, QUOTES, REQUIRED_QUOTE_FIELDS
 
 Symbols = DataFrame | Sequence[str]
 
@@ -107,6 +107,20 @@ def stamped(quotes: DataFrame, run_time: datetime | None = None, source: str = S
     return quotes.withColumns({"ingestion_timestamp": now, "ingestion_date": utc_date(now), "source": F.lit(source)})
 
 
+def stamped_behind(quotes: DataFrame, stored: DataFrame, run_time: datetime, source: str = SOURCE) -> DataFrame:
+    """Like :func:`stamped`, but no quote can displace a ``stored`` copy, even one stamped by a clock that ran ahead.
+
+    Only the quotes that have such a copy are stamped otherwise: just after it, and still under the run's date.
+    """
+    ahead = stored.where(F.col("ingestion_timestamp") >= instant(run_time)).groupBy(*QUOTE_KEY)
+    ahead = Measured.of(ahead.agg(shifted(F.max("ingestion_timestamp"), 1).alias("not_before")))
+    rows = stamped(quotes, run_time, source)
+    if not ahead.rows:
+        return rows
+    joined = ahead.join_to(rows, QUOTE_KEY, "left")
+    return joined.withColumn("ingestion_timestamp", F.greatest("ingestion_timestamp", "not_before")).select(*BRONZE)
+
+
 def known_at(bronze: DataFrame, cutoff: datetime, prune_dates: bool = False) -> DataFrame:
     """Bronze as it stood at ``cutoff``. Being append-only, it needs no table versions for that.
 

@@ -14,8 +14,7 @@ from quoteflow.operators.pruning import days_around
 from quoteflow.operators.rolling import Deviation, Mean, with_rolling
 from quoteflow.operators.timeline import Timeline
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, THRESHOLDS, Frames, Thresholds
-from quoteflow.schemas import BRONZE, SILVER
-from quoteflow.session import checkpointed
+from quoteflow.schemas import BRONZE, QUOTE_KEY, SILVER
 
 
 def valid_rows(bronze: DataFrame, finite_only: bool = False) -> DataFrame:
@@ -70,12 +69,17 @@ def refined(
 
 
 def refined_dates(
-    bronze: DataFrame, first: date, last: date, frames: Frames = FRAMES, thresholds: Thresholds = THRESHOLDS
+    bronze: DataFrame,
+    first: date,
+    last: date,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> DataFrame:
     """The Silver rows of a range of ingestion dates, as in a full rebuild but from nearby history only."""
     in_range = F.col("ingestion_date").between(first, last)
     nearby = days_around(valid_rows(bronze), in_range, before=frames.lookback, after=0)
-    return refined(nearby, frames, thresholds).where(in_range)
+    return refined(nearby, frames, thresholds, prefer).where(in_range)
 
 
 def changes(
@@ -85,18 +89,42 @@ def changes(
     thresholds: Thresholds = THRESHOLDS,
     prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> DataFrame:
-    """The Silver rows that newly arrived Bronze rows add or disturb.
+    """The Silver rows that newly arrived Bronze rows add or disturb. Of ``silver``, a frame on either side is enough.
 
     ``action`` is 'insert' for an arrival that survives, and 'update' for a stored quote that has one in
     its longest frame. A stored quote wins a full tie, so arrivals that were merged before change nothing.
     """
     stored = silver.select(*BRONZE, F.lit(False).alias("is_new"))
     both = stored.unionByName(valid_rows(arrivals).select(*BRONZE, F.lit(True).alias("is_new")))
-    nearby = checkpointed(days_around(both, F.col("is_new"), before=frames.lookback, after=frames.lookback))
-
-    line = series_of(nearby, frames.lookback, [*prefer, "is_new"])
-    line = with_indicators(line.with_columns({"nth": F.row_number().over(line.window)}), frames, thresholds)
-    last_new = F.max(F.when(F.col("is_new"), F.col("nth"))).over(line.window)
-    disturbed = F.col("nth") - last_new <= frames.lookback
-    line = line.with_columns({"action": F.when(F.col("is_new"), "insert").when(disturbed, "update")})
-    return line.rows().where(F.isnotnull("action")).select(*SILVER, "action")
+    line = series_of(both, frames.lookback, [*prefer, "is_new"])
+    line = with_indicators(_with_disturbance(line, F.col("is_new"), frames), frames, thresholds)
+    action = F.when(F.col("is_new"), "insert").otherwise("update")
+    return line.rows().where("is_disturbed").select(*SILVER, action.alias("action"))
+
+
+def retractions(
+    silver: DataFrame,
+    is_withdrawn: Column,
+    copies: DataFrame,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+) -> DataFrame:
+    """The Silver rows that change when some are withdrawn and the Bronze ``copies`` of those remain.
+
+    ``action`` is 'replace' if a copy takes a withdrawn quote's place, 'delete', with null values, if none does, and
+    'update' for a quote that had one in its longest frame. ``old_date`` is the ingestion date that the row had.
+    """
+    stored = silver.select(*BRONZE)
+    line = _with_disturbance(series_of(stored, frames.lookback), is_withdrawn, frames)
+    old = line.rows().where("is_disturbed")
+    old = old.select(*QUOTE_KEY, is_withdrawn.alias("is_withdrawn"), F.col("ingestion_date").alias("old_date"))
+    new = refined(stored.where(~is_withdrawn).unionByName(copies), frames, thresholds)
+    action = F.when(F.isnull("price"), "delete").when(F.col("is_withdrawn"), "replace").otherwise("update")
+    return old.join(new, list(QUOTE_KEY), "left").select(*SILVER, action.alias("action"), "old_date")
+
+
+def _with_disturbance(line: Timeline, is_changed: Column, frames: Frames) -> Timeline:
+    """Add ``is_disturbed``: whether a quote's longest frame holds a changed one."""
+    line = line.with_columns({"nth": F.row_number().over(line.window)})
+    last_changed = F.max(F.when(is_changed, F.col("nth"))).over(line.window)
+    return line.with_columns({"is_disturbed": F.col("nth") - last_changed <= frames.lookback})

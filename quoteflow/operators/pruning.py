@@ -23,16 +23,22 @@ def newest_days(quotes: DataFrame, count: int) -> DataFrame:
 
 def days_around(quotes: DataFrame, wanted: Column, before: int, after: int) -> DataFrame:
     """Keep at least the ``wanted`` rows' days, with ``before`` earlier and ``after`` later timestamps."""
-    forward = Window.partitionBy("symbol").orderBy("_day")
-    backward = Window.partitionBy("symbol").orderBy(F.desc("_day"))
-    is_wanted, end = F.col("_wanted"), F.col("_end")
-    start = end - F.col("_size")
+    size = F.col("_size")
+    days = _sized_days(quotes, F.bool_or(wanted).alias("_wanted"))
+    days = days.withColumn("_start", F.sum(size).over(Window.partitionBy("symbol").orderBy("_day")) - size)
+    is_needed = is_near_wanted("_day", F.col("_start"), size, F.col("_wanted"), before, after)
+    return _on_days(quotes, days.withColumn("_needed", is_needed).where("_needed"))
 
-    days = _sized_days(quotes, F.bool_or(wanted).alias("_wanted")).withColumn("_end", F.sum("_size").over(forward))
-    to_next = F.min(F.when(is_wanted, start)).over(backward) - end
-    from_previous = start - F.max(F.when(is_wanted, end)).over(forward)
-    days = days.withColumn("_needed", is_wanted | (to_next < before) | (from_previous < after))
-    return _on_days(quotes, days.where("_needed"))
+
+def is_near_wanted(period: str, start: Column, size: Column, is_wanted: Column, before: int, after: int) -> Column:
+    """Whether a symbol's period is wanted, or holds some of the quotes ``before`` or ``after`` one that is.
+
+    A period has ``size`` quotes and follows ``start`` others.
+    """
+    forward, backward = (Window.partitionBy("symbol").orderBy(way(period)) for way in (F.asc, F.desc))
+    to_next = F.min(F.when(is_wanted, start)).over(backward) - (start + size)
+    from_previous = start - F.max(F.when(is_wanted, start + size)).over(forward)
+    return is_wanted | (to_next < before) | (from_previous < after)
 
 
 def _sized_days(quotes: DataFrame, *figures: Column) -> DataFrame:
@@ -44,9 +50,10 @@ def _on_days(quotes: DataFrame, days: DataFrame) -> DataFrame:
     """Narrow to each symbol's days. The time that they span is also pushed down, so other files are skipped."""
     span = Observation()
     wanted = days.select("symbol", "_day").observe(span, F.min("_day").alias("first"), F.max("_day").alias("last"))
-    narrowed = Measured.stored(wanted).narrow(quotes.withColumn("_day", _day())).drop("_day")
+    wanted = Measured.stored(wanted)
     start, end = (span.get["first"] or 0) * DAY, (span.get["last"] or 0) * DAY + DAY - 1
-    return narrowed.where(F.col("timestamp").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))))
+    in_span = quotes.where(F.col("timestamp").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))))
+    return wanted.join_to(in_span.withColumn("_day", _day()), ["symbol", "_day"], "left_semi").select(*quotes.columns)
 
 
 def _day() -> Column:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.numbers import quotient
+from quoteflow.session import cached, checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -42,43 +43,48 @@ class Slicing:
     marks_per_slice: int
     most_cuts: int
     has_crowded_copies: bool
+    boundaries: DataFrame | None = None
 
     @classmethod
     def measure(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int, has_copies: bool
     ) -> Slicing:
-        """Choose the slice size from one pass over a sample of ``rows``.
+        """Choose the slice size and find the cuts, in one pass over ``rows``.
 
         Slices grow with the data, which keeps their number near ``MAX_SLICES`` at the most. That bounds
         everything that is kept per slice and broadcast.
         """
-        conf = rows.sparkSession.conf
-        least_rows = least_slice_rows(rows.sparkSession)
+        spark = rows.sparkSession
+        least_rows = least_slice_rows(spark)
         marks_per_slice = max(min(MARKS_PER_SLICE, least_rows), 2 * lookback)
         stride = max(1, least_rows // marks_per_slice)
-        marks, longest, crowd = _census(rows, keys, order, stride, has_copies)
-
         slices = MAX_SLICES
-        if conf.get(SLICE_ROWS_SETTING, None) is None:
-            slices = min(slices, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-        widening = max(1, math.ceil(marks / (marks_per_slice * slices)))
-        longest_in_slices = longest / (marks_per_slice * widening)
-        return cls(
-            tuple(keys),
-            tuple(order),
-            lookback,
-            stride * widening,
-            marks_per_slice,
-            most_cuts=math.ceil(1.1 * longest_in_slices) if longest_in_slices > 2 else 0,
-            has_crowded_copies=crowd > marks_per_slice * widening,
-        )
-
-    def assign(self, rows: DataFrame, sample: DataFrame) -> DataFrame:
-        """Number each row's slice, cutting at the marks of ``sample``; an uncut series gets ``UNCUT``.
+        if spark.conf.get(SLICE_ROWS_SETTING, None) is None:
+            slices = min(slices, SLICES_PER_PARTITION * shuffle_partitions(spark))
+
+        with cached(_sample(rows, [*keys, *order], stride, has_copies)) as sample:
+            marks, longest, crowd = _census(sample, keys, order, stride, has_copies)
+            widening = max(1, math.ceil(marks / (marks_per_slice * slices)))
+            longest_in_slices = longest / (marks_per_slice * widening)
+            slicing = cls(
+                tuple(keys),
+                tuple(order),
+                lookback,
+                stride * widening,
+                marks_per_slice,
+                most_cuts=math.ceil(1.1 * longest_in_slices) if longest_in_slices > 2 else 0,
+                has_crowded_copies=crowd > marks_per_slice * widening,
+            )
+            if not slicing.most_cuts:
+                return slicing
+            return replace(slicing, boundaries=checkpointed(slicing._boundaries(sample)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice; an uncut series gets ``UNCUT``.
 
         Rows shortly before a cut come a second time, flagged as borrowed, in the slice after it.
         """
-        zoned = self._count_boundaries_passed(rows, self._boundaries(sample))
+        zoned = self._count_boundaries_passed(rows, self.boundaries)
         zone = F.col("_zone")
         home, is_lent = (F.shiftright(zone, 1), zone % 2 == 1) if self.lookback else (zone, F.lit(False))
         roles = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
@@ -141,22 +147,28 @@ def _is_mark(columns: Sequence[str], stride: int) -> Column:
     return F.xxhash64(*columns) % stride == 0
 
 
+def _sample(rows: DataFrame, columns: Sequence[str], stride: int, has_copies: bool) -> DataFrame:
+    """The marks. Hashing sees all copies of a position or none, so where there are copies, random rows are added."""
+    if not has_copies:
+        return rows.select(*columns).where(_is_mark(columns, stride))
+    drawn = rows.select(*columns, (F.rand(0) < 1 / stride).alias("_drawn"))
+    return drawn.where(_is_mark(columns, stride) | F.col("_drawn"))
+
+
 def _census(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int, has_copies: bool
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int, has_copies: bool
 ) -> tuple[int, int, int]:
     """Estimate, in units of ``stride`` rows, all positions, the longest series and the worst crowd.
 
-    A crowd is the copies of one position, or of a series beyond two per position. Hashing sees all
-    copies of a position or none, so a plain random sample is added to find those it misses.
+    A crowd is the copies of one position, or of a series beyond two per position.
     """
     columns = [*keys, *order]
-    is_mark = _is_mark(columns, stride)
     if has_copies:
-        sampled = rows.select(*columns, (F.rand(0) < 1 / stride).alias("_drawn")).where(is_mark | F.col("_drawn"))
-        positions = sampled.groupBy(*columns).agg(F.count_if("_drawn").alias("_drawn"))
+        is_mark = _is_mark(columns, stride)
+        positions = sample.groupBy(*columns).agg(F.count_if("_drawn").alias("_drawn"))
         crowd = F.greatest(F.max("_drawn"), F.sum("_drawn") - 2 * F.count_if(is_mark))
         series = positions.groupBy(*keys).agg(F.count_if(is_mark).alias("_marks"), crowd.alias("_crowd"))
     else:
-        series = rows.where(is_mark).groupBy(*keys).agg(F.count("*").alias("_marks"), F.lit(0).alias("_crowd"))
+        series = sample.groupBy(*keys).agg(F.count("*").alias("_marks"), F.lit(0).alias("_crowd"))
     marks, longest, crowd = series.agg(F.sum("_marks"), F.max("_marks"), F.max("_crowd")).first()
     return marks or 0, longest or 0, crowd or 0

@@ -82,7 +82,7 @@ class Timeline:
             rows, prefer = first_per_key(rows, [*order, *keys], prefer), ()
 
         if slicing.most_cuts:
-            frame = slicing.assign(rows, sample)
+            frame = slicing.assign(rows)
         else:
             frame = rows.withColumns({SLICE: F.lit(UNCUT), BORROWED: F.lit(False)})
         line = cls(frame.select(*rows.columns, SLICE, BORROWED), tuple(keys), tuple(order), slicing.most_cuts > 0)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from quoteflow.layers import silver
 from quoteflow.operators.lookup import Measured
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, THRESHOLDS, Frames, Thresholds
-from quoteflow.schemas import QUOTE_KEY
-from quoteflow.session import checkpointed, checkpointed_with
+from quoteflow.schemas import BRONZE, QUOTE_KEY
+from quoteflow.session import checkpointed
 from quoteflow.sources.lake import Lake
+from quoteflow.sources.silver_index import SilverIndex
 from quoteflow.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,29 +33,31 @@ def merge_into_silver(
 ) -> DataFrame:
     """Merge new Bronze rows into the stored Silver, which then equals a full rebuild. Returns the changes.
 
-    Only the ingestion dates that hold a changed row are rewritten, and merging the same rows again,
-    also after a stop, changes nothing.
+    Only the ingestion dates near the arrivals are opened. A date is rewritten only if a stored row of it changes,
+    so fresh quotes are simply appended. Merging the same rows again, also after a stop, changes nothing.
     """
-    table = lake.silver
-    table.finish_staged_change()
-    if not table.exists():
-        table.append(silver.refined(arrivals, frames, thresholds, prefer))
+    table, index = lake.silver, SilverIndex(lake.silver)
+    if not table.is_complete():
+        table.overwrite(silver.refined(arrivals, frames, thresholds, prefer))
         return table.read().withColumn("action", F.lit("insert"))
 
-    stored = table.read()
-    changed, figures = checkpointed_with(
-        silver.changes(stored, arrivals, frames, thresholds, prefer),
-        days=F.collect_set("ingestion_date"),
-        earliest=F.min(F.unix_micros("timestamp")),
-    )
-    if figures["days"]:
-        replaced = Measured.of(changed.select(*QUOTE_KEY)).hinted
-        # A displaced copy can lie under another ingestion date than the copy that replaces it.
-        recent = stored.where(F.col("timestamp") >= F.timestamp_micros(F.lit(figures["earliest"])))
-        days = sorted({*figures["days"], *table.days_of(recent.join(replaced, list(QUOTE_KEY), "left_semi"))})
-        kept = table.read(days).join(replaced, list(QUOTE_KEY), "left_anti")
-        table.rewrite(kept.unionByName(changed.drop("action")), days)
-        log.info("Merged into %d ingestion dates of %s", len(days), table.path)
+    arrivals = silver.valid_rows(arrivals)
+    nearby = checkpointed(index.rows_around(arrivals, frames.lookback).select(*BRONZE))
+    changed, days = table.checkpoint_with_parts(silver.changes(nearby, arrivals, frames, thresholds, prefer))
+    if not days:
+        return changed
+
+    index.prepare(nearby, changed)
+    replaced = Measured.of(changed.select(*QUOTE_KEY)).hinted
+    # A displaced copy can lie under another ingestion date than the copy that replaces it.
+    disturbed = table.parts_of(nearby.join(replaced, list(QUOTE_KEY), "left_semi"))
+    rows, is_disturbed = changed.drop("action"), F.col("ingestion_date").isin(disturbed)
+    # Corrections go first: until an arrival is stored, a rerun finds again all that it disturbs.
+    kept = table.read(disturbed).join(replaced, list(QUOTE_KEY), "left_anti")
+    table.rewrite(kept.unionByName(rows.where(is_disturbed)), disturbed)
+    if set(days) - set(disturbed):
+        table.append(rows.where(~is_disturbed))
+    log.info("Merged into %d ingestion dates of %s, rewriting %d", len(days), table.path, len(disturbed))
     return changed
 
 
@@ -65,12 +68,14 @@ def backfill_silver(
     last: date,
     frames: Frames = FRAMES,
     thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> DataFrame:
     """Rebuild Silver's ingestion dates from ``first`` to ``last``, and no others. Returns them as read back."""
     if first > last:
         raise ValueError(f"The range from {first} to {last} is empty.")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    lake.silver.rewrite(silver.refined_dates(bronze_rows, first, last, frames, thresholds), days)
+    SilverIndex(lake.silver).forget()
+    lake.silver.rewrite(silver.refined_dates(bronze_rows, first, last, frames, thresholds, prefer), days)
     log.info("Backfilled %s from %s to %s", lake.silver.path, first, last)
     return lake.silver.read(days)
 
@@ -79,9 +84,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
     """Rewrite each day whose file count can be at least halved. Returns those days.
 
     Whole input files are dealt out to the new ones, so a hot symbol cannot make one of them large. The
-    stored rows are replaced only after the new files prove to have the same row count and checksum.
+    staged files, and then the final ones, must prove to have the same row count and checksum as the old.
     """
-    day = table.day_column
+    day = table.part_column
     table.finish_staged_change()
     sizes = table.files().groupBy(day).agg(F.count("*"), F.sum("file_size")).collect()
     wanted = {when: math.ceil(size / target_bytes) for when, _, size in sizes}
@@ -92,9 +97,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
     rows = table.read(days)
     expected = _fingerprint(rows)
 
-    def verify(staged: DataFrame) -> None:
-        if _fingerprint(staged) != expected:
-            raise RuntimeError(f"Compaction would have changed the rows of {table.path}; it was called off.")
+    def verify(compacted: DataFrame) -> None:
+        if _fingerprint(compacted) != expected:
+            raise RuntimeError(f"Compaction would have changed the rows of {table.path}; it was stopped.")
 
     files_wanted = F.create_map(*(F.lit(item) for when in days for item in (when, wanted[when])))[F.col(day)]
     dealt = rows.withColumn("_file", F.pmod(F.xxhash64("_metadata.file_path"), files_wanted))
@@ -106,7 +111,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
 
 def file_counts(table: Table) -> DataFrame:
     """How many data files each day of a table has at this moment, in ``files``."""
-    return checkpointed(table.files().groupBy(table.day_column).agg(F.count("*").alias("files")))
+    return checkpointed(table.files().groupBy(table.part_column).agg(F.count("*").alias("files")))
 
 
 def _fingerprint(rows: DataFrame) -> Row:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.times import as_utc, from_micros
 from quoteflow.layers import bronze, gold, reports, silver
+from quoteflow.operators.lookup import lookup
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, SOURCE, THRESHOLDS, Frames, Thresholds
-from quoteflow.session import cached, checkpointed
+from quoteflow.schemas import QUOTE_KEY
+from quoteflow.session import cached, checkpointed, observed
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.table import Table
 
@@ -76,21 +78,12 @@ def refresh(
     """Take landed responses for ``symbols``, and the Bronze history, through to Gold."""
     run_time = as_utc(run_time)
     return RefreshReport(
-        ingest(lake, payloads, symbols, next_ingestion_time(lake.bronze, run_time)),
+        ingest(lake, payloads, symbols, run_time),
         refine(lake, frames, thresholds),
         publish(lake, run_time, thresholds),
     )
 
 
-def next_ingestion_time(table: Table, run_time: datetime | None = None) -> datetime:
-    """``run_time``, or just after the table's last ingestion if that is later.
-
-    The copy ingested first survives cleaning, so a clock that runs behind must not put new rows first.
-    """
-    (last,) = table.read_or_empty().agg(F.unix_micros(F.max("ingestion_timestamp"))).first()
-    return as_utc(run_time) if last is None else max(as_utc(run_time), from_micros(last + 1))
-
-
 def ingest(
     lake: Lake, payloads: DataFrame, symbols: bronze.Symbols, run_time: datetime | None = None, source: str = SOURCE
 ) -> IngestReport:
@@ -99,7 +92,8 @@ def ingest(
     with cached(decoded.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))) as decoded:
         responses, rejected = decoded.agg(F.count("*"), F.count("reason")).first()
         lake.rejected_payloads.append(bronze.rejections(decoded))
-        lake.bronze.append(bronze.stamped(bronze.accepted_quotes(decoded), as_utc(run_time), source), spread=False)
+        quotes, stored = bronze.accepted_quotes(decoded), lake.bronze.read_or_empty()
+        lake.bronze.append(bronze.stamped_behind(quotes, stored, as_utc(run_time), source), spread=False)
 
     figures = reports.bronze_figures(lake.bronze.read())
     rows, tracked, *span = figures.select(
@@ -124,11 +118,13 @@ def store_silver(
     prefer: Sequence[str] = EARLIEST_INGESTED,
 ) -> RefineReport:
     """Replace Silver with a rebuild from Bronze rows that may be kept anywhere."""
-    sizes = [rows for _, rows in bronze_rows.groupBy("ingestion_date").count().collect()]
+    days = F.zeroifnull(F.date_diff(F.max("ingestion_date"), F.min("ingestion_date")) + 1)
+    bronze_rows, figures = observed(bronze_rows, rows=F.count("*"), days=days)
+    # The figures come with the pass in which the series are sized.
+    rows, seen = silver.refined(bronze_rows, frames, thresholds, prefer), figures()
     # Rows leave the windows grouped by symbol. Only a long history must be regrouped to avoid tiny files.
-    spread = len(sizes) > DAYS_WRITTEN_BY_ONE_TASK and not lake.symbol_folders
-    written = lake.silver.overwrite(silver.refined(bronze_rows, frames, thresholds, prefer), spread=spread)
-    report = RefineReport(sum(sizes), written)
+    spread = seen["days"] > DAYS_WRITTEN_BY_ONE_TASK and not lake.symbol_folders
+    report = RefineReport(seen["rows"], lake.silver.overwrite(rows, spread=spread))
     log.info("Rebuilt %s: %s", lake.silver.path, report)
     return report
 
@@ -137,7 +133,9 @@ def publish(lake: Lake, run_time: datetime | None = None, thresholds: Thresholds
     """Replace the three Gold tables from the stored Silver."""
     if not lake.silver.is_complete():
         raise RuntimeError(f"{lake.silver.path} is missing or half written; refine before publishing.")
-    return publish_from(lake, lake.silver.read(), run_time, thresholds)
+    rows = lake.silver.read()
+    newest = rows.groupBy("symbol").agg(F.max("timestamp").alias("timestamp"))
+    return publish_from(lake, lookup(rows, newest, QUOTE_KEY, "left_semi"), run_time, thresholds)
 
 
 def publish_from(
@@ -154,10 +152,19 @@ def store_gold(
     lake: Lake, latest: DataFrame, run_time: datetime | None = None, thresholds: Thresholds = THRESHOLDS
 ) -> None:
     """Replace the three Gold tables from one snapshot of the latest quotes, which is computed once."""
-    latest = checkpointed(latest)
-    lake.top_movers.overwrite(gold.movers(latest, thresholds), spread=False)
-    lake.volatility.overwrite(gold.leaders(latest), spread=False)
-    lake.alerts.overwrite(gold.alerts(latest, as_utc(run_time), thresholds), spread=False)
+    for table, rows in gold_contents(lake, checkpointed(latest), run_time, thresholds):
+        table.overwrite(rows, spread=False)
+
+
+def gold_contents(
+    lake: Lake, latest: DataFrame, run_time: datetime | None = None, thresholds: Thresholds = THRESHOLDS
+) -> list[tuple[Table, DataFrame]]:
+    """Each Gold table with the rows that the latest quotes give it."""
+    return [
+        (lake.top_movers, gold.movers(latest, thresholds)),
+        (lake.volatility, gold.leaders(latest)),
+        (lake.alerts, gold.alerts(latest, as_utc(run_time), thresholds)),
+    ]
 
 
 def published_figures(lake: Lake, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -174,9 +181,14 @@ def published_symbols(lake: Lake) -> DataFrame:
     )
 
 
-def symbol_status(lake: Lake) -> DataFrame:
-    """What Gold says about each symbol, and how many Silver rows stand behind it."""
+def symbol_figures(lake: Lake) -> DataFrame:
+    """All that Gold says about each symbol, and how many ``silver_rows`` stand behind it."""
     history = lake.silver.read().groupBy("symbol").agg(F.count("*").alias("silver_rows"))
-    return history.join(published_symbols(lake), "symbol").select(
+    return history.join(published_symbols(lake), "symbol")
+
+
+def symbol_status(lake: Lake) -> DataFrame:
+    """The :func:`symbol_figures` by which a refresh is checked."""
+    return symbol_figures(lake).select(
         "symbol", "silver_rows", "price", "change_percent", "timestamp", "volatility", "movement_type", "alert_type"
     )

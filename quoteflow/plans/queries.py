@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.times import DAY, instant
 from quoteflow.layers import bronze, gold, reports, silver
-from quoteflow.plans import loading, maintenance, medallion
-from quoteflow.rules import RUN_TIME
+from quoteflow.plans import loading, maintenance, medallion, removal
+from quoteflow.rules import EXPIRY_TIME, FAULTY_DATE, FAULTY_SOURCE, RUN_TIME
 from quoteflow.schemas import INDICATORS, QUOTE_KEY
 from quoteflow.sources.inputs import read_batches, read_bronze, read_payloads_to_decode, read_watchlists
 from quoteflow.sources.lake import Lake
@@ -63,6 +63,22 @@ def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = DELIVER
     return reports.bronze_figures_by_date(table.read()).join(before, "ingestion_date").join(after, "ingestion_date")
 
 
+def bronze_retention(spark: SparkSession, data_dir: str, run_time: datetime = EXPIRY_TIME) -> DataFrame:
+    """Archive the Bronze rows that are past the retention and no longer needed, and return those that stay."""
+    lake = _lake_with_history(spark, data_dir)
+    removal.expire_bronze(lake, run_time)
+    return lake.bronze.read()
+
+
+def load_retraction(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Withdraw a faulty load from all three stored layers, and return the Silver rows that this changed."""
+    lake = _lake_with_history(spark, data_dir)
+    medallion.refine(lake)
+    medallion.publish(lake, run_time)
+    changed = removal.retract_load(lake, FAULTY_SOURCE, FAULTY_DATE, run_time)
+    return changed.select(*QUOTE_KEY, "action", "price", "volume", "ma_1hr", "volatility")
+
+
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver from all of Bronze, in a folder per ingestion date and symbol, and read it back."""
     lake = Lake.scratch(spark, symbol_folders=True)
@@ -79,7 +95,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, run_time: datet
     """Merge the sound batches into a stored Silver, and return the rows that were inserted or corrected."""
     lake = _lake_with_silver(spark, data_dir)
     quotes = loading.checked_quotes(lake, read_batches(spark, data_dir))
-    arrivals = bronze.stamped(quotes, medallion.next_ingestion_time(lake.silver, run_time))
+    arrivals = bronze.stamped_behind(quotes, lake.silver.read(), run_time)
     return maintenance.merge_into_silver(lake, arrivals).select(*QUOTE_KEY, "action", "price", "volume", *INDICATORS)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 
 @dataclass(frozen=True)
@@ -45,13 +45,15 @@ THRESHOLDS = Thresholds()
 EARLIEST_INGESTED = ("ingestion_timestamp", "price", "volume", "change_percent", "source", "ingestion_date")
 LOWEST_VALUES = ("price", "volume", "change_percent", "ingestion_timestamp", "source", "ingestion_date")
 
-# The tickers that are ingested when the caller names none.
-DEFAULT_SYMBOLS = ("AAPL", "GOOGL", "MSFT", "AMZN", "TSLA", "META", "NVDA", "AMD")
 SOURCE = "quote_api"
 REFRESH_SECONDS = 60
 POLL_SECONDS = 5
+RETENTION = timedelta(days=30)
 
 # Named queries are repeatable, so unless told otherwise they use these times and never the clock.
 RUN_TIME = datetime(2024, 3, 11, 22, tzinfo=timezone.utc)
 AUDIT_TIME = datetime(2024, 3, 5, 18, tzinfo=timezone.utc)
 TRAINING_END = datetime(2024, 3, 6, tzinfo=timezone.utc)
+EXPIRY_TIME = datetime(2024, 4, 4, tzinfo=timezone.utc)
+# The load that the named query withdraws.
+FAULTY_SOURCE, FAULTY_DATE = "quote_api_spare", date(2024, 3, 7)

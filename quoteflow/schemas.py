@@ -54,6 +54,7 @@ ALERTS = {**LATEST, "alert_type": "string", "alert_timestamp": "timestamp"}
 REJECTED_PAYLOADS = {**PAYLOADS, "reason": "string", "fetch_date": "date"}
 FAILED_BATCHES = {"batch_id": "bigint", "row_count": "bigint", "bad_rows": "bigint", "missing_fields": "string"}
 DROPPED_QUOTES = {**BRONZE, "reason": "string"}
+ARCHIVED_QUOTES = {**BRONZE, "is_repeat": "boolean"}
 LAST_QUOTES = {**QUOTES, "action": "string"}
 MOVEMENT_HISTORY = {
     "symbol": "string",

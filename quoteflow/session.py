@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
@@ -15,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default encoding of times has no statistics, so time filters could not skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark would otherwise start one task for every folder that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -64,6 +69,20 @@ def checkpointed_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """Have the first job that reads all of ``rows`` take some aggregates. Call the function for them after that job."""
+    observation, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
+
+    def result() -> dict[str, Any]:
+        try:
+            return observation.get
+        except Py4JJavaError:
+            # Adaptive execution drops a stage that gave no rows, and its observations with it.
+            return rows.agg(*named).first().asDict()
+
+    return rows.observe(observation, *named), result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost partitions are recomputed from their lineage."""
@@ -71,19 +90,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for one block and put the caller's back afterwards."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

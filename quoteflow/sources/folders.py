@@ -36,6 +36,12 @@ def make(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 @dataclass(frozen=True)
 class StagingArea:
     """A folder of staged changes. A change is pending from when it is whole until it has been applied."""
@@ -69,8 +75,7 @@ class StagingArea:
         folder = self.pending()
         if folder is not None:
             apply(folder)
-            system, applied = _locate(self.spark, f"{folder}/{APPLIED}")
-            system.createNewFile(applied)
+            mark(self.spark, f"{folder}/{APPLIED}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -32,7 +32,12 @@ class Lake:
     @property
     def bronze(self) -> Table:
         """Every quote ever ingested, append-only."""
-        return self._table("bronze", schemas.BRONZE, day_column="ingestion_date")
+        return self._table("bronze", schemas.BRONZE, part_column="ingestion_date")
+
+    @property
+    def bronze_archive(self) -> Table:
+        """The Bronze rows that have outlived the retention."""
+        return self._table("archive/bronze", schemas.ARCHIVED_QUOTES, part_column="ingestion_date")
 
     @property
     def silver(self) -> Table:
@@ -40,7 +45,7 @@ class Lake:
         return self._table(
             "silver",
             schemas.SILVER,
-            day_column="ingestion_date",
+            part_column="ingestion_date",
             subfolder_column="symbol" if self.symbol_folders else None,
             sort_by=schemas.QUOTE_KEY,
         )
@@ -73,7 +78,7 @@ class Lake:
     @property
     def rejected_payloads(self) -> Table:
         """Quarantine: responses that could not become quotes."""
-        return self._table("quarantine/payloads", schemas.REJECTED_PAYLOADS, day_column="fetch_date")
+        return self._table("quarantine/payloads", schemas.REJECTED_PAYLOADS, part_column="fetch_date")
 
     @property
     def failed_batches(self) -> Table:
@@ -83,7 +88,7 @@ class Lake:
     @property
     def dropped_quotes(self) -> Table:
         """Quarantine: Bronze rows that cleaning drops."""
-        return self._table("quarantine/quotes", schemas.DROPPED_QUOTES, day_column="ingestion_date")
+        return self._table("quarantine/quotes", schemas.DROPPED_QUOTES, part_column="ingestion_date")
 
     def _table(self, name: str, schema: schemas.Schema, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, file_format=self.file_format, **layout)

@@ -1,12 +1,14 @@
 """A table of plain files with a fixed schema and layout, which any Spark reader can open.
 
-A table has one writer at a time. Plain files have no transactions, so a change that rewrites stored
-rows is first staged whole beside the table. If the job stops while that copy is being written over
-the table, reads use the copy and the next write finishes the change: nothing is lost or doubled.
+A table has one writer at a time. Plain files have no transactions, so a change that replaces stored rows
+is first staged whole beside the table, and one that fails before that leaves the table as it was. If the
+job stops while the staged copy is being written over the table, reads use the copy and the next write
+finishes the change: nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -16,10 +18,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.schemas import Schema, ddl
-from quoteflow.session import checkpointed, checkpointed_with, session_settings
+from quoteflow.session import checkpointed, checkpointed_with
 from quoteflow.sources import folders
 
+log = logging.getLogger(__name__)
+
+# A day, or the number of an hour.
+Part = date | int
+
+FILE_FORMATS = ("parquet", "orc", "json")
+
 _GUARD = "~"
+# Marks a staged change that replaces all parts, and not only those that it holds.
+_WHOLE = "_WHOLE"
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # On a mounted disk Hadoop would put a checksum file beside every file. Parquet has checksums of its own.
@@ -30,44 +41,48 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """Files under ``path``, in a folder per ``day_column`` value if there is one.
+    """Files under ``path``, in a folder for each part, a value of ``part_column``, if there is such a column.
 
-    Within a day, ``subfolder_column`` gives each value of a text column its own folder, and ``sort_by``
+    Within a part, ``subfolder_column`` gives each value of a text column its own folder, and ``sort_by``
     orders the rows of a file so that readers can skip by its statistics.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    day_column: str | None = None
+    part_column: str | None = None
     subfolder_column: str | None = None
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"A table is plain files in one of {FILE_FORMATS}, not {self.file_format}.")
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return folders.exists(self.spark, self.path) or self._unfinished() is not None
 
-    def days(self) -> set[date]:
-        """The days for which anything was ever written, from the folder names alone."""
+    def parts(self) -> set[Part]:
+        """The parts for which anything was ever written, from the folder names alone."""
         staged = self._unfinished()
-        return self._days() | staged._days() if staged else self._days()
+        return self._parts() | staged._parts() if staged else self._parts()
 
     def is_complete(self) -> bool:
-        """Whether the table's first write, and its last :meth:`overwrite`, ran to the end."""
-        return folders.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether the table's first write ran to the end."""
+        return folders.exists(self.spark, f"{self.path}/_SUCCESS") or self._unfinished() is not None
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Read the table with its declared types and column order. Given ``days``, no others are even listed."""
+    def read(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """Read the table with its declared types and column order. Given ``parts``, no others are even listed."""
         staged = self._unfinished()
-        if staged is None:
-            return self._stored(days)
-        unchanged = (self._days() if days is None else set(days)) - staged._days()
-        return staged._stored(days).unionByName(self._stored(unchanged))
+        if staged is None or staged._is_whole():
+            return (staged or self)._stored(parts)
+        wanted = self.parts() if parts is None else set(parts)
+        return staged._stored(wanted).unionByName(self._stored(wanted - staged._parts()))
 
-    def read_or_empty(self, days: Sequence[date] | None = None) -> DataFrame:
+    def read_or_empty(self, parts: Iterable[Part] | None = None) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows."""
-        return self.read(days) if self.exists() else self._no_rows()
+        return self.read(parts) if self.exists() else self._no_rows()
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """Follow an append-only table as a stream, taking at most ``max_files`` new files per micro-batch."""
@@ -77,90 +92,114 @@ class Table:
         return self._restored(reader.load(self.path))
 
     def files(self) -> DataFrame:
-        """List the data files of a table with days: their day, ``file_path`` and ``file_size``."""
-        return self._scan().select(self.day_column, "_metadata.file_path", "_metadata.file_size").distinct()
-
-    def days_of(self, rows: DataFrame) -> list[date] | None:
-        """The days that ``rows`` would be stored under; ``None`` for a table without days."""
-        if self.day_column is None:
+        """List the data files of a table with parts, opening none: their part, ``file_path`` and ``file_size``."""
+        listed = self.spark.read.format("binaryFile").load(self.path)
+        part = F.regexp_extract("path", f".*/{self.part_column}=([^/]+)/", 1).cast(self.schema[self.part_column])
+        return listed.select(part, "path", "length").toDF(self.part_column, "file_path", "file_size")
+
+    def parts_of(self, rows: DataFrame) -> list[Part] | None:
+        """The parts that ``rows`` would be stored under; ``None`` for a table without parts."""
+        if self.part_column is None:
             return None
-        return sorted(day for (day,) in rows.select(self.day_column).distinct().collect())
+        return sorted(part for (part,) in rows.select(self.part_column).distinct().collect())
 
-    def checkpoint_with_days(self, rows: DataFrame) -> tuple[DataFrame, list[date] | None]:
-        """Compute ``rows`` once, and find :meth:`days_of` them in the same pass."""
-        if self.day_column is None:
+    def checkpoint_with_parts(self, rows: DataFrame) -> tuple[DataFrame, list[Part] | None]:
+        """Compute ``rows`` once, and find :meth:`parts_of` them in the same pass."""
+        if self.part_column is None:
             return checkpointed(rows), None
-        rows, figures = checkpointed_with(rows, days=F.collect_set(self.day_column))
-        return rows, sorted(figures["days"])
+        rows, figures = checkpointed_with(rows, parts=F.collect_set(self.part_column))
+        return rows, sorted(figures["parts"])
 
     def append(self, rows: DataFrame, *, spread: bool = True) -> None:
-        """Add rows in new files. Turn ``spread`` off to save a shuffle if they are grouped by day already."""
+        """Add rows in new files. Turn ``spread`` off to save a shuffle if they are grouped by part already."""
         self._before_partial_write()
         self._write(self._spread(rows, spread), "append")
 
     def overwrite(self, rows: DataFrame, *, spread: bool = True) -> int:
-        """Replace the table with rows that do not come from it, and count them. After a stop, run it again."""
+        """Replace the whole table, in whatever layout it was, and count the new rows."""
         self.finish_staged_change()
         written = Observation()
-        self._write(self._spread(rows, spread).observe(written, F.count("*").alias("rows")), "overwrite")
+        rows = self._spread(rows, spread).observe(written, F.count("*").alias("rows"))
+
+        def stage(folder: str) -> None:
+            try:
+                replace(self, path=folder)._write(rows, "append")
+            except Exception:
+                log.error("Replacing %s failed; it keeps its old rows", self.path)
+                raise
+            folders.mark(self.spark, f"{folder}/{_WHOLE}")
+
+        if self.is_complete():
+            self._staging.run(stage, self._apply)
+        else:
+            self._write(rows, "overwrite")
         return written.get["rows"]
 
     def rewrite(
         self,
         rows: DataFrame,
-        days: Sequence[date] | None = None,
+        parts: Sequence[Part] | None = None,
         *,
         spread: bool = True,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Replace ``days``, or all of a table without days, with rows that may come from the table itself.
+        """Replace ``parts``, or all of a table without parts, with rows that may come from the table itself.
 
-        Other days are untouched, and a named day without rows is emptied. With ``spread`` off, the caller's
-        partitioning decides the files. ``verify`` sees the staged rows and can raise to call the change off.
+        Other parts are untouched, and a named part without rows is emptied. With ``spread`` off, the caller's
+        partitioning decides the files. ``verify`` can raise on seeing the staged rows, which calls the change
+        off, or on seeing the stored ones, which keeps the staged copy in force.
         """
-        if (days is None) != (self.day_column is None):
-            raise ValueError("Name the days to rewrite if, and only if, the table has a day column.")
+        if (parts is None) != (self.part_column is None):
+            raise ValueError("Name the parts to rewrite if, and only if, the table has a part column.")
         self._before_partial_write()
-        if days is not None and not days:
+        if parts is not None and not parts:
             return
 
         def stage(folder: str) -> None:
             staged = replace(self, path=folder)
             staged._write(self._spread(rows, spread), "append")
-            for day in days or ():
-                folders.make(self.spark, staged._day_folder(day))
-            if days and staged._days() != set(days):
-                raise ValueError(f"Some rows for {self.path} lie outside the days to rewrite.")
+            filled = staged._parts()
+            if not filled <= set(parts or ()):
+                raise ValueError(f"Some rows for {self.path} lie outside the parts to rewrite.")
+            for part in set(parts or ()) - filled:
+                folders.make(self.spark, staged._part_folder(part))
             if verify:
                 verify(staged._stored())
 
-        self._staging.run(stage, self._apply)
+        def apply(folder: str) -> None:
+            self._apply(folder)
+            if verify:
+                verify(self._stored(parts))
+
+        self._staging.run(stage, apply)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store rows that are unique in ``keys`` in place of their namesakes. A key must not change its day."""
-        rows, days = self.checkpoint_with_days(rows.select(*self.schema))
-        kept = self.read_or_empty(days).join(rows, list(keys), "left_anti")
-        self.rewrite(kept.unionByName(rows), days)
+        """Store rows in place of all that have the same ``keys``. A key must not change its part."""
+        rows, parts = self.checkpoint_with_parts(rows.select(*self.schema))
+        kept = self.read_or_empty(parts).join(rows, list(keys), "left_anti")
+        self.rewrite(kept.unionByName(rows), parts)
 
     def finish_staged_change(self) -> None:
-        """Complete a rewrite that an earlier run staged but did not finish."""
+        """Complete a change that an earlier run staged but did not finish."""
         self._staging.finish(self._apply)
 
     @property
     def _folder_columns(self) -> list[str]:
-        return [name for name in (self.day_column, self.subfolder_column) if name]
+        return [name for name in (self.part_column, self.subfolder_column) if name]
 
     @property
     def _staging(self) -> folders.StagingArea:
         return folders.StagingArea(self.spark, f"{self.path.rstrip('/')}.staged")
 
-    def _day_folder(self, day: date) -> str:
-        return f"{self.path}/{self.day_column}={day.isoformat()}"
+    def _part_folder(self, part: Part) -> str:
+        return f"{self.path}/{self.part_column}={part}"
 
-    def _days(self) -> set[date]:
-        prefix = f"{self.day_column}="
-        names = folders.children(self.spark, self.path) if self.day_column else ()
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+    def _parts(self) -> set[Part]:
+        if self.part_column is None:
+            return set()
+        prefix, parse = f"{self.part_column}=", date.fromisoformat if self.schema[self.part_column] == "date" else int
+        names = folders.children(self.spark, self.path)
+        return {parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
     def _no_rows(self) -> DataFrame:
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
@@ -170,40 +209,40 @@ class Table:
         folder = self._staging.pending()
         return None if folder is None else replace(self, path=folder)
 
+    def _is_whole(self) -> bool:
+        return self.part_column is None or folders.exists(self.spark, f"{self.path}/{_WHOLE}")
+
     def _apply(self, folder: str) -> None:
         """Copy a staged change over the table. Doing so twice gives the same table."""
         staged = replace(self, path=folder)
-        for day in staged._days() & self._days():
+        if staged._is_whole():
+            self._write(staged._stored(), "overwrite")
+            return
+        for part in staged._parts() & self._parts():
             # A dynamic overwrite replaces only the innermost folders for which it has rows.
-            if self.subfolder_column or not any(folders.children(self.spark, staged._day_folder(day))):
-                self._empty_day(day)
-        self._write(staged._stored(), "overwrite", only_given_days=True)
+            if self.subfolder_column or not any(folders.children(self.spark, staged._part_folder(part))):
+                self._empty_part(part)
+        self._write(staged._stored(), "overwrite", only_given_parts=True)
 
     def _before_partial_write(self) -> None:
         """Finish a staged change, and refuse to mix two layouts, which would leave the table unreadable."""
         self.finish_staged_change()
-        entries = (name for day in self._days() for name in folders.children(self.spark, self._day_folder(day)))
+        entries = (name for part in self._parts() for name in folders.children(self.spark, self._part_folder(part)))
         entry = next(entries, None)
         if entry and ("=" in entry) != bool(self.subfolder_column):
             raise ValueError(f"{self.path} is stored in another layout; open it in that one, or overwrite it.")
 
-    def _empty_day(self, day: date) -> None:
-        schema = {name: kind for name, kind in self.schema.items() if name != self.day_column}
-        one_day = replace(self, path=self._day_folder(day), schema=schema, day_column=None)
-        one_day._write(one_day._no_rows(), "overwrite")
+    def _empty_part(self, part: Part) -> None:
+        schema = {name: kind for name, kind in self.schema.items() if name != self.part_column}
+        one_part = replace(self, path=self._part_folder(part), schema=schema, part_column=None)
+        one_part._write(one_part._no_rows(), "overwrite")
 
-    def _scan(self, *day_folders: str) -> DataFrame:
+    def _stored(self, parts: Iterable[Part] | None = None) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(ddl(self.schema))
-        # Spark would otherwise start one task for every folder that it lists.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.load(list(day_folders), basePath=self.path) if day_folders else reader.load(self.path)
-
-    def _stored(self, days: Iterable[date] | None = None) -> DataFrame:
-        if days is None:
-            return self._restored(self._scan())
-        present = sorted(self._days().intersection(days))
-        return self._restored(self._scan(*map(self._day_folder, present))) if present else self._no_rows()
+        if parts is None:
+            return self._restored(reader.load(self.path))
+        present = [self._part_folder(part) for part in sorted(self._parts().intersection(parts))]
+        return self._restored(reader.load(present, basePath=self.path)) if present else self._no_rows()
 
     def _restored(self, rows: DataFrame) -> DataFrame:
         if self.subfolder_column:
@@ -214,28 +253,22 @@ class Table:
         """Gather each folder's rows into few files, while a large folder is still written by many tasks."""
         return rows.select(*self.schema).hint("rebalance", *self._folder_columns) if wanted else rows
 
-    def _write(self, rows: DataFrame, mode: str, only_given_days: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str, only_given_parts: bool = False) -> None:
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
         if self.subfolder_column:
             rows = rows.withColumn(self.subfolder_column, _to_folder_name(F.col(self.subfolder_column)))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*self._folder_columns, *self.sort_by]))
-        writer = (
+        (
             rows.write.format(self.file_format)
             .mode(mode)
             .partitionBy(*self._folder_columns)
-            .option("partitionOverwriteMode", "dynamic" if only_given_days else "static")
+            .option("partitionOverwriteMode", "dynamic" if only_given_parts else "static")
             .options(**_WRITE_OPTIONS)
             # Under the default attempt number, a commit also publishes the files of a job that was killed.
             .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+            .save(self.path)
         )
-        # The default timestamp encoding has no statistics, so time filters could not skip anything.
-        settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        if self.subfolder_column:
-            # The work is in the number of files here, so few bytes are no reason to use few tasks.
-            settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1"
-        with session_settings(rows.sparkSession, settings):
-            writer.save(self.path)
 
 
 def _to_folder_name(text: Column) -> Column:

@@ -15,6 +15,7 @@ from quoteflow.rules import FRAMES, LOWEST_VALUES, POLL_SECONDS, THRESHOLDS, Fra
 from quoteflow.schemas import LATEST, QUOTES
 from quoteflow.session import cached
 from quoteflow.sources.lake import Lake
+from quoteflow.sources.silver_index import SilverIndex
 from quoteflow.sources.table import Table
 from quoteflow.streaming.job import StreamingJob
 
@@ -81,12 +82,13 @@ class LakeRefresh(StreamingJob):
 
     def _latest(self, changed_from: int | None) -> DataFrame:
         """Every symbol's latest row. One older than the whole delivery is taken from Gold, not looked up again."""
-        silver, published = self.lake.silver.read(), self.lake.top_movers
+        published = self.lake.top_movers
         if changed_from is None or not published.is_complete():
-            return gold.latest_in_silver(silver)
-        may_differ = F.col("timestamp") >= instant(from_micros(changed_from))
-        unchanged = published.read().where(~may_differ).select(*LATEST)
-        return gold.latest_in_silver(silver.where(may_differ).select(*LATEST).unionByName(unchanged))
+            return gold.latest_in_silver(self.lake.silver.read())
+        oldest = from_micros(changed_from)
+        may_differ = F.col("timestamp") >= instant(oldest)
+        recent = SilverIndex(self.lake.silver).rows_from(oldest.date()).where(may_differ).select(*LATEST)
+        return gold.latest_in_silver(recent.unionByName(published.read().where(~may_differ).select(*LATEST)))
 
 
 class FetchHealth(StreamingJob):

@@ -48,8 +48,8 @@ class StreamingJob(ABC):
             self.start(*(landing.read_stream() for landing in landings)).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: Schema, day_column: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, day_column)
+    def _table(self, name: str, schema: Schema, part_column: str | None = None) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, part_column)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.until_drained:

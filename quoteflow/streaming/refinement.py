@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.functions.times import utc_date
+from quoteflow.functions.times import hour_number
 from quoteflow.layers import gold, silver
 from quoteflow.operators.lookup import Measured
 from quoteflow.operators.picks import first_per_key, newest_first
@@ -20,25 +20,25 @@ class CleanQuotes(StreamingJob):
     """Append the first valid copy of every quote to a table.
 
     The table itself remembers which quotes were seen. No state grows with the history, a copy is caught
-    however late it comes, and only the days that a delivery touches are read.
+    however late it comes, and only the hours that a delivery touches are read.
     """
 
     def start(self, bronze: DataFrame) -> StreamingQuery:
-        valid = silver.valid_rows(bronze).select(*QUOTES, utc_date("timestamp").alias("day"))
+        valid = silver.valid_rows(bronze).select(*QUOTES, hour_number("timestamp").alias("hour"))
         return self._launch(valid.writeStream.foreachBatch(self.take_delivery))
 
     def result(self) -> DataFrame:
-        return self._quotes.read_or_empty().drop("day")
+        return self._quotes.read_or_empty().drop("hour")
 
     def take_delivery(self, rows: DataFrame, number: int) -> None:
         """Append the quotes of a micro-batch that the table does not hold yet."""
-        stored = self._quotes.read_or_empty(self._quotes.days_of(rows)).select(*QUOTE_KEY)
+        stored = self._quotes.read_or_empty(self._quotes.parts_of(rows)).select(*QUOTE_KEY)
         held = Measured.of(rows.select(*QUOTE_KEY)).narrow(stored)
         self._quotes.append(silver.without_copies(rows).join(held, ["timestamp", "symbol"], "left_anti"))
 
     @property
     def _quotes(self) -> Table:
-        return self._table("quotes", {**QUOTES, "day": "date"}, "day")
+        return self._table("quotes", {**QUOTES, "hour": "bigint"}, "hour")
 
 
 class Indicators(StreamingJob):

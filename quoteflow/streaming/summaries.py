@@ -1,14 +1,13 @@
 """Jobs that follow Bronze and keep summaries of its distinct quotes current.
 
 Spark's own deduplication could catch arbitrarily late copies only with state that grows forever. These
-jobs keep a ledger table of the quotes they have counted, read just the days that a delivery touches,
+jobs keep a ledger table of the quotes they have counted, read just the hours that a delivery touches,
 and merge a summary of the unseen quotes into the stored one.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.functions import labels
 from quoteflow.functions.numbers import clamp
-from quoteflow.functions.times import MINUTE, floor_to, micros_between, utc_date
+from quoteflow.functions.times import MINUTE, floor_to, hour_number, micros_between
 from quoteflow.layers.usable import usable_rows
 from quoteflow.operators.lookup import missing_from
 from quoteflow.operators.picks import newest_first
@@ -45,37 +44,37 @@ class QuoteSummary(StreamingJob):
     def merge(self, parts: DataFrame) -> DataFrame:
         """Merge stored and new summary rows, keeping the highest ``delivery`` of each."""
 
-    def days_to_merge(self, new_days: list[date]) -> list[date]:
-        """The days of the summary that new rows for ``new_days`` can change."""
-        return new_days
+    def hours_to_merge(self, new_hours: list[int]) -> list[int]:
+        """The hours of the summary that new rows for ``new_hours`` can change."""
+        return new_hours
 
     def start(self, bronze: DataFrame) -> StreamingQuery:
-        quotes = usable_rows(bronze).select(*self.IDENTITY, utc_date("timestamp").alias("day"))
+        quotes = usable_rows(bronze).select(*self.IDENTITY, hour_number("timestamp").alias("hour"))
         return self._launch(quotes.writeStream.foreachBatch(self.take_delivery))
 
     def take_delivery(self, quotes: DataFrame, number: int) -> None:
         """Enter a micro-batch's unseen quotes in the ledger and in the summary."""
         delivery = F.lit(number).cast("bigint")
-        days = self._ledger.days_of(quotes)
-        has_ledger = not self._ledger.days().isdisjoint(days)
-        unseen = missing_from(quotes, self._ledger.read(days), QUOTE_KEY) if has_ledger else quotes.distinct()
+        hours = self._ledger.parts_of(quotes)
+        has_ledger = not self._ledger.parts().isdisjoint(hours)
+        unseen = missing_from(quotes, self._ledger.read(hours), QUOTE_KEY) if has_ledger else quotes.distinct()
         self._ledger.append(unseen.withColumn("delivery", delivery))
 
-        new = self._ledger.read(days).where(F.col("delivery") == delivery)
-        parts, days = self._summary.checkpoint_with_days(self.summarise(new).withColumn("delivery", delivery))
-        days = self.days_to_merge(days)
-        stored = self._summary.read_or_empty(days)
+        new = self._ledger.read(hours).where(F.col("delivery") == delivery)
+        parts, hours = self._summary.checkpoint_with_parts(self.summarise(new).withColumn("delivery", delivery))
+        hours = self.hours_to_merge(hours)
+        stored = self._summary.read_or_empty(hours)
         if stored.where(F.col("delivery") == delivery).isEmpty():
-            self._summary.rewrite(self.merge(stored.unionByName(parts)), days)
+            self._summary.rewrite(self.merge(stored.unionByName(parts)), hours)
 
     @property
     def _ledger(self) -> Table:
         identity = {name: QUOTES[name] for name in self.IDENTITY}
-        return self._table("ledger", {**identity, "delivery": "bigint", "day": "date"}, "day")
+        return self._table("ledger", {**identity, "delivery": "bigint", "hour": "bigint"}, "hour")
 
     @property
     def _summary(self) -> Table:
-        return self._table("summary", {**self.SCHEMA, "delivery": "bigint"}, "day")
+        return self._table("summary", {**self.SCHEMA, "delivery": "bigint"}, "hour")
 
 
 class PriceBars(QuoteSummary):
@@ -88,7 +87,7 @@ class PriceBars(QuoteSummary):
         "quotes": "bigint",
         "first_ts": "timestamp",
         "last_ts": "timestamp",
-        "day": "date",
+        "hour": "bigint",
     }
 
     def summarise(self, quotes: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ class PriceBars(QuoteSummary):
         return self.merge(single_quote_bars)
 
     def merge(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("bar_start", "symbol", "day").agg(
+        return parts.groupBy("bar_start", "symbol", "hour").agg(
             F.min_by("open_price", F.struct("first_ts", "open_price")).alias("open_price"),
             F.min_by("close_price", F.struct(newest_first("last_ts"), "close_price")).alias("close_price"),
             F.sum("quotes").alias("quotes"),
@@ -112,7 +111,7 @@ class PriceBars(QuoteSummary):
         )
 
     def result(self) -> DataFrame:
-        return self._summary.read_or_empty().drop("first_ts", "last_ts", "day", "delivery")
+        return self._summary.read_or_empty().drop("first_ts", "last_ts", "hour", "delivery")
 
 
 class SlidingVolatility(QuoteSummary):
@@ -124,22 +123,24 @@ class SlidingVolatility(QuoteSummary):
         "quotes": "bigint",
         "mean_price": "double",
         "squared_deviations": "double",
-        "day": "date",
+        "hour": "bigint",
     }
 
     def summarise(self, quotes: DataFrame) -> DataFrame:
         windowed = quotes.withColumn("window_start", F.window("timestamp", "1 hour", "15 minutes")["start"])
-        return windowed.groupBy("symbol", "window_start", utc_date("window_start").alias("day")).agg(
+        # Merging the variances of several tasks leaves rounding noise even among equal prices.
+        variance = F.when(F.min("price") == F.max("price"), 0.0).otherwise(F.var_pop("price"))
+        return windowed.groupBy("symbol", "window_start", hour_number("window_start").alias("hour")).agg(
             F.count("*").alias("quotes"),
             clamp(F.avg("price"), F.min("price"), F.max("price")).alias("mean_price"),
-            (F.var_pop("price") * F.count("*")).alias("squared_deviations"),
+            (variance * F.count("*")).alias("squared_deviations"),
         )
 
     def merge(self, parts: DataFrame) -> DataFrame:
         # Chan's formula for the at most two parts of a window, one stored and one new.
         count, low, high = F.sum("quotes"), F.min("mean_price"), F.max("mean_price")
         between_parts = (high - low) * (high - low) * F.min("quotes") * F.max("quotes") / count
-        return parts.groupBy("symbol", "window_start", "day").agg(
+        return parts.groupBy("symbol", "window_start", "hour").agg(
             count.alias("quotes"),
             clamp(F.sum(F.col("quotes") * F.col("mean_price")) / count, low, high).alias("mean_price"),
             (F.sum("squared_deviations") + between_parts).alias("squared_deviations"),
@@ -152,7 +153,7 @@ class SlidingVolatility(QuoteSummary):
             self._summary.read_or_empty()
             .withColumn("volatility", labels.volatility(deviation, "mean_price"))
             .withColumn("is_high", F.coalesce(F.col("volatility") > THRESHOLDS.alert_volatility, F.lit(False)))
-            .drop("squared_deviations", "day", "delivery")
+            .drop("squared_deviations", "hour", "delivery")
         )
 
 
@@ -161,19 +162,19 @@ class FeedSessions(QuoteSummary):
 
     MAX_PAUSE = 30 * MINUTE
     IDENTITY = QUOTE_KEY
-    SCHEMA = {"symbol": "string", "first_ts": "timestamp", "last_ts": "timestamp", "quotes": "bigint", "day": "date"}
+    SCHEMA = {"symbol": "string", "first_ts": "timestamp", "last_ts": "timestamp", "quotes": "bigint", "hour": "bigint"}
 
     def summarise(self, quotes: DataFrame) -> DataFrame:
         # No pause inside a half hour can end a session, so a symbol comes down to 48 pieces a day at most.
-        pieces = quotes.groupBy("symbol", "day", floor_to("timestamp", self.MAX_PAUSE)).agg(
+        pieces = quotes.groupBy("symbol", "hour", floor_to("timestamp", self.MAX_PAUSE)).agg(
             F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), F.count("*").alias("quotes")
         )
         return pieces.select(*self.SCHEMA)
 
-    def days_to_merge(self, new_days: list[date]) -> list[date]:
-        # A session lies under its last day, so a quote can reach those of the day before and of any later day.
-        reachable = {day for day in self._summary.days() if new_days and (min(new_days) - day).days <= 1}
-        return sorted({*new_days, *reachable})
+    def hours_to_merge(self, new_hours: list[int]) -> list[int]:
+        # A session lies under its last hour, so a quote can reach those of the hour before and of any later hour.
+        reachable = {hour for hour in self._summary.parts() if new_hours and hour >= min(new_hours) - 1}
+        return sorted({*new_hours, *reachable})
 
     def merge(self, parts: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("symbol").orderBy("first_ts")
@@ -185,9 +186,9 @@ class FeedSessions(QuoteSummary):
             .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.sum("quotes").alias("quotes"),
-                *(F.max(name).alias(name) for name in ("last_ts", "day", "delivery")),
+                *(F.max(name).alias(name) for name in ("last_ts", "hour", "delivery")),
             )
         )
 
     def result(self) -> DataFrame:
-        return self._summary.read_or_empty().drop("day", "delivery")
+        return self._summary.read_or_empty().drop("hour", "delivery")

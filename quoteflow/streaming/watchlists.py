@@ -13,35 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.dashboard.watchlists import delivered, entries, requested_symbols
+from quoteflow.dashboard.watchlists import delivered, requested_symbols, symbols_by_list
 from quoteflow.functions import labels
-from quoteflow.functions.times import from_micros, instant, shifted, utc_date
+from quoteflow.functions.times import HOUR, hour_number, micros_between, shifted, utc_date
 from quoteflow.layers.usable import usable_rows
 from quoteflow.operators.asof import as_of
 from quoteflow.operators.lookup import Measured
 from quoteflow.operators.picks import first_per_key
 from quoteflow.schemas import QUOTE_KEY, REQUESTS
-from quoteflow.session import checkpointed
+from quoteflow.session import checkpointed_with
 from quoteflow.sources.table import Table
 from quoteflow.streaming.job import StreamingJob
 
-NOTICES = {
-    "watchlist_id": "bigint",
-    "symbol": "string",
-    "quote_date": "date",
-    "alert_type": "string",
-    "first_ts": "timestamp",
-    "price": "double",
-}
-SEEN_QUOTES = {"symbol": "string", "timestamp": "timestamp", "price": "double", "day": "date"}
+ALERT_KEY = ["symbol", "quote_date", "alert_type"]
+ALERTS = {"symbol": "string", "quote_date": "date", "alert_type": "string", "first_ts": "timestamp", "price": "double"}
+NOTICES = {"watchlist_id": "bigint", **ALERTS, "hour": "bigint"}
+SEEN_QUOTES = {"symbol": "string", "timestamp": "timestamp", "price": "double", "hour": "bigint"}
 WAITS = {
     "request_id": "bigint",
     "symbol": "string",
     "requested_at": "timestamp",
     "deadline": "timestamp",
-    "day": "date",
+    "hour": "bigint",
 }
-UPDATES = {"request_id": "bigint", "symbol": "string", "quote_ts": "timestamp", "price": "double", "day": "date"}
+UPDATES = {"request_id": "bigint", "symbol": "string", "quote_ts": "timestamp", "price": "double", "hour": "bigint"}
+# A wait lies under the hour of its request. The rare ones that last longer than an hour all lie under this one.
+LONG_WAITS = -1
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -61,19 +58,30 @@ class WatchlistNotices(StreamingJob):
         return self._launch(alerts.where(F.isnotnull("alert_type")).writeStream.foreachBatch(self.take_delivery))
 
     def result(self) -> DataFrame:
-        return self._notices.read_or_empty()
+        return self._notices.read_or_empty().drop("hour")
 
     def take_delivery(self, alerts: DataFrame, number: int) -> None:
-        """Cut a micro-batch to each symbol's first alerts, and only then repeat those for the watchlists."""
-        firsts = first_per_key(alerts, ["symbol", "quote_date", "alert_type"], ["first_ts", "price"])
-        notice = F.struct("quote_date", "alert_type", "first_ts", "price")
-        per_symbol = firsts.groupBy("symbol").agg(F.collect_list(notice).alias("notices"))
+        """Cut a micro-batch to the alerts that come before all known ones, and repeat only those for the watchlists."""
+        firsts = self._table("first_alerts", ALERTS, "quote_date")
+        offered, days = firsts.checkpoint_with_parts(first_per_key(alerts, ALERT_KEY, ["first_ts", "price"]))
+        known = firsts.read_or_empty(days).select(*ALERT_KEY, F.struct("first_ts", "price").alias("known"))
+        is_news = F.isnull("known") | (F.struct("first_ts", "price") < F.col("known"))
+        news = offered.join(known, ALERT_KEY, "left").where(is_news).withColumn("hour", hour_number("first_ts"))
+        old_hour = hour_number("known.first_ts")
+        news, lie_in = checkpointed_with(news, new=F.collect_set("hour"), old=F.collect_set(old_hour))
+
+        notice = F.struct("quote_date", "alert_type", "first_ts", "price", "hour")
+        per_symbol = news.groupBy("symbol").agg(F.collect_list(notice).alias("notices"))
         notices = delivered(self.watchlists, per_symbol).select("watchlist_id", "symbol", F.inline("notices"))
-        _keep_earliest(self._notices, notices, "first_ts")
+        hours = sorted({*lie_in["new"], *lie_in["old"]})
+        kept = Measured.of(news.select(*ALERT_KEY)).join_to(self._notices.read_or_empty(hours), ALERT_KEY, "left_anti")
+        self._notices.rewrite(kept.unionByName(notices), hours)
+        # Until an alert is noted here, a replay takes it for news again.
+        firsts.upsert(news, ALERT_KEY)
 
     @property
     def _notices(self) -> Table:
-        return self._table("notices", NOTICES, "quote_date")
+        return self._table("notices", NOTICES, "hour")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -87,23 +95,27 @@ class RequestUpdates(StreamingJob):
     watchlists: DataFrame
 
     def start(self, requests: DataFrame, bronze: DataFrame) -> StreamingQuery:
-        quotes = usable_rows(bronze).select(*QUOTE_KEY, "price", utc_date("timestamp").alias("day"))
+        quotes = usable_rows(bronze).select(*QUOTE_KEY, "price", hour_number("timestamp").alias("hour"))
         both = requests.select(*REQUESTS).unionByName(quotes, allowMissingColumns=True)
         return self._launch(both.writeStream.foreachBatch(self.take_delivery))
 
     def result(self) -> DataFrame:
-        return self._table("updates", UPDATES, "day").read_or_empty().drop("day")
+        return self._updates.read_or_empty().drop("hour")
 
     def take_delivery(self, both: DataFrame, number: int) -> None:
-        """Match a micro-batch's requests and quotes with each other and with the stored ones of their time."""
-        waits, quotes = self._table("waits", WAITS, "day"), self._table("quotes", SEEN_QUOTES, "day")
+        """Match a micro-batch's requests and quotes with each other and with the stored ones of their hours."""
+        waits, quotes = self._table("waits", WAITS, "hour"), self._table("quotes", SEEN_QUOTES, "hour")
         new_quotes = both.where(F.isnull("request_id")).select(*SEEN_QUOTES)
-        new_waits = checkpointed(self._waits_of(both.where(F.isnotnull("request_id")).select(*REQUESTS)))
-        wait_span, quote_span = ("requested_at", "deadline"), ("timestamp", "timestamp")
+        new_waits, figures = checkpointed_with(
+            self._waits_of(both.where(F.isnotnull("request_id")).select(*REQUESTS)),
+            spans=F.collect_set(F.array("hour", hour_number("deadline"))),
+        )
+        waiting = {earlier for hour in quotes.parts_of(new_quotes) for earlier in (hour, hour - 1, LONG_WAITS)}
+        awaited = [hour for hour in quotes.parts() if any(first <= hour <= last for first, last in figures["spans"])]
 
         matched = as_of(
-            _overlapping(waits, wait_span, new_quotes, quote_span).unionByName(new_waits),
-            _overlapping(quotes, quote_span, new_waits, wait_span).unionByName(new_quotes),
+            waits.read(waiting).withColumn("hour", hour_number("requested_at")).unionByName(new_waits),
+            quotes.read(awaited).unionByName(new_quotes),
             ["symbol"],
             probe_time="requested_at",
             probe_id="request_id",
@@ -111,33 +123,25 @@ class RequestUpdates(StreamingJob):
             fact_order=[F.col("timestamp").alias("quote_ts"), "price"],
             forward=True,
         )
-        in_time = matched.select("*", "match.*").where(F.col("quote_ts") < F.col("deadline"))
-        _keep_earliest(self._table("updates", UPDATES, "day"), in_time, "quote_ts")
-        waits.append(new_waits)
-        quotes.append(new_quotes, spread=False)
+        self._keep_earliest(matched.select("*", "match.*").where(F.col("quote_ts") < F.col("deadline")))
+        is_long = micros_between("requested_at", "deadline") > HOUR
+        waits.append(new_waits.withColumn("hour", F.when(is_long, LONG_WAITS).otherwise(F.col("hour"))))
+        quotes.append(new_quotes)
+
+    @property
+    def _updates(self) -> Table:
+        return self._table("updates", UPDATES, "hour")
 
     @cached_property
-    def _entries(self) -> Measured:
-        return Measured.stored(entries(self.watchlists))
+    def _lists(self) -> Measured:
+        return symbols_by_list(self.watchlists)
 
     def _waits_of(self, requests: DataFrame) -> DataFrame:
-        asked = requested_symbols(requests, self._entries)
+        asked = requested_symbols(requests, self._lists)
         asked = asked.withColumn("deadline", shifted("requested_at", F.col("interval_us")))
-        return asked.withColumn("day", utc_date("deadline")).select(*WAITS)
-
-
-def _overlapping(table: Table, span: tuple[str, str], other: DataFrame, other_span: tuple[str, str]) -> DataFrame:
-    """The stored rows whose span touches the time that ``other`` covers. A row lies under its span's last day."""
-    first, last = other.agg(F.unix_micros(F.min(other_span[0])), F.unix_micros(F.max(other_span[1]))).first()
-    if first is None:
-        return table.read(days=[])
-    first, last, (start, end) = from_micros(first), from_micros(last), map(F.col, span)
-    days = [day for day in table.days() if day >= first.date()]
-    return table.read(days).where((end >= instant(first)) & (start <= instant(last)))
-
+        return asked.withColumn("hour", hour_number("requested_at")).select(*WAITS)
 
-def _keep_earliest(table: Table, offers: DataFrame, time: str) -> None:
-    """Keep each key's earliest ``time`` and its lowest price. The key is all other columns of the table."""
-    offers, days = table.checkpoint_with_days(offers.select(*table.schema))
-    keys = [name for name in table.schema if name not in (time, "price")]
-    table.rewrite(first_per_key(table.read_or_empty(days).unionByName(offers), keys, [time, "price"]), days)
+    def _keep_earliest(self, offers: DataFrame) -> None:
+        offers, hours = self._updates.checkpoint_with_parts(offers.select(*UPDATES))
+        both = self._updates.read_or_empty(hours).unionByName(offers)
+        self._updates.rewrite(first_per_key(both, ["request_id", "symbol", "hour"], ["quote_ts", "price"]), hours)

@@ -12,11 +12,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(owner: object, name: str, after: bool = False) -> Iterator[None]:
-    """Raise :class:`Stopped` in place of a function, or just ``after`` it has done its work."""
+def stopping(owner: object, name: str, after: bool = False, on: object = mock.ANY) -> Iterator[None]:
+    """Raise :class:`Stopped` in place of a function, or just ``after`` it has done its work.
+
+    Calls whose first argument is not ``on`` go through.
+    """
     original = getattr(owner, name)
 
     def stop(*args, **kwargs):
+        if on != args[0]:
+            return original(*args, **kwargs)
         if after:
             original(*args, **kwargs)
         raise Stopped(name)

@@ -24,14 +24,16 @@ def test_the_default_query_gives_the_alerts(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), stated("price_alerts", small_dir))
 
 
-def test_stages_run_one_by_one_on_json_responses_for_the_default_symbols(lake, tmp_path, capsys):
+def test_stages_run_one_by_one_on_json_responses_for_the_chosen_symbols(lake, tmp_path, capsys):
     # The prices are made up for the test.
     lines = [{"symbol": symbol, "fetched_at": "2024-03-04T15:00:00Z", "body": body(9)} for symbol in ("AMD", "OTHER")]
     landed = tmp_path / "landed.json"
     landed.write_text("\n".join(map(json.dumps, lines)))
     ingest = ["ingest", "--payloads", str(landed), "--input-format", "json", "--run-time", "2024-03-05T00:00"]
-    backfill = ["backfill", "--first", "2024-03-05", "--last", "2024-03-05"]
-    for command in (ingest, ingest, ["compact"], ["refine"], ["audit"], backfill, ["publish"]):
+    ingest += ["--symbols", "AMD"]
+    backfill = ["backfill", "--first", "2024-03-05", "--last", "2024-03-05", "--survivor", "lowest-values"]
+    expire = ["expire", "--run-time", "2024-03-06T00:00", "--retention-days", "1"]
+    for command in (ingest, ingest, ["compact"], ["refine"], ["audit"], backfill, expire, ["publish"]):
         main([*command, "--root", lake.root])
     assert (lake.bronze.read().count(), lake.bronze.files().count()) == (2, 1)
     assert_same_rows(lake.top_movers.read().select("symbol", "price"), [("AMD", 9.0)])
@@ -52,3 +54,10 @@ def test_a_stream_is_drained(spark, small_dir, tmp_path):
 def test_a_stream_without_its_watchlists_is_refused():
     with pytest.raises(SystemExit, match="needs --watchlists"):
         main(["stream", "watchlist-notices", "--inputs", "bronze", "--folder", "job"])
+
+
+@pytest.mark.parametrize("command", ["ingest", "refresh", "stream quotes", "stream refresh"])
+def test_nothing_is_ingested_without_a_choice_of_symbols(command):
+    folders = "--inputs landing --folder job" if "stream" in command else "--payloads landing --root lake"
+    with pytest.raises(SystemExit, match="--symbols or --watchlists"):
+        main(f"{command} {folders}".split())

@@ -7,18 +7,23 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
+from quoteflow.layers import gold
 from quoteflow.layers.silver import refined
-from quoteflow.plans import loading, maintenance, medallion
+from quoteflow.plans import loading, maintenance, medallion, removal
 from quoteflow.plans.queries import bronze_compaction
 from quoteflow.quality.cleaning import silver_drift
+from quoteflow.rules import LOWEST_VALUES, Frames
+from quoteflow.sources.lake import Lake
 from quoteflow.sources.table import Table
 from tests.comparing import assert_same_rows, rows_of, stated
 from tests.failures import Stopped, stopping
 from tests.markets import at, awkward_bronze, body, frame, quote
+from tests.opening import opened_files
 
 DAY = 24 * 60
 RESPONSES = [("A", at(0), body(10)), ("A", at(1), body(11, change=4)), ("B", at(0), body(5)), ("B", at(1), None)]
@@ -26,8 +31,8 @@ BATCHES = [(1, *quote("A", 5, 7)[:5]), (2, *quote("A", 5, 7)[:5]), (2, *quote("B
 FAILED_BATCH = [(3, *quote("C", 0, 1)[:5]), (3, "C", None, 1, at(1), None)]
 
 
-def data_files(table: Table) -> set[Path]:
-    return set(Path(table.path).rglob("*.parquet"))
+def data_files(table: Table, folders: str = "ingestion_date=*/**") -> set[Path]:
+    return set(Path(table.path).glob(f"{folders}/*.parquet"))
 
 
 def test_a_refresh_reports_every_layer_and_quarantines_failures(spark, lake):
@@ -58,6 +63,14 @@ def test_a_clock_that_runs_behind_does_not_let_a_new_copy_win(spark, lake):
     assert lake.top_movers.read().first().price == 6
 
 
+def test_one_stamp_far_ahead_shifts_no_other_quote(spark, lake):
+    lake.bronze.append(frame(spark, [quote("B", 0, 6, delay=365 * DAY)]))
+    medallion.ingest(lake, frame(spark, RESPONSES, schemas.PAYLOADS), ["A", "B"], at(9))
+    new = lake.bronze.read([at(9).date()])
+    assert new.count() == 3
+    assert_same_rows(new.where("symbol = 'A'").select("ingestion_timestamp"), [(at(9),)] * 2)
+
+
 def test_alerts_are_a_snapshot(spark, lake):
     for row, alerts in ((quote("A", 0, 10, change=9.0), 1), (quote("A", 1, 10), 0)):
         lake.bronze.append(frame(spark, [row]))
@@ -96,8 +109,10 @@ def test_merges_in_any_order_equal_a_rebuild_also_after_a_stop(session, lake):
     lake, rows = replace(lake, spark=session), awkward_bronze()
     first, second, third = (frame(session, part) for part in (rows[:-600], rows[-600:-12], rows[-12:]))
     maintenance.merge_into_silver(lake, first)
-    with stopping(Table, "_apply"), pytest.raises(Stopped):
-        maintenance.merge_into_silver(lake, second)
+    for stop in (stopping(Table, "_apply"), stopping(Table, "_apply", on=lake.silver)):
+        with stop, pytest.raises(Stopped):
+            maintenance.merge_into_silver(lake, second)
+    maintenance.merge_into_silver(lake, second)
     assert maintenance.merge_into_silver(lake, second).isEmpty()
     maintenance.merge_into_silver(lake, third)
     assert_same_rows(lake.silver.read(), refined(frame(session, rows)))
@@ -114,6 +129,83 @@ def test_a_merge_empties_the_date_of_a_displaced_copy_and_leaves_other_files_alo
     assert len(before & data_files(lake.silver)) == 1
 
 
+def test_merging_a_fresh_quote_costs_the_same_however_long_the_history(spark, tmp_path):
+    def rows_opened(days: int) -> int:
+        lake = Lake(spark, str(tmp_path / str(days)))
+        rows = [quote("A", day * DAY + n, 1 + n % 7) for day in range(1 - days, 1) for n in range(100)]
+        rows += [quote("SPARSE", -days * DAY, 1), quote("A", 100, 8), quote("A", 101, 9)]
+        medallion.store_silver(lake, frame(spark, rows[:-2]))
+        maintenance.merge_into_silver(lake, frame(spark, rows[-2:-1]))
+        sizes = {file: pq.read_metadata(file).num_rows for file in data_files(lake.silver, "**")}
+        before = data_files(lake.silver)
+
+        with opened_files() as opened, stopping(Table, "append"), pytest.raises(Stopped):
+            maintenance.merge_into_silver(lake, frame(spark, rows[-1:]))
+        assert {file.parent.name for file in opened & before} == {f"ingestion_date={at(0).date()}"}
+        maintenance.merge_into_silver(lake, frame(spark, rows[-1:]))
+        assert before < data_files(lake.silver)
+        assert_same_rows(lake.silver.read(), refined(frame(spark, rows)))
+        return sum(sizes.get(file, 0) for file in opened)
+
+    assert rows_opened(10) == rows_opened(40) < 120
+
+
+def test_a_merge_finds_distant_history_also_where_a_backfill_put_it(spark, lake):
+    rows = [quote("A", day * DAY, 1 + day) for day in range(30)] + [quote("RARE", 0, 1), quote("RARE", 29 * DAY, 3)]
+    medallion.store_silver(lake, frame(spark, rows[1:29]))
+    maintenance.merge_into_silver(lake, frame(spark, rows[29:30]))
+    maintenance.backfill_silver(lake, frame(spark, rows[:-1]), at(0).date(), at(29 * DAY).date())
+    maintenance.merge_into_silver(lake, frame(spark, rows[-1:]))
+    assert_same_rows(lake.silver.read(), refined(frame(spark, rows)))
+
+
+def test_a_silver_that_keeps_the_lowest_values_is_audited_and_backfilled_by_that_rule(spark, lake):
+    bronze, day = frame(spark, [quote("A", 0, 9), quote("A", 0, 5, delay=2), quote("A", 1, 7)]), at(0).date()
+    rules = {"frames": Frames(1, 1, 2), "prefer": LOWEST_VALUES}
+    medallion.store_silver(lake, bronze, **rules)
+    assert_same_rows(silver_drift(lake.silver.read(), bronze, **rules), [(day, 2, 0, 0, 0)])
+    assert_same_rows(maintenance.backfill_silver(lake, bronze, day, day, **rules).select("price"), [(5.0,), (7.0,)])
+
+
+def test_a_retraction_that_stopped_leaves_all_layers_equal_to_a_rebuild(spark, lake):
+    rows, day = awkward_bronze(), at(0).date()
+    remaining = frame(spark, [row for row in rows if (row.source, row.ingestion_date) != ("feed", day)])
+    lake.bronze.append(frame(spark, rows))
+    medallion.refine(lake)
+    medallion.publish(lake)
+    with stopping(medallion, "publish"), pytest.raises(Stopped):
+        removal.retract_load(lake, "feed", day)
+    for _ in range(2):
+        assert removal.retract_load(lake, "feed", day).isEmpty()
+        assert_same_rows(lake.bronze.read(), remaining)
+    assert_same_rows(lake.silver.read(), refined(remaining))
+    assert_same_rows(lake.top_movers.read(), gold.movers(gold.latest_in_silver(refined(remaining))))
+
+
+def test_a_retraction_deletes_replaces_and_updates(spark, lake):
+    kept = [quote("A", 0, 1), quote("A", 1, 3, delay=DAY), quote("A", 3, 5), quote("A", 4, 6)]
+    lake.bronze.append(frame(spark, [*kept, *(quote("A", minute, 99)._replace(source="bad") for minute in (1, 2))]))
+    medallion.refine(lake, Frames(1, 1, 2))
+    changed = removal.retract_load(lake, "bad", at(0).date(), frames=Frames(1, 1, 2))
+    expected = [(at(1), "replace", 2.0), (at(2), "delete", None), (at(3), "update", 4.0)]
+    assert_same_rows(changed.select("timestamp", "action", "ma_1hr"), expected)
+
+
+def test_expiry_loses_and_doubles_nothing_though_it_stops_and_equal_rows_expire_apart(spark, lake):
+    rows = [*[quote("A", 0, 1)] * 3, quote("A", 1, 0), quote("SILENT", 0, 2), *[quote("A", DAY, 3, delay=0)] * 2]
+    lake.bronze.append(frame(spark, rows))
+
+    def expire(minute: float) -> None:
+        removal.expire_bronze(lake, at(30 * DAY + minute), frames=Frames(1, 1, 1))
+
+    with stopping(Table, "rewrite"), pytest.raises(Stopped):
+        expire(DAY)
+    for minute, staying in ((DAY, [rows[0], *rows[4:]]), (DAY + 1, rows[4:6]), (DAY + 1, rows[4:6])):
+        expire(minute)
+        assert_same_rows(lake.bronze.read(), staying)
+        assert_same_rows(lake.bronze.read().union(lake.bronze_archive.read().drop("is_repeat")), rows)
+
+
 def test_a_backfill_repairs_its_dates_and_touches_no_others(spark, lake):
     bronze = frame(spark, awkward_bronze())
     first, last = date(2024, 3, 6), date(2024, 3, 7)

@@ -7,12 +7,15 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quoteflow import schemas
+from quoteflow.dashboard.watchlists import requested_symbols, symbols_by_list
 from quoteflow.layers import bronze, gold, queries, silver
 from quoteflow.operators.slicing import SLICE_ROWS_SETTING
 from quoteflow.sources.inputs import read_bronze, read_payloads
 from tests.markets import OPEN, frame, quote
-from tests.sessions import session_with
+from tests.sessions import STRAINED, session_with
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -33,6 +36,21 @@ def test_sliced_silver_moves_prices_once_and_never_by_symbol_alone(spark, small_
     assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["symbol", "_slice"]]
 
 
+def test_once_measured_sliced_silver_scans_bronze_only_once(spark, small_dir):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "128"})
+    assert plan_of(silver.refined(read_bronze(session, small_dir))).count("FileScan") == 1
+
+
+def test_a_popular_list_is_split_without_adaptive_execution(spark):
+    session = session_with(spark, {**STRAINED, "spark.sql.adaptive.enabled": "false"})
+    lists = symbols_by_list(frame(session, [(n, "A") for n in range(400)], schemas.WATCHLISTS))
+    requests = session.range(1200, numPartitions=8).selectExpr(
+        "id request_id", "if(id % 3 = 0, id div 3, 0) watchlist_id", "now() requested_at", "60 refresh_seconds"
+    )
+    tasks = requested_symbols(requests, lists).groupBy(F.spark_partition_id()).count().collect()
+    assert not lists.fits and sum(rows for _, rows in tasks) == 1200 and max(rows for _, rows in tasks) < 200
+
+
 def test_ingestion_parses_each_body_once_without_a_shuffle(spark, small_dir):
     plan = plan_of(bronze.parse_payloads(bronze.watched(read_payloads(spark, small_dir), ["A", "B"])), "formatted")
     assert (plan.count("from_json"), plan.count("Exchange"), plan.count("Python")) == (1, 0, 0)

@@ -6,9 +6,7 @@ from unittest import mock
 
 import pytest
 
-from quoteflow.session import scratch_folder, session_settings, shared_folder
-from tests.failures import Stopped
-from tests.sessions import session_with
+from quoteflow.session import scratch_folder, shared_folder
 
 
 def cluster_session(settings: dict[str, str]) -> mock.Mock:
@@ -33,11 +31,3 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
-
-
-def test_settings_are_put_back_also_after_a_failure(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    session = session_with(spark, {chosen: "3"})
-    with pytest.raises(Stopped), session_settings(session, {chosen: "9", unset: "9"}):
-        raise Stopped
-    assert (session.conf.get(chosen), session.conf.get(unset, None)) == ("3", None)

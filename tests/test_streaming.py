@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
+from quoteflow.functions.times import as_utc
 from quoteflow.rules import Frames, Thresholds
 from quoteflow.sources.inputs import read_bronze, read_payloads, read_requests, read_watchlists
 from quoteflow.sources.replay import deliveries
@@ -22,7 +24,8 @@ from quoteflow.streaming.summaries import FeedSessions, PriceBars, SlidingVolati
 from quoteflow.streaming.watchlists import RequestUpdates, WatchlistNotices
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, stated
 from tests.failures import stopping
-from tests.markets import at, body, frame, quote
+from tests.markets import OPEN, at, body, frame, quote
+from tests.opening import opened_files
 
 # Each job under the name of its SQL, with its inputs and the argument, if any, that takes the watchlists.
 JOBS = {
@@ -83,6 +86,37 @@ def test_a_late_quote_joins_two_sessions_once_though_its_delivery_stops_halfway(
     assert_same_rows(job.replay([bridge]), [("A", at(0), at(60), 3)])
 
 
+@pytest.mark.parametrize(
+    "kind", [PriceBars, SlidingVolatility, FeedSessions, CleanQuotes, WatchlistNotices, RequestUpdates]
+)
+def test_a_delivery_neither_opens_nor_rewrites_the_earlier_hours_of_its_day(spark, tmp_path, kind):
+    lists = frame(spark, [(0, "A")], schemas.WATCHLISTS)
+    watching = {"watchlists": lists} if kind in (WatchlistNotices, RequestUpdates) else {}
+    job = kind(spark, str(tmp_path), until_drained=True, **watching)
+
+    def deliver(minute: int, change: float) -> None:
+        requests = [frame(spark, [(minute, 0, at(minute), None)], schemas.REQUESTS)]
+        job.replay(*[requests] * (kind is RequestUpdates), [frame(spark, [quote("A", minute, 1, change=change)])])
+
+    deliver(0, 4.0)
+    earlier = set(tmp_path.glob(f"*/hour={int(as_utc(OPEN).timestamp()) // 3600}/*.parquet"))
+    with opened_files() as opened, mock.patch.object(kind, "result"):
+        deliver(180, -4.0)
+    assert earlier and opened.isdisjoint(earlier) and all(file.exists() for file in earlier)
+    assert job.result().count() == (8 if kind is SlidingVolatility else 2)
+
+
+def test_equal_prices_from_many_tasks_have_no_volatility_at_all(spark, tmp_path):
+    number = F.col("id")
+    quotes = spark.range(3000, numPartitions=7).select(
+        (number % 50).cast("string").alias("symbol"),
+        F.timestamp_seconds(number).alias("timestamp"),
+        (0.1 + number % 50 * 1.37).alias("price"),
+    )
+    windows = SlidingVolatility(spark, str(tmp_path)).summarise(quotes)
+    assert rows_of(windows.select("squared_deviations").distinct()) == [(0.0,)]
+
+
 def test_a_refresh_builds_on_the_bronze_history_that_it_finds(spark, tmp_path):
     job = LakeRefresh(spark, str(tmp_path), until_drained=True, symbols=["A"])
     job.lake.bronze.append(frame(spark, [quote("A", 0, 10), quote("SILENT", 0, 3, change=-4.0)]))

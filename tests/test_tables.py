@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.sources.table import Table
@@ -40,6 +41,39 @@ def test_an_empty_overwrite_leaves_a_readable_table(spark, table):
     assert table.read().isEmpty()
 
 
+def test_an_overwrite_that_fails_leaves_the_old_rows(spark, table, caplog):
+    table.append(frame(spark, ROWS))
+    failing = frame(spark, ROWS).withColumn("price", 1 / (F.col("price") - 3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.overwrite(failing, spread=False)
+    assert "keeps its old rows" in caplog.text and table.is_complete()
+    assert_same_rows(table.read(), ROWS)
+    table.overwrite(frame(spark, ROWS[:1]))
+    assert_same_rows(table.read(), ROWS[:1])
+
+
+def test_an_overwrite_that_stops_once_it_is_staged_shows_only_the_new_rows(spark, table):
+    table.append(frame(spark, ROWS))
+    with stopping(Table, "_apply"), pytest.raises(Stopped):
+        table.overwrite(frame(spark, ROWS[:1]))
+    assert_same_rows(table.read(), ROWS[:1])
+    table.append(frame(spark, ROWS[1:2]))
+    assert_same_rows(table.read(), ROWS[:2])
+
+
+def test_files_are_counted_without_being_opened(spark, table):
+    table.append(frame(spark, ROWS[:1]))
+    (file,) = Path(table.path).rglob("*.parquet")
+    # The file is ruined on purpose.
+    file.write_bytes(b"no rows")
+    assert_same_rows(table.files().drop("file_path"), [(DAYS[0], 7)])
+
+
+def test_formats_with_a_log_of_their_own_are_refused(table):
+    with pytest.raises(ValueError, match="plain files"):
+        replace(table, file_format="delta")
+
+
 def test_a_rewrite_replaces_its_days_whole_and_no_others(spark, table):
     table.append(frame(spark, ROWS))
     table.rewrite(frame(spark, [quote("C", 0, 9)]), DAYS[:2])
