@@ -39,21 +39,23 @@ class Crf:
     potentials: np.ndarray
 
     @classmethod
-    def fit(cls, batches: Sequence[tuple[Graph, np.ndarray]], is_free: np.ndarray, epochs: int) -> Crf:
+    def fit(cls, batches: Sequence[tuple[Graph, np.ndarray]], labels: int, edge_kinds: int, epochs: int) -> Crf:
         """Maximise the conditional likelihood of each graph's labels by AdaGrad, taking beliefs for marginals.
 
-        ``is_free`` says, by kind of edge and pair of labels, which potentials are learned. The others stay zero.
+        The potential of two equal labels stays zero. If agreeing on a label were rewarded, any long enough run of
+        nodes would take that label.
         """
         seen = np.concatenate([np.zeros(0, np.uint64), *(graph.features.ravel() for graph, _ in batches)])
         features, counts = np.unique(seen, return_counts=True)
         features = pa.array(features[counts >= MIN_FEATURE_COUNT])
-        model = cls(features, np.zeros((is_free.shape[1], len(features) + 1)), np.zeros(is_free.shape))
+        model = cls(features, np.zeros((labels, len(features) + 1)), np.zeros((edge_kinds, labels, labels)))
         parameters = model.weights, model.potentials
         squares = [np.ones_like(values) for values in parameters]
         for _ in range(epochs):
             for graph, truth in batches:
                 by_weight, by_potential = model.gradients(graph, truth)
-                for values, square, gradient in zip(parameters, squares, (by_weight, by_potential * is_free)):
+                by_potential *= 1 - np.eye(labels)
+                for values, square, gradient in zip(parameters, squares, (by_weight, by_potential)):
                     gradient -= WEIGHT_DECAY * values
                     square += gradient**2
                     values += LEARNING_RATE * gradient / np.sqrt(square)

@@ -23,6 +23,7 @@ from quoteflow.llm.pii_tokens import EDGE_KINDS, LABELS, Tokens
 MAX_EXAMPLES = 2000
 MAX_EXAMPLE_CHARS = 10_000
 EPOCHS = 5
+MIN_BELIEF = 0.6
 _EXAMPLES_PER_STEP = 16
 
 _FINDINGS = "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>"
@@ -46,34 +47,33 @@ def train_pii_model(
         tokens = Tokens.of(batch["text"])
         spans = [[*_annotated(own), *found] for own, found in zip(batch["spans"].to_pylist(), tokens.patterns)]
         batches.append((tokens.graph, tokens.labels(spans)))
-    is_free = np.ones((len(EDGE_KINDS), len(LABELS), len(LABELS)), bool)
-    # Skip edges may only punish disagreement. If they rewarded agreeing on a name, any frequent word would become one.
-    np.fill_diagonal(is_free[EDGE_KINDS.index("skip")], False)
-    return Crf.fit(batches, is_free, epochs)
+    return Crf.fit(batches, len(LABELS), len(EDGE_KINDS), epochs)
 
 
-def with_pii(docs: DataFrame, model: Crf) -> DataFrame:
+def with_pii(docs: DataFrame, model: Crf, min_belief: float = MIN_BELIEF) -> DataFrame:
     """Add ``pii``, the personal data of each whole text, in place of any namesake. Nothing is shuffled.
 
     It is a list of ``kind``, ``start``, ``end`` and ``by_pattern``, ordered by kind as in ``LABELS`` and then by start.
-    Every pattern match is in it, and the model adds only spans that touch none. Null and empty texts have an empty
-    list, and every row gets its own result, repeated or not.
+    Every pattern match is in it. The model adds spans that touch none, of tokens that are personal with ``min_belief``.
+    Null and empty texts have an empty list, and every row gets its own result, repeated or not.
     """
 
     @F.arrow_udf(_FINDINGS)
     def findings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
         for texts in columns:
-            parts = sliced([pa.record_batch({"text": texts})])
-            yield pa.array([found for part in parts for found in find_pii(part["text"], model)], pa.list_(kind))
+            parts = (find_pii(part["text"], model, min_belief) for part in sliced([pa.record_batch({"text": texts})]))
+            yield pa.array([found for part in parts for found in part], pa.list_(kind))
 
     return docs.withColumn("pii", findings("text"))
 
 
-def find_pii(texts: pa.Array, model: Crf) -> list[list[tuple[str, int, int, bool]]]:
+def find_pii(texts: pa.Array, model: Crf, min_belief: float = MIN_BELIEF) -> list[list[tuple[str, int, int, bool]]]:
     """What :func:`with_pii` adds, for one batch of texts."""
     tokens = Tokens.of(texts)
-    labels = np.where(tokens.labels(tokens.patterns) == 0, model.marginals(tokens.graph).argmax(axis=0), 0)
+    beliefs = model.marginals(tokens.graph)
+    is_added = (1 - beliefs[0] >= min_belief) & (tokens.labels(tokens.patterns) == 0)
+    labels = np.where(is_added, beliefs.argmax(axis=0), 0)
     found = (
         [*((*span, True) for span in matched), *((*span, False) for span in added)]
         for matched, added in zip(tokens.patterns, tokens.spans(labels))

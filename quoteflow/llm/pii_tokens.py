@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ LABELS = ("other", *PATTERN_KINDS, "name")
 EDGE_KINDS = ("chain", "skip")
 
 # A token's shape has one bit for each of these classes of bytes that it holds.
-_CLASSES = (b"0123456789", b"@", bytes(range(65, 91)), bytes(range(97, 123)), b".", b"-", b":", b"/", b"()", b"+")
-_SHAPES = np.array([sum(1 << bit for bit, kind in enumerate(_CLASSES) if byte in kind) for byte in range(256)], "u2")
+_CLASSES = (digits, "@", ascii_uppercase, ascii_lowercase, ".", "-", ":", "/", "()", "+", "!?", "#$%&*=_|")
+_SHAPES = np.array([sum((chr(byte) in kind) << bit for bit, kind in enumerate(_CLASSES)) for byte in range(256)], "u2")
 _DIGIT_OR_AT, _LETTER = 0b0011, 0b1100
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_EDGE_MARK = np.isin(np.arange(256), list(b".,;:!?\"'()[]{}<>*"))
@@ -138,7 +139,10 @@ def _features(
         (near(spellings, 1),),
         (near(classes, -1), near(endings, -1)),
         (near(classes, 1), near(endings, 0)),
-        (near(forms, 0), near(shapes, 1)),
+        (near(classes, -2), near(classes, -1), near(classes, 1), near(classes, 2)),
+        ((near(spellings, 0) == near(spellings, -1)) | (near(spellings, 0) == near(spellings, 1)),),
+        (near(shapes, -1),),
+        (near(shapes, 0), near(shapes, 1)),
     ]
     features = np.empty((len(templates), len(nodes)), np.uint64)
     for index, parts in enumerate(templates):
