@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.documents import attach, text_key, unused_name
-from quoteflow.llm.expressions import lower_ascii, merged_spans, once, span_total, text_or_empty, without_words
+from quoteflow.llm.expressions import (
+    constants,
+    lower_ascii,
+    merged_spans,
+    once,
+    span_total,
+    text_or_empty,
+    without_words,
+)
 from quoteflow.operators.lookup import Measured
 from quoteflow.session import checkpointed
 
@@ -111,13 +119,13 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _window_hashes(windows: DataFrame, window_words: int) -> DataFrame:
-    words = windows.select(F.split("window", " ").alias("words"))
-    return words.select(_hash_of(F.lit(0), window_words).alias("hash"))
+    words = windows.select("length", F.split("window", " ").alias("words"))
+    return words.select(_hash_from(F.lit(0), window_words).alias("hash"))
 
 
-def _hash_of(start: Column, length: int) -> Column:
-    """The hash of up to ``length`` of the ``words``; those beyond the end are null, which the hash skips."""
-    return F.xxhash64(*(F.get("words", start + offset) for offset in range(length)))
+def _hash_from(start: Column, longest: int) -> Column:
+    """The hash of ``length`` of the ``words``. Null stands in for the others up to ``longest``, and is skipped."""
+    return F.xxhash64(*(F.when(F.col("length") > offset, F.get("words", start + offset)) for offset in range(longest)))
 
 
 def _scan(docs: DataFrame, hash_set: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -125,8 +133,8 @@ def _scan(docs: DataFrame, hash_set: DataFrame, lengths: Sequence[int]) -> DataF
     start, n_words = F.col("start"), F.size("words")
     texts = docs.select(text_key().alias("key"), _normalised_words().alias("words"))
     places = texts.select("key", "words", F.posexplode("words").alias("start", "word")).drop("word")
-    tries = [F.struct(F.lit(length).alias("length"), _hash_of(start, length).alias("hash")) for length in lengths]
-    probes = places.select("*", F.inline(F.array(*tries))).where(start + F.col("length") <= n_words)
+    tries = places.withColumn("length", F.explode(constants(lengths, "int"))).where(start + F.col("length") <= n_words)
+    probes = tries.withColumn("hash", _hash_from(start, max(lengths)))
     window = F.array_join(F.slice("words", start + 1, F.col("length")), " ")
     suspects = probes.join(F.broadcast(hash_set), "hash", "left_semi")
     return suspects.select("key", n_words.cast("long").alias("n_words"), "start", window.alias("window")).distinct()

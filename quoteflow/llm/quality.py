@@ -76,7 +76,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`assess_quality` keeps."""
     rejected = assess_quality(docs, labels, stratum=stratum, rules=rules, risk=risk).where(~F.col("kept"))
-    return attach(docs, text_key(stratum), rejected.select("key"), "left_anti")
+    return attach(docs, text_key(stratum), rejected.select("key").distinct(), "left_anti")
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
