@@ -26,7 +26,7 @@ from quoteflow.llm.documents import attach, distinct_documents
 from quoteflow.llm.expressions import text_or_empty
 from quoteflow.llm.shingles import ENTRY, shared_shingles, shingle_set
 from quoteflow.operators.components import connected_components
-from quoteflow.operators.lookup import Measured, lookup
+from quoteflow.operators.lookup import lookup
 from quoteflow.session import checkpointed, checkpointed_with
 
 SHINGLE_WORDS = 5
@@ -39,7 +39,11 @@ VERIFY_COST = 0.25
 TILE_POSTINGS = 1024
 # Leaders are tried for as long as more comparisons than this remain for each posting.
 SETTLED_WORK = 8
+# Sketches are worth their bytes only among at least so many postings.
+SKETCHED_POSTINGS = 16
+
 _SKETCH_WORDS = 8
+_PREFIXES = "doc_id long, n_shingles long, n_own long, depth long, prefix array<long>, sketch array<long>"
 
 
 def near_duplicate_classes(
@@ -83,7 +87,7 @@ class PrefixIndex:
 
     members: DataFrame
     prefixes: DataFrame
-    texts: Measured
+    texts: DataFrame
     shingle_words: int
     threshold: Fraction
 
@@ -96,12 +100,9 @@ class PrefixIndex:
         docs = distinct_documents(docs.select(F.col("doc_id").cast("long"), "text"))
         members = checkpointed(_with_originals(docs))
         copies = members.where(F.col("doc_id") != F.col("original")).select("doc_id")
-        sizes, shared = shared_shingles(lookup(docs, copies, ["doc_id"], "left_anti"), shingle_words)
-
-        hopeful = F.col("n_shared") * exact.denominator >= F.col("n_shingles") * exact.numerator
-        prefixes = shared.join(sizes.hint("merge"), "doc_id").where(hopeful)
-        prefixes = checkpointed(prefixes.mapInArrow(partial(_choose_prefixes, exact), _PREFIXES))
-        texts = Measured.stored(lookup(docs, prefixes.select("doc_id"), ["doc_id"], "left_semi"))
+        sizes, shared = shared_shingles(lookup(docs, copies, ["doc_id"], "left_anti"), shingle_words, exact)
+        prefixes = checkpointed(shared.mapInArrow(partial(_choose_prefixes, exact), _PREFIXES))
+        texts = checkpointed(lookup(docs, prefixes.select("doc_id"), ["doc_id"], "left_semi"))
         members = checkpointed(lookup(members, sizes.withColumnRenamed("doc_id", "original"), ["original"]))
         return cls(members, prefixes, texts, shingle_words, exact)
 
@@ -142,8 +143,9 @@ class PrefixIndex:
     def _links(self, postings: DataFrame, is_probe: Column, n_probes: Column) -> DataFrame:
         """The links between a probe and another posting of its shingle."""
         candidates = checkpointed(_candidates(postings, is_probe, n_probes, self.threshold))
-        sides = self.texts.join_to(candidates.withColumn("doc_id", F.explode(F.array("a", "b"))), ["doc_id"])
-        pairs = sides.groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+        sides = candidates.withColumn("doc_id", F.explode(F.array("a", "b")))
+        texts = lookup(self.texts, sides.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        pairs = lookup(sides, texts, ["doc_id"]).groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
         return pairs.mapInArrow(partial(_verify, self.shingle_words, self.threshold), "a long, b long, jaccard double")
 
 
@@ -167,9 +169,6 @@ def _with_originals(docs: DataFrame) -> DataFrame:
     return members.select("doc_id", F.coalesce("original", "doc_id").alias("original"))
 
 
-_PREFIXES = "doc_id long, n_shingles long, n_own long, depth long, prefix array<long>, sketch array<long>"
-
-
 def _choose_prefixes(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each document its depth and the shared part of its prefix, which follows its ``n_own`` unshared shingles.
 
@@ -179,7 +178,7 @@ def _choose_prefixes(threshold: Fraction, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         rows = []
         for doc_id, size, packed in zip(batch["doc_id"].to_pylist(), batch["n_shingles"].to_pylist(), batch["entries"]):
-            entries = np.frombuffer(b"".join(packed.as_py()), ENTRY)
+            entries = np.frombuffer(packed.as_py(), ENTRY)
             entries = entries[np.lexsort((entries["token"], entries["count"]))]
             least_overlap = math.ceil(threshold * size)
             depth = choose_depth(entries["count"], size, least_overlap)
@@ -230,7 +229,8 @@ def _candidates(postings: DataFrame, is_probe: Column, n_probes: Column, thresho
 
     The probes and the postings of a shingle are each dealt into tiles, and every two tiles meet under their own key.
     """
-    postings = postings.withColumn("is_probe", is_probe)
+    sketch = F.when(F.col("postings") >= SKETCHED_POSTINGS, F.col("sketch"))
+    postings = postings.withColumns({"is_probe": is_probe, "sketch": sketch})
     rows, columns = (F.ceil(n / TILE_POSTINGS) for n in (n_probes, F.col("postings")))
     fields = F.struct("doc_id", "group", "is_probe", "n_shingles", "n_own", "depth", "rest", "sketch")
 
@@ -262,7 +262,7 @@ def _may_link(x: Column, y: Column, threshold: Fraction) -> Column:
     return (
         (F.least(x.rest, y.rest) + F.least(x.depth, y.depth) > overlap)
         & (F.least(x.n_shingles - x.n_own, y.n_shingles - y.n_own) >= overlap)
-        & (x.n_own + y.n_own + flipped <= both - 2 * overlap)
+        & (x.n_own + y.n_own + F.zeroifnull(flipped) <= both - 2 * overlap)
     )
 
 

@@ -11,7 +11,7 @@ A Bonferroni correction extends it to all strata.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -96,7 +96,8 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         text.alias("text"),
         split_words(text).alias("words"),
         lines.alias("lines"),
-    )
+    ).withColumn("windows", F.sort_array(once(F.col("words"), _hashed_windows)))
+    repeat_words = once(F.struct("words", "windows"), lambda text: _repeat_words(text.words, text.windows))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -104,7 +105,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": once(F.col("words"), _repeat_words),
+        "n_repeat_words": F.when(F.size("windows") > 1, repeat_words).otherwise(0),
     }
     counted = parts.select("doc_id", "stratum", "key", *(n.cast("long").alias(name) for name, n in counts.items()))
     repetitive = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT
@@ -179,19 +180,33 @@ def _step(rule: Rule) -> Column:
     return F.ceil(_share(rule) * _STEPS)
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting brings equal windows together."""
+def _hashed_windows(words: Column) -> Column:
+    """A number for each three-word window: a hash of it in the upper half, and its start in the lower."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+    return F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*_window(words, start)), 32) + start)
+
+
+def _repeat_words(words: Column, sorted_hashes: Column) -> Column:
+    """How many words lie in a window that occurs twice or more. Only windows with equal hashes are spelled out."""
+
+    def spelled(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("window"), start.alias("start"))
+
+    suspects = F.sort_array(F.transform(_with_twins(sorted_hashes, lambda hashed: F.shiftright(hashed, 32)), spelled))
+    repeated = once(suspects, lambda windows: _with_twins(windows, lambda entry: entry.window))
+    spans = F.transform(repeated, lambda entry: F.sequence(entry.start, entry.start + 2))
+    return F.size(F.array_distinct(F.flatten(spans)))
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(3)))
-        return F.struct(window.alias("window"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry.window.isin(F.get(windows, index - 1).window, F.get(windows, index + 1).window)
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The sorted entries whose ``key`` equals a neighbour's."""
 
-        spans = F.transform(F.filter(windows, has_twin), lambda entry: F.sequence(entry.start, entry.start + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def has_twin(entry: Column, index: Column) -> Column:
+        return (key(entry) == key(F.get(entries, index - 1))) | (key(entry) == key(F.get(entries, index + 1)))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at))
-    return F.when(F.size(words) > 3, once(windows, covered)).otherwise(0)
+    return F.filter(entries, has_twin)

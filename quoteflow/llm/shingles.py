@@ -4,25 +4,41 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quoteflow.llm.batches import RunHashes, Words, binaries, bytes_of, lists, offsets_of, ranges, run_starts, sliced
+from quoteflow.llm.batches import (
+    RunHashes,
+    Words,
+    binaries,
+    bytes_of,
+    lists,
+    offsets_of,
+    ranges,
+    run_starts,
+    scrambled,
+    sliced,
+)
 from quoteflow.session import checkpointed_with, shuffle_partitions
 
 # A shared shingle: how many documents have it, and the number that stands for it.
-ENTRY = np.dtype([("count", "<i8"), ("token", "<i8")])
+ENTRY = np.dtype([("count", "<f4"), ("token", "<i8")])
 
 LANE_SHINGLES = 3_000_000
 HOT_DOCUMENTS = 1000
 MAX_HOT_SHINGLES = 1 << 17
 
+_SUMMARIES = (
+    "doc_id array<long>, salt array<long>, n_shingles array<long>, hash array<long>, documents array<long>, total long"
+)
+
 
 def shingle_set(text: str | None, shingle_words: int) -> set[tuple[bytes, ...]]:
     """A text's distinct runs of so many words, A to Z lower-cased. A shorter text is one run, an empty one none."""
@@ -43,23 +59,21 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     return owners[distinct], hashes[distinct].view(np.int64)
 
 
-def shared_shingles(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+def shared_shingles(docs: DataFrame, shingle_words: int, least_share: Fraction) -> tuple[DataFrame, DataFrame]:
     """Count all shingles of documents with distinct ids. ``docs`` is read twice.
 
-    Returns every ``doc_id`` with its ``n_shingles``, and those that share any with ``n_shared`` and the ``entries``,
-    a list of packed ``ENTRY`` arrays.
+    Returns every ``doc_id`` with its ``n_shingles``; and again, with the shared ones as packed ``entries``, those
+    that share at least ``least_share`` of them.
 
-    Shingles travel packed, as 32 bits of their hash, to a lane that the other bits choose; there are as many lanes
-    as keep each near ``LANE_SHINGLES``. So two shingles may, rarely, be taken for one, but one is never taken for
-    two. Hot shingles are counted in the first reading and travel to a lane that their document chooses instead.
+    Shingles travel in parcels, as 32 bits of their hash, to a lane that the other bits choose; there are as many
+    lanes as keep each near ``LANE_SHINGLES``. So two shingles may, rarely, be taken for one, but one is never taken
+    for two. The shared ones go on to their document's home. Hot shingles are counted in the first reading, and pass
+    through a lane that their document chooses.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id").alias("salt"))
-    summaries = texts.mapInArrow(
-        partial(_summarise, shingle_words),
-        "doc_id array<long>, n_shingles array<long>, hash array<long>, documents array<long>, total long",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    summaries = texts.mapInArrow(partial(_summarise, shingle_words), _SUMMARIES)
     summaries, figures = checkpointed_with(summaries, shingles=F.coalesce(F.sum("total"), F.lit(0)))
-    sizes = summaries.select(F.inline(F.arrays_zip("doc_id", "n_shingles")))
+    sizes = summaries.select(F.inline(F.arrays_zip("doc_id", "salt", "n_shingles")))
     repeated = summaries.select(F.inline(F.arrays_zip("hash", "documents")))
     hot = repeated.groupBy("hash").agg(F.sum("documents").alias("documents"))
     hot = hot.where(F.col("documents") >= HOT_DOCUMENTS).orderBy(F.desc("documents"), "hash").limit(MAX_HOT_SHINGLES)
@@ -67,13 +81,19 @@ def shared_shingles(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, Dat
 
     parts = shuffle_partitions(docs.sparkSession)
     lanes = parts * max(1, math.ceil(figures["shingles"] / (parts * LANE_SHINGLES)))
-    parcels = texts.mapInArrow(partial(_pack, shingle_words, lanes, hot_hashes), "lane int, ids binary, codes binary")
-    parcels = parcels.withColumn("part", F.col("lane") % parts).repartitionById(parts, "part")
-    replies = parcels.groupBy("part", "lane").applyInArrow(
-        lambda lane: _count_lane(lanes, hot_counts, lane), "doc_id long, entries binary"
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        return parcels.withColumn("part", F.col("to") % parts).repartitionById(parts, "part").groupBy("part", "to")
+
+    sent = texts.mapInArrow(partial(_send, shingle_words, lanes, hot_hashes), "to int, ids binary, codes binary")
+    counted = delivered(sent).applyInArrow(
+        lambda lane: _count_lane(lanes, hot_counts, lane), "to int, ids binary, codes binary, counts binary, lane long"
     )
-    n_shared = (F.sum(F.length("entries")) / ENTRY.itemsize).cast("long")
-    return sizes, replies.groupBy("doc_id").agg(n_shared.alias("n_shared"), F.collect_list("entries").alias("entries"))
+    residents = delivered(sizes.withColumn("to", (F.col("salt") % lanes).cast("int")))
+    shared = delivered(counted).cogroup(residents).applyInArrow(
+        lambda parcels, own: _gather_home(least_share, parcels, own), "doc_id long, n_shingles long, entries binary"
+    )
+    return sizes.drop("salt"), shared
 
 
 def _summarise(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +103,7 @@ def _summarise(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         distinct, counts = np.unique(hashes, return_counts=True)
         columns = {
             "doc_id": batch["doc_id"].to_numpy(),
+            "salt": _salts(batch["doc_id"].to_numpy()),
             "n_shingles": np.bincount(owners, minlength=batch.num_rows),
             "hash": distinct[counts > 1],
             "documents": counts[counts > 1],
@@ -91,39 +112,63 @@ def _summarise(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({**row, "total": [len(hashes)]})
 
 
-def _pack(
+def _send(
     shingle_words: int, lanes: int, hot_hashes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each slice and lane. Lanes from ``lanes`` on carry hot shingles, coded by their rank."""
+    """A parcel for each slice and lane. Lanes from ``lanes`` on carry hot shingles, coded by their rank."""
     for batch in sliced(batches):
         owners, hashes = shingle_hashes(batch["text"], shingle_words)
-        lane, codes = (hashes >> 32) % lanes, hashes.astype(np.uint32)
+        ids, lane, codes = batch["doc_id"].to_numpy()[owners], (hashes >> 32) % lanes, hashes.astype(np.uint32)
         ranks = pc.index_in(hashes, pa.array(hot_hashes)).fill_null(-1).to_numpy()
         hot = np.flatnonzero(ranks >= 0)
-        lane[hot], codes[hot] = lanes + batch["salt"].to_numpy()[owners[hot]] % lanes, ranks[hot]
-
-        order = np.argsort(lane.astype(np.min_scalar_type(2 * lanes)), kind="stable")
-        lane, ids = lane[order], batch["doc_id"].to_numpy()[owners[order]]
-        offsets = np.append(run_starts(lane), len(lane))
-        parcels = {"ids": binaries(ids, offsets), "codes": binaries(codes[order], offsets)}
-        yield pa.record_batch({"lane": lane[offsets[:-1]].astype(np.int32), **parcels})
+        lane[hot], codes[hot] = lanes + _salts(ids[hot]) % lanes, ranks[hot]
+        yield pa.record_batch(_parcels(lane, ids=ids, codes=codes))
 
 
 def _count_lane(lanes: int, hot_counts: np.ndarray, parcels: pa.Table) -> pa.Table:
-    """One row for each document that has shared shingles in this lane."""
-    lane = parcels["lane"][0].as_py()
-    ids = bytes_of(parcels["ids"].combine_chunks())[0].view(np.int64)
-    codes = bytes_of(parcels["codes"].combine_chunks())[0].view(np.uint32)
-    if lane >= lanes:
+    """A parcel of this lane's shared shingles for each home."""
+    # A hot shingle comes through many lanes, and must get the same token in each.
+    lane = min(parcels["to"][0].as_py(), lanes)
+    ids, codes = _unpacked(parcels, "ids", np.int64), _unpacked(parcels, "codes", np.uint32)
+    if lane == lanes:
         counts = hot_counts[codes]
     else:
         _, kind, counts = np.unique(codes, return_inverse=True, return_counts=True)
         counts = counts[kind]
+    ids, codes, counts = (values[counts > 1] for values in (ids, codes, counts))
+    replies = _parcels(_salts(ids) % lanes, ids=ids, codes=codes, counts=counts.astype(ENTRY["count"]))
+    return pa.table({**replies, "lane": np.full(len(replies["to"]), lane)})
 
-    shared = np.flatnonzero(counts > 1)
-    entries = np.empty(len(shared), ENTRY)
-    entries["count"] = counts[shared]
-    # A hot shingle comes through many lanes, and must get the same token in each.
-    entries["token"] = min(lane, lanes) << 32 | codes[shared].astype(np.int64)
-    firsts = run_starts(ids[shared])
-    return pa.table({"doc_id": ids[shared[firsts]], "entries": binaries(entries, np.append(firsts, len(shared)))})
+
+def _gather_home(least_share: Fraction, parcels: pa.Table, residents: pa.Table) -> pa.Table:
+    """The entries of each of a home's documents that shares enough of its shingles."""
+    residents = residents.sort_by("doc_id")
+    doc_ids, sizes = residents["doc_id"].to_numpy(), residents["n_shingles"].to_numpy()
+    owners = doc_ids.searchsorted(_unpacked(parcels, "ids", np.int64))
+    shared = np.bincount(owners, minlength=len(doc_ids))
+    is_kept = (shared > 0) & (shared * least_share.denominator >= sizes * least_share.numerator)
+    kept = np.flatnonzero(is_kept[owners])
+    kept = kept[np.argsort(owners[kept])]
+
+    lanes = np.repeat(parcels["lane"].to_numpy(), pc.binary_length(parcels["codes"]).to_numpy() // 4)
+    entries = np.empty(len(kept), ENTRY)
+    entries["count"] = _unpacked(parcels, "counts", ENTRY["count"])[kept]
+    entries["token"] = lanes[kept] << 32 | _unpacked(parcels, "codes", np.uint32)[kept]
+    packed = binaries(entries, offsets_of(shared[is_kept]))
+    return pa.table({"doc_id": doc_ids[is_kept], "n_shingles": sizes[is_kept], "entries": packed})
+
+
+def _salts(ids: np.ndarray) -> np.ndarray:
+    return (scrambled(ids.view(np.uint64)) >> 1).view(np.int64)
+
+
+def _parcels(addresses: np.ndarray, **contents: np.ndarray) -> dict[str, pa.Array]:
+    """For each distinct address, ``to``, its elements of every content packed together."""
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    firsts = run_starts(addresses[order])
+    packed = {name: binaries(values[order], np.append(firsts, len(order))) for name, values in contents.items()}
+    return {"to": pa.array(addresses[order[firsts]], pa.int32()), **packed}
+
+
+def _unpacked(parcels: pa.Table, name: str, kind: np.dtype | type) -> np.ndarray:
+    return bytes_of(parcels[name].combine_chunks())[0].view(kind)
