@@ -55,7 +55,8 @@ class Tokens:
         owners = np.searchsorted(words.offsets, nodes, side="right") - 1
 
         patterns = [[] for _ in range(len(texts))]
-        for owner in np.unique(owners[classes[nodes] > 1]).tolist():
+        # Every pattern needs a digit or an ``@``, which may lie in a word too long to be a node.
+        for owner in np.flatnonzero(np.diff(np.flatnonzero(classes > 1).searchsorted(words.offsets))).tolist():
             patterns[owner] = pattern_spans(texts[owner].as_py())
         continuations = np.flatnonzero(words.data >> 6 == 2)
         places = [at - np.searchsorted(continuations, at) for at in (starts[nodes], ends[nodes], words.text_starts)]

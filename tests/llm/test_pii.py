@@ -104,6 +104,12 @@ def test_skip_edges_find_the_names_that_a_chain_cannot(model):
     assert share_right(replace(model, potentials=model.potentials * [[[1]], [[0]]])) < 0.3
 
 
+def test_patterns_are_found_inside_a_very_long_word(model):
+    minified = '{"pad":"' + "x" * 300 + '","to":"a@example.org","from":"10.0.0.1"}'
+    _, found, _ = find_pii(pa.array([None, minified, "plain"]), model)
+    assert [minified[start:end] for _, start, end, _ in found] == ["a@example.org", "10.0.0.1"]
+
+
 def test_odd_rows_each_get_their_result_and_findings_are_redacted(strained, model):
     long = f"{'a' * 200_000} {'1' * 200_000} {'The end. ' * 30_000} 😀 x@example.org"
     rows = [*enumerate(ODD_TEXTS), (None, long), *[(9, "😀 to Dr. Tarnel, at 10.0.0.1 and so on as Tarnel wrote")] * 2]
