@@ -49,11 +49,12 @@ def with_contamination(
     once, and an item without an ``item_id`` hits but is not listed. An empty benchmark contaminates nothing.
     """
     found = _findings(docs, benchmark, window_words).select("key", "hit_spans", "item_ids")
-    rows = attach(docs, text_key(), found).withColumns(
+    # Words are counted before the join, so that texts pass through it only if the caller keeps them.
+    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
+    rows = attach(counted, text_key(), found).withColumns(
         {
             "hit_spans": F.coalesce("hit_spans", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
             "n_hit": span_total(F.col("hit_spans")),
         }
     )
