@@ -6,11 +6,14 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.catalog import sql_for
+
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 ODD_TEXTS = [None, "", " \t\n", "one", "ÉTÉ été\x0bΣ 中文\u00a0x 😀", "A a\r\nA a\r\n\n\n", "a a a a"]
 # Extra columns named like the operators' working columns, or in ways that need quoting.
@@ -49,6 +52,14 @@ def stored(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def stated(name: str, data_dir: str) -> pa.Table:
+    """The result of the library's SQL file of that name on the corpus tables of a data folder."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "pages"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return pa.table(connection.sql(sql_for(name)))
+
+
 def prose(chance: random.Random, count: int, vocabulary: int = 100_000) -> list[str]:
     """So many random lower-case words."""
     letters = str.maketrans("0123456789", "aeioustnrl")

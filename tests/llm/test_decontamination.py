@@ -9,6 +9,7 @@ from collections import defaultdict
 
 from quoteflow.llm import queries
 from quoteflow.llm.decontamination import cut_benchmark_passages, drop_contaminated, with_contamination
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -17,6 +18,7 @@ from tests.llm.corpora import (
     kept_clashing_columns,
     prose,
     records,
+    stated,
     stored,
     with_clashing_columns,
 )
@@ -81,7 +83,7 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
 
 
-def test_the_sample_equals_a_brute_force_search(spark, small_dir):
+def test_the_sample_equals_a_brute_force_search_and_its_sql(spark, small_dir):
     items = [(item["item_id"], item["text"]) for item in stored(small_dir, "benchmark")]
     result = by_id(queries.benchmark_contamination(spark, small_dir))
     for doc in stored(small_dir, "documents"):
@@ -90,3 +92,4 @@ def test_the_sample_equals_a_brute_force_search(spark, small_dir):
         expected = [doc["doc_id"], n_words, n_hit, len(found), digest, 0 < n_words <= 20 * n_hit]
         assert list(result[doc["doc_id"]].values()) == expected
     assert any(row["contaminated"] for row in result.values())
+    assert_same_rows([row.values() for row in result.values()], stated("benchmark_contamination", small_dir))

@@ -10,6 +10,7 @@ import numpy as np
 
 from quoteflow.llm import jaccard, queries, shingles
 from quoteflow.llm.jaccard import PrefixIndex, choose_depth, drop_near_duplicates, near_duplicate_classes
+from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     kept_clashing_columns,
     prose,
     records,
+    stated,
     stored,
     with_clashing_columns,
     words_of,
@@ -99,6 +101,8 @@ def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_sample_equals_all_pairs(spark, small_dir):
+def test_the_sample_equals_all_pairs_and_its_sql(spark, small_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(small_dir, "documents")}
-    assert set(queries.near_duplicates(spark, small_dir).collect()) == all_classes(texts, 4, "0.85")
+    classes = queries.near_duplicates(spark, small_dir).toArrow()
+    assert set(rows_of(classes)) == all_classes(texts, 4, "0.85")
+    assert_same_table(classes, stated("near_duplicates", small_dir))

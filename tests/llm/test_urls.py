@@ -5,18 +5,15 @@ from __future__ import annotations
 import math
 import random
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quoteflow.catalog import sql_for
 from quoteflow.llm import queries
 from quoteflow.llm.reputation import Reputation, beta_quantile, lineage
 from quoteflow.llm.urls import outcomes_from_content, with_url_verdicts
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import kept_clashing_columns, prose, records, with_clashing_columns
+from tests.llm.corpora import kept_clashing_columns, prose, records, stated, with_clashing_columns
 
 OUTCOMES = "host string, is_bad boolean"
 
@@ -95,6 +92,4 @@ def test_pages_are_labelled_by_their_visible_text(spark):
 def test_the_sample_s_rules_equal_their_sql(spark, medium_dir):
     judged = queries.url_verdicts(spark, medium_dir)
     ruled = judged.select("page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), F.col("verdict")))
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_dir}/pages.parquet").create_view("pages")
-        assert_same_rows(ruled, pa.table(connection.sql(sql_for("url_rule_matches"))))
+    assert_same_rows(ruled, stated("url_rule_matches", medium_dir))
