@@ -43,7 +43,10 @@ SETTLED_WORK = 8
 SKETCHED_POSTINGS = 16
 
 _SKETCH_WORDS = 8
-_PREFIXES = "doc_id long, n_shingles long, n_own long, depth long, prefix array<long>, sketch array<long>"
+_PREFIXES = pa.schema(
+    dict.fromkeys(["doc_id", "n_shingles", "n_own", "depth"], pa.int64())
+    | dict.fromkeys(["prefix", "sketch"], pa.list_(pa.int64()))
+)
 
 
 def near_duplicate_classes(
@@ -100,8 +103,9 @@ class PrefixIndex:
         docs = distinct_documents(docs.select(F.col("doc_id").cast("long"), "text"))
         members = checkpointed(_with_originals(docs))
         copies = members.where(F.col("doc_id") != F.col("original")).select("doc_id")
-        sizes, shared = shared_shingles(lookup(docs, copies, ["doc_id"], "left_anti"), shingle_words, exact)
-        prefixes = checkpointed(shared.mapInArrow(partial(_choose_prefixes, exact), _PREFIXES))
+        originals = lookup(docs, copies, ["doc_id"], "left_anti")
+        sizes, prefixes = shared_shingles(originals, shingle_words, exact, partial(_choose_prefix, exact), _PREFIXES)
+        prefixes = checkpointed(prefixes)
         texts = checkpointed(lookup(docs, prefixes.select("doc_id"), ["doc_id"], "left_semi"))
         members = checkpointed(lookup(members, sizes.withColumnRenamed("doc_id", "original"), ["original"]))
         return cls(members, prefixes, texts, shingle_words, exact)
@@ -169,32 +173,24 @@ def _with_originals(docs: DataFrame) -> DataFrame:
     return members.select("doc_id", F.coalesce("original", "doc_id").alias("original"))
 
 
-def _choose_prefixes(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each document its depth and the shared part of its prefix, which follows its ``n_own`` unshared shingles.
+def _choose_prefix(threshold: Fraction, doc_id: int, n_shingles: int, entries: np.ndarray) -> dict:
+    """Give a document its depth and the shared part of its prefix, which follows its ``n_own`` unshared shingles.
 
     Each shared shingle also flips one bit of a ``sketch``, so two sketches differ in no more bits than the sets do.
     """
+    entries = entries[np.lexsort((entries["token"], entries["count"]))]
+    least_overlap = math.ceil(threshold * n_shingles)
+    depth = choose_depth(entries["count"], n_shingles, least_overlap)
     bits = 64 * _SKETCH_WORDS
-    for batch in batches:
-        rows = []
-        for doc_id, size, packed in zip(batch["doc_id"].to_pylist(), batch["n_shingles"].to_pylist(), batch["entries"]):
-            entries = np.frombuffer(packed.as_py(), ENTRY)
-            entries = entries[np.lexsort((entries["token"], entries["count"]))]
-            least_overlap = math.ceil(threshold * size)
-            depth = choose_depth(entries["count"], size, least_overlap)
-            flips = np.bincount(scrambled(entries["token"].astype(np.uint64)).astype(np.int64) % bits, minlength=bits)
-            rows.append(
-                {
-                    "doc_id": doc_id,
-                    "n_shingles": size,
-                    "n_own": size - len(entries),
-                    "depth": depth,
-                    "prefix": entries["token"][: len(entries) - least_overlap + depth].copy(),
-                    "sketch": np.packbits(flips % 2).view(np.int64),
-                }
-            )
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    flips = np.bincount(scrambled(entries["token"].astype(np.uint64)).astype(np.int64) % bits, minlength=bits)
+    return {
+        "doc_id": doc_id,
+        "n_shingles": n_shingles,
+        "n_own": n_shingles - len(entries),
+        "depth": depth,
+        "prefix": entries["token"][: len(entries) - least_overlap + depth].copy(),
+        "sketch": np.packbits(flips % 2).view(np.int64),
+    }
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:

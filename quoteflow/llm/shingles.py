@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quoteflow.llm.batches import (
     RunHashes,
@@ -59,11 +60,17 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     return owners[distinct], hashes[distinct].view(np.int64)
 
 
-def shared_shingles(docs: DataFrame, shingle_words: int, least_share: Fraction) -> tuple[DataFrame, DataFrame]:
+def shared_shingles(
+    docs: DataFrame,
+    shingle_words: int,
+    least_share: Fraction,
+    condense: Callable[[int, int, np.ndarray], dict],
+    schema: pa.Schema,
+) -> tuple[DataFrame, DataFrame]:
     """Count all shingles of documents with distinct ids. ``docs`` is read twice.
 
-    Returns every ``doc_id`` with its ``n_shingles``; and again, with the shared ones as packed ``entries``, those
-    that share at least ``least_share`` of them.
+    Returns every ``doc_id`` with its ``n_shingles``, and a row of ``schema`` for each that shares at least
+    ``least_share`` of them. ``condense`` makes that row from those two numbers and the ``ENTRY`` of each shared one.
 
     Shingles travel in parcels, as 32 bits of their hash, to a lane that the other bits choose; there are as many
     lanes as keep each near ``LANE_SHINGLES``. So two shingles may, rarely, be taken for one, but one is never taken
@@ -85,15 +92,15 @@ def shared_shingles(docs: DataFrame, shingle_words: int, least_share: Fraction)
     def delivered(parcels: DataFrame) -> GroupedData:
         return parcels.withColumn("part", F.col("to") % parts).repartitionById(parts, "part").groupBy("part", "to")
 
+    def condensed(parcels: pa.Table, residents: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([condense(*one) for one in _gather_home(least_share, parcels, residents)], schema)
+
     sent = texts.mapInArrow(partial(_send, shingle_words, lanes, hot_hashes), "to int, ids binary, codes binary")
     counted = delivered(sent).applyInArrow(
         lambda lane: _count_lane(lanes, hot_counts, lane), "to int, ids binary, codes binary, counts binary, lane long"
     )
     residents = delivered(sizes.withColumn("to", (F.col("salt") % lanes).cast("int")))
-    shared = delivered(counted).cogroup(residents).applyInArrow(
-        lambda parcels, own: _gather_home(least_share, parcels, own), "doc_id long, n_shingles long, entries binary"
-    )
-    return sizes.drop("salt"), shared
+    return sizes.drop("salt"), delivered(counted).cogroup(residents).applyInArrow(condensed, from_arrow_schema(schema))
 
 
 def _summarise(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +147,8 @@ def _count_lane(lanes: int, hot_counts: np.ndarray, parcels: pa.Table) -> pa.Tab
     return pa.table({**replies, "lane": np.full(len(replies["to"]), lane)})
 
 
-def _gather_home(least_share: Fraction, parcels: pa.Table, residents: pa.Table) -> pa.Table:
-    """The entries of each of a home's documents that shares enough of its shingles."""
+def _gather_home(least_share: Fraction, parcels: pa.Table, residents: pa.Table) -> Iterator[tuple]:
+    """The id, set size and entries of each of a home's documents that shares enough of its shingles."""
     residents = residents.sort_by("doc_id")
     doc_ids, sizes = residents["doc_id"].to_numpy(), residents["n_shingles"].to_numpy()
     owners = doc_ids.searchsorted(_unpacked(parcels, "ids", np.int64))
@@ -154,8 +161,7 @@ def _gather_home(least_share: Fraction, parcels: pa.Table, residents: pa.Table)
     entries = np.empty(len(kept), ENTRY)
     entries["count"] = _unpacked(parcels, "counts", ENTRY["count"])[kept]
     entries["token"] = lanes[kept] << 32 | _unpacked(parcels, "codes", np.uint32)[kept]
-    packed = binaries(entries, offsets_of(shared[is_kept]))
-    return pa.table({"doc_id": doc_ids[is_kept], "n_shingles": sizes[is_kept], "entries": packed})
+    return zip(doc_ids[is_kept].tolist(), sizes[is_kept].tolist(), np.split(entries, np.cumsum(shared[is_kept])))
 
 
 def _salts(ids: np.ndarray) -> np.ndarray:
