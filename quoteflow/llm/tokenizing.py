@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
+from string import ascii_letters
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quoteflow.llm.batches import sliced
+from quoteflow.llm.batches import binaries, bytes_of, offsets_of, sliced
 from quoteflow.llm.expressions import text_or_empty
 
 CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 40
+CACHED_WORD_CHARS = 40
 
-# Latin-1 letters with closing punctuation, which need no more normalising than lower case.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A plain word is Latin-1 letters and then closing marks. It needs no more normalising than lower case.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
 # A tokenizer may be run word by word only if that gives the right ids for this text.
 _PROBE = " The  QUICK fox's café,\tÉTÉ naïve straße...\n\nIt's 12.5% (sure)?! é 中文 x_y\r\nend. "
 
@@ -36,7 +38,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFra
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     type_code = "H" if highest < 1 << 16 else "I"
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(partial(_encode, shared, type_code, end_id), "doc_id long, ids binary"), type_code
 
 
@@ -48,38 +50,56 @@ class Encoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        probe = _PROBE.encode()
-        self.goes_by_word = self._splitter is not None and self._by_word(probe) == self.whole(probe)
+        probe = pa.array([_PROBE, _LETTERS])
+        self.goes_by_word = self._splitter is not None and self._by_word(probe) == self._by_text(probe)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text."""
-        return self._by_word(text) if self.goes_by_word else self.whole(text)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each of some texts, none of which is null."""
+        return self._by_word(texts) if self.goes_by_word else self._by_text(texts)
 
-    def whole(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, straight from the tokenizer."""
-        return self.packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def whole(self, text: str) -> bytes:
+        """The ids of a text, straight from the tokenizer."""
+        return self.packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def packed(self, ids: Iterable[int]) -> bytes:
         """Ids as the bytes of an array."""
         return array(self._type_code, ids).tobytes()
 
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
+    def _by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self.whole, texts.to_pylist()), pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        occurrences = split.flatten().dictionary_encode()
+        words = occurrences.dictionary
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
+        heads = self._recalled(pc.if_else(is_plain, pc.utf8_lower(letters), words))
+        tails = self._recalled(pc.if_else(is_plain, marks, ""))
+        ids, word_offsets = bytes_of(pc.binary_join_element_wise(heads, tails, b"").take(occurrences.indices))
+        return binaries(ids, word_offsets[offsets_of(split.value_lengths().to_numpy())])
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        occurrences = words.dictionary_encode()
+        distinct = occurrences.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(occurrences.indices)
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer's model writes each letter."""
+        return {ord(letter): "".join(dict(self._splitter.pre_tokenize_str(letter))) for letter in _LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.strip(_LETTERS):
             ids = self.whole(word)
-        elif (letters := plain[1].lower()) != plain[0]:
-            ids = self[letters.encode()] + self[plain[2].encode()]
         else:
-            piece = letters if word.isascii() else self._splitter.pre_tokenize_str(letters)[0][0]
-            ids = self.packed([token.id for token in self._model.tokenize(piece)])
+            spelled = word if word.isascii() else word.translate(self._spelling)
+            ids = self.packed([token.id for token in self._model.tokenize(spelled)])
         if len(self) >= CACHED_WORDS:
             # Common words come early, so the newest entries are the ones to forget.
             for _ in range(CACHED_WORDS // 4):
                 self.popitem()
-        if len(word) <= CACHED_WORD_BYTES:
+        if len(word) <= CACHED_WORD_CHARS:
             self[word] = ids
         return ids
 
@@ -93,5 +113,5 @@ def _encode(
     encoder = shared.value["encoder"]
     end = encoder.packed([end_id])
     for batch in sliced(batches):
-        ids = [encoder.encode(text) + end for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})

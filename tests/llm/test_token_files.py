@@ -9,6 +9,7 @@ from itertools import accumulate, combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -66,16 +67,16 @@ def test_sequences_survive_the_round_trip(max_bits):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text(max_size=3) | st.sampled_from(AWKWARD_PIECES)).map("".join))
-def test_going_by_word_gives_the_tokenizer_s_ids(encoder, text):
-    assert encoder.goes_by_word and encoder.encode(text.encode()) == encoder.whole(text.encode())
+@given(st.lists(st.lists(st.text(max_size=3) | st.sampled_from(AWKWARD_PIECES)).map("".join), min_size=1, max_size=3))
+def test_going_by_word_gives_the_tokenizer_s_ids(encoder, texts):
+    assert encoder.goes_by_word and encoder.encode(pa.array(texts)).to_pylist() == list(map(encoder.whole, texts))
 
 
 def test_the_words_remembered_are_bounded(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 100)
     encoder.clear()
-    text = ", ".join(prose(random.Random(11), 1000)).encode()
-    assert encoder.encode(text) == encoder.whole(text) and len(encoder) <= 100
+    text = ", ".join(prose(random.Random(11), 1000))
+    assert encoder.encode(pa.array([text])).to_pylist() == [encoder.whole(text)] and len(encoder) <= 100
 
 
 @pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
