@@ -133,7 +133,8 @@ def _scan(docs: DataFrame, hash_set: DataFrame, lengths: Sequence[int]) -> DataF
     """The ``key``, ``n_words``, ``start`` and ``window`` of every document window whose hash is in the set."""
     start, n_words = F.col("start"), F.size("words")
     texts = docs.select(text_key().alias("key"), _normalised_words().alias("words"))
-    places = texts.select("key", "words", F.posexplode("words").alias("start", "word")).drop("word")
+    # For an inner explode, Spark would split every text a second time just to see whether it has words.
+    places = texts.select("key", "words", F.posexplode_outer("words").alias("start", "word")).drop("word")
     tries = places.withColumn("length", F.explode(constants(lengths, "int"))).where(start + F.col("length") <= n_words)
     probes = tries.withColumn("hash", _hash_from(start, max(lengths)))
     window = F.array_join(F.slice("words", start + 1, F.col("length")), " ")

@@ -22,7 +22,8 @@ def split_words(text: Column) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no locale or Unicode version can change a result."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
