@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.llm.batches import RunHashes, Words, ranges, run_starts, sliced
+from quoteflow.llm.batches import RunHashes, Words, limit_batches, ranges, run_starts, sliced
 from quoteflow.llm.documents import attach, distinct_documents, unused_name
 from quoteflow.llm.expressions import merged_spans, without_words
 from quoteflow.operators.lookup import lookup
@@ -64,6 +64,7 @@ def _findings(docs: DataFrame, min_words: int, seed_words: int | None) -> DataFr
     seed_words = max(1, min_words // 3) if seed_words is None else seed_words
     if not 1 <= seed_words <= min_words:
         raise ValueError(f"A seed needs 1 to {min_words} words, got {seed_words}.")
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     suffixes = checkpointed(texts.mapInArrow(partial(_keep_suffixes, min_words, seed_words), _SUFFIXES))
     # The order is total, so even the copies of one passage are dealt to as many partitions as they fill.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.llm.batches import sliced
+from quoteflow.llm.batches import limit_batches, sliced
 from quoteflow.llm.crf import Crf
 from quoteflow.llm.documents import bounded_sample
 from quoteflow.llm.pii_patterns import Span
@@ -65,6 +65,7 @@ def with_pii(docs: DataFrame, model: Crf, min_belief: float = MIN_BELIEF) -> Dat
             parts = (find_pii(part["text"], model, min_belief) for part in sliced([pa.record_batch({"text": texts})]))
             yield pa.array([found for part in parts for found in part], pa.list_(kind))
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("pii", findings("text"))
 
 

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.llm.batches import limit_batches
 from quoteflow.llm.documents import attach, bounded_sample, text_key
 from quoteflow.llm.secret_features import LEXICON, LONGEST_WORD, SHORTEST_WORD, candidates_in, features_of
 from quoteflow.session import checkpointed_with, scratch_folder
@@ -87,6 +88,7 @@ def secret_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         fields = {"start": pa.int32(), "end": pa.int32(), **dict.fromkeys(("value", "before", "after"), pa.string())}
         return pa.array((candidates_in(text.as_py()) for text in texts), pa.list_(pa.struct(fields)))
 
+    limit_batches(docs.sparkSession)
     # Every candidate has one of these characters in it or before it.
     suspects = docs.where(F.col("text").rlike("[0-9=:]"))
     origin = text_key(path).alias("key"), "doc_id", F.col(path).cast("string").alias("path")

@@ -20,6 +20,7 @@ from quoteflow.llm.batches import (
     Words,
     binaries,
     bytes_of,
+    limit_batches,
     lists,
     offsets_of,
     ranges,
@@ -77,6 +78,7 @@ def shared_shingles(
     for two. The shared ones go on to their document's home. Hot shingles are counted in the first reading, and pass
     through a lane that their document chooses.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     summaries = texts.mapInArrow(partial(_summarise, shingle_words), _SUMMARIES)
     summaries, figures = checkpointed_with(summaries, shingles=F.coalesce(F.sum("total"), F.lit(0)))
@@ -140,13 +142,20 @@ def _count_lane(lanes: int, hot_counts: np.ndarray, parcels: pa.Table) -> pa.Tab
     if lane == lanes:
         counts = hot_counts[codes]
     else:
-        _, kind, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        counts = counts[kind]
-    ids, codes, counts = (values[counts > 1] for values in (ids, codes, counts))
+        is_shared, counts = _repeats(codes)
+        ids, codes = ids[is_shared], codes[is_shared]
     replies = _parcels(_salts(ids) % lanes, ids=ids, codes=codes, counts=counts.astype(ENTRY["count"]))
     return pa.table({**replies, "lane": np.full(len(replies["to"]), lane)})
 
 
+def _repeats(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which codes occur more than once, and how often each of those does. Most do not, and take no room here."""
+    ordered = np.sort(codes)
+    repeated, more = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    places = pc.index_in(codes, pa.array(repeated))
+    return places.is_valid().to_numpy(zero_copy_only=False), more[places.drop_null().to_numpy()] + 1
+
+
 def _gather_home(least_share: Fraction, parcels: pa.Table, residents: pa.Table) -> Iterator[tuple]:
     """The id, set size and entries of each of a home's documents that shares enough of its shingles."""
     residents = residents.sort_by("doc_id")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quoteflow.llm.batches import binaries, bytes_of, offsets_of, sliced
+from quoteflow.llm.batches import binaries, bytes_of, limit_batches, offsets_of, sliced
 from quoteflow.llm.expressions import text_or_empty
 
 CACHED_WORDS = 1_000_000
@@ -37,6 +37,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFra
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     type_code = "H" if highest < 1 << 16 else "I"
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(partial(_encode, shared, type_code, end_id), "doc_id long, ids binary"), type_code
