@@ -6,7 +6,8 @@ most suffixes are dropped. The kept ones are sorted by seed, and neighbours with
 
 A match is then extended to the left and right, as far as the windows that chose the suffix reach. Most extend over
 all of that context, which one comparison shows. The others are extended word by word, in every split between left
-and right that makes up ``min_words``. Words are compared by 64-bit fingerprints, of the seed and of the extension.
+and right that makes up ``min_words``, and those extensions are sorted and compared in turn. Words are compared by
+64-bit fingerprints, of the seed and of the extension.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.batches import RunHashes, Words, limit_batches, ranges, run_starts, sliced
@@ -30,8 +31,8 @@ MIN_WORDS = 50
 # A suffix stands for the words from ``start`` to ``end``, whose fingerprint is ``context``.
 _SUFFIXES = "seed long, context long, doc_id long, start int, end int"
 _ORDER = ("seed", "context", "doc_id", "start")
-# What its neighbours say of a suffix: its context recurs later, occurred earlier, or matches only in part.
-_FIRST, _LATER, _PARTIAL = range(3)
+# What its neighbours say of a suffix: its context recurs later, occurred earlier, or needs a closer look.
+_FIRST, _LATER, _OPEN = range(3)
 
 
 def with_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int | None = None) -> DataFrame:
@@ -66,28 +67,34 @@ def _findings(docs: DataFrame, min_words: int, seed_words: int | None) -> DataFr
         raise ValueError(f"A seed needs 1 to {min_words} words, got {seed_words}.")
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    suffixes = checkpointed(texts.mapInArrow(partial(_keep_suffixes, min_words, seed_words), _SUFFIXES))
-    # The order is total, so even the copies of one passage are dealt to as many partitions as they fill.
-    suffix_array = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    matches = checkpointed(suffix_array.mapInArrow(_compare_neighbours, f"{_SUFFIXES}, kind long"))
+    suffixes = texts.mapInArrow(partial(_keep_suffixes, min_words, seed_words), _SUFFIXES)
+    whole, partly = _matches(suffixes, can_shorten=True)
+    wanted = partly.groupBy("doc_id").agg(F.collect_set(F.struct("seed", "start", "end")).alias("suffixes"))
+    extensions = lookup(texts, wanted, ["doc_id"]).mapInArrow(partial(_extend, min_words), _SUFFIXES)
+    extended, on_borders = _matches(extensions, can_shorten=False)
 
-    partly = F.col("kind") == _PARTIAL
-    whole = matches.where(~partly).select("doc_id", "start", "end", (F.col("kind") == _LATER).alias("later"))
-    stretches = whole.unionByName(_extended(texts, matches.where(partly), min_words))
+    stretches = whole.unionByName(extended).unionByName(_matches_across_borders(on_borders))
     later = (F.when(F.col("later"), F.col(edge)) for edge in ("start", "end"))
     return stretches.groupBy(F.col("doc_id").alias("key")).agg(
         merged_spans("start", "end").alias("repeated_spans"), merged_spans(*later).alias("removed_spans")
     )
 
 
-def _extended(texts: DataFrame, suffixes: DataFrame, min_words: int) -> DataFrame:
-    """The extensions of partly matching suffixes that another suffix has too, and whether an earlier one does."""
-    wanted = suffixes.groupBy("doc_id").agg(F.collect_set(F.struct("seed", "start", "end")).alias("suffixes"))
-    extensions = checkpointed(lookup(texts, wanted, ["doc_id"]).mapInArrow(partial(_extend, min_words), _SUFFIXES))
-    place = F.struct("doc_id", "start")
-    tallies = extensions.groupBy("seed", "context").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    repeated = lookup(extensions, tallies.where(F.col("copies") > 1), ["seed", "context"])
-    return repeated.select("doc_id", "start", "end", (place != F.col("first")).alias("later"))
+def _matches(suffixes: DataFrame, can_shorten: bool) -> tuple[DataFrame, DataFrame]:
+    """Sort suffixes. Returns the stretches that a neighbour shares, marked if ``later``, and the suffixes left open."""
+    # The order is total, so even the copies of one passage are dealt to as many partitions as they fill.
+    suffix_array = checkpointed(suffixes).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    marked = checkpointed(suffix_array.mapInArrow(partial(_compare_neighbours, can_shorten), f"{_SUFFIXES}, kind long"))
+    is_open, later = F.col("kind") == _OPEN, (F.col("kind") == _LATER).alias("later")
+    return marked.where(~is_open).select("doc_id", "start", "end", later), marked.where(is_open)
+
+
+def _matches_across_borders(suffixes: DataFrame) -> DataFrame:
+    """The same for the first and last contexts of the partitions. A context has at most one row from each."""
+    alike = Window.partitionBy("seed", "context")
+    later = F.row_number().over(alike.orderBy("doc_id", "start")) > 1
+    ranked = suffixes.distinct().withColumns({"copies": F.count("*").over(alike), "later": later})
+    return ranked.where(F.col("copies") > 1).select("doc_id", "start", "end", "later")
 
 
 def _keep_suffixes(min_words: int, seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,10 +119,11 @@ def minimisers(hashes: np.ndarray, width: int) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_neighbours(can_shorten: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the sorted suffixes that match a neighbour, once for each kind of match.
 
-    The first and last context of a partition have neighbours that it cannot see, so they count as partial matches.
+    Different contexts of one seed are left open if one ``can_shorten`` them. So are the first and last context of
+    a partition, whose neighbours it cannot see.
     """
 
     def marked(rows: pa.RecordBatch, kind: int) -> pa.RecordBatch:
@@ -124,18 +132,18 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     last_head = None
     for batch in batches:
         if last_head is None:
-            yield marked(batch.slice(0, 1), _PARTIAL)
+            yield marked(batch.slice(0, 1), _OPEN)
         else:
             batch = pa.concat_batches([last_head, batch])
         seeds = batch["seed"].to_numpy()
         heads = run_starts(seeds, batch["context"].to_numpy())
-        rivals = np.flatnonzero(seeds[heads[:-1]] == seeds[heads[1:]])
+        rivals = np.flatnonzero(can_shorten & (seeds[heads[:-1]] == seeds[heads[1:]]))
         yield marked(batch.take(heads[np.diff(heads, append=len(seeds)) > 1]), _FIRST)
         yield marked(batch.take(np.delete(np.arange(len(seeds)), heads)), _LATER)
-        yield marked(batch.take(heads[np.union1d(rivals, rivals + 1)]), _PARTIAL)
+        yield marked(batch.take(heads[np.union1d(rivals, rivals + 1)]), _OPEN)
         last_head = batch.take(heads[-1:])
     if last_head is not None:
-        yield marked(last_head, _PARTIAL)
+        yield marked(last_head, _OPEN)
 
 
 def _extend(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
