@@ -15,6 +15,7 @@ BROADCAST_BYTES_SETTING = "spark.quoteflow.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000
 LEAST_HOT_ROWS = 16
+STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,17 @@ class Measured:
         """Join ``rows`` to the table, which is unique in ``on``. ``how`` is inner or one of the left joins.
 
         If the table does not fit, only its entries for the most frequent keys are broadcast, and the
-        other rows, among which no key is hot, are shuffled. ``rows`` is then read three times.
+        other rows, among which no key is hot, are shuffled. ``rows`` is then read three times. A stream's
+        keys cannot be counted beforehand, so each is dealt over ``STREAM_SALTS`` copies of its entry.
         """
         on = list(on)
-        if self.fits or rows.isStreaming:
+        if self.fits:
             return rows.join(self.hinted, on, how)
+        if rows.isStreaming:
+            digest = F.xxhash64(F.struct("*").cast("string"))
+            dealt = rows.withColumn("_salt", F.pmod(digest, F.lit(STREAM_SALTS)).cast("int"))
+            copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+            return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
         frequent = rows.groupBy(*on).count().where(F.col("count") >= LEAST_HOT_ROWS).orderBy(F.desc("count"))
         hot = frequent.limit(min(HOT_KEYS, self.rows_that_fit)).select(*on)

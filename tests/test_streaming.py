@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.functions.times import as_utc
+from quoteflow.operators.lookup import BROADCAST_BYTES_SETTING, lookup
 from quoteflow.rules import Frames, Thresholds
 from quoteflow.sources.inputs import read_bronze, read_payloads, read_requests, read_watchlists
 from quoteflow.sources.replay import deliveries
@@ -26,6 +27,7 @@ from tests.comparing import assert_same_rows, assert_same_table, rows_of, stated
 from tests.failures import stopping
 from tests.markets import OPEN, at, body, frame, quote
 from tests.opening import opened_files
+from tests.sessions import session_with
 
 # Each job under the name of its SQL, with its inputs and the argument, if any, that takes the watchlists.
 JOBS = {
@@ -166,3 +168,21 @@ def test_deliveries_hold_every_row_once(spark, size, count):
     parts = deliveries(spark.range(size), F.col("id") % 7, count)
     assert len(parts) == count
     assert sorted(row.id for part in parts for row in part.collect()) == list(range(size))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left"])
+def test_a_hot_key_is_split_when_a_stream_joins_a_table_too_large_to_broadcast(spark, tmp_path, how):
+    eight_tasks = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: "1", **eight_tasks})
+    rows = session.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100))
+    table = session.range(50).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    landing = Table(session, str(tmp_path / "landing"), dict(rows.dtypes))
+    landing.append(rows)
+
+    joined = lookup(landing.read_stream(), table, ["key"], how).withColumn("task", F.spark_partition_id())
+    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "joined")).awaitTermination()
+
+    result = session.read.parquet(str(tmp_path / "joined"))
+    assert sorted(result.drop("task").collect()) == sorted(rows.join(table, "key", how).collect())
+    assert result.where(F.col("key") == 0).groupBy("task").count().agg(F.max("count")).first()[0] < 400
