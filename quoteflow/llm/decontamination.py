@@ -1,7 +1,8 @@
 """Finding benchmark passages in training documents, and removing the passages or the documents.
 
 The hashes of all benchmark windows are broadcast as a set, and every window of every document is looked up in it
-as the document is read. Only the hits are shuffled, and each is verified against the benchmark's own words.
+as the document is read: first by its opening words, which rules out most, and then whole. Only the hits are
+shuffled, and each is verified against the benchmark's own words.
 """
 
 from __future__ import annotations
@@ -15,20 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.documents import attach, text_key, unused_name
-from quoteflow.llm.expressions import (
-    constants,
-    lower_ascii,
-    merged_spans,
-    once,
-    span_total,
-    text_or_empty,
-    without_words,
-)
+from quoteflow.llm.expressions import lower_ascii, merged_spans, once, span_total, text_or_empty, without_words
 from quoteflow.operators.lookup import Measured
 from quoteflow.session import checkpointed
 
 WINDOW_WORDS = 13
 MIN_SHARE = 0.05
+_OPENING_WORDS = 4
 
 # What separates words: every ASCII character but letters and digits.
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -93,7 +87,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
         raise ValueError(f"A window needs at least one word, got {window_words}.")
     windows = Measured.stored(_benchmark_windows(benchmark, window_words))
     lengths = sorted(length for (length,) in windows.table.select("length").distinct().collect()) or [window_words]
-    hashes = Measured.of(_window_hashes(windows.table, window_words))
+    hashes = Measured.of(_window_hashes(windows.table, lengths))
 
     # A set too large for one broadcast is dealt into several, and the documents are read once for each.
     parts = max(1, math.ceil(hashes.rows / max(1, hashes.rows_that_fit)))
@@ -119,9 +113,15 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return distinct.withColumn("length", F.size(F.split("window", " ")))
 
 
-def _window_hashes(windows: DataFrame, window_words: int) -> DataFrame:
+def _window_hashes(windows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     words = windows.select("length", F.split("window", " ").alias("words"))
-    return words.select(_hash_from(F.lit(0), window_words).alias("hash"))
+    hashes = {"opening": _opening_from(F.lit(0), min(lengths)), "hash": _hash_from(F.lit(0), max(lengths))}
+    return words.withColumns(hashes).drop("words")
+
+
+def _opening_from(start: Column, shortest: int) -> Column:
+    """The hash of the first few ``words`` of a window, no more than the ``shortest`` window has."""
+    return F.xxhash64(*(F.get("words", start + offset) for offset in range(min(shortest, _OPENING_WORDS))))
 
 
 def _hash_from(start: Column, longest: int) -> Column:
@@ -135,8 +135,10 @@ def _scan(docs: DataFrame, hash_set: DataFrame, lengths: Sequence[int]) -> DataF
     texts = docs.select(text_key().alias("key"), _normalised_words().alias("words"))
     # For an inner explode, Spark would split every text a second time just to see whether it has words.
     places = texts.select("key", "words", F.posexplode_outer("words").alias("start", "word")).drop("word")
-    tries = places.withColumn("length", F.explode(constants(lengths, "int"))).where(start + F.col("length") <= n_words)
-    probes = tries.withColumn("hash", _hash_from(start, max(lengths)))
+    # A place tries only the lengths of the windows that open as it does, however many lengths short items bring.
+    openings = F.broadcast(hash_set.select("opening", "length").distinct())
+    tries = places.withColumn("opening", _opening_from(start, min(lengths))).join(openings, "opening")
+    probes = tries.where(start + F.col("length") <= n_words).withColumn("hash", _hash_from(start, max(lengths)))
     window = F.array_join(F.slice("words", start + 1, F.col("length")), " ")
     suspects = probes.join(F.broadcast(hash_set), "hash", "left_semi")
     return suspects.select("key", n_words.cast("long").alias("n_words"), "start", window.alias("window")).distinct()

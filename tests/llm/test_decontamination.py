@@ -7,6 +7,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from quoteflow.llm import queries
 from quoteflow.llm.decontamination import cut_benchmark_passages, drop_contaminated, with_contamination
 from tests.comparing import assert_same_rows
@@ -60,6 +62,16 @@ def test_hits_equal_a_brute_force_search_when_the_set_takes_several_broadcasts(s
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == searched(row["text"], items, 5)
 
 
+@pytest.mark.parametrize("shortest", [1, 6])
+def test_items_of_every_length_that_open_alike_are_told_apart(spark, shortest):
+    words = [f"w{index}" for index in range(15)]
+    items = [(length, " ".join(words[:length])) for length in range(shortest, 16)]
+    texts = [" ".join(["before", *words[:length], *after]) for length in range(16) for after in ([], ["after"] * 13)]
+    result = records(with_contamination(documents(spark, enumerate(texts)), benchmark(spark, items)))
+    found = {row["text"]: (row["n_words"], row["n_hit"], row["item_ids"]) for row in result}
+    assert found == {text: searched(text, items, 13) for text in texts}
+
+
 def test_a_twentieth_contaminates_and_less_does_not(spark):
     chance = random.Random(3)
     item = " ".join(prose(chance, 13))
