@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.sources.table import Table
+from quoteflow.sources.table import LISTING_TASKS_SETTING, Table
 from tests.comparing import assert_same_rows
 from tests.failures import Stopped, stopping
 from tests.markets import ODD_SYMBOLS, frame, quote
@@ -117,3 +117,19 @@ def test_two_layouts_are_never_mixed(spark, table):
         other.append(frame(spark, ROWS))
     other.overwrite(frame(spark, ROWS))
     assert_same_rows(other.read(), ROWS)
+
+
+def test_many_folders_are_listed_by_few_tasks_in_a_session_without_the_recommended_settings(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.unset(LISTING_TASKS_SETTING)
+    table = Table(session, str(tmp_path / "table"), schemas.BRONZE, "ingestion_date", "symbol")
+    rows = [quote(f"S{n}", 0, 1) for n in range(40)]
+    table.overwrite(frame(session, rows))
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    stored, tracker = table.read(), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(stored, rows)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [context.defaultParallelism]
+    assert session.conf.get(LISTING_TASKS_SETTING, None) is None
