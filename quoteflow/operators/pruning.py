@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.times import DAY, utc_date
+from quoteflow.functions.times import DAY, hour_number, utc_date
 from quoteflow.operators.lookup import Measured
 
 
@@ -41,6 +41,20 @@ def is_near_wanted(period: str, start: Column, size: Column, is_wanted: Column,
     return is_wanted | (to_next < before) | (from_previous < after)
 
 
+def split_by_hours(quotes: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The quotes that lie in one of the ``hours``, each a ``symbol`` with an ``hour`` number, and the other quotes.
+
+    The hours are packed 64 to a number, so that they can be broadcast long after a list of them could not.
+    """
+    bit = F.expr("shiftleft(1L, int(pmod(hour, 64)))")
+    masks = hours.groupBy("symbol", F.shiftright("hour", 6).alias("_page")).agg(F.bit_or(bit).alias("_mask"))
+    hour = hour_number("timestamp")
+    paged = quotes.withColumn("_page", F.shiftright(hour, 6))
+    masked = Measured.stored(masks).join_to(paged, ["symbol", "_page"], "left")
+    is_inside = F.getbit("_mask", F.pmod(hour, F.lit(64)).cast("int")).eqNullSafe(1)
+    return masked.where(is_inside).select(*quotes.columns), masked.where(~is_inside).select(*quotes.columns)
+
+
 def _sized_days(quotes: DataFrame, *figures: Column) -> DataFrame:
     size = F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(`timestamp`), 64))))")
     return quotes.groupBy("symbol", _day().alias("_day")).agg(size.alias("_size"), *figures)

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.times import HOUR, hour_number, utc_date
-from quoteflow.operators.lookup import Measured
-from quoteflow.operators.pruning import is_near_wanted
+from quoteflow.operators.pruning import is_near_wanted, split_by_hours
 from quoteflow.session import checkpointed_with
 from quoteflow.sources.table import Table
 
@@ -57,8 +56,8 @@ class SilverIndex:
 
         start, end = (F.timestamp_micros(F.lit(hour * HOUR)) for hour in (found["first"], found["last"] + 1))
         rows = self.silver.read(found["dates"]).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-        rows = rows.withColumn("hour", hour_number("timestamp"))
-        return Measured.of(cells.select(*CELL)).join_to(rows, CELL, "left_semi").select(*self.silver.schema)
+        nearby, _ = split_by_hours(rows, cells)
+        return nearby
 
     def rows_from(self, day: date) -> DataFrame:
         """The stored rows of every ingestion date that holds a quote of ``day`` or later."""

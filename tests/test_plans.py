@@ -6,6 +6,7 @@ import math
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from quoteflow import schemas
 from quoteflow.layers import gold
 from quoteflow.layers.silver import refined
+from quoteflow.operators.lookup import BROADCAST_BYTES_SETTING
 from quoteflow.plans import loading, maintenance, medallion, removal
 from quoteflow.plans.queries import bronze_compaction
 from quoteflow.quality.cleaning import silver_drift
@@ -24,6 +26,7 @@ from tests.comparing import assert_same_rows, rows_of, stated
 from tests.failures import Stopped, stopping
 from tests.markets import at, awkward_bronze, body, frame, quote
 from tests.opening import opened_files
+from tests.sessions import session_with
 
 DAY = 24 * 60
 RESPONSES = [("A", at(0), body(10)), ("A", at(1), body(11, change=4)), ("B", at(0), body(5)), ("B", at(1), None)]
@@ -150,6 +153,28 @@ def test_merging_a_fresh_quote_costs_the_same_however_long_the_history(spark, tm
     assert rows_opened(10) == rows_opened(40) < 120
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "300"], ids=["keys_fit", "keys_do_not_fit"])
+def test_a_merge_does_not_shuffle_the_stored_hours_that_it_leaves_as_they_are(spark, lake, broadcast_bytes):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes})
+    lake, late = replace(lake, spark=session), quote("A", 100.5, 9)
+    rows = [quote(symbol, minute, 1 + minute % 7) for symbol in "AB" for minute in range(390)]
+    medallion.store_silver(lake, frame(session, rows))
+    write, shuffled = Table._write, []
+
+    def watched(table, written, *args, **kwargs):
+        if table.path.startswith(f"{lake.silver.path}.staged"):
+            # A row forgets its file when it is shuffled.
+            origins = rows_of(written.select("symbol", "timestamp", F.input_file_name()))
+            shuffled.extend((symbol, time) for symbol, time, file in origins if not file)
+        write(table, written, *args, **kwargs)
+
+    with mock.patch.object(Table, "_write", watched):
+        maintenance.merge_into_silver(lake, frame(session, [late]))
+    assert shuffled and all(symbol == "A" and at(90) <= time < at(210) for symbol, time in shuffled)
+    assert_same_rows(lake.silver.read(), refined(frame(session, [*rows, late])))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(lake.silver)} == {"ZSTD"}
+
+
 def test_a_merge_finds_distant_history_also_where_a_backfill_put_it(spark, lake):
     rows = [quote("A", day * DAY, 1 + day) for day in range(30)] + [quote("RARE", 0, 1), quote("RARE", 29 * DAY, 3)]
     medallion.store_silver(lake, frame(spark, rows[1:29]))
