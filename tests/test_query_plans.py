@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest import mock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from quoteflow.dashboard.watchlists import requested_symbols, symbols_by_list
 from quoteflow.layers import bronze, gold, queries, silver
 from quoteflow.operators.slicing import SLICE_ROWS_SETTING
 from quoteflow.sources.inputs import read_bronze, read_payloads
+from quoteflow.sources.table import Table
+from quoteflow.streaming.refinement import Indicators
+from tests.comparing import assert_same_rows
 from tests.markets import OPEN, frame, quote
 from tests.sessions import STRAINED, session_with
 
@@ -72,3 +76,18 @@ def test_reading_some_days_opens_only_their_folders(spark, lake):
     lake.bronze.append(frame(spark, [quote("A", 0, 1), quote("A", 5000, 1)]))
     (opened,) = lake.bronze.read([OPEN.date()]).inputFiles()
     assert f"ingestion_date={OPEN.date()}" in opened
+
+
+def test_streamed_indicators_are_stored_without_being_shuffled(spark, tmp_path):
+    job = Indicators(spark, str(tmp_path), until_drained=True)
+    rows, write, plans = [quote("A", 0, 1), quote("A", 5000, 2)], Table._write, []
+
+    def watched(table, written, *args, **kwargs):
+        if table.path == job.lake.silver.path:
+            plans.append(plan_of(written, "formatted"))
+        write(table, written, *args, **kwargs)
+
+    with mock.patch.object(Table, "_write", watched):
+        job.replay([frame(spark, [row]) for row in rows])
+    assert [re.findall(r"\) Exchange\nInput .*ma_1hr", plan) for plan in plans] == [[], []]
+    assert_same_rows(job.lake.silver.read(), silver.refined(frame(spark, rows)))
