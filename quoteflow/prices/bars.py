@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.functions.numbers import quotient
 from quoteflow.functions.times import MINUTE, floor_to, micros_between, shifted, utc_date
 from quoteflow.layers.usable import quote_series
+from quoteflow.operators.tasks import in_bounded_tasks
 
 
 def bars(bronze: DataFrame, minutes: Sequence[int] = (5, 15, 60)) -> DataFrame:
@@ -45,17 +46,29 @@ def bars(bronze: DataFrame, minutes: Sequence[int] = (5, 15, 60)) -> DataFrame:
 
 def minute_grid(bronze: DataFrame) -> DataFrame:
     """One row a minute between each symbol's first and last quote of a day, carrying prices forward."""
+    line = quote_series(bronze)
     quoted = (
-        quote_series(bronze)
-        .rows()
-        .groupBy("symbol", floor_to("timestamp", MINUTE).alias("minute"))
+        line.own_rows()
+        .groupBy(*line.group, floor_to("timestamp", MINUTE).alias("minute"))
         .agg(
             F.max_by("price", "timestamp").alias("price"),
             F.max("timestamp").alias("quote_ts"),
             F.count("*").alias("quotes"),
         )
+        .withColumn("day", utc_date("minute"))
     )
-    minutes_of_day = Window.partitionBy("symbol", utc_date("minute")).orderBy("minute")
+    if line.is_cut:
+        # A cut can fall inside a minute. Its pieces meet in the shuffle that gathers the day.
+        quoted = (
+            in_bounded_tasks(quoted.repartition("symbol", "day"), line.size, "symbol", "day")
+            .groupBy("symbol", "day", "minute")
+            .agg(
+                F.max_by("price", "quote_ts").alias("price"),
+                F.max("quote_ts").alias("quote_ts"),
+                F.sum("quotes").alias("quotes"),
+            )
+        )
+    minutes_of_day = Window.partitionBy("symbol", "day").orderBy("minute")
     lasts = F.coalesce(quotient(micros_between("minute", F.lead("minute").over(minutes_of_day)), MINUTE), F.lit(1))
     age = F.col("age")
     return (
