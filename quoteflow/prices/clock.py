@@ -1,23 +1,32 @@
 """Moving averages and volatility over true minutes instead of counts of quotes.
 
 Spark aggregates a sliding frame anew for every row, which is quadratic in a symbol's quotes an hour.
-Here a frame is put together from the end of its first minute, whole minutes, and the start of the quote's
-own minute, so no task needs more than a few minutes of a symbol. Parts are only ever added, so a wild
-price costs no precision in the frames after it.
+Here a symbol is cut into blocks of as many hours as fit a task, each with the hour before it, so that
+most quotes are shuffled once. If even one hour is too much, a frame is put together from the end of its
+first minute, whole minutes, and the start of the quote's own minute. That takes more shuffles, but no task
+needs more than a few minutes of the symbol. Either way parts are only ever added, so a wild price costs
+no precision in the frames after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteflow.functions import labels
-from quoteflow.functions.times import MINUTE
-from quoteflow.layers.usable import usable_quotes
+from quoteflow.functions.numbers import quotient
+from quoteflow.functions.times import MINUTE, hour_number
+from quoteflow.layers.silver import survivor_order, without_copies
+from quoteflow.layers.usable import usable_rows
+from quoteflow.operators.lookup import Measured
+from quoteflow.operators.picks import first_per_key
+from quoteflow.operators.tasks import in_bounded_tasks, task_rows
 from quoteflow.schemas import QUOTE_KEY
-from quoteflow.session import checkpointed
+from quoteflow.session import checkpointed, checkpointed_with
 
 FRAME_MINUTES = {"ma_5min": 5, "ma_15min": 15, "ma_1hr": 60}
 SPANS = tuple(FRAME_MINUTES.values())
@@ -32,7 +41,7 @@ def clock_averages(bronze: DataFrame) -> DataFrame:
 
     A quote exactly as old as the frame is outside it.
     """
-    sums = _sums_by_minute(checkpointed(usable_quotes(bronze, "volume").select(*QUOTE_KEY, "price", "volume")))
+    sums = _frame_sums(usable_rows(bronze, "volume"))
     count, offsets = F.col(f"count_{LONGEST}"), F.col("offsets")
     means = {span: F.col(f"prices_{span}") / F.col(f"count_{span}") for span in SPANS}
     variance = F.try_divide(F.greatest(F.col("squares") - offsets * offsets / count, F.lit(0.0)), count - 1)
@@ -45,7 +54,68 @@ def clock_averages(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _sums_by_minute(quotes: DataFrame) -> DataFrame:
+def _frame_sums(rows: DataFrame) -> DataFrame:
+    """Each quote's ``SUMS``. A symbol's busiest hour sets the length of its blocks; 0 if it cannot have any."""
+    hours = rows.groupBy("symbol", hour_number("timestamp").alias("hour")).count()
+    fitting = quotient(F.lit(task_rows(rows.sparkSession) // 2), F.max("count"))
+    block_hours = F.when(F.isnotnull("symbol") & F.bool_and(F.isnotnull("hour")), fitting).otherwise(0)
+    symbols = hours.groupBy("symbol").agg(block_hours.alias("block_hours"), F.sum("count").alias("size"))
+    symbols, found = checkpointed_with(symbols, size=F.zeroifnull(F.sum("size")), shortest=F.min("block_hours"))
+
+    paced = Measured.of(symbols.drop("size")).join_to(rows, ["symbol"], "left")
+    has_blocks = F.zeroifnull("block_hours") > 0
+    sums = _sums_by_block(paced.where(has_blocks), found["size"])
+    if found["shortest"] == 0:
+        return sums.unionByName(_sums_by_minute(paced.where(~has_blocks).drop("block_hours")))
+    return sums
+
+
+def _sums_by_block(rows: DataFrame, size: int) -> DataFrame:
+    """Sum frames inside blocks of ``block_hours``. A block's last hour is also lent to the next."""
+
+    def sum_frames(block: pa.Table) -> pa.Table:
+        """Tile each frame with runs of 1, 2, 4 and so on quotes, one for every bit of its count."""
+        block = block.sort_by("micros")
+        micros, price, volume, lent = (block[name].to_numpy() for name in ("micros", "price", "volume", "lent"))
+        own = np.flatnonzero(lent == 0)
+        counts = {span: own + 1 - np.searchsorted(micros, micros[own] - span * MINUTE, "right") for span in SPANS}
+        sums = {name: np.zeros(len(own)) for name in SUMS}
+        # The sums of the run that ends at each quote, with offsets from that quote's price.
+        run, prices, volumes, (offsets, squares) = 1, price.copy(), volume.astype(float), np.zeros((2, len(price)))
+        while run <= counts[LONGEST].max(initial=0):
+            for span, count in counts.items():
+                frames = np.flatnonzero(count & run)
+                ends = own[frames] - count[frames] % run
+                sums[f"count_{span}"][frames] += run
+                sums[f"prices_{span}"][frames] += prices[ends]
+                if span == LONGEST:
+                    shift = price[ends] - price[own[frames]]
+                    sums["volumes"][frames] += volumes[ends]
+                    sums["offsets"][frames] += offsets[ends] + run * shift
+                    sums["squares"][frames] += squares[ends] + shift * (2 * offsets[ends] + run * shift)
+            shift = price[:-run] - price[run:]
+            squares[run:] += squares[:-run] + shift * (2 * offsets[:-run] + run * shift)
+            offsets[run:] += offsets[:-run] + run * shift
+            prices[run:] += prices[:-run]
+            volumes[run:] += volumes[:-run]
+            run *= 2
+        return pa.table({"symbol": block["symbol"].take(own), "micros": micros[own], **sums})
+
+    keys, hour = ["symbol", "block"], hour_number("timestamp")
+    blocks = F.array_distinct(F.array(*(F.floor(F.try_divide(hour + ahead, "block_hours")) for ahead in (0, 1))))
+    sent = rows.select("*", F.posexplode(blocks).alias("lent", "block")).drop("block_hours")
+    gathered = in_bounded_tasks(sent.repartition(*keys), size, *keys)
+    return (
+        first_per_key(gathered, [*keys, "timestamp"], survivor_order(rows))
+        .select(*keys, F.unix_micros("timestamp").alias("micros"), "price", "volume", "lent")
+        .groupBy(*keys)
+        .applyInArrow(sum_frames, ", ".join(["symbol string", "micros bigint", *(f"{name} double" for name in SUMS)]))
+        .select("symbol", F.timestamp_micros("micros").alias("timestamp"), *SUMS)
+    )
+
+
+def _sums_by_minute(rows: DataFrame) -> DataFrame:
+    quotes = checkpointed(without_copies(rows).select(*QUOTE_KEY, "price", "volume"))
     quotes = quotes.withColumn("minute", F.floor(F.unix_seconds("timestamp") / 60))
     parts = _partial_minutes(quotes).join(_whole_minutes(quotes).hint("merge"), ["minute", "symbol"], "left")
     totals = (sum(F.zeroifnull(f"{part}.{name}") for part in ("first", "whole", "own")).alias(name) for name in SUMS)

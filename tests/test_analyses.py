@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import groupby
-from statistics import fmean
+from statistics import fmean, stdev
 
 import numpy as np
 import pandas as pd
@@ -14,13 +14,15 @@ import pytest
 from quoteflow.alerts.queries import approx_alert_quantiles
 from quoteflow.market.queries import market_factor, similar_symbols
 from quoteflow.operators.neighbours import nearest_neighbours
+from quoteflow.operators.tasks import TASK_ROWS_SETTING
 from quoteflow.prices.clock import clock_averages
 from quoteflow.prices.queries import exponential_averages, relative_strength
 from quoteflow.prices.splits import adjusted_prices, find_splits
 from quoteflow.quality.queries import approx_tracked_counts
 from quoteflow.sources.inputs import read_bronze
 from tests.comparing import assert_same_rows, rows_of, stated
-from tests.markets import frame, quote
+from tests.markets import at, frame, quote
+from tests.sessions import session_with
 
 
 def by_symbol(rows: list[tuple]) -> list[list[tuple]]:
@@ -81,6 +83,21 @@ def test_clock_frames_put_together_from_parts_equal_sliding_ones(session, awkwar
     assert {row[-1] for row in averages if row[0] == "FLAT"} == {None, 0.0}
 
 
+def test_clock_frames_cross_blocks_and_hours_too_busy_for_a_block(spark):
+    polls = {"BUSY": (0.25, 400), "HOURLY_BLOCKS": (1, 400), "LONG_BLOCKS": (2.5, 400), "SPARSE": (70, 5)}
+    rows, expected = [], []
+    for symbol, (pause, count) in polls.items():
+        series = [(n * pause, 1e12 if n == 3 else 100 + n % 7 / 100, n) for n in range(count)]
+        for minute, price, volume in series:
+            rows += [quote(symbol, minute, price, volume), *[quote(symbol, minute, 1, delay=9)] * (volume % 10 == 0)]
+            frames = [[row for row in series if minute - span < row[0] <= minute] for span in (5, 15, 60)]
+            means = [fmean(row[1] for row in held) for held in frames]
+            _, prices, volumes = zip(*frames[-1])
+            volatility = 100 * stdev(prices) / means[-1] if len(prices) > 1 else None
+            expected.append((symbol, at(minute), *means, len(prices), fmean(volumes), volatility))
+    assert_same_rows(clock_averages(frame(session_with(spark, {TASK_ROWS_SETTING: "200"}), rows)), expected)
+
+
 def test_splits_are_undone_while_crashes_and_bad_ticks_are_left(spark):
     days = {
         "SPLIT": [(120, 0.0), (33, 10.0), (66, 0.0)],

@@ -14,6 +14,7 @@ from quoteflow import schemas
 from quoteflow.dashboard.watchlists import requested_symbols, symbols_by_list
 from quoteflow.layers import bronze, gold, queries, silver
 from quoteflow.operators.slicing import SLICE_ROWS_SETTING
+from quoteflow.prices.clock import clock_averages
 from quoteflow.sources.inputs import read_bronze, read_payloads
 from quoteflow.sources.table import Table
 from quoteflow.streaming.refinement import Indicators
@@ -91,3 +92,8 @@ def test_streamed_indicators_are_stored_without_being_shuffled(spark, tmp_path):
         job.replay([frame(spark, [row]) for row in rows])
     assert [re.findall(r"\) Exchange\nInput .*ma_1hr", plan) for plan in plans] == [[], []]
     assert_same_rows(job.lake.silver.read(), silver.refined(frame(spark, rows)))
+
+
+def test_clock_averages_move_prices_once(spark):
+    plan = plan_of(clock_averages(frame(spark, [quote("A", minute, 1 + minute) for minute in range(90)])))
+    assert plan.count("- Exchange ") == 1
