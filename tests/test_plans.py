@@ -262,6 +262,24 @@ def test_a_compaction_that_stopped_is_finished_with_every_row_intact(spark, lake
     assert len(data_files(lake.bronze)) == len({row.ingestion_date for row in rows})
 
 
+def test_a_compaction_gives_each_file_a_task_that_need_not_sort(spark, lake):
+    rows = [quote("A", day * DAY, 1) for day in range(14)]
+    for _ in range(2):
+        lake.bronze.append(frame(spark, rows))
+    write, open_files, tasks = Table._write, [], []
+
+    def watched(table, written, *args, **kwargs):
+        open_files.append(int(spark.conf.get(maintenance.OPEN_FILES_SETTING)))
+        tasks.append(written.select(F.spark_partition_id()).distinct().count())
+        write(table, written, *args, **kwargs)
+
+    with mock.patch.object(Table, "_write", watched):
+        maintenance.compact(lake.bronze)
+    assert tasks[0] == len(data_files(lake.bronze)) == 14 < min(open_files)
+    assert spark.conf.get(maintenance.OPEN_FILES_SETTING, None) is None
+    assert_same_rows(lake.bronze.read(), rows * 2)
+
+
 def test_the_compaction_query_keeps_every_figure(spark, awkward_dir):
     dates = rows_of(bronze_compaction(spark, awkward_dir))
     assert_same_rows([row[:-2] for row in dates], stated("bronze_by_date", awkward_dir))
