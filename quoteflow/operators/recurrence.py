@@ -26,7 +26,7 @@ def decaying_sums(line: Timeline, decays: Mapping[str, float], keep: Sequence[st
     (time,) = line.order
     rows = line.own_rows().select(*line.group, time, *keep, *decays)
     rows = rows.withColumn("_row", F.row_number().over(line.window))
-    summed = _scan(rows, line.group, "_row", decays)
+    summed = _scan(rows, line.group, time, "_row", decays)
     if line.is_cut:
         carried = F.broadcast(_carried(rows, line, decays))
         summed = summed.join(carried, line.group, "left").withColumns(
@@ -47,13 +47,14 @@ def _carried(rows: DataFrame, line: Timeline, decays: Mapping[str, float]) -> Da
         *(F.sum(F.col(name) * F.pow(F.lit(decay), age)).alias(name) for name, decay in decays.items()),
     )
     in_order = Window.partitionBy(*line.keys).orderBy(SLICE)
-    ends = _scan(slices.withColumn("_end", F.sum("_rows").over(in_order)), line.keys, "_end", decays)
+    ends = _scan(slices.withColumn("_end", F.sum("_rows").over(in_order)), line.keys, SLICE, "_end", decays)
     return ends.select(*line.group, F.lag(F.struct(*decays)).over(in_order).alias("_carried"))
 
 
-def _scan(rows: DataFrame, group: Sequence[str], step: str, decays: Mapping[str, float]) -> DataFrame:
+def _scan(rows: DataFrame, group: Sequence[str], order: str, step: str, decays: Mapping[str, float]) -> DataFrame:
     """Run the recurrence in each group. Between two rows the sum decays once per unit of the column ``step``.
 
+    ``step`` rises with ``order``, by which the rows are already sorted, so that they are not sorted again.
     Rows stream through in batches, and only the last sums are carried on, so a group may be of any length.
     """
     decays, schema = dict(decays), to_arrow_schema(rows.schema)
@@ -75,6 +76,6 @@ def _scan(rows: DataFrame, group: Sequence[str], step: str, decays: Mapping[str,
             # Times arrive in the session's zone and must leave in UTC.
             yield batch.drop_columns("_steps").cast(schema)
 
-    steps = F.col(step) - F.lag(step).over(Window.partitionBy(*group).orderBy(step))
-    ordered = rows.withColumn("_steps", steps.cast("double")).sortWithinPartitions(*group, step)
+    steps = F.col(step) - F.lag(step).over(Window.partitionBy(*group).orderBy(order))
+    ordered = rows.withColumn("_steps", steps.cast("double")).sortWithinPartitions(*group, order)
     return ordered.mapInArrow(scan, rows.schema)

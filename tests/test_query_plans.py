@@ -15,6 +15,7 @@ from quoteflow.dashboard.watchlists import requested_symbols, symbols_by_list
 from quoteflow.layers import bronze, gold, queries, silver
 from quoteflow.operators.slicing import SLICE_ROWS_SETTING
 from quoteflow.prices.clock import clock_averages
+from quoteflow.prices.smoothing import exponential_averages
 from quoteflow.sources.inputs import read_bronze, read_payloads
 from quoteflow.sources.table import Table
 from quoteflow.streaming.refinement import Indicators
@@ -97,3 +98,8 @@ def test_streamed_indicators_are_stored_without_being_shuffled(spark, tmp_path):
 def test_clock_averages_move_prices_once(spark):
     plan = plan_of(clock_averages(frame(spark, [quote("A", minute, 1 + minute) for minute in range(90)])))
     assert plan.count("- Exchange ") == 1
+
+
+def test_exponential_averages_take_one_shuffle_and_one_sort(spark):
+    plan = plan_of(exponential_averages(frame(spark, [quote("A", minute, 1 + minute) for minute in range(9)])))
+    assert (plan.count("- Exchange "), plan.count("- Sort ")) == (1, 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.slicing import SLICE_ROWS_SETTING
 from quoteflow.operators.tasks import TASK_ROWS_SETTING
 from quoteflow.prices.bars import minute_grid
+from quoteflow.prices.smoothing import exponential_averages
 from tests.comparing import assert_same_rows
 from tests.markets import frame, quote
 from tests.sessions import session_with
@@ -26,3 +27,9 @@ def test_a_task_holds_a_bounded_share_of_the_minute_grid(spark, slice_rows):
     grid = minute_grid(frame(session, QUOTES))
     assert rows_of_largest_task(grid) <= 400
     assert_same_rows(grid, minute_grid(frame(spark, QUOTES)))
+
+
+def test_a_task_holds_a_bounded_share_of_the_exponential_averages(spark):
+    averages = exponential_averages(frame(session_with(spark, {TASK_ROWS_SETTING: "200"}), QUOTES))
+    assert rows_of_largest_task(averages) <= 400
+    assert_same_rows(averages, exponential_averages(frame(spark, QUOTES)))
