@@ -67,6 +67,15 @@ class RefreshReport:
     publish: PublishReport
 
 
+@dataclass(frozen=True)
+class Rebuild:
+    """Silver's new ``rows``, and how many Bronze rows, over how many ingestion days, they come from."""
+
+    rows: DataFrame
+    bronze_rows: int
+    days: int
+
+
 def refresh(
     lake: Lake,
     payloads: DataFrame,
@@ -110,21 +119,35 @@ def refine(lake: Lake, frames: Frames = FRAMES, thresholds: Thresholds = THRESHO
     return store_silver(lake, lake.bronze.read(), frames, thresholds)
 
 
+def silver_rebuild(
+    bronze_rows: DataFrame,
+    frames: Frames = FRAMES,
+    thresholds: Thresholds = THRESHOLDS,
+    prefer: Sequence[str] = EARLIEST_INGESTED,
+) -> Rebuild:
+    """Plan a rebuild of Silver. Cache its rows if it may take several attempts to store them."""
+    days = F.zeroifnull(F.date_diff(F.max("ingestion_date"), F.min("ingestion_date")) + 1)
+    bronze_rows, figures = observed(bronze_rows, bronze_rows=F.count("*"), days=days)
+    # The figures come with the pass in which the series are sized.
+    return Rebuild(silver.refined(bronze_rows, frames, thresholds, prefer), **figures())
+
+
 def store_silver(
     lake: Lake,
     bronze_rows: DataFrame,
     frames: Frames = FRAMES,
     thresholds: Thresholds = THRESHOLDS,
     prefer: Sequence[str] = EARLIEST_INGESTED,
+    rebuild: Rebuild | None = None,
 ) -> RefineReport:
-    """Replace Silver with a rebuild from Bronze rows that may be kept anywhere."""
-    days = F.zeroifnull(F.date_diff(F.max("ingestion_date"), F.min("ingestion_date")) + 1)
-    bronze_rows, figures = observed(bronze_rows, rows=F.count("*"), days=days)
-    # The figures come with the pass in which the series are sized.
-    rows, seen = silver.refined(bronze_rows, frames, thresholds, prefer), figures()
+    """Replace Silver with a rebuild from Bronze rows that may be kept anywhere.
+
+    Pass the ``rebuild`` if :func:`silver_rebuild` has planned it already, from the same rows and by the same rules.
+    """
+    rebuild = rebuild or silver_rebuild(bronze_rows, frames, thresholds, prefer)
     # Rows leave the windows grouped by symbol. Only a long history must be regrouped to avoid tiny files.
-    spread = seen["days"] > DAYS_WRITTEN_BY_ONE_TASK and not lake.symbol_folders
-    report = RefineReport(seen["rows"], lake.silver.overwrite(rows, spread=spread))
+    spread = rebuild.days > DAYS_WRITTEN_BY_ONE_TASK and not lake.symbol_folders
+    report = RefineReport(rebuild.bronze_rows, lake.silver.overwrite(rebuild.rows, spread=spread))
     log.info("Rebuilt %s: %s", lake.silver.path, report)
     return report
 

@@ -20,18 +20,25 @@ from quoteflow.plans import loading, maintenance, medallion, removal
 from quoteflow.plans.queries import bronze_compaction
 from quoteflow.quality.cleaning import silver_drift
 from quoteflow.rules import LOWEST_VALUES, Frames
+from quoteflow.session import cached_on_disk
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.table import Table
 from tests.comparing import assert_same_rows, rows_of, stated
 from tests.failures import Stopped, stopping
 from tests.markets import at, awkward_bronze, body, frame, quote
 from tests.opening import opened_files
+from tests.reading import counting_reads
 from tests.sessions import session_with
 
 DAY = 24 * 60
 RESPONSES = [("A", at(0), body(10)), ("A", at(1), body(11, change=4)), ("B", at(0), body(5)), ("B", at(1), None)]
 BATCHES = [(1, *quote("A", 5, 7)[:5]), (2, *quote("A", 5, 7)[:5]), (2, *quote("B", 0, 8)[:5])]
 FAILED_BATCH = [(3, *quote("C", 0, 1)[:5]), (3, "C", None, 1, at(1), None)]
+# Made up for the tests: a quote that comes twice, and one quote for each column in which a null may stand.
+ODD_QUOTES = [
+    *[quote("A", 0, 5)] * 2,
+    *(quote("A", minute, 6)._replace(**{name: None}) for minute, name in enumerate(schemas.BRONZE, 1)),
+]
 
 
 def data_files(table: Table, folders: str = "ingestion_date=*/**") -> set[Path]:
@@ -87,6 +94,21 @@ def test_gold_is_not_published_from_a_half_written_silver(lake):
         medallion.publish(lake)
 
 
+@pytest.mark.parametrize("rows", [[*awkward_bronze(), *ODD_QUOTES], []], ids=["odd", "empty"])
+def test_a_retry_stores_a_cached_rebuild_without_reading_bronze_again(session, lake, rows):
+    lake, expected = replace(lake, spark=session), rows_of(refined(frame(session, rows)))
+    bronze, reads = counting_reads(frame(session, rows))
+    rebuild = medallion.silver_rebuild(bronze)
+    with cached_on_disk(rebuild.rows):
+        with stopping(Table, "_write", after=True), pytest.raises(Stopped):
+            medallion.store_silver(lake, bronze, rebuild=rebuild)
+        report = medallion.store_silver(lake, bronze, rebuild=rebuild)
+    assert reads.value == 2 * len(rows)
+    assert not rebuild.rows.storageLevel.useDisk
+    assert report == medallion.RefineReport(len(rows), len(expected))
+    assert_same_rows(lake.silver.read(), expected)
+
+
 def test_a_failed_batch_is_reported_and_none_of_it_is_written(spark, lake, caplog):
     loading.append_batches(lake, frame(spark, BATCHES + FAILED_BATCH, schemas.BATCHES))
     assert "Skipping 1 batches" in caplog.text
