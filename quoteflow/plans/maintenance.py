stream_indicators: stop reading each delivery over and over

Symptom: A merge scanned its delivery three times, and the next merge shuffled and windowed all of it again because Silver's index still counted those quotes as zero.
Evidence: On 4.0 million Bronze rows the stream read 39,080,827 rows and shuffled 220 MB; the last merge sent 2,750,601 rows through its windows for 1,339,062 arrivals.
Fix: A merge keeps its arrivals on the executors' disks while it works out the changes, and counts the new quotes in the index once Silver holds them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1793 -> 1167 s, shuffle 3.14 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 8.64 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6591 -> 4725 s, shuffle 18.61 -> 16.98 GB, spill 1.35 -> 0.00 GB, read 47.03 -> 51.98 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 1232 -> 1177 s, shuffle 3.31 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 8.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,7 +18,7 @@ from quoteflow.operators.pruning import split_by_hours
 from quoteflow.plans.medallion import DAYS_WRITTEN_BY_ONE_TASK, store_silver
 from quoteflow.rules import EARLIEST_INGESTED, FRAMES, THRESHOLDS, Frames, Thresholds
 from quoteflow.schemas import BRONZE, QUOTE_KEY
-from quoteflow.session import checkpointed, defaulting
+from quoteflow.session import cached_on_disk, checkpointed, defaulting
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.silver_index import SilverIndex
 from quoteflow.sources.table import Table
@@ -47,13 +47,14 @@ def merge_into_silver(
         store_silver(lake, arrivals, frames, thresholds, prefer)
         return table.read().withColumn("action", F.lit("insert"))
 
-    arrivals = silver.valid_rows(arrivals)
-    nearby = checkpointed(index.rows_around(arrivals, frames.lookback).select(*BRONZE))
-    changed, days = table.checkpoint_with_parts(silver.changes(nearby, arrivals, frames, thresholds, prefer))
+    with cached_on_disk(arrivals):
+        valid = silver.valid_rows(arrivals)
+        nearby = checkpointed(index.rows_around(valid, frames.lookback).select(*BRONZE))
+        changed, days = table.checkpoint_with_parts(silver.changes(nearby, valid, frames, thresholds, prefer))
     if not days:
         return changed
 
-    index.prepare(nearby, changed)
+    gains = index.prepare(nearby, changed)
     keys = Measured.of(changed.select(*QUOTE_KEY))
     # A displaced copy can lie under another ingestion date than the copy that replaces it.
     replaced, _ = _split_by_keys(nearby, keys)
@@ -67,6 +68,7 @@ def merge_into_silver(
         table.rewrite(kept.unionByName(rows.where(is_disturbed)), disturbed, spread=False)
     if set(days) - set(disturbed):
         table.append(rows.where(~is_disturbed), spread=False)
+    index.confirm(gains)
     log.info("Merged into %d ingestion dates of %s, rewriting %d", len(days), table.path, len(disturbed))
     return changed
 

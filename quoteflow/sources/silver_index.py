@@ -6,6 +6,7 @@ rebuild of Silver takes it away, and the next merge builds it anew.
 
 It may name a date too many and count too few, which only makes a merge read more. So it is written before Silver
 is, naming the dates of the rows to come and counting only those that are stored, and no stop can make it wrong.
+The new rows are counted once Silver holds them, or the next merge would have to read past all of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.times import HOUR, hour_number, utc_date
 from quoteflow.operators.pruning import is_near_wanted, split_by_hours
-from quoteflow.session import checkpointed_with
+from quoteflow.session import checkpointed, checkpointed_with
 from quoteflow.sources.table import Table
 
 ENTRIES = {"symbol": "string", "hour": "bigint", "ingestion_date": "date", "quotes": "bigint", "quote_date": "date"}
@@ -65,10 +66,23 @@ class SilverIndex:
         later = entries.read(listed for listed in entries.parts() if listed >= day)
         return self.silver.read(self.silver.parts_of(later))
 
-    def prepare(self, stored: DataFrame, coming: DataFrame) -> None:
-        """Make room for rows that are ``coming``, given the ``stored`` :meth:`rows_around` them."""
+    def prepare(self, stored: DataFrame, coming: DataFrame) -> DataFrame:
+        """Make room for distinct quotes that are ``coming``, given the ``stored`` :meth:`rows_around` them.
+
+        Returns what each hour gains by them, to :meth:`confirm` when they are stored.
+        """
         rows = stored.withColumn("is_stored", F.lit(True)).unionByName(coming, allowMissingColumns=True)
-        self._entries.upsert(_counted(rows, F.col("is_stored")), CELL)
+        counts = checkpointed(_counted(rows, quotes=F.col("is_stored"), coming=F.isnull("is_stored")))
+        self._entries.upsert(counts, CELL)
+        # A coming row may take the place of a stored one, under any date, so only an hour's surplus is surely new.
+        gains = counts.groupBy(*CELL, "quote_date").agg(
+            F.max("ingestion_date").alias("ingestion_date"), (F.sum("coming") - F.sum("quotes")).alias("quotes")
+        )
+        return gains.where(F.col("quotes") > 0)
+
+    def confirm(self, gains: DataFrame) -> None:
+        """Count the ``gains`` that :meth:`prepare` returned. Call it once, and only after Silver holds the rows."""
+        self._entries.append(gains, spread=False)
 
     def forget(self) -> None:
         """Have the next merge build the index anew."""
@@ -82,7 +96,7 @@ class SilverIndex:
     def _current(self) -> Table:
         self.silver.finish_staged_change()
         if not (self._entries.is_complete() and self._entries.parts()):
-            self._entries.overwrite(_counted(self.silver.read(), F.lit(True)))
+            self._entries.overwrite(_counted(self.silver.read(), quotes=F.lit(True)))
         return self._entries
 
 
@@ -90,8 +104,9 @@ def _place() -> list[Column | str]:
     return ["symbol", hour_number("timestamp").alias("hour"), utc_date("timestamp").alias("quote_date")]
 
 
-def _counted(rows: DataFrame, counts: Column) -> DataFrame:
-    return rows.groupBy(*_place(), "ingestion_date").agg(F.count_if(counts).alias("quotes"))
+def _counted(rows: DataFrame, **conditions: Column) -> DataFrame:
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.groupBy(*_place(), "ingestion_date").agg(*counts)
 
 
 def _cells_around(entries: DataFrame, wanted: DataFrame, count: int) -> DataFrame:

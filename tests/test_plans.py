@@ -20,8 +20,9 @@ from quoteflow.plans import loading, maintenance, medallion, removal
 from quoteflow.plans.queries import bronze_compaction
 from quoteflow.quality.cleaning import silver_drift
 from quoteflow.rules import LOWEST_VALUES, Frames
-from quoteflow.session import cached_on_disk
+from quoteflow.session import cached, cached_on_disk
 from quoteflow.sources.lake import Lake
+from quoteflow.sources.silver_index import SilverIndex
 from quoteflow.sources.table import Table
 from tests.comparing import assert_same_rows, rows_of, stated
 from tests.failures import Stopped, stopping
@@ -175,6 +176,36 @@ def test_merging_a_fresh_quote_costs_the_same_however_long_the_history(spark, tm
     assert rows_opened(10) == rows_opened(40) < 120
 
 
+def test_a_merge_reads_its_arrivals_once_and_leaves_a_callers_cache_alone(spark, lake):
+    stored, rows = [quote("A", 2.5, 4)], [row for row in ODD_QUOTES if row.timestamp and row.ingestion_date]
+    medallion.store_silver(lake, frame(spark, stored))
+    arrivals, reads = counting_reads(frame(spark, rows))
+    maintenance.merge_into_silver(lake, arrivals)
+    assert_same_rows(lake.silver.read(), refined(frame(spark, [*stored, *rows])))
+    assert reads.value == len(rows)
+    assert not arrivals.storageLevel.useDisk
+    with cached(frame(spark, [])) as nothing:
+        assert maintenance.merge_into_silver(lake, nothing).isEmpty()
+        assert nothing.storageLevel.useMemory
+
+
+def test_a_merge_needs_only_the_last_frame_of_the_delivery_before_it(spark, lake):
+    rows = [quote("A", minute, 1 + minute % 7) for minute in range(391)]
+    for delivery in (rows[:30], rows[30:390]):
+        maintenance.merge_into_silver(lake, frame(spark, delivery))
+    assert SilverIndex(lake.silver).rows_around(frame(spark, rows[390:]), 59).count() == 60
+
+
+def test_the_index_counts_neither_displaced_copies_nor_rows_that_were_never_stored(spark, lake):
+    history = [quote("A", minute, 1 + minute % 7) for minute in range(30)]
+    worse, better = ([quote("A", minute, 9, delay=delay) for minute in range(30, 70)] for delay in (DAY, 0))
+    medallion.store_silver(lake, frame(spark, history + worse))
+    with stopping(Table, "append", on=lake.silver), pytest.raises(Stopped):
+        maintenance.merge_into_silver(lake, frame(spark, [quote("A", minute, 3) for minute in range(90, 150)]))
+    maintenance.merge_into_silver(lake, frame(spark, better))
+    assert SilverIndex(lake.silver).rows_around(frame(spark, [quote("A", 200, 2)]), 59).count() == 70
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "300"], ids=["keys_fit", "keys_do_not_fit"])
 def test_a_merge_does_not_shuffle_the_stored_hours_that_it_leaves_as_they_are(spark, lake, broadcast_bytes):
     session = session_with(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes})
