@@ -23,7 +23,7 @@ from quoteflow.rules import LOWEST_VALUES, Frames
 from quoteflow.session import cached, cached_on_disk
 from quoteflow.sources.lake import Lake
 from quoteflow.sources.silver_index import SilverIndex
-from quoteflow.sources.table import Table
+from quoteflow.sources.table import TIME_ENCODING_SETTING, Table
 from tests.comparing import assert_same_rows, rows_of, stated
 from tests.failures import Stopped, stopping
 from tests.markets import at, awkward_bronze, body, frame, quote
@@ -206,6 +206,21 @@ def test_the_index_counts_neither_displaced_copies_nor_rows_that_were_never_stor
     assert SilverIndex(lake.silver).rows_around(frame(spark, [quote("A", 200, 2)]), 59).count() == 70
 
 
+def test_silver_can_be_skipped_by_time_in_a_session_with_sparks_defaults(spark, lake):
+    session = spark.newSession()
+    session.conf.unset(TIME_ENCODING_SETTING)
+    lake, late = replace(lake, spark=session), quote("B", -DAY - 1, 2)
+    rows = [quote("B", -DAY, 1), *(row for row in ODD_QUOTES if row.timestamp and row.ingestion_date)]
+    medallion.store_silver(lake, frame(session, rows))
+    maintenance.merge_into_silver(lake, frame(session, [late]))
+    for file in data_files(lake.silver):
+        columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+        times = [column for column in columns if column["path_in_schema"].endswith("timestamp")]
+        assert [(time["physical_type"], time["statistics"]["has_min_max"]) for time in times] == [("INT64", True)] * 2
+    assert session.conf.get(TIME_ENCODING_SETTING, None) is None
+    assert_same_rows(lake.silver.read(), refined(frame(session, [*rows, late])))
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "300"], ids=["keys_fit", "keys_do_not_fit"])
 def test_a_merge_does_not_shuffle_the_stored_hours_that_it_leaves_as_they_are(spark, lake, broadcast_bytes):
     session = session_with(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes})
